@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.addresses import INTERNAL_PREFIXES, is_internal
@@ -46,7 +46,7 @@ def with_traffic_features(
 ) -> DataFrame:
     """Add ``ratio_bytes`` (sent to received), ``bytes_per_packet`` and ``is_internal_src``."""
 
-    def sent_per(divisor: str, stand_in: float):
+    def sent_per(divisor: str, stand_in: float) -> Column:
         return F.when(F.col(divisor) > 0, F.col("bytes_sent") / F.col(divisor)).otherwise(stand_in)
 
     return flows.withColumns(

@@ -11,7 +11,7 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def magnitude(value: ColumnOrName, steps_per_doubling: int) -> Column:
+def magnitude(value: ColumnOrName, steps_per_doubling: float) -> Column:
     """A log-scale bucket number that keeps the order of values, negative ones included."""
     value = as_column(value).cast("double")
     return (F.signum(value) * F.log2(F.abs(value) + 1) * steps_per_doubling).cast("int")

@@ -1,117 +1,88 @@
-"""Communities of hosts by parallel modularity optimisation, after the Louvain method."""
+"""Communities of hosts by label propagation that maximises modularity (Barber and Clark)."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowguard.functions.numbers import total
+from flowguard.graph.components import name_groups
 from flowguard.graph.links import both_ways
 from flowguard.operators.lookup import Lookup
 from flowguard.storage.workspace import materialize
 
-# A level is settled once two passes in a row move less than this share of its nodes.
+# The search ends once two passes in a row move no more than this share of the hosts.
 _SETTLED_SHARE = 0.02
 
 
-def find_communities(
-    links: DataFrame, resolution: float = 1.0, levels: int = 3, passes: int = 8
-) -> DataFrame:
+def find_communities(links: DataFrame, resolution: float = 1.0, max_passes: int = 12) -> DataFrame:
     """Group hosts so that they talk within their group much more than chance would have it.
 
-    Links weigh the logarithm of their number of flows, so one chatty pair doesn't decide. Services
-    that everybody uses don't glue groups together, since chance explains their links. Nodes move
-    between communities for at most ``passes`` passes; then each community becomes a node of the
-    next level. A higher ``resolution`` gives smaller communities. The result is deterministic.
+    A link weighs the square root of its number of flows, so one chatty pair doesn't decide.
+    Services that everybody uses don't glue groups together, since chance explains their links.
+    A higher ``resolution`` gives smaller communities. The result is deterministic.
 
     Returns:
         Every linked ``ip`` with its community's smallest address and size, and ``inside_share``,
         the share of the host's own flows that stay within the community.
     """
-    host_edges = materialize(
+    edges = materialize(
         both_ways(links)
         .groupBy("src_ip", "dst_ip")
-        .agg(F.count("*").alias("flows"), F.ceil(F.log2(F.count("*") + 1)).alias("weight"))
+        .agg(F.count("*").alias("flows"), F.ceil(F.sqrt(F.count("*"))).alias("weight"))
     )
-    total_weight = host_edges.agg(total("weight")).first()[0]
-    chance = resolution / max(total_weight, 1)
-
-    members, moves = _settle(host_edges, chance, passes)
-    for _ in range(1, levels):
-        if not moves:
-            break
-        between = _between_communities(host_edges, members)
-        edges = between.groupBy("src_community", "dst_community").agg(F.sum("weight"))
-        merged, moves = _settle(
-            materialize(edges.toDF("src_ip", "dst_ip", "weight")), chance, passes
-        )
-        if moves:
-            hosts = members.table.select(F.col("node").alias("ip"), F.col("community").alias("old"))
-            regrouped = merged.join(hosts, {"node": F.col("old")})
-            members = Lookup(regrouped.select(F.col("ip").alias("node"), "community"))
-    return _describe(_between_communities(host_edges, members))
-
-
-def _between_communities(edges: DataFrame, members: Lookup) -> DataFrame:
-    for end in ("src", "dst"):
-        joined = members.join(edges, {"node": F.col(f"{end}_ip")})
-        edges = joined.select(*edges.columns, F.col("community").alias(f"{end}_community"))
-    return edges
+    chance = resolution / max(edges.agg(total("weight")).first()[0], 1)
+    strengths = edges.groupBy(F.col("src_ip").alias("ip")).agg(F.sum("weight").alias("strength"))
+    members = Lookup(strengths.withColumn("community", F.col("ip")))
 
-
-def _settle(edges: DataFrame, chance: float, passes: int) -> tuple[Lookup, int]:
-    """Each ``node`` with its ``community``, starting from one per node, and the number of moves."""
-    strengths = edges.groupBy(F.col("src_ip").alias("node")).agg(F.sum("weight").alias("strength"))
-    members = Lookup(strengths.withColumn("community", F.col("node")))
     moves: list[int] = []
-    while len(moves) < passes:
-        chosen = _best_communities(edges, members, chance, downwards=len(moves) % 2 == 0)
+    while len(moves) < max_passes:
+        chosen = _best_communities(edges, members, chance, towards_larger=len(moves) % 2 == 0)
         progress = Observation()
         members = Lookup(chosen.observe(progress, F.count_if("moved").alias("moves")).drop("moved"))
         moves.append(progress.get["moves"])
         if len(moves) > 1 and sum(moves[-2:]) <= _SETTLED_SHARE * members.row_count:
             break
-    return members, sum(moves)
+
+    inside = F.when(F.col("option") == F.col("community"), F.col("flows"))
+    hosts = (
+        members.join(_options(edges, members), ["ip"])
+        .groupBy("ip", "community")
+        .agg((total(inside) / F.sum("flows")).alias("inside_share"))
+    )
+    return name_groups(hosts, "community")
+
+
+def _options(edges: DataFrame, members: Lookup) -> DataFrame:
+    """Each host's links summed per ``option``: a neighbour's community, or its own."""
+    return (
+        members.join(edges, {"ip": F.col("dst_ip")})
+        .select(F.col("src_ip").alias("ip"), F.col("community").alias("option"), "weight", "flows")
+        .union(members.table.select("ip", "community", F.lit(0), F.lit(0)))
+        .groupBy("ip", "option")
+        .agg(F.sum("weight").alias("weight"), F.sum("flows").alias("flows"))
+    )
 
 
 def _best_communities(
-    edges: DataFrame, members: Lookup, chance: float, downwards: bool
+    edges: DataFrame, members: Lookup, chance: float, towards_larger: bool
 ) -> DataFrame:
-    """Move every node at once to the neighbouring community that raises modularity most.
+    """Move every host at once to the neighbouring community that raises modularity most.
 
-    A pass allows moves only towards smaller names, or only towards greater ones. Otherwise two
+    A pass allows moves only into larger communities, or only into smaller ones. Otherwise two
     neighbours would keep swapping places.
     """
-    volumes = Lookup(members.table.groupBy("community").agg(F.sum("strength").alias("volume")))
-    neighbours = members.join(edges.where("src_ip != dst_ip"), {"node": F.col("dst_ip")})
-    options = (
-        neighbours.select("src_ip", F.col("community").alias("option"), "weight")
-        .union(members.table.select("node", "community", F.lit(0)))
-        .groupBy("src_ip", "option")
-        .agg(F.sum("weight").alias("weight"))
-    )
     option, own, strength = F.col("option"), F.col("community"), F.col("strength")
-    others_volume = F.col("volume") - F.when(option == own, strength).otherwise(0)
+    volumes = Lookup(members.table.groupBy("community").agg(F.sum(strength).alias("volume")))
+    options = members.join(_options(edges, members), ["ip"])
+    options = volumes.join(options, {"community": own}, rename={"volume": "own_volume"})
+    options = volumes.join(options, {"community": option})
+
+    stays = option == own
+    is_larger = F.expr("(volume, option) > (own_volume, community)")
+    others_volume = F.col("volume") - F.when(stays, strength).otherwise(0)
     gain = F.col("weight") - chance * strength * others_volume
-    best = F.max_by(option, F.struct(gain, option == own, option))
+    best = F.max_by(option, F.struct(gain, stays, option))
     return (
-        members.join(volumes.join(options, {"community": option}), {"node": F.col("src_ip")})
-        .where(option <= own if downwards else option >= own)
-        .groupBy(F.col("src_ip").alias("node"), strength)
+        options.where(stays | (is_larger == towards_larger))
+        .groupBy("ip", strength)
         .agg(best.alias("community"), (best != F.any_value(own)).alias("moved"))
     )
-
-
-def _describe(edges: DataFrame) -> DataFrame:
-    inside = F.when(F.col("src_community") == F.col("dst_community"), F.col("flows"))
-    hosts = materialize(
-        edges.groupBy(F.col("src_ip").alias("ip"), "src_community").agg(
-            (total(inside) / F.sum("flows")).alias("inside_share")
-        )
-    )
-    communities = hosts.groupBy("src_community").agg(
-        F.min("ip").alias("community_ip"), F.count("*").alias("community_size")
-    )
-    return (
-        Lookup(communities)
-        .join(hosts, ["src_community"])
-        .select("ip", "community_ip", "community_size", "inside_share")
-    )

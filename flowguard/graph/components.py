@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowguard.functions.columns import named
 from flowguard.graph.links import both_ways, undirected
 from flowguard.operators.lookup import Lookup
 from flowguard.storage.workspace import materialize
@@ -16,27 +17,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = Lookup(undirected(links))
     members = both_ways(edges.table).select(F.col("src_ip").alias("ip")).distinct()
-    members = members.withColumn("root", F.col("ip"))
+    members = members.withColumn("component", F.col("ip"))
     step = 0
     while edges.row_count:
         leaders = _elect_leaders(edges.table, seed=step)
         edges = Lookup(undirected(_follow(leaders, edges.table, "src_ip", "dst_ip")))
-        members = _follow(leaders, members, "root")
+        members = _follow(leaders, members, "component")
         if not leaders.fits_in_memory:
             members = materialize(members)
         step += 1
+    return name_groups(members, "component")
 
-    members = materialize(members)
-    components = members.groupBy("root").agg(
-        F.min("ip").alias("component_ip"), F.count("*").alias("component_size")
-    )
-    return Lookup(components).join(members, ["root"]).drop("root")
+
+def name_groups(hosts: DataFrame, group: str) -> DataFrame:
+    """Replace the arbitrary label ``group`` by the group's smallest address and its size."""
+    hosts = materialize(hosts)
+    names = {f"{group}_ip": F.min("ip"), f"{group}_size": F.count("*")}
+    named_hosts = Lookup(hosts.groupBy(group).agg(*named(names))).join(hosts, [group])
+    return named_hosts.select("ip", *names, *hosts.drop("ip", group).columns)
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> Lookup:
     """For each host, the host it reaches by three moves to the lowest hash in sight."""
 
-    def ranked(host: str):
+    def ranked(host: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), host).alias("rank"), F.col(host).alias("host"))
 
     lowest = F.min(F.least(ranked("src_ip"), ranked("dst_ip")))["host"]

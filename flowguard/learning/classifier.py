@@ -6,17 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.columns import named, rows_of
-from flowguard.learning.traits import flow_traits
+from flowguard.learning import traits
 from flowguard.operators.lookup import Lookup
 from flowguard.schema import KNOWN_LABELS
 
 _CELLS_PER_TASK = 20_000
+# Every label starts with this negligible weight, so the model has all four whatever it is shown.
+_PRIOR_WEIGHT = 2.0**-10
 
 
 def _labels() -> Column:
     return F.lit(list(KNOWN_LABELS))
 
 
+def _features() -> dict[str, Column]:
+    return {
+        "sent": traits.size("bytes_sent", 3),
+        "received": traits.size("bytes_received", 0.5),
+        "duration": traits.size("duration_ms", 1),
+        "packet_count": traits.size("packets", 2),
+        "service": traits.service(),
+        "protocol_code": traits.protocol(),
+        "flag_code": traits.flag(),
+        "from_inside": traits.inside("src_ip"),
+        "to_inside": traits.inside("dst_ip"),
+    }
+
+
 def train_classifier(
     flows: DataFrame, model_path: str, trees: int = 16, depth: int = 10, seed: int = 0
 ) -> None:
@@ -25,21 +41,21 @@ def train_classifier(
     Flows with the same traits and label become one weighted example. So every flow counts, the
     rare attacks included, while the forest's repeated passes run over a small table.
     """
-    traits = flow_traits()
+    features = _features()
     cells = Lookup(
-        flows.where(F.col("label").isin(*KNOWN_LABELS)).groupBy("label", *named(traits)).count()
+        flows.where(F.col("label").isin(*KNOWN_LABELS)).groupBy("label", *named(features)).count()
+    )
+    prior = flows.sparkSession.range(1).select(
+        F.explode(_labels()), *(F.lit(0) for _ in features), F.lit(_PRIOR_WEIGHT)
     )
-    if not cells.row_count:
-        raise ValueError("there are no labelled flows to learn from")
     # The forest samples split points by position, so positions must follow from content alone.
     examples = (
-        cells.table.repartition(cells.row_count // _CELLS_PER_TASK + 2, *traits)
-        .sortWithinPartitions(*traits, "label")
+        cells.table.union(prior)
+        .repartition(cells.row_count // _CELLS_PER_TASK + 2, *features)
+        .sortWithinPartitions(*features, "label")
         .select(
-            array_to_vector(F.array(*traits)).alias("features"),
-            (F.array_position(_labels(), F.col("label")) - 1).alias(
-                "label", metadata={"ml_attr": {"type": "nominal", "vals": list(KNOWN_LABELS)}}
-            ),
+            array_to_vector(F.array(*features)).alias("features"),
+            (F.array_position(_labels(), F.col("label")) - 1).alias("label"),
             "count",
         )
     )
@@ -59,7 +75,7 @@ def train_classifier(
 def classify(flows: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's ``predicted_label`` and its ``confidence``; works on streams too."""
     model = RandomForestClassificationModel.load(model_path)
-    features = array_to_vector(F.array(*flow_traits().values()))
+    features = array_to_vector(F.array(*_features().values()))
     return model.transform(flows.withColumn("features", features)).select(
         *flows.columns,
         F.get(_labels(), F.col("prediction").cast("int")).alias("predicted_label"),

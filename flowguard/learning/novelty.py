@@ -3,22 +3,22 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowguard.functions.columns import named, rows_of
-from flowguard.learning.traits import flow_traits
-from flowguard.schema import NORMAL_LABEL
+from flowguard.functions.columns import rows_of
+from flowguard.learning import traits
+from flowguard.schema import BIGINT, DOUBLE, NORMAL_LABEL, TEXT, schema_of
 from flowguard.storage.writers import write_parquet
 
-# Traits that are judged together: an upload is only odd in view of its reply, and so on.
-_ASPECTS = (
-    ("sent_bin", "received_bin"),
-    ("duration_bin", "packets_bin"),
-    ("service", "protocol_code", "flag_code", "from_inside", "to_inside"),
-)
-_MODEL_SCHEMA = "aspect int, cell bigint, familiarity double"
+_MODEL_SCHEMA = schema_of(aspect=TEXT, cell=BIGINT, familiarity=DOUBLE)
 
 
-def _cell(aspect: tuple[str, ...]) -> Column:
-    return F.xxhash64(*aspect)
+def _cells() -> dict[str, Column]:
+    """A flow's cell in each aspect. What is usual differs much with whether it was answered."""
+    aspects = {
+        "upload": [traits.size("bytes_sent", 0.5), traits.inside("src_ip"), traits.inside("dst_ip")],
+        "pace": [traits.size("duration_ms", 0.5), traits.size("packets", 0.5)],
+        "service": [traits.port(), traits.protocol()],
+    }
+    return {name: F.xxhash64(traits.answered(), *parts) for name, parts in aspects.items()}
 
 
 def train_novelty_model(flows: DataFrame, model_path: str) -> None:
@@ -26,13 +26,10 @@ def train_novelty_model(flows: DataFrame, model_path: str) -> None:
 
     A cell's ``familiarity`` is its count on a log scale from 0, never seen, to 1, the commonest.
     """
-    cells = (
-        {"aspect": F.lit(index), "cell": _cell(aspect)} for index, aspect in enumerate(_ASPECTS)
-    )
+    cells = ({"aspect": F.lit(name), "cell": cell} for name, cell in _cells().items())
     commonest = F.max("count").over(Window.partitionBy("aspect"))
     model = (
         flows.where(F.col("label") == NORMAL_LABEL)
-        .select(*named(flow_traits()))
         .select(rows_of(*cells))
         .groupBy("aspect", "cell")
         .count()
@@ -44,17 +41,14 @@ def train_novelty_model(flows: DataFrame, model_path: str) -> None:
 def score_novelty(flows: DataFrame, model_path: str) -> DataFrame:
     """Add ``score``, from 0 for the most ordinary flow to 1 for one that is new in every aspect.
 
-    The model has a row per combination of bins, under 25,000 whatever it was trained on, so it is
-    broadcast and scoring needs no shuffle. It works on streams too.
+    The model has a row per combination of bins, about a million at most whatever it was trained
+    on, so it is broadcast and scoring needs no shuffle. It works on streams too.
     """
     model = flows.sparkSession.read.schema(_MODEL_SCHEMA).parquet(model_path)
-    scored = flows.withColumns(flow_traits())
-    familiarities = []
-    for index, aspect in enumerate(_ASPECTS):
-        histogram = model.where(F.col("aspect") == index).select(
-            "cell", F.col("familiarity").alias(f"_familiarity_{index}")
-        )
-        scored = scored.join(F.broadcast(histogram), _cell(aspect) == F.col("cell"), "left")
-        scored = scored.drop("cell")
-        familiarities.append(F.zeroifnull(f"_familiarity_{index}"))
-    return scored.select(*flows.columns, (1 - sum(familiarities) / len(_ASPECTS)).alias("score"))
+    cells = _cells()
+    scored = flows
+    for name, cell in cells.items():
+        histogram = model.where(F.col("aspect") == name).drop("aspect").toDF("_cell", f"_{name}")
+        scored = scored.join(F.broadcast(histogram), cell == F.col("_cell"), "left").drop("_cell")
+    familiarity = sum(F.zeroifnull(f"_{name}") for name in cells) / len(cells)
+    return scored.select(*flows.columns, (1 - familiarity).alias("score"))

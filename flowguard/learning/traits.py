@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flowguard.enrichment.features import FIRST_EPHEMERAL_PORT, FIRST_REGISTERED_PORT
 from flowguard.functions.addresses import is_internal
 from flowguard.functions.numbers import magnitude
+from flowguard.schema import HIGHEST_PORT, PROTOCOLS
 
 # Standard ports of the services that are common in an organisation, by kind.
 SERVICE_PORTS = {
@@ -24,38 +25,54 @@ SERVICE_PORTS = {
     "database": (1433, 3306, 5432),
     "transfer": (21, 500, 873, 4500),
 }
-_PROTOCOLS = ("TCP", "UDP", "ICMP")
+# Logged TCP flags, from a refused connection to a completed one.
 _FLAGS = ("SYN", "RST", "SYN-ACK", "ACK", "PSH-ACK", "FIN", "N/A")
-_MISSING = -2
+_INVALID, _MISSING = -1, -2
 
 
-def _size(counter: str, steps_per_doubling: int) -> Column:
-    value = F.col(counter)
-    return F.when(value < 0, -1).otherwise(magnitude(value, steps_per_doubling))
+def _trait(value: Column) -> Column:
+    return F.coalesce(value.cast("int"), F.lit(_MISSING))
 
 
 def _code(column: str, known: Sequence[str]) -> Column:
-    return F.array_position(F.lit(list(known)), F.upper(F.trim(column)))
-
-
-def _service() -> Column:
-    port = F.col("dst_port")
-    kinds = [port.isin(*ports) for ports in SERVICE_PORTS.values()]
-    kinds += [port < FIRST_REGISTERED_PORT, port < FIRST_EPHEMERAL_PORT, port.isNotNull()]
-    return F.coalesce(*(F.when(kind, code) for code, kind in enumerate(kinds)))
-
-
-def flow_traits() -> dict[str, Column]:
-    """The traits by name, as integer columns that are never null."""
-    traits = {
-        "sent_bin": _size("bytes_sent", 3),
-        "received_bin": _size("bytes_received", 1),
-        "duration_bin": _size("duration_ms", 1),
-        "packets_bin": _size("packets", 2),
-        "service": _service(),
-        "protocol_code": _code("protocol", _PROTOCOLS),
-        "flag_code": _code("flag", _FLAGS),
-        "from_inside": is_internal("src_ip"),
-        "to_inside": is_internal("dst_ip"),
-    }
-    return {name: F.coalesce(trait.cast("int"), F.lit(_MISSING)) for name, trait in traits.items()}
+    return _trait(F.array_position(F.lit(list(known)), F.upper(F.trim(column))))
+
+
+def size(counter: str, steps_per_doubling: float) -> Column:
+    """A counter's bin on a log scale."""
+    value = F.col(counter)
+    return _trait(F.when(value < 0, _INVALID).otherwise(magnitude(value, steps_per_doubling)))
+
+
+def answered() -> Column:
+    """Whether any bytes came back."""
+    return _trait(F.col("bytes_received") > 0)
+
+
+def inside(address: str) -> Column:
+    """Whether an address is internal."""
+    return _trait(is_internal(address))
+
+
+def protocol() -> Column:
+    """The protocol, whatever its case and padding; unknown ones share a code."""
+    return _code("protocol", PROTOCOLS)
+
+
+def flag() -> Column:
+    """The flag, whatever its case and padding; unknown ones share a code."""
+    return _code("flag", _FLAGS)
+
+
+def port() -> Column:
+    """The target port itself; impossible ones share a code."""
+    number = F.col("dst_port")
+    return _trait(F.when(~number.between(0, HIGHEST_PORT), _INVALID).otherwise(number))
+
+
+def service() -> Column:
+    """The kind of service on the target port, or else the port's range."""
+    number = F.col("dst_port")
+    kinds = [number.isin(*ports) for ports in SERVICE_PORTS.values()]
+    kinds += [number < FIRST_REGISTERED_PORT, number < FIRST_EPHEMERAL_PORT, number.isNotNull()]
+    return _trait(F.coalesce(*(F.when(kind, code) for code, kind in enumerate(kinds))))

@@ -9,12 +9,16 @@ from pyspark.sql.types import StructType
 from flowguard.functions.columns import any_of, named, present, rows_of
 from flowguard.functions.numbers import total
 from flowguard.functions.times import date_of, parse_time
-from flowguard.schema import COUNTER_COLUMNS, FLOW_COLUMNS, KNOWN_LABELS, NORMAL_LABEL
+from flowguard.schema import (
+    COUNTER_COLUMNS,
+    FLOW_COLUMNS,
+    HIGHEST_PORT,
+    KNOWN_LABELS,
+    NORMAL_LABEL,
+    PROTOCOLS,
+)
 from flowguard.storage.workspace import materialize
 
-EXPECTED_PROTOCOLS = ("TCP", "UDP", "ICMP")
-HIGHEST_PORT = 65535
-
 _STATISTICS = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
 
 
@@ -146,6 +150,6 @@ def daily_defects(logged: DataFrame) -> DataFrame:
             (F.sum("count") - F.count("*")).alias("extra_copies"),
             rows_with(bad_port).alias("bad_port_rows"),
             rows_with(F.least(*COUNTER_COLUMNS) < 0).alias("negative_rows"),
-            rows_with(~F.col("protocol").isin(*EXPECTED_PROTOCOLS)).alias("odd_protocol_rows"),
+            rows_with(~F.col("protocol").isin(*PROTOCOLS)).alias("odd_protocol_rows"),
         )
     )

@@ -37,6 +37,9 @@ FLOW_SCHEMA = schema_of(**_LOGGED_FLOW)
 FLOW_COLUMNS = tuple(_LOGGED_FLOW)
 COUNTER_COLUMNS = ("bytes_sent", "bytes_received", "duration_ms", "packets")
 
+PROTOCOLS = ("TCP", "UDP", "ICMP")
+HIGHEST_PORT = 65535
+
 # The labels that analysts give to flows.
 NORMAL_LABEL = "normal"
 ATTACK_LABELS = ("port_scan", "ddos", "exfiltration")
