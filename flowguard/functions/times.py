@@ -40,7 +40,9 @@ def date_of(time: ColumnOrName) -> Column:
 
 def hour_start(time: ColumnOrName) -> Column:
     """The time cut to its full hour, date kept."""
-    return date_of(time).cast("timestamp_ntz") + F.hour(time).cast("interval hour")
+    # Casting an interval cuts towards zero, so it is counted from before any possible time.
+    origin = wall_clock("0000-01-01 00:00:00")
+    return origin + (as_column(time) - origin).cast("interval hour")
 
 
 def plus_seconds(time: ColumnOrName, seconds: Column | int) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Like ``withColumn``, but the expression is evaluated once per row whatever follows.
 
-    Spark copies a projected expression into every later filter that mentions it, so a parsed
-    field would be parsed again for each condition. It doesn't do so with the output of a generator.
+    Spark copies a projected expression into every later filter that mentions it, and into the loop
+    over a join's matches, so a parsed field would be parsed again each time. It doesn't do so with
+    the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(expression)))

@@ -14,6 +14,7 @@ from flowguard.functions.numbers import shift_left, shift_right
 from flowguard.functions.times import next_whole_second
 from flowguard.operators.lookup import Lookup
 from flowguard.operators.ordered import with_next_second
+from flowguard.operators.projection import with_column_once
 
 # Epoch seconds that enclose every four-digit year.
 _FIRST_SECOND = -(2**36)
@@ -108,6 +109,7 @@ class Timeline:
             rows = rows.withColumn("_size", F.explode(sizes))
         else:
             rows = rows.withColumn("_size", F.lit(_UNTILED))
+        rows = with_column_once(rows, second, F.col(second))
         moment, size = F.col(second), F.col("_size")
         tile = F.when(size == _UNTILED, 0).otherwise(shift_right(moment, size))
         return spans.join(

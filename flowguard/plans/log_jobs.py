@@ -11,7 +11,7 @@ from flowguard.enrichment.features import PREVIEW_COLUMNS, enrich
 from flowguard.functions.addresses import INTERNAL_PREFIXES
 from flowguard.quality.report import QualityReport
 from flowguard.sources.csv_logs import read_flow_csv
-from flowguard.storage.workspace import materialize
+from flowguard.storage.workspace import materialize, temporary_steps
 from flowguard.storage.writers import write_flow_store, write_parquet, write_small_csv
 
 _UNUSED_BY_RULES = (
@@ -78,6 +78,7 @@ def detect_in_logs(
     return detect_all(materialize(flows.drop(*_UNUSED_BY_RULES)), settings.rules)
 
 
+@temporary_steps()
 def export_logs(
     spark: SparkSession, input_dir: str, output_dir: str, settings: JobSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -1,9 +1,11 @@
 """The jobs, each run from start to end on a data folder's tables in a new workspace folder.
 
 Jobs that take CSV files get them restored from the line archive. Incremental jobs get their input
-in several batches, as they would in operation.
+in several batches, as they would in operation. Reports that accompany a result go to stderr.
 """
 
+import sys
+from contextlib import redirect_stdout
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,17 +39,26 @@ def load_flow_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report on the delivered files, one row per figure."""
-    return ingest_logs(spark, _restored_logs(spark, data_dir)).figures()
+    report = ingest_logs(spark, _restored_logs(spark, data_dir))
+    with redirect_stdout(sys.stderr):
+        report.show()
+    return report.figures()
 
 
 def transform_flow_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows of the delivered files with their features."""
-    return transform_logs(spark, _restored_logs(spark, data_dir)).flows
+    transformation = transform_logs(spark, _restored_logs(spark, data_dir))
+    with redirect_stdout(sys.stderr):
+        transformation.show()
+    return transformation.flows
 
 
 def detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's ten strongest cases in the delivered files, and how many it found in all."""
-    return detect_in_logs(spark, _restored_logs(spark, data_dir)).strongest()
+    detections = detect_in_logs(spark, _restored_logs(spark, data_dir))
+    with redirect_stdout(sys.stderr):
+        detections.show()
+    return detections.strongest()
 
 
 def detect_and_export(spark: SparkSession, data_dir: str) -> DataFrame:

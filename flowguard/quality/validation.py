@@ -9,7 +9,7 @@ from flowguard.functions.times import parse_time
 from flowguard.operators.projection import with_column_once
 from flowguard.schema import FLOW_COLUMNS, FLOW_SCHEMA
 from flowguard.sources.log_lines import with_fields, with_line_roles
-from flowguard.storage.workspace import materialize
+from flowguard.storage.workspace import materialize, temporary_steps
 from flowguard.storage.writers import write_parquet
 
 REQUIRED_COLUMNS = ("timestamp", "src_ip", "dst_ip")
@@ -48,6 +48,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+@temporary_steps()
 def split_off_bad_lines(lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write passing lines as flows to ``clean`` and the others to ``quarantine``; return both.
 

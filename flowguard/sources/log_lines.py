@@ -1,12 +1,14 @@
 """Delivered CSV files as the line archive keeps them: ``file_id``, ``line_no`` and ``raw_line``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowguard.operators.lookup import Lookup
+from flowguard.operators.ordered import so_far
 from flowguard.operators.projection import with_column_once
 from flowguard.schema import FLOW_COLUMNS
 from flowguard.sources.csv_logs import CSV_DIALECT
+from flowguard.storage.workspace import materialize
 
 LINES_PER_PART = 100_000
 
@@ -15,6 +17,30 @@ def _has_content() -> Column:
     return F.trim("raw_line") != ""
 
 
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a log file, or of all files under a folder; ``file_id`` is the file's path.
+
+    A large file is read in several blocks at once. Each numbers its own lines, and those numbers
+    are then moved up by the sizes of the blocks before it, so that ``line_no`` counts from 1.
+    """
+    lines = materialize(
+        spark.read.text(path, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("raw_line"),
+        )
+    )
+    lines_so_far = F.sum("lines").over(so_far(["file_id"], "block"))
+    shifts = Lookup(
+        lines.groupBy("file_id", "block")
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+        .select("file_id", "block", (lines_so_far - F.col("last")).alias("shift"))
+    )
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    return shifts.join(lines, ["file_id", "block"]).select("file_id", line_no, "raw_line")
+
+
 def with_line_roles(lines: DataFrame) -> DataFrame:
     """Add ``role``: ``blank``, ``header`` for a file's first other line, or ``data``."""
     headers = Lookup(

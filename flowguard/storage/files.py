@@ -6,17 +6,19 @@ Nothing in this module deletes anything.
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that a path belongs to, and the path as that system takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, hidden ones left out; none if the folder doesn't exist."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     if not system.exists(path):
         return []
     names = (status.getPath().getName() for status in system.listStatus(path))
@@ -25,24 +27,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     system.mkdirs(path)
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""
-    system, target_path = _locate(spark, target)
+    system, target_path = locate(spark, target)
     if system.exists(target_path):
         raise FileExistsError(target)
     system.mkdirs(target_path.getParent())
-    if not system.rename(_locate(spark, staged)[1], target_path):
+    if not system.rename(locate(spark, staged)[1], target_path):
         raise OSError(f"could not publish {staged} as {target}")
 
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small text file that readers see either whole or not at all."""
     staged = f"{folder}/_{uuid.uuid4().hex}"
-    system, path = _locate(spark, staged)
+    system, path = locate(spark, staged)
     stream = system.create(path, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -53,7 +55,7 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
 
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small text file."""
-    system, path = _locate(spark, file)
+    system, path = locate(spark, file)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()

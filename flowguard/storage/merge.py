@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.columns import named
 from flowguard.storage.versioned import VersionedTable
-from flowguard.storage.workspace import materialize
+from flowguard.storage.workspace import materialize, temporary_steps
 
 
 def latest_per_key(
@@ -23,6 +23,7 @@ def latest_per_key(
     return merged.select(*keys, "_latest.*", *over_all_versions).select(rows.columns)
 
 
+@temporary_steps()
 def upsert(
     table: VersionedTable, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame]
 ) -> None:

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowguard.storage.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -32,9 +39,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage: later steps, and their retries after a lost executor, start from the
-    written table. Unlike a cache it holds no memory, and readers still prune columns.
+    written table. Unlike a cache it holds no memory, and readers still prune columns. The table is
+    removed when the application ends, or sooner inside ``temporary_steps``.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    # The write fails if the folder exists, so what is removed later can only be this table.
+    rows.write.mode("errorifexists").parquet(folder)
+    system, step = locate(spark, folder)
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(system.delete, step, True)
+    else:
+        system.deleteOnExit(step)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove what ``materialize`` writes inside the block as soon as the block ends.
+
+    For jobs that store their own results, so that a long-running application doesn't pile up steps.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

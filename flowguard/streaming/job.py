@@ -1,14 +1,17 @@
 """What all streaming jobs have in common: a folder, a trigger and restartable outputs."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowguard.session import session_settings
 from flowguard.storage import files
+from flowguard.storage.workspace import temporary_steps
 
 STATE_SETTINGS = {
     # State lives on disk and is checkpointed as changes, so it may outgrow the executors' heaps.
@@ -81,19 +84,35 @@ class MaintainedTable(Output):
     result: Callable[[], DataFrame]
 
     def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        apply_and_tidy_up = temporary_steps()(self.apply)
+        return self.stream.writeStream.outputMode(self.output_mode).foreachBatch(apply_and_tidy_up)
 
     def read(self) -> DataFrame:
         return self.result()
 
 
-def catch_up(*outputs: Output) -> None:
-    """Run the outputs side by side until they have processed everything delivered so far."""
+@contextmanager
+def _running(outputs: Sequence[Output], every: str | None) -> Iterator[list[StreamingQuery]]:
     queries: list[StreamingQuery] = []
     try:
-        queries.extend(output.start() for output in outputs)
-        for query in queries:
-            query.awaitTermination()
+        for output in outputs:
+            queries.append(output.start(every))
+        yield queries
     finally:
         for query in queries:
             query.stop()
+
+
+def catch_up(*outputs: Output) -> None:
+    """Run the outputs side by side until they have processed everything delivered so far."""
+    with _running(outputs, every=None) as queries:
+        for query in queries:
+            query.awaitTermination()
+
+
+def keep_running(*outputs: Output, every: str) -> None:
+    """Run the outputs side by side, a batch per interval, until one of them fails or is stopped."""
+    with _running(outputs, every) as queries:
+        for query in cycle(queries):
+            if query.awaitTermination(timeout=1):
+                return
