@@ -3,15 +3,27 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.detection.rules import DEFAULT_RULES, Rule
-from flowguard.detection.tallies import examined_flows, group_key, judged_groups, key_names
+from flowguard.detection.tallies import (
+    examined_flows,
+    flow_tallies,
+    group_key,
+    judged_groups,
+    key_names,
+    per_group,
+    per_value,
+    with_verdict,
+)
 from flowguard.functions.columns import named, rows_of
+from flowguard.functions.times import epoch_seconds
 from flowguard.operators.lookup import Lookup
 from flowguard.storage.workspace import materialize
 
+_LABEL_CODES = 128
+
 
 def examined_groups(flows: DataFrame, rule: Rule) -> DataFrame:
     """A rule's figures for every group it examines, flagged or not: the view for choosing limits."""
@@ -26,24 +38,32 @@ def flagged_groups(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> D
 def labelled_cases(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """``flagged_groups`` with the ``label`` of each case's earliest flow.
 
-    Ties take the smallest label, null last, so the order of the input doesn't matter. Picking a
-    text value would make Spark sort all flows to aggregate them. Instead each label's first time
-    is found by hashing, and the choice is made for the few flagged groups alone.
+    Ties take the smallest label, null last, so the order of the input doesn't matter.
     """
-    keys = key_names(rules)
-    cases = flagged_groups(flows, rules)
-    first_seen = (
-        examined_flows(flows, rules)
-        .groupBy(*(part.alias(f"_{key}") for key, part in group_key(rules).items()), "label")
-        .agg(F.min("timestamp").alias("first_at"))
-    )
-    earliest = F.min_by("label", F.struct("first_at", F.isnull("label"), "label"))
-    figures = [F.any_value(name).alias(name) for name in cases.columns if name not in keys]
-    return (
-        cases.join(first_seen, [F.equal_null(key, f"_{key}") for key in keys])
-        .groupBy(keys)
-        .agg(*figures, earliest.alias("label"))
-    )
+    order, label = _label_order(flows)
+    tallies = flow_tallies(flows.withColumn("earliest", order), rules, keep=["earliest"])
+    earliest = [F.min("earliest").alias("earliest")]
+    groups = per_group(per_value(tallies, rules, also=earliest), rules, also=earliest)
+    cases = with_verdict(groups, rules).where("flagged").withColumn("label", label)
+    # Gathering the few cases keeps a later sort from judging all groups again for its sample.
+    return cases.drop("flagged", "earliest").hint("rebalance")
+
+
+def _label_order(flows: DataFrame) -> tuple[Column, Column]:
+    """A key that orders flows by time and label, and the label held by the key in ``earliest``.
+
+    Spark takes the minimum of a number by hashing, but sorts all flows to find that of a text. So
+    the label column is read ahead, and unless it is free text the key is packed into one number.
+    """
+    distinct = flows.select("label").dropna().distinct().orderBy("label")
+    labels = [row.label for row in distinct.take(_LABEL_CODES)]
+    if len(labels) == _LABEL_CODES:
+        return F.struct("timestamp", F.isnull("label"), "label"), F.col("earliest.label")
+    known = F.lit(labels).cast("array<string>")
+    code = F.coalesce(F.array_position(known, F.col("label")) - 1, F.lit(len(labels)))
+    # Flows without a time are only ever grouped with each other, so any stand-in will do.
+    order = F.coalesce(epoch_seconds("timestamp"), F.lit(0)) * _LABEL_CODES + code
+    return order, F.get(known, F.pmod("earliest", _LABEL_CODES).cast("int"))
 
 
 def cases_of(cases: DataFrame, rule: Rule) -> DataFrame:
@@ -107,7 +127,7 @@ class Detections:
 
 
 def detect_all(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Detections:
-    """Run several rules now, in the same passes over the flows that a single one would take."""
+    """Run several rules now, in the same pass over the flows that a single one would take."""
     return Detections(materialize(labelled_cases(flows, rules)), rules)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.detection.rules import Grain, Rule
-from flowguard.functions.columns import named
+from flowguard.functions.columns import ColumnOrName, named
 from flowguard.functions.times import hour_start
 
 TALLIES = ("flows", "sent", "received", "averaged_sum", "averaged_count", "attack_flows")
@@ -85,17 +85,29 @@ def summed_tallies() -> list[Column]:
     return [F.sum(tally).alias(tally) for tally in TALLIES]
 
 
-def per_value(tallies: DataFrame, rules: Sequence[Rule], *also_by: Column | str) -> DataFrame:
-    """Merge tallies into one row per group and counted value."""
-    return tallies.groupBy(*also_by, *key_names(rules), *value_names(rules)).agg(*summed_tallies())
+def per_value(
+    tallies: DataFrame, rules: Sequence[Rule], *also_by: ColumnOrName, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Merge tallies into one row per group and counted value, with further keys and aggregates."""
+    return _merged(tallies, rules, [*also_by, *value_names(rules)], also)
 
 
-def per_group(values: DataFrame, rules: Sequence[Rule], *also_by: Column | str) -> DataFrame:
+def per_group(
+    values: DataFrame, rules: Sequence[Rule], *also_by: ColumnOrName, also: Sequence[Column] = ()
+) -> DataFrame:
     """Merge the rows of ``per_value`` into one per group, with its ``distinct_values``."""
     distinct = sum((F.count(name) for name in value_names(rules)), F.lit(0))
-    return values.groupBy(*also_by, *key_names(rules)).agg(
-        distinct.alias("distinct_values"), *summed_tallies()
-    )
+    return _merged(values, rules, also_by, [distinct.alias("distinct_values"), *also])
+
+
+def _merged(
+    tallies: DataFrame, rules: Sequence[Rule], by: Sequence[ColumnOrName], also: Sequence[Column]
+) -> DataFrame:
+    kind, *keys = key_names(rules)
+    if len(rules) > 1:
+        return tallies.groupBy(kind, *keys, *by).agg(*summed_tallies(), *also)
+    # A constant in the key would be shuffled with every row.
+    return tallies.groupBy(*keys, *by).agg(F.lit(rules[0].name).alias(kind), *summed_tallies(), *also)
 
 
 def with_verdict(groups: DataFrame, rules: Sequence[Rule]) -> DataFrame:

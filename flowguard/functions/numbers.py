@@ -1,5 +1,7 @@
 """Sums and scales for counters that may be missing, negative or huge."""
 
+from math import log
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ def total(value: ColumnOrName) -> Column:
 def magnitude(value: ColumnOrName, steps_per_doubling: float) -> Column:
     """A log-scale bucket number that keeps the order of values, negative ones included."""
     value = as_column(value).cast("double")
-    return (F.signum(value) * F.log2(F.abs(value) + 1) * steps_per_doubling).cast("int")
+    return (F.signum(value) * F.log1p(F.abs(value)) * (steps_per_doubling / log(2))).cast("int")
 
 
 def shift_right(value: ColumnOrName, bits: Column) -> Column:

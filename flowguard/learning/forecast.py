@@ -21,6 +21,8 @@ from flowguard.storage.workspace import materialize
 
 # The hours of a working day, then those of a weekend day.
 _SLOTS = 48
+# Rhythms are learned from this many hours, eight weeks, before the forecast.
+_HISTORY_HOURS = 8 * 7 * 24
 # A date with less than this share of the busiest one's activity comes from wrong clocks.
 _STRAY_DAY_SHARE = 0.05
 # How many days of a host's own history it takes to outweigh the shared rhythm.
@@ -49,7 +51,7 @@ def forecast_hourly_flows(
         .withColumn("ahead", (seconds_between(origin, "hour_start") / HOUR).cast("int"))
         .where(ahead < hours)
     )
-    dates, days, rhythm = _shared_rhythm(hourly.where(ahead < 0))
+    dates, days, rhythm = _shared_rhythm(hourly.where(ahead.between(-_HISTORY_HOURS, -1)))
 
     # A host's history fills cells 0 to 47 and its actual counts those after, so its map is small.
     in_history = F.when(date_of("hour_start").isin(dates), _slot(F.col("hour_start")))
@@ -94,7 +96,7 @@ def _shared_rhythm(history: DataFrame) -> tuple[list[date], list[int], list[floa
     """The dates that were really observed, and per slot their number and the activity of all hosts.
 
     That rhythm is centred and scaled to length 1 over the observed hours, which turns a host's
-    least-squares fit to it into a plain weighted sum. One row per calendar hour is collected.
+    least-squares fit to it into a plain weighted sum. One row per hour of history is collected.
     """
     hours = history.groupBy("hour_start").agg(F.sum(F.log1p("count"))).collect()
     per_date: Counter[date] = Counter()

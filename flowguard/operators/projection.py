@@ -1,14 +1,16 @@
 """Projection of columns that are costly to compute."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Like ``withColumn``, but the expression is evaluated once per row whatever follows.
 
     Spark copies a projected expression into every later filter that mentions it, and into the loop
-    over a join's matches, so a parsed field would be parsed again each time. It doesn't do so with
-    the output of a generator.
+    over a join's matches, so a parsed field would be parsed again each time. Unpivoting that one
+    column changes no row but hides where it came from. Filters on other columns still reach the
+    scan, and the column is still pruned if nothing uses it.
     """
-    return rows.withColumn(name, F.explode(F.array(expression)))
+    projected = rows.withColumn(name, expression)
+    others = [column for column in projected.columns if column != name]
+    return projected.unpivot(others, name, "_unpivoted", name).select(projected.columns)

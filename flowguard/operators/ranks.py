@@ -18,7 +18,7 @@ def values_at_ranks(
     keys: Sequence[str],
     value: str,
     ranks: Mapping[str, Callable[[Column], Column]],
-    cells: int = 65536,
+    cells: int = 2**19,
 ) -> DataFrame:
     """Find the values at given positions in each group's ascending order; nulls are left out.
 

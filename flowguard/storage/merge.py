@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.columns import named
 from flowguard.storage.versioned import VersionedTable
-from flowguard.storage.workspace import materialize, temporary_steps
 
 
 def latest_per_key(
@@ -23,17 +22,16 @@ def latest_per_key(
     return merged.select(*keys, "_latest.*", *over_all_versions).select(rows.columns)
 
 
-@temporary_steps()
 def upsert(
     table: VersionedTable, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Merge ``updates`` into the partitions they belong to, in one atomic change.
 
     ``resolve`` gets those partitions' rows together with the updates and returns the rows to keep.
+    For a partitioned table ``updates`` is read twice.
     """
     touched = None
     if table.partition_by:
-        updates = materialize(updates)
         touched = table.partitions_of(updates)
         if not touched:
             return

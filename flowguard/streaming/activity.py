@@ -18,6 +18,7 @@ from flowguard.operators.ordered import so_far
 from flowguard.schema import BIGINT, TIME, schema_of
 from flowguard.storage.merge import latest_per_key, upsert
 from flowguard.storage.versioned import VersionedTable
+from flowguard.storage.workspace import materialize
 from flowguard.streaming.feed import MAX_DELAY, Feed, as_event_time
 from flowguard.streaming.job import AppendedTable, MaintainedTable, Output
 
@@ -78,7 +79,7 @@ def feed_health(feed: Feed, folder: str) -> Output:
         hours,
         folder,
         "update",
-        apply=lambda changed, _: upsert(table, changed, newest),
+        apply=lambda changed, _: upsert(table, materialize(changed), newest),
         result=lambda: table.read().drop("received_on"),
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.functions.columns import present, rows_of
+from flowguard.functions.columns import present
 from flowguard.operators.ranks import values_at_ranks
 from flowguard.schema import COUNTER_COLUMNS
 
@@ -56,12 +56,13 @@ def feature_signatures(flows: DataFrame, features: Sequence[str] = SIGNATURE_FEA
     ]
     summary = flows.groupBy("label").agg(F.inline(F.array(*moments)))
 
-    long_form = (
-        {"index": F.lit(index), "value": F.col(feature).cast("double")}
-        for index, feature in enumerate(features)
+    numbered = (F.col(name).cast("double").alias(str(index)) for index, name in enumerate(features))
+    values = (
+        flows.select("label", *numbered)
+        .unpivot("label", None, "index", "value")
+        .withColumn("index", F.col("index").cast("int"))
     )
     middles = {"lower": _nearest_rank(50), "upper": lambda n: F.floor(n / 2) + 1}
-    values = flows.select("label", rows_of(*long_form))
     medians = (
         values_at_ranks(values, ["label", "index"], "value", middles)
         .groupBy(F.col("label").alias("_label"), F.col("index").alias("_index"))

@@ -10,10 +10,13 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        # Tiny jobs end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # This zone skips 02:00-03:00 on 2025-03-09, which must not affect any result.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -35,9 +38,16 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_join(request, spark):
-    """Runs a test as on small tables, and again as if nothing were small enough to broadcast."""
+@pytest.fixture
+def no_broadcasts(spark):
+    """Runs a test as if no table were small enough to broadcast."""
     too_large = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, too_large if request.param == "shuffled" else {}):
+    with session_settings(spark, too_large):
         yield
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    """Runs a test as on small tables, and again without broadcasts."""
+    if request.param == "shuffled":
+        request.getfixturevalue("no_broadcasts")

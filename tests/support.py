@@ -1,13 +1,19 @@
 """Builders and comparisons shared by the tests. All flows built here are made up."""
 
+import io
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +22,7 @@ from flowguard.catalog import sql_definition
 from flowguard.enrichment.features import enrich
 from flowguard.schema import FLOW_COLUMNS, TABLE_SCHEMAS
 from flowguard.sources.tables import with_parsed_time
+from flowguard.storage import files
 
 NIGHT = datetime(2025, 3, 9, 2)
 NOON = datetime(2025, 3, 9, 12)
@@ -137,4 +144,30 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> in
 
 
 def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def write_log(file: Path, flows: Iterable[dict], header: str = HEADER) -> None:
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("\n".join([header, *map(csv_line, flows)]) + "\n", encoding="utf-8")
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_before_commit(number: int = 1) -> Iterator[None]:
+    """Kill the job in the block when it is about to publish its ``number``-th table version."""
+    write_text, commits = files.write_text, itertools.count(1)
+
+    def write_or_stop(spark: SparkSession, folder: str, name: str, text: str) -> None:
+        if folder.endswith("manifests") and next(commits) == number:
+            raise Stopped("stopped for the test")
+        write_text(spark, folder, name, text)
+
+    with patch.object(files, "write_text", write_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped for the test"):
+            yield
