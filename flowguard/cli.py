@@ -211,8 +211,8 @@ def build_parser() -> argparse.ArgumentParser:
         *paths: str,
         options: Sequence[argparse.ArgumentParser] = (),
     ) -> argparse.ArgumentParser:
-        name = job.__name__.replace("_", "-")
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=options)
+        name, purpose = job.__name__.replace("_", "-"), job.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=options)
         added.set_defaults(job=job)
         for path in paths:
             added.add_argument(path)

@@ -26,7 +26,7 @@ _LABEL_CODES = 128
 
 
 def examined_groups(flows: DataFrame, rule: Rule) -> DataFrame:
-    """A rule's figures for every group it examines, flagged or not: the view for choosing limits."""
+    """A rule's figures for every group it examines, flagged or not, to choose limits by."""
     return judged_groups(flows, [rule]).select(*rule.keys, *named(rule.figures()), "flagged")
 
 

@@ -94,6 +94,11 @@ def scan_time_to_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.detection_delays(read_flows(spark, data_dir))
 
 
+def scan_exposed_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open ports that scanners have found, which are the first to patch or close."""
+    return scans.exposed_services(read_flows(spark, data_dir))
+
+
 def ddos_unanswered_any_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floods at any time of day, judged by the unanswered flows alone."""
     return volumes.unanswered_floods(read_flows(spark, data_dir))

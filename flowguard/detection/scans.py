@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.detection.rules import PORT_SCAN
+from flowguard.functions.addresses import is_internal
 from flowguard.functions.columns import present, rows_of
 from flowguard.functions.times import (
     HOUR,
@@ -201,6 +202,25 @@ def detection_delays(flows: DataFrame, limit: int = PORT_SCAN.limit) -> DataFram
     )
 
 
+def exposed_services(flows: DataFrame, limit: int = PORT_SCAN.limit) -> DataFrame:
+    """The internal hosts and ports that answered a source in a clock hour in which it was scanning.
+
+    Only unanswered flows count towards the port limit, so a busy server is not taken for a scanner.
+    """
+    hourly, reply = _hourly(flows, "src_ip", "dst_port"), F.col("bytes_received")
+    return (
+        Lookup(_suspects(hourly.where(reply == 0), _SOURCE_HOUR, limit))
+        .join(hourly.where((reply > 0) & is_internal("dst_ip")), _SOURCE_HOUR, "semi")
+        .groupBy("dst_ip", "dst_port")
+        .agg(
+            F.count_distinct("src_ip").alias("scanners"),
+            F.count("*").alias("answered_flows"),
+            F.min("timestamp").alias("first_at"),
+            F.max("timestamp").alias("last_at"),
+        )
+    )
+
+
 def targeted_scans(flows: DataFrame, limit: int = PORT_SCAN.limit) -> DataFrame:
     """Clock hours in which a source is over the port limit on one host, with their first time."""
     pair = ["src_ip", "dst_ip"]

@@ -1,6 +1,7 @@
 -- uses: timed_flows
 SELECT src_ip, dst_port, hour_start,
-       count(DISTINCT dst_ip) - count(DISTINCT dst_ip) FILTER (bytes_received > 0) AS silent_targets,
+       count(DISTINCT dst_ip) - count(DISTINCT dst_ip) FILTER (bytes_received > 0)
+           AS silent_targets,
        count(DISTINCT dst_ip) FILTER (bytes_received > 0) AS answering_targets,
        count(*) AS flow_count
 FROM timed_flows

@@ -107,7 +107,8 @@ def _merged(
     if len(rules) > 1:
         return tallies.groupBy(kind, *keys, *by).agg(*summed_tallies(), *also)
     # A constant in the key would be shuffled with every row.
-    return tallies.groupBy(*keys, *by).agg(F.lit(rules[0].name).alias(kind), *summed_tallies(), *also)
+    only_kind = F.lit(rules[0].name).alias(kind)
+    return tallies.groupBy(*keys, *by).agg(only_kind, *summed_tallies(), *also)
 
 
 def with_verdict(groups: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -21,14 +21,19 @@ def is_internal(address: ColumnOrName, prefixes: Sequence[str] = INTERNAL_PREFIX
     return any_of(address.startswith(prefix) for prefix in prefixes)
 
 
+def is_ipv4(address: ColumnOrName) -> Column:
+    """Whether the text is four dotted numbers up to 255, without padding or leading zeros."""
+    return as_column(address).rlike(rf"^{_IPV4}\z")
+
+
 def ipv4_number(address: ColumnOrName) -> Column:
-    """A dotted IPv4 address as a number; null with padding, leading zeros or any other text."""
+    """A dotted IPv4 address as a number; null for any other text."""
     address = as_column(address)
     number = F.lit(0)
     for octets in range(1, 5):
         octet = F.substring_index(F.substring_index(address, ".", octets), ".", -1)
         number = number * 256 + octet.try_cast("bigint")
-    return F.when(address.rlike(rf"^{_IPV4}\z"), number)
+    return F.when(is_ipv4(address), number)
 
 
 def is_cidr(text: ColumnOrName) -> Column:

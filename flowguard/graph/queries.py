@@ -13,6 +13,7 @@ from flowguard.graph.links import answered, remote_accesses
 from flowguard.graph.lookalikes import lookalike_hosts
 from flowguard.graph.pagerank import page_rank
 from flowguard.graph.reach import earliest_arrivals, hop_distances
+from flowguard.graph.relays import relayed_accesses
 from flowguard.sources.tables import read_flows, read_table
 
 
@@ -34,6 +35,11 @@ def lateral_movement_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return earliest_arrivals(accesses, read_table(spark, data_dir, "watchlist"))
 
 
+def stepping_stones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remote logins that go on to a third host within five minutes, as an intruder's often do."""
+    return relayed_accesses(remote_accesses(read_flows(spark, data_dir)))
+
+
 def host_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank over answered connections: alerts on high-ranking hosts matter most."""
     return page_rank(answered(read_table(spark, data_dir, "flows")))

@@ -57,7 +57,8 @@ def forecast_hourly_flows(
     in_history = F.when(date_of("hour_start").isin(dates), _slot(F.col("hour_start")))
     activity = F.when(cell < _SLOTS, F.col("activity"))
     hosts = (
-        hourly.groupBy("src_ip", F.when(ahead < 0, in_history).otherwise(_SLOTS + ahead).alias("cell"))
+        hourly.withColumn("cell", F.when(ahead < 0, in_history).otherwise(_SLOTS + ahead))
+        .groupBy("src_ip", "cell")
         .agg(
             F.sum(F.log1p("count")).alias("activity"),
             F.sum("count").alias("flows"),

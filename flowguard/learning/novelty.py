@@ -13,8 +13,9 @@ _MODEL_SCHEMA = schema_of(aspect=TEXT, cell=BIGINT, familiarity=DOUBLE)
 
 def _cells() -> dict[str, Column]:
     """A flow's cell in each aspect. What is usual differs much with whether it was answered."""
+    direction = [traits.inside("src_ip"), traits.inside("dst_ip")]
     aspects = {
-        "upload": [traits.size("bytes_sent", 0.5), traits.inside("src_ip"), traits.inside("dst_ip")],
+        "upload": [traits.size("bytes_sent", 0.5), *direction],
         "pace": [traits.size("duration_ms", 0.5), traits.size("packets", 0.5)],
         "service": [traits.port(), traits.protocol()],
     }

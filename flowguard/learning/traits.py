@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowguard.enrichment.features import FIRST_EPHEMERAL_PORT, FIRST_REGISTERED_PORT
 from flowguard.functions.addresses import is_internal
 from flowguard.functions.numbers import magnitude
-from flowguard.schema import HIGHEST_PORT, PROTOCOLS
+from flowguard.schema import FLAGS, HIGHEST_PORT, PROTOCOLS
 
 # Standard ports of the services that are common in an organisation, by kind.
 SERVICE_PORTS = {
@@ -25,8 +25,6 @@ SERVICE_PORTS = {
     "database": (1433, 3306, 5432),
     "transfer": (21, 500, 873, 4500),
 }
-# Logged TCP flags, from a refused connection to a completed one.
-_FLAGS = ("SYN", "RST", "SYN-ACK", "ACK", "PSH-ACK", "FIN", "N/A")
 _INVALID, _MISSING = -1, -2
 
 
@@ -61,7 +59,7 @@ def protocol() -> Column:
 
 def flag() -> Column:
     """The flag, whatever its case and padding; unknown ones share a code."""
-    return _code("flag", _FLAGS)
+    return _code("flag", FLAGS)
 
 
 def port() -> Column:

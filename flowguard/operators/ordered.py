@@ -68,21 +68,26 @@ def peak_overlap(rows: DataFrame, keys: Sequence[str], start: Column, length: Co
 
     A row is open for ``length`` seconds, at least one, from the epoch second ``start``. Returns the
     keys, ``peak``, the earliest second with that many open (``peak_second``) and ``row_count``.
-    Rows become a step up and a step down, netted per second before anything is sorted.
+    Rows become a step up and a step down, netted per second before anything is sorted. A row that
+    lasts a single second, as most flows do, needs no steps and just counts in that second.
     """
     spans = rows.select(*keys, start.alias("start"), length.alias("length"))
-    steps = spans.select(
-        *keys,
-        rows_of(
-            {"second": F.col("start"), "step": F.lit(1)},
-            {"second": F.col("start") + F.col("length"), "step": F.lit(-1)},
-        ),
+    step = (F.col("length") > 1).cast("int")
+    steps = rows_of(
+        {"second": F.col("start"), "step": step, "opened": F.lit(1)},
+        {"second": F.col("start") + F.col("length"), "step": -step, "opened": F.lit(0)},
     )
     seconds = (
-        steps.groupBy(*keys, "second")
-        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("opened"))
+        spans.select(*keys, steps)
+        .where((F.col("opened") > 0) | (F.col("step") < 0))
+        .groupBy(*keys, "second")
+        .agg(
+            F.sum("step").alias("step"),
+            F.sum("opened").alias("opened"),
+            F.count_if(F.col("step") == 0).alias("brief"),
+        )
         .withColumn("day", slot_of("second", DAY))
-        .withColumn("level", F.sum("step").over(so_far([*keys, "day"], "second")))
+        .withColumn("level", F.sum("step").over(so_far([*keys, "day"], "second")) + F.col("brief"))
     )
     highest_first = F.min(F.struct((-F.col("level")).alias("depth"), "second")).alias("top")
     days = seconds.groupBy(*keys, "day").agg(

@@ -47,7 +47,7 @@ class CaseTable:
         self._evidence.replace(tallies.per_value(evidence, self._rules), change=batch)
 
         keys = tallies.key_names(self._rules)
-        known = self.read().select(*(F.col(name).alias(f"_{name}") for name in (*keys, "opened_on")))
+        known = self.read().select([F.col(name).alias(f"_{name}") for name in (*keys, "opened_on")])
         cases = (
             self._judge(self._evidence.read(), day)
             .join(known, [F.equal_null(key, f"_{key}") for key in keys], "left")

@@ -58,7 +58,8 @@ class DatedFlowStore:
         The summary is stored first, together with a note of the files it was made from. A rerun
         skips those files, and flows that come in for such a date later get rows of their own.
         """
-        old = {day for day in self.flows.partitions() - {NULL_PARTITION} if day < before.isoformat()}
+        dates = self.flows.partitions() - {NULL_PARTITION}
+        old = {day for day in dates if day < before.isoformat()}
         summarised = self.hourly.inputs()
         parts = [part for part in self.flows.parts(old) if part not in summarised]
         if parts:

@@ -117,7 +117,7 @@ def backfill_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_out_old_flows(
     spark: SparkSession, data_dir: str, before: date = RETENTION_START
 ) -> DataFrame:
-    """Store the archive by date, age out its older part, and return the summary that replaces it."""
+    """Store the archive by date, age out its older part and return the summary replacing it."""
     store = DatedFlowStore(spark, new_folder(spark, "dated-store"))
     store.add(read_flows(spark, data_dir), "archive")
     store.age_out(before)

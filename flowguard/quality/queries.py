@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.quality.cleaning import without_repeats
+from flowguard.quality.repair import repair
 from flowguard.quality.report import QualityReport, daily_defects, label_shares
 from flowguard.quality.validation import audit_files, split_off_bad_lines
 from flowguard.sources.tables import read_flows, read_table
@@ -47,6 +48,11 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
+def repair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive with misspelled times, addresses, protocols, flags and labels put right."""
+    return repair(read_table(spark, data_dir, "flows"))
+
+
 def drop_repeated_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive without copies and mirror records, and return the cleaned table."""
     cleaned = without_repeats(read_table(spark, data_dir, "flows"))

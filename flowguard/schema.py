@@ -38,6 +38,8 @@ FLOW_COLUMNS = tuple(_LOGGED_FLOW)
 COUNTER_COLUMNS = ("bytes_sent", "bytes_received", "duration_ms", "packets")
 
 PROTOCOLS = ("TCP", "UDP", "ICMP")
+# Logged flags, from a refused connection to a completed one; N/A stands outside TCP.
+FLAGS = ("SYN", "RST", "SYN-ACK", "ACK", "PSH-ACK", "FIN", "N/A")
 HIGHEST_PORT = 65535
 
 # The labels that analysts give to flows.

@@ -6,7 +6,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from flowguard.schema import FLOW_SCHEMA
 from flowguard.sources.tables import with_parsed_time
 
-CSV_DIALECT = {"mode": "PERMISSIVE", "nullValue": "", "escape": '"'}
+# A single line with more fields than this fails the whole read, even in permissive mode. Spark's
+# own limit is passed by a log of 2,000 flows that has lost its line breaks.
+_MAX_FIELDS = 250_000
+
+CSV_DIALECT = {"mode": "PERMISSIVE", "nullValue": "", "escape": '"', "maxColumns": str(_MAX_FIELDS)}
 _FILE_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 

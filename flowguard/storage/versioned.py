@@ -78,7 +78,9 @@ class VersionedTable:
         """The parts of another table that changes to this one were computed from."""
         return set(self._manifest().inputs)
 
-    def append(self, rows: DataFrame, change: str | None = None, inputs: Sequence[Part] = ()) -> None:
+    def append(
+        self, rows: DataFrame, change: str | None = None, inputs: Sequence[Part] = ()
+    ) -> None:
         """Add rows; ``change`` and ``inputs`` are as in ``replace``."""
         self.replace(rows, (), change, inputs)
 
@@ -150,4 +152,6 @@ class VersionedTable:
 
 
 def _outside(parts: list[Part], partitions: Collection[str] | None) -> list[Part]:
-    return [] if partitions is None else [part for part in parts if part.partition not in partitions]
+    if partitions is None:
+        return []
+    return [part for part in parts if part.partition not in partitions]

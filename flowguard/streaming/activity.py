@@ -53,6 +53,7 @@ def feed_health(feed: Feed, folder: str) -> Output:
     The running hour is included and revised with every batch; only its date is rewritten.
     """
     time, received = F.col("timestamp"), F.col("received_at")
+    delay = F.floor(seconds_between(time, received)).cast("bigint")
     hours = (
         feed.parsed()
         .withColumn("arrival", as_event_time("received_at"))
@@ -65,7 +66,7 @@ def feed_health(feed: Feed, folder: str) -> Output:
             F.count_if(received < time).alias("early"),
             F.count_if(received > plus_seconds(time, MAX_DELAY)).alias("late"),
             F.count_if(~present("src_ip", "dst_ip")).alias("missing_address"),
-            F.max(F.floor(seconds_between(time, received)).cast("bigint")).alias("max_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
         )
         .drop("window")
         .withColumn("received_on", date_of("hour_start"))

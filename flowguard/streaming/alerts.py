@@ -78,13 +78,14 @@ def probe_alerts(feed: Feed, folder: str, within: int = 10 * MINUTE) -> Output:
     Either record may arrive first. The time slot is part of the join key, so a source that hammers
     one port for hours is spread over tasks and never compared with its whole past.
     """
-    inbound = feed.timely().where(present("dst_port") & is_internal("dst_ip") & ~is_internal("src_ip"))
+    from_outside = is_internal("dst_ip") & ~is_internal("src_ip")
+    inbound = feed.timely().where(present("dst_port") & from_outside)
     channel = ["src_ip", "dst_ip", "dst_port"]
     slot = slot_of(F.unix_seconds("event_time"), within)
 
     def side(name: str, condition: Column, slots: Column) -> DataFrame:
-        rows = inbound.where(condition).select("record_id", *channel, "event_time", slots.alias("slot"))
-        return feed.with_watermark(rows).alias(name)
+        rows = inbound.where(condition).select("record_id", *channel, "event_time")
+        return feed.with_watermark(rows.withColumn("slot", slots)).alias(name)
 
     unanswered_syn = (F.col("flag") == "SYN") & (F.col("bytes_received") == 0)
     probes = side("probe", unanswered_syn, F.explode(F.array(slot, slot + 1)))
@@ -102,7 +103,9 @@ def probe_alerts(feed: Feed, folder: str, within: int = 10 * MINUTE) -> Output:
     return AppendedTable(alerts, folder)
 
 
-def rate_spike_alerts(feed: Feed, folder: str, factor: float = 5.0, smoothing: float = 0.25) -> Output:
+def rate_spike_alerts(
+    feed: Feed, folder: str, factor: float = 5.0, smoothing: float = 0.25
+) -> Output:
     """Hours in which a target gets over ``factor`` times its moving level of timely records.
 
     The level starts at the target's first hour, and each further hour with records moves it by

@@ -82,7 +82,7 @@ class Feed:
 
 @dataclass(frozen=True)
 class FeedInbox:
-    """A folder that the collector delivers to: Parquet under ``records``, notices under ``clock``."""
+    """Where the collector delivers: Parquet under ``records``, notices under ``clock``."""
 
     spark: SparkSession
     folder: str

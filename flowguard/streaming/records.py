@@ -1,5 +1,9 @@
 """Jobs that pass the feed's records on: enriched, without re-sends, or set aside."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+
 from flowguard.enrichment.features import enrich
 from flowguard.schema import FLOW_COLUMNS
 from flowguard.streaming.feed import Feed
@@ -17,7 +21,16 @@ def distinct_reports(feed: Feed, folder: str) -> Output:
 
     A re-send may come after any time, so every report is remembered and the state keeps growing.
     """
-    return AppendedTable(feed.records.select("flow_id", *FLOW_COLUMNS).dropDuplicates(), folder)
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    # Streaming de-duplication combines nothing before its shuffle, so a sensor that is stuck
+    # repeating one record would send all the copies to a single task.
+    reports = feed.records.select("flow_id", *FLOW_COLUMNS)
+    return AppendedTable(reports.mapInArrow(merge_copies, reports.schema).dropDuplicates(), folder)
 
 
 def untimely_records(feed: Feed, folder: str) -> Output:

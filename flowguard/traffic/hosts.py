@@ -97,6 +97,25 @@ def first_contacts(feed: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def first_answers(feed: DataFrame, archive: DataFrame) -> DataFrame:
+    """Ports on which an internal host answers in the feed but never did in the archive.
+
+    Records that point at the higher port are left out: they are a client's end, not a service.
+    """
+    service = ["dst_ip", "protocol", "dst_port"]
+    answers = present(*service) & is_internal("dst_ip") & (F.col("bytes_received") > 0)
+    return (
+        feed.where(answers & (F.col("dst_port") <= F.col("src_port")))
+        .groupBy(service)
+        .agg(
+            F.count_distinct("src_ip").alias("clients"),
+            F.count("*").alias("records"),
+            F.min("received_at").alias("first_received_at"),
+        )
+        .join(archive.where(answers).select(service).distinct(), service, "anti")
+    )
+
+
 def port_mix_drift(archive: DataFrame, feed: DataFrame, min_flows: int = 20) -> DataFrame:
     """How far each source's mix of target ports differs between archive and feed.
 
@@ -111,7 +130,8 @@ def port_mix_drift(archive: DataFrame, feed: DataFrame, min_flows: int = 20) ->
 
     source = Window.partitionBy("src_ip")
     old, new = F.col("old"), F.col("new")
-    all_old, all_new = (F.col(f"{side}_flows").cast("decimal(18,0)") for side in ("archive", "feed"))
+    all_old = F.col("archive_flows").cast("decimal(18,0)")
+    all_new = F.col("feed_flows").cast("decimal(18,0)")
     distance = F.sum(F.abs(old * all_new - new * all_old)).cast("double")
     return (
         counted(archive, 0)

@@ -44,6 +44,12 @@ def new_external_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.first_contacts(feed, read_table(spark, data_dir, "flows"))
 
 
+def new_internal_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Internal ports that have only now begun to answer: new software, or a back door."""
+    feed = read_table(spark, data_dir, "flow_feed")
+    return hosts.first_answers(feed, read_table(spark, data_dir, "flows"))
+
+
 def service_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, how much the services it uses in the feed differ from those in the archive."""
     archive = read_table(spark, data_dir, "flows")

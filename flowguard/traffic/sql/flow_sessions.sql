@@ -5,7 +5,8 @@ WITH marked AS (
     FROM timed_flows
     WHERE src_ip IS NOT NULL AND dst_ip IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY src_ip, dst_ip ORDER BY "timestamp") AS nth
+    SELECT *,
+           count(*) FILTER (begins) OVER (PARTITION BY src_ip, dst_ip ORDER BY "timestamp") AS nth
     FROM marked
 )
 SELECT src_ip, dst_ip,

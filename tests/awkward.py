@@ -36,9 +36,10 @@ def tables(seed: int = 0) -> dict[str, list]:
     flows = _background(rng) + _scans(rng) + _floods() + _uploads() + _rhythms(rng) + _networks()
     flows += rng.sample(flows, 40)
     rng.shuffle(flows)
+    live = _background(rng) + _scans(rng) + _floods() + _uploads() + _probes(rng)
     return {
         "flows": flows,
-        "flow_feed": _feed(rng, _background(rng) + _scans(rng) + _floods() + _uploads() + _probes(rng)),
+        "flow_feed": _feed(rng, live),
         "flow_lines": _lines(rng, flows),
         "leases": _leases(rng),
         "watchlist": _watchlist(rng),
@@ -49,13 +50,16 @@ def tables(seed: int = 0) -> dict[str, list]:
 
 def _moment(rng: random.Random) -> datetime:
     hours = rng.choice([-3, 0, 0, 4, 10])
-    return after(NIGHT, rng.choice([-5, -4, -3, -1, 0, 0, 0, 1]) * DAY + hours * 3600 + rng.choice(EDGES))
+    days = rng.choice([-5, -4, -3, -1, 0, 0, 0, 1])
+    return after(NIGHT, days * DAY + hours * 3600 + rng.choice(EDGES))
 
 
 def _background(rng: random.Random) -> list[dict]:
     addresses = 3 * (INSIDE + OUTSIDE) + ODD_ADDRESSES
     ports = [None, -1, 0, 22, 63, 64, 443, 445, 1023, 1024, 3389, 49151, 49152, 65536]
     counters = [None, -1, 0, 0, 1, 999, 1000, 1001, 600_000, 2**31 - 1]
+    protocols = ["TCP", "TCP", "UDP", "UDP", None, "", "tcp", "TCP ", "06", "a/b=c%"]
+    labels = [None, "normal", "normal", "Normal", "port_scan", "ddos", "exfiltration"]
     flows = [
         flow(
             _moment(rng) if rng.random() < 0.9 else rng.choice(ODD_TIMES),
@@ -63,17 +67,18 @@ def _background(rng: random.Random) -> list[dict]:
             dst_ip=rng.choice(addresses),
             src_port=rng.choice(ports),
             dst_port=rng.choice(ports),
-            protocol=rng.choice(["TCP", "TCP", "UDP", "UDP", None, "", "tcp", "TCP ", "06", "a/b=c%"]),
+            protocol=rng.choice(protocols),
             bytes_sent=rng.choice([*counters, rng.randrange(10**6), 2**40]),
             bytes_received=rng.choice(counters),
             duration_ms=rng.choice(counters),
             packets=rng.choice(counters),
             flag=rng.choice([None, "SYN", "ACK", "N/A", "SYN,ACK"]),
-            label=rng.choice([None, "normal", "normal", "Normal", "port_scan", "ddos", "exfiltration"]),
+            label=rng.choice(labels),
         )
         for _ in range(1200)
     ]
-    exchanged = {"src_ip": "dst_ip", "dst_ip": "src_ip", "src_port": "dst_port", "dst_port": "src_port"}
+    exchanged = {"src_ip": "dst_ip", "src_port": "dst_port"}
+    exchanged |= {b: a for a, b in exchanged.items()}
     return flows + [row | {a: row[b] for a, b in exchanged.items()} for row in flows[:100]]
 
 
@@ -153,7 +158,8 @@ def _networks() -> list[dict]:
         flow(after(NOON, min(n, 4)), src_ip=hosts[n], dst_ip=hosts[n + 1], dst_port=445)
         for n in range(len(hosts) - 1)
     ]
-    for host, targets in enumerate([range(4), range(5), range(5), range(10), range(11), range(2, 8)]):
+    target_sets = [range(4), range(5), range(5), range(10), range(11), range(2, 8)]
+    for host, targets in enumerate(target_sets):
         flows += [flow(src_ip=f"10.0.4.{host}", dst_ip=f"192.0.2.{n}") for n in targets]
     return flows
 
@@ -187,7 +193,8 @@ def _feed(rng: random.Random, flows: list[dict]) -> list[dict]:
 
 def _lines(rng: random.Random, flows: list[dict]) -> list[tuple]:
     good = csv_line(flow())
-    numbers = ["+80", "-0", "007", " 443", "443 ", "1e3", "1.0", "1,024", "2147483648", "9" * 20, "-"]
+    numbers = ["+80", "-0", "007", " 443", "443 ", "1e3", "1.0", "1,024"]
+    numbers += ["2147483648", "9" * 20, "-"]
     broken = [
         *("", "   ", ",", '""', "# note", HEADER, good[:30], good + ",", good + good),
         good.replace(",", ";"),
@@ -226,7 +233,8 @@ def _leases(rng: random.Random) -> list[tuple]:
         (number, address, rng.choice([None, *range(30)]), start, end)
         for number, (address, start, end) in enumerate(_periods(rng, [*INSIDE[:4], None]))
     ]
-    return [*leases, *leases[:20], (-1, INSIDE[0], 99, datetime(1960, 1, 1), datetime(9999, 12, 31))]
+    for_ever = (-1, INSIDE[0], 99, datetime(1960, 1, 1), datetime(9999, 12, 31))
+    return [*leases, *leases[:20], for_ever]
 
 
 def _watchlist(rng: random.Random) -> list[tuple]:

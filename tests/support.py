@@ -51,7 +51,9 @@ def flow(at: datetime | str | None = NOON, **changes) -> dict:
     } | changes
 
 
-def scan(ports: int, at: datetime | str | None = NOON, first_port: int = 1, **changes) -> list[dict]:
+def scan(
+    ports: int, at: datetime | str | None = NOON, first_port: int = 1, **changes
+) -> list[dict]:
     return [flow(at, dst_port=first_port + index, **changes) for index in range(ports)]
 
 
@@ -61,7 +63,9 @@ def flood(sources: int, at: datetime = NIGHT, first_source: int = 0, **changes)
     return [flow(at, src_ip=f"100.64.{n // 200}.{n % 200}", **fields) for n in numbers]
 
 
-def as_records(flows: Iterable[dict], received_at: datetime, first_id: int = 0, **changes) -> list[dict]:
+def as_records(
+    flows: Iterable[dict], received_at: datetime, first_id: int = 0, **changes
+) -> list[dict]:
     """Feed records that report the flows, numbered from ``first_id``."""
     return [
         {"record_id": n, "flow_id": n, "sensor_id": 1, "received_at": received_at} | row | changes
@@ -75,7 +79,9 @@ def csv_line(row: dict) -> str:
 
 
 def arrow_table(rows: Iterable[dict | tuple], schema: StructType) -> pa.Table:
-    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 

@@ -33,6 +33,11 @@ def test_blank_lines_and_each_files_first_line_are_skipped(spark, tmp_path):
     assert rows(read_flow_csv(spark, str(tmp_path)), "packets") == [(2,), (3,)]
 
 
+def test_thousands_of_lines_glued_into_one_do_not_fail_the_load(spark, tmp_path):
+    (tmp_path / "log.csv").write_text(f"{HEADER}\n{csv_line(flow()) * 5000}\n{csv_line(flow())}\n")
+    assert rows(read_flow_csv(spark, str(tmp_path)), "timestamp", "packets") == [(NOON, 2)] * 2
+
+
 def test_the_text_of_damaged_lines_can_be_kept(spark, tmp_path):
     write_log(tmp_path / "log.csv", [flow(), flow(bytes_sent="many")])
     loaded = read_flow_csv(spark, str(tmp_path), corrupt_column="damaged").collect()

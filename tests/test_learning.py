@@ -78,7 +78,9 @@ def test_dirty_records_get_a_novelty_score_too(spark, awkward_dir):
 
 def test_outlying_hours_are_scored_by_mahalanobis_distance(spark, awkward_dir):
     flows = [row for row in read_flows(spark, awkward_dir).collect() if None not in row[:2]]
-    hours = activity_points(flows, lambda row: (row.src_ip, row.timestamp.replace(minute=0, second=0)))
+    hours = activity_points(
+        flows, lambda row: (row.src_ip, row.timestamp.replace(minute=0, second=0))
+    )
     offsets = np.array(list(hours.values())) - np.mean(list(hours.values()), axis=0)
     scores = (offsets @ np.linalg.pinv(np.cov(offsets.T, bias=True)) * offsets).sum(axis=1)
     expected = {hour: score for hour, score in zip(hours, scores, strict=True) if score > 30}

@@ -86,7 +86,7 @@ def test_peak_overlap_counts_what_is_open_across_days(spark, rng):
     expected = []
     for key in range(12):
         own = [range(start, start + length) for other, start, length in spans if other == key]
-        depth, second = min((-sum(span.start in other for other in own), span.start) for span in own)
+        depth, second = min((-sum(one.start in other for other in own), one.start) for one in own)
         expected.append((key, -depth, second, len(own)))
     table = frame(spark, spans, "key int, start bigint, length bigint")
     assert rows(peak_overlap(table, ["key"], F.col("start"), F.col("length"))) == expected
@@ -101,8 +101,8 @@ def test_values_at_ranks_are_exact_however_many_passes_it_takes(spark, rng, cell
     }
     table = [(key, value) for key, values in groups.items() for value in [*values, None]]
     ranks = {"last": lambda n: n, "middle": lambda n: F.floor(n / 2) + 1}
-    found = values_at_ranks(frame(spark, table, "key string, size bigint"), ["key"], "size", ranks, cells)
-    assert rows(found) == [
+    sizes = frame(spark, table, "key string, size bigint")
+    assert rows(values_at_ranks(sizes, ["key"], "size", ranks, cells)) == [
         (key, name, value, len(values), sum(other > value for other in values))
         for key, values in groups.items()
         for name, value in (("last", max(values)), ("middle", sorted(values)[len(values) // 2]))
@@ -132,10 +132,10 @@ def test_a_timeline_names_the_period_in_force(spark, rng, crowded_above):
         length = rng.choice([-5, 0, 1, 16, 300, 5000, 70_000, *([None] if rank < 9 else [])])
         periods.append((rng.choice("aaaaaaab"), rank, start, length and start + length or None))
     edges = {int(edge) for _, _, start, end in periods for edge in (start, end or 0)}
-    moments = [(key, edge + off) for key in ("a", "b", None) for edge in edges for off in (-1, 0, 1)]
+    moments = [(key, at + off) for key in ("a", "b", None) for at in edges for off in (-1, 0, 1)]
 
     def in_force(key, second):
-        started = [(rank, end) for own, rank, start, end in periods if own == key and start <= second]
+        started = [(rank, end) for k, rank, start, end in periods if k == key and start <= second]
         return max((rank for rank, end in started if end is None or second < end), default=None)
 
     epoch = datetime(1970, 1, 1)

@@ -34,7 +34,7 @@ def test_the_flood_screen_estimates_sources_but_keeps_the_byte_conditions_exact(
 def test_quantiles_are_within_a_thousandth_of_their_rank(spark, tmp_path):
     rng = random.Random(1)
     sizes = {None: [-1], "TCP": [int(rng.lognormvariate(8, 3)) - 9 for _ in range(30_000)]}
-    flows = [flow(protocol=key, bytes_sent=size, packets=None) for key in sizes for size in sizes[key]]
+    flows = [flow(protocol=key, bytes_sent=n, packets=None) for key in sizes for n in sizes[key]]
     quantiles = queries.approx_flow_quantiles(spark, write_tables(tmp_path, flows=flows)).collect()
 
     assert Counter(row.measure for row in quantiles) == dict.fromkeys(
@@ -42,7 +42,8 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(spark, tmp_path):
     )
     for row in (row for row in quantiles if row.measure == "bytes_sent"):
         values, slack = sorted(sizes[row.protocol]), row.n / 1000 + 1
-        first, last = bisect_left(values, row.approx_value) + 1, bisect_right(values, row.approx_value)
+        first = bisect_left(values, row.approx_value) + 1
+        last = bisect_right(values, row.approx_value)
         assert row.n == len(values) and first <= last
         assert first - slack <= row.n * row.percent / 100 <= last + slack
 

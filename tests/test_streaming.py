@@ -83,7 +83,8 @@ def test_an_exfiltration_alert_survives_a_stop_and_is_withdrawn_when_refuted(col
 
 def test_a_connection_is_matched_with_a_probe_that_arrives_after_it(collector):
     inbound = {"src_ip": "203.0.113.1", "dst_ip": "10.0.0.1"}
-    collector.deliver([flow(after(NOON, gap), **inbound) for gap in (0, 600, 601)], after(NOON, HOUR))
+    connections = [flow(after(NOON, gap), **inbound) for gap in (0, 600, 601)]
+    collector.deliver(connections, after(NOON, HOUR))
     assert rows(collector.run(alerts.probe_alerts)) == []
     collector.deliver([flow(flag="SYN", bytes_received=0, **inbound)], after(NOON, 2 * HOUR))
     assert rows(collector.run(alerts.probe_alerts), "gap_seconds") == [(600,)]
