@@ -38,7 +38,8 @@ def flagged_groups(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> D
 def labelled_cases(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """``flagged_groups`` with the ``label`` of each case's earliest flow.
 
-    Ties take the smallest label, null last, so the order of the input doesn't matter.
+    Ties take the smallest label, null last, so the order of the input doesn't matter. The label
+    column is read at once; the pass over the flows waits until the result is used.
     """
     order, label = _label_order(flows)
     tallies = flow_tallies(flows.withColumn("earliest", order), rules, keep=["earliest"])

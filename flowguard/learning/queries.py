@@ -28,7 +28,7 @@ def classify_flows(spark: SparkSession, data_dir: str) -> DataFrame:
         classified.select("record_id", "label", "predicted_label", "confidence"),
         f"{folder}/predictions",
     )
-    write_small_csv(label_scores(predictions), f"{folder}/scores")
+    write_small_csv(label_scores(predictions), f"{folder}/scores", "scores.csv")
     _log.info("Precision and recall per label are in %s/scores", folder)
     return predictions
 

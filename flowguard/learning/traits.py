@@ -33,7 +33,7 @@ def _trait(value: Column) -> Column:
 
 
 def _code(column: str, known: Sequence[str]) -> Column:
-    return _trait(F.array_position(F.lit(list(known)), F.upper(F.trim(column))))
+    return _trait(F.array_position(F.lit(list(known)), F.col(column)))
 
 
 def size(counter: str, steps_per_doubling: float) -> Column:
@@ -53,12 +53,12 @@ def inside(address: str) -> Column:
 
 
 def protocol() -> Column:
-    """The protocol, whatever its case and padding; unknown ones share a code."""
+    """The protocol; unknown and misspelled ones share a code."""
     return _code("protocol", PROTOCOLS)
 
 
 def flag() -> Column:
-    """The flag, whatever its case and padding; unknown ones share a code."""
+    """The flag; unknown and misspelled ones share a code."""
     return _code("flag", FLAGS)
 
 

@@ -27,13 +27,14 @@ class DatedFlowStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        def table(name: str, schema: StructType) -> VersionedTable:
-            return VersionedTable(spark, f"{path}/{name}", schema, partition_by="flow_date")
+        def table(name: str, schema: StructType, time: str | None = None) -> VersionedTable:
+            part_of_day = F.floor(F.hour(time) / 3) if time else None
+            return VersionedTable(spark, f"{path}/{name}", schema, "flow_date", part_of_day)
 
-        self.flows = table("flows", _SCHEMA)
+        self.flows = table("flows", _SCHEMA, time="timestamp")
         no_flows = self.flows.read(partitions=())
         self.daily = table("daily", _per_date(no_flows).schema)
-        self.hourly = table("hourly", _per_hour(no_flows).schema)
+        self.hourly = table("hourly", _per_hour(no_flows).schema, time="hour_start")
 
     def add(self, flows: DataFrame, delivery: str, backfill: bool = False) -> None:
         """File flows with parsed times under their own dates, once per name of ``delivery``."""

@@ -16,12 +16,13 @@ def load_new_files(
 ) -> DataFrame:
     """Append the CSV files under ``inbox`` that no earlier run has loaded, and return the store.
 
-    Flows go to ``flows`` with their ``file_id``. ``checkpoint`` records which files a run takes
-    before it starts, and the store shows a run's rows only once all are written. So a run can be
-    stopped or repeated at any point and every file is still loaded exactly once.
+    Flows go to ``flows`` with their ``file_path`` and the ``file_id`` found in it, if any.
+    ``checkpoint`` records which files a run takes before it starts, and the store shows a run's
+    rows only once all are written. So a run can be stopped or repeated at any point and every file
+    is still loaded exactly once.
     """
     file_id = F.regexp_extract("file_path", file_id_pattern, 1).try_cast("bigint")
-    flows = enrich(stream_flow_csv(spark, inbox)).withColumn("file_id", file_id).drop("file_path")
+    flows = enrich(stream_flow_csv(spark, inbox)).withColumn("file_id", file_id)
     (
         flows.writeStream.trigger(availableNow=True)
         .option("checkpointLocation", f"{store_dir}/checkpoint")

@@ -85,11 +85,11 @@ def export_logs(
     """Run everything, and return the summary as written.
 
     ``output_dir`` gets ``flows`` (enriched, Parquet by protocol), ``cases/<rule>`` (Parquet, even
-    if empty) and ``summary`` (one CSV file). A rerun replaces each of them. The logs are read once;
+    if empty) and ``summary/summary.csv``. A rerun replaces each of them. The logs are read once;
     the rules run on the stored table, where they read only their own columns.
     """
     flows = transform_logs(spark, input_dir, settings).flows
     detections = detect_all(write_flow_store(flows, f"{output_dir}/flows"), settings.rules)
     for name, cases in detections.by_rule().items():
         write_parquet(cases, f"{output_dir}/cases/{name}")
-    return write_small_csv(detections.summary(), f"{output_dir}/summary")
+    return write_small_csv(detections.summary(), f"{output_dir}/summary", "summary.csv")

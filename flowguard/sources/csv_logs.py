@@ -12,6 +12,8 @@ _MAX_FIELDS = 250_000
 
 CSV_DIALECT = {"mode": "PERMISSIVE", "nullValue": "", "escape": '"', "maxColumns": str(_MAX_FIELDS)}
 _FILE_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+# By default a file stream overlooks a new file whose modification time is a week behind the others.
+ANY_FILE_AGE = "36500d"
 
 
 def read_flow_csv(
@@ -41,7 +43,6 @@ def read_flow_csv(
 
 def stream_flow_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``read_flow_csv``, as a stream of the files that appear, with their ``file_path``."""
-    # By default Spark overlooks a new file whose modification time is a week behind the others.
-    reader = spark.readStream.options(**_FILE_OPTIONS, maxFileAge="36500d")
+    reader = spark.readStream.options(**_FILE_OPTIONS, maxFileAge=ANY_FILE_AGE)
     logged = reader.schema(FLOW_SCHEMA).csv(folder)
     return with_parsed_time(logged.select("*", "_metadata.file_path"))

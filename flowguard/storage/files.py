@@ -16,6 +16,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, hadoop_path = locate(spark, path)
+    return system.exists(hadoop_path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, hidden ones left out; none if the folder doesn't exist."""
     system, path = locate(spark, folder)

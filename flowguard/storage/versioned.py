@@ -6,13 +6,16 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowguard.storage import files
 
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A change to more partitions than this is shuffled first, so that not every task writes to each.
+_FEW_PARTITIONS = 8
 
 
 class Part(NamedTuple):
@@ -30,7 +33,7 @@ class _Manifest:
     inputs: list[Part] = field(default_factory=list)
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionedTable:
     """A table for jobs that update what they read, which Spark's overwrite mode can't do safely.
 
@@ -38,12 +41,15 @@ class VersionedTable:
     folders making up the table. A job that stops before that leaves the previous state readable,
     and the files of partitions that a change doesn't touch stay as they are. One job writes at a
     time. The partition column is a date or a number; partitions are named by its text.
+    ``spread_by`` takes a few values by which the writing of one partition is shared among tasks.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
+    spread_by: Column | None = None
+    _version: int | None = field(default=None, init=False)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions without opening the others' files."""
@@ -100,6 +106,10 @@ class VersionedTable:
         manifest = self._manifest()
         if change in manifest.changes:
             return
+        rows = rows.select(self.schema.names)
+        if self.partition_by and not (partitions and len(partitions) <= _FEW_PARTITIONS):
+            spread = rows.withColumn("_spread", F.lit(self.spread_by))
+            rows = spread.hint("rebalance", self.partition_by, "_spread").drop("_spread")
         manifest.parts = _outside(manifest.parts, partitions) + self._write(rows)
         manifest.changes += [change] if change else []
         manifest.inputs = sorted({*manifest.inputs, *inputs})
@@ -118,9 +128,6 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> list[Part]:
         write = f"w{uuid.uuid4().hex}"
-        rows = rows.select(self.schema.names)
-        if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
         rows.write.parquet(f"{self.path}/data/write={write}", partitionBy=self.partition_by)
         return self._parts_of(write)
 
@@ -137,20 +144,35 @@ class VersionedTable:
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return [name.partition("=")[2] for name in names]
 
+    def _latest_version(self) -> int:
+        """Manifests are listed only once, as a table that a stream maintains gathers very many."""
+        folder = f"{self.path}/manifests"
+        if self._version is None:
+            names = files.list_names(self.spark, folder)
+            self._version = int(names[-1].removesuffix(".json")) if names else 0
+        while files.exists(self.spark, f"{folder}/{_manifest_name(self._version + 1)}"):
+            self._version += 1
+        return self._version
+
     def _manifest(self) -> _Manifest:
-        names = files.list_names(self.spark, f"{self.path}/manifests")
-        if not names:
+        version = self._latest_version()
+        if not version:
             return _Manifest()
-        stored = json.loads(files.read_text(self.spark, f"{self.path}/manifests/{names[-1]}"))
+        file = f"{self.path}/manifests/{_manifest_name(version)}"
+        stored = json.loads(files.read_text(self.spark, file))
         parts = {key: [Part(*part) for part in stored[key]] for key in ("parts", "inputs")}
         return _Manifest(**stored | parts)
 
     def _publish(self, manifest: _Manifest) -> None:
         manifest.version += 1
-        name = f"{manifest.version:010d}.json"
+        name = _manifest_name(manifest.version)
         files.write_text(self.spark, f"{self.path}/manifests", name, json.dumps(asdict(manifest)))
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _outside(parts: list[Part], partitions: Collection[str] | None) -> list[Part]:
     if partitions is None:
         return []

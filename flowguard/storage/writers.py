@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowguard.functions.times import date_of
+from flowguard.functions.times import HOUR, epoch_seconds, slot_of
+from flowguard.schema import PROTOCOLS
+from flowguard.storage import files
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -23,13 +26,16 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 def arrange_by_protocol(flows: DataFrame) -> DataFrame:
     """Lay flows out for a table partitioned by protocol: few files, each in time order.
 
-    Balancing on protocol and date spreads TCP, which is most of the traffic, over many tasks,
-    while a rare protocol gets at most a file a day. Spark splits any day that is still too large.
+    The common protocols are spread over tasks hour by hour, while a rare one stays together. Spark
+    splits whatever is still too large.
     """
+    hour = F.when(F.col("protocol").isin(*PROTOCOLS), slot_of(epoch_seconds("timestamp"), HOUR))
+    # Empty and null protocols share a folder, so they have to be sorted as one.
+    protocol = F.nullif("protocol", F.lit(""))
     return (
-        flows.withColumn("_date", date_of("timestamp"))
-        .hint("rebalance", "protocol", "_date")
-        .drop("_date")
+        flows.withColumns({"protocol": protocol, "_hour": hour})
+        .hint("rebalance", "protocol", "_hour")
+        .drop("_hour")
         .sortWithinPartitions("protocol", "timestamp")
     )
 
@@ -39,7 +45,10 @@ def write_flow_store(flows: DataFrame, path: str) -> DataFrame:
     return write_parquet(arrange_by_protocol(flows), path, partition_by=["protocol"])
 
 
-def write_small_csv(report: DataFrame, path: str) -> DataFrame:
-    """Write a report of a few rows as one CSV file with a header and return it as stored."""
-    report.coalesce(1).write.mode("overwrite").csv(path, header=True)
-    return report.sparkSession.read.csv(path, schema=report.schema, header=True)
+def write_small_csv(report: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace ``folder`` by one CSV file of that name with a header, and return it as stored."""
+    spark = report.sparkSession
+    report.coalesce(1).write.mode("overwrite").csv(folder, header=True)
+    (written,) = files.list_names(spark, folder)
+    files.publish(spark, f"{folder}/{written}", f"{folder}/{name}")
+    return spark.read.csv(f"{folder}/{name}", schema=report.schema, header=True)

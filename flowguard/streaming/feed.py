@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.times import HOUR, epoch_seconds, plus_seconds
 from flowguard.schema import FEED_SCHEMA, TIME, schema_of
+from flowguard.sources.csv_logs import ANY_FILE_AGE
 from flowguard.sources.tables import with_parsed_time
 from flowguard.storage import files
 
@@ -92,7 +93,7 @@ class FeedInbox:
         records, clock = f"{self.folder}/records", f"{self.folder}/clock"
         for folder in (records, clock):
             files.make_folder(self.spark, folder)
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         return Feed(
             reader.schema(FEED_SCHEMA).parquet(records),
             self.spark.readStream.schema(CLOCK_SCHEMA).json(clock),

@@ -37,6 +37,7 @@ def test_the_export_writes_flows_cases_and_summary_over_an_earlier_run(spark, tm
     export_logs(spark, str(logs), str(output))
 
     (summary,) = (output / "summary").glob("*.csv")
+    assert summary.name == "summary.csv"
     assert summary.read_text().split() == [
         "anomaly_type,cases_detected",
         "port_scan,2",

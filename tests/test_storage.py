@@ -52,11 +52,11 @@ def test_only_the_steps_of_a_block_are_removed_when_it_ends(spark):
 
 
 def test_the_flow_store_keeps_odd_protocols_and_orders_each_file_by_time(spark, tmp_path):
-    protocols = ["TCP", "tcp", "TCP ", "06", "IPv6/ICMP", None]
-    flows = [flow(after(NOON, n * 7919 % 9000), protocol=protocols[n % 6]) for n in range(120)]
+    protocols = ["TCP", "tcp", "TCP ", "06", "IPv6/ICMP", None, ""]
+    flows = [flow(after(NOON, n * 7919 % 9000), protocol=protocols[n % 7]) for n in range(120)]
     stored = write_flow_store(enriched(spark, flows), str(tmp_path))
-    assert rows(stored, "protocol") == in_order((row["protocol"],) for row in flows)
-    assert len(list(tmp_path.glob("protocol=*"))) == len(protocols)
+    assert rows(stored, "protocol") == in_order((row["protocol"] or None,) for row in flows)
+    assert len(list(tmp_path.glob("protocol=*"))) == len(protocols) - 1
     for file in tmp_path.glob("protocol=*/*.parquet"):
         times = pq.ParquetFile(file).read()["timestamp"].to_pylist()
         assert times == sorted(times)
