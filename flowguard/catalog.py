@@ -15,6 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = (
+    "plans",
+    "quality",
+    "enrichment",
+    "detection",
+    "investigation",
+    "traffic",
+    "streaming",
+    "sketches",
+    "graph",
+    "learning",
+)
 _ROOT = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
@@ -22,8 +34,8 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 def named_queries() -> dict[str, Query]:
     """Every query by name. Each takes a session and the path of a data folder."""
     queries = {}
-    for file in sorted(_ROOT.glob("*/queries.py")):
-        module = importlib.import_module(f"{__package__}.{file.parent.name}.queries")
+    for package in _PACKAGES:
+        module = importlib.import_module(f"{__package__}.{package}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 queries[name] = function

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flowguard.catalog import named_queries
 from flowguard.detection.rules import ExfiltrationRule, FloodRule, Grain, PortScanRule
 from flowguard.functions.addresses import INTERNAL_PREFIXES
+from flowguard.learning.classifier import classify, train_classifier
+from flowguard.learning.novelty import score_novelty, train_novelty_model
 from flowguard.plans import log_jobs
 from flowguard.plans.case_table import CaseTable
 from flowguard.plans.dated_store import DatedFlowStore
@@ -22,7 +24,6 @@ from flowguard.schema import TABLE_SCHEMAS
 from flowguard.session import build_session
 from flowguard.sources.csv_logs import read_flow_csv
 from flowguard.sources.log_lines import read_log_lines
-from flowguard.storage.writers import write_parquet
 from flowguard.streaming import activity, alerts, records
 from flowguard.streaming.feed import FeedInbox
 from flowguard.streaming.job import catch_up, keep_running
@@ -130,6 +131,19 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     run(*outputs)
 
 
+def train(spark: SparkSession, args: Arguments) -> None:
+    """Train the attack classifier and the novelty model on labelled CSV logs, into a new folder."""
+    flows = read_flow_csv(spark, args.logs)
+    train_classifier(flows, f"{args.models}/classifier")
+    train_novelty_model(flows, f"{args.models}/novelty")
+
+
+def score(spark: SparkSession, args: Arguments) -> None:
+    """Give each flow of CSV logs a predicted label and a novelty score from trained models."""
+    classified = classify(read_flow_csv(spark, args.logs), f"{args.models}/classifier")
+    _deliver(score_novelty(classified, f"{args.models}/novelty"), args)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a data folder."""
     _deliver(named_queries()[args.name](spark, args.data), args)
@@ -141,7 +155,7 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.save:
-        write_parquet(result, args.save)
+        result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=False)
 
@@ -194,8 +208,9 @@ def _rule_options() -> argparse.ArgumentParser:
 
 def _result_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--save", metavar="FOLDER", help="replace this folder by the whole result")
-    options.add_argument("--rows", type=int, default=20, help="rows to show if nothing is saved")
+    add = options.add_argument
+    add("--save", metavar="FOLDER", help="write the whole result to this new folder")
+    add("--rows", type=int, default=20, help="rows to show if nothing is saved")
     return options
 
 
@@ -227,6 +242,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(load, "logs", "store")
     command(merge, "records", "table")
     command(cases, "records", "table", options=[rules, result])
+    command(train, "logs", "models")
+    command(score, "logs", "models", options=[result])
 
     add = command(backfill, "logs", "store").add_argument
     add("--delivery", required=True, help="a name under which these logs are added only once")

@@ -44,7 +44,7 @@ def find_communities(links: DataFrame, resolution: float = 1.0, max_passes: int
 
     inside = F.when(F.col("option") == F.col("community"), F.col("flows"))
     hosts = (
-        members.join(_options(edges, members), ["ip"])
+        members.join(_options(edges, members), ["ip"], costly=True)
         .groupBy("ip", "community")
         .agg((total(inside) / F.sum("flows")).alias("inside_share"))
     )
@@ -72,9 +72,10 @@ def _best_communities(
     """
     option, own, strength = F.col("option"), F.col("community"), F.col("strength")
     volumes = Lookup(members.table.groupBy("community").agg(F.sum(strength).alias("volume")))
-    options = members.join(_options(edges, members), ["ip"])
-    options = volumes.join(options, {"community": own}, rename={"volume": "own_volume"})
-    options = volumes.join(options, {"community": option})
+    options = members.join(_options(edges, members), ["ip"], costly=True)
+    for community, volume in ((own, "own_volume"), (option, "volume")):
+        key = {"community": community}
+        options = volumes.join(options, key, rename={"volume": volume}, costly=True)
 
     stays = option == own
     is_larger = F.expr("(volume, option) > (own_volume, community)")

@@ -1,4 +1,4 @@
-"""PageRank as repeated joins, without any value passing through the application in between."""
+"""PageRank as repeated joins, without any score passing through the application in between."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from flowguard.operators.lookup import Lookup
 from flowguard.storage.workspace import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_SINK = -1
 
 
 def page_rank(
@@ -17,58 +18,64 @@ def page_rank(
 
     Hosts without outgoing links share their score among all hosts. As they all act alike they are
     lumped into one node, the sink, until the last iteration (Ipsen and Selee). In flow data these
-    are most hosts, so the graph that is iterated on is much smaller than the whole. A hub's edges
+    are many hosts, so the graph that is iterated on is much smaller than the whole. A hub's edges
     are split into shards of about ``edges_per_shard``, each joined in a task of its own.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    edges = materialize(links.select("src_ip", "dst_ip").distinct())
-    hosts = Lookup(_degrees(edges))
-    host_count = max(hosts.row_count, 1)
-
-    def shards(degree: Column) -> Column:
-        return F.ceil(F.when(degree > 0, degree).otherwise(host_count) / edges_per_shard)
-
-    # The sink has a null address and an edge to every host, which also carries the random jump.
-    real_edges = hosts.join(edges, {"ip": F.col("src_ip")}).select(
-        "src_ip",
-        "dst_ip",
-        shards(F.col("out_degree")).alias("src_shards"),
-        (damping / F.col("out_degree")).alias("weight"),
-        F.lit(0.0).alias("uniform"),
-    )
-    sink_edges = hosts.table.select(
-        F.lit(None), "ip", shards(F.lit(0)), F.lit(damping / host_count), F.lit(1 / host_count)
-    )
-    whole = hosts.join(real_edges.union(sink_edges), {"ip": F.col("dst_ip")})
-    out_degree = F.col("out_degree")
-    lumped = materialize(
-        whole.groupBy(
-            "src_ip",
-            "src_shards",
-            F.when(out_degree > 0, F.col("dst_ip")).alias("dst_ip"),
-            shards(out_degree).alias("shards"),
-        ).agg(F.sum("weight").alias("weight"), F.sum("uniform").alias("uniform"))
+    to_hosts = materialize(_transitions(links, damping, edges_per_shard))
+    to_nodes = materialize(
+        to_hosts.groupBy("sender", "shard", "node", "shards").agg(
+            F.sum("weight").alias("weight"), F.sum("uniform").alias("uniform")
+        )
     )
+    received = F.sum(F.col("score") * F.col("weight") + F.col("uniform") * (1 - damping))
+    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
 
-    def iterate(scores: DataFrame, graph: DataFrame, *keep: str) -> DataFrame:
-        senders = scores.select(
-            F.col("dst_ip").alias("sender"),
-            F.explode(F.expr("sequence(0, shards - 1)")).alias("shard"),
-            "score",
-        )
-        along_edge = F.expr("sender <=> src_ip AND shard = pmod(xxhash64(dst_ip), src_shards)")
-        received = F.expr(f"sum(score * weight + uniform * {1 - damping}D)")
-        return graph.join(senders, along_edge).groupBy("dst_ip", *keep).agg(received.alias("score"))
+    def iterate(scores: DataFrame, edges: DataFrame, *receiver: str) -> DataFrame:
+        senders = scores.select(F.col("node").alias("sender"), each_shard, "score")
+        # Left to itself Spark may broadcast the edges and follow them all in the scores' few tasks.
+        sent = edges.join(senders.hint("shuffle_hash"), ["sender", "shard"])
+        return sent.groupBy(*receiver).agg(received.alias("score"))
 
-    scores = lumped.groupBy("dst_ip", "shards").agg(F.sum("uniform").alias("score"))
+    scores = to_nodes.groupBy("node", "shards").agg(F.sum("uniform").alias("score"))
     for iteration in range(1, iterations):
-        scores = iterate(scores, lumped, "shards")
+        scores = iterate(scores, to_nodes, "node", "shards")
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return iterate(scores, whole, "in_degree", "out_degree").select(
-        F.col("dst_ip").alias("ip"), "score", "in_degree", "out_degree"
+    ranked = iterate(scores, to_hosts, "ip", "in_degree", "out_degree")
+    return ranked.select("ip", "score", "in_degree", "out_degree")
+
+
+def _transitions(links: DataFrame, damping: float, edges_per_shard: int) -> DataFrame:
+    """Edges from a ``shard`` of the node ``sender`` to a host, with that host's own ``node``.
+
+    ``weight`` is the part of the sender's score that moves along the edge. The sink has an edge to
+    every host, which also carries the host's ``uniform`` share of the random jump.
+    """
+    edges = materialize(links.select("src_ip", "dst_ip").distinct())
+    sends = F.col("out_degree") > 0
+    node = F.when(sends, F.monotonically_increasing_id()).otherwise(_SINK)
+    hosts = Lookup(_degrees(edges).withColumn("node", node))
+    host_count = max(hosts.row_count, 1)
+    fan_out = F.when(sends, F.col("out_degree")).otherwise(host_count)
+    shards = F.ceil(fan_out / edges_per_shard)
+
+    def outgoing(senders: DataFrame, uniform: Column) -> DataFrame:
+        return senders.select(
+            F.col("node").alias("sender"),
+            F.pmod(F.xxhash64("dst_ip"), shards).alias("shard"),
+            (damping / fan_out).alias("weight"),
+            uniform.alias("uniform"),
+            F.col("dst_ip").alias("ip"),
+        )
+
+    from_hosts = hosts.join(edges, {"ip": F.col("src_ip")})
+    from_sink = hosts.table.select(F.col("ip").alias("dst_ip")).withColumns(
+        {"node": F.lit(_SINK), "out_degree": F.lit(0)}
     )
+    moves = outgoing(from_hosts, F.lit(0.0)).union(outgoing(from_sink, F.lit(1 / host_count)))
+    return hosts.join(moves, ["ip"], costly=True).withColumn("shards", shards)
 
 
 def _degrees(edges: DataFrame) -> DataFrame:

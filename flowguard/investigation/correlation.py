@@ -39,7 +39,8 @@ def uploads_after_scans(scans: DataFrame, uploads: DataFrame, within: int = 48 *
         "total_bytes_sent",
     )
     follows = seconds_between("scan_at", "upload_at").between(1, within)
-    return Lookup(leaked).join(scanned, ["host_ip", "slot"], where=follows).drop("slot")
+    pairs = Lookup(leaked).join(scanned, ["host_ip", "slot"], where=follows, costly=True)
+    return pairs.drop("slot")
 
 
 def flood_origins(flows: DataFrame, networks: DataFrame, rule: FloodRule = FLOOD) -> DataFrame:

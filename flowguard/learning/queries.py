@@ -14,6 +14,7 @@ from flowguard.sources.tables import read_flows, read_table
 from flowguard.storage.workspace import new_folder
 from flowguard.storage.writers import write_parquet, write_small_csv
 
+# Where history ends and the forecast begins unless the caller names another hour.
 FORECAST_START = datetime(2025, 3, 13)
 
 _log = logging.getLogger(__name__)
@@ -28,8 +29,8 @@ def classify_flows(spark: SparkSession, data_dir: str) -> DataFrame:
         classified.select("record_id", "label", "predicted_label", "confidence"),
         f"{folder}/predictions",
     )
-    write_small_csv(label_scores(predictions), f"{folder}/scores", "scores.csv")
-    _log.info("Precision and recall per label are in %s/scores", folder)
+    write_small_csv(label_scores(predictions), f"{folder}/scores", "scores.csv").show()
+    _log.info("The model, its predictions and its scores are in %s", folder)
     return predictions
 
 

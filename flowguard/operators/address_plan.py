@@ -48,6 +48,6 @@ class AddressPlan:
         placed = with_column_once(rows, "_address", ipv4_number(address))
         matches = [f"_network_{length}" for length in _BLOCK_LENGTHS]
         for length, match in zip(_BLOCK_LENGTHS, matches, strict=True):
-            block = _block(F.col("_address"), F.lit(length))
-            placed = self._blocks.join(placed, {"block": block}, "left", rename={"network": match})
+            key = {"block": _block(F.col("_address"), F.lit(length))}
+            placed = self._blocks.join(placed, key, "left", rename={"network": match}, costly=True)
         return placed.select(*rows.columns, F.coalesce(*matches)[self._attribute].alias(name))

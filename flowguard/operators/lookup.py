@@ -52,6 +52,7 @@ class Lookup:
         where: Column | None = None,
         nulls_match: bool = False,
         rename: Mapping[str, str] | None = None,
+        costly: bool = False,
     ) -> DataFrame:
         """Join ``rows`` to the table; the result has their columns and the table's non-key ones.
 
@@ -62,6 +63,7 @@ class Lookup:
             where: A further join condition.
             nulls_match: Whether a null key equals a null key.
             rename: New names for the table's non-key columns.
+            costly: Whether ``rows`` should be stored before salting, which reads them twice.
         """
         keys = on if isinstance(on, Mapping) else {name: F.col(name) for name in on}
         row_keys = list(keys.values())
@@ -78,6 +80,7 @@ class Lookup:
         if self.fits_in_memory:
             table = F.broadcast(table)
         elif not rows.isStreaming:
+            rows = materialize(rows) if costly else rows
             rows, table = _salt_hot_keys(rows, row_keys, table, table_keys)
             conditions.append(F.col("_row_salt") == F.col("_table_salt"))
         joined = rows.join(table, all_of(conditions), how)

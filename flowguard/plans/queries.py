@@ -1,11 +1,9 @@
 """The jobs, each run from start to end on a data folder's tables in a new workspace folder.
 
 Jobs that take CSV files get them restored from the line archive. Incremental jobs get their input
-in several batches, as they would in operation. Reports that accompany a result go to stderr.
+in several batches, as they would in operation. Jobs that have a report print it.
 """
 
-import sys
-from contextlib import redirect_stdout
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +23,7 @@ from flowguard.sources.tables import read_flows, read_table, with_parsed_time
 from flowguard.storage.workspace import new_folder
 from flowguard.storage.writers import write_flow_store
 
+# The first date kept in full unless the caller names another.
 RETENTION_START = date(2025, 3, 10)
 
 
@@ -40,24 +39,21 @@ def load_flow_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report on the delivered files, one row per figure."""
     report = ingest_logs(spark, _restored_logs(spark, data_dir))
-    with redirect_stdout(sys.stderr):
-        report.show()
+    report.show()
     return report.figures()
 
 
 def transform_flow_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows of the delivered files with their features."""
     transformation = transform_logs(spark, _restored_logs(spark, data_dir))
-    with redirect_stdout(sys.stderr):
-        transformation.show()
+    transformation.show()
     return transformation.flows
 
 
 def detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's ten strongest cases in the delivered files, and how many it found in all."""
     detections = detect_in_logs(spark, _restored_logs(spark, data_dir))
-    with redirect_stdout(sys.stderr):
-        detections.show()
+    detections.show()
     return detections.strongest()
 
 

@@ -1,7 +1,8 @@
 """The Spark session used by the command line, and scoped changes to a session's settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = RLock()
+
 
 def build_session(
     app_name: str = "flowguard",
@@ -31,15 +34,15 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block and put the earlier values back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply ``settings`` inside the block and put the earlier values back afterwards.
+
+    Settings belong to the whole session, so threads take turns. Keep the block short.
+    """
+    with _changing_settings, ExitStack() as restore:
         for key, value in settings.items():
+            if (earlier := spark.conf.get(key, None)) is None:
+                restore.callback(spark.conf.unset, key)
+            else:
+                restore.callback(spark.conf.set, key, earlier)
             spark.conf.set(key, value)
         yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -22,6 +22,7 @@ from flowguard.operators.lookup import Lookup
 from flowguard.schema import BIGINT, DOUBLE, TEXT, TIME, schema_of
 from flowguard.storage.merge import latest_per_key, upsert
 from flowguard.storage.versioned import VersionedTable
+from flowguard.storage.workspace import materialize
 from flowguard.streaming.feed import Feed
 from flowguard.streaming.job import AppendedTable, MaintainedTable, Output
 
@@ -122,17 +123,18 @@ def rate_spike_alerts(
     alerts = VersionedTable(spark, f"{folder}/table", _SPIKE_SCHEMA)
 
     def apply(hours: DataFrame, batch_id: int) -> None:
-        targets = Lookup(_advance_levels(levels.read(), hours, smoothing), only=F.size("hours") > 0)
-        if not targets.row_count:
+        closed = Lookup(hours)
+        if not closed.row_count:
             return
+        targets = materialize(_advance_levels(levels.read(), closed.table, smoothing))
         spikes = (
-            targets.table.select("dst_ip", "levels", F.posexplode("hours").alias("index", "hour"))
+            targets.select("dst_ip", "levels", F.posexplode("hours").alias("index", "hour"))
             .select("dst_ip", "hour.*", F.get("levels", "index").alias("baseline"))
             .where(F.col("records") > factor * F.col("baseline"))
         )
         # Alerts go first: if the batch is repeated they are either done or still have old levels.
         alerts.append(spikes, change=str(batch_id))
-        latest = targets.stored.select("dst_ip", F.element_at("levels", -1).alias("level"))
+        latest = targets.select("dst_ip", F.element_at("levels", -1).alias("level"))
         levels.replace(latest, change=str(batch_id))
 
     return MaintainedTable(closed_hours, folder, "append", apply, alerts.read)

@@ -1,7 +1,7 @@
 """What all streaming jobs have in common: a folder, a trigger and restartable outputs."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import cycle
@@ -13,6 +13,8 @@ from flowguard.session import session_settings
 from flowguard.storage import files
 from flowguard.storage.workspace import temporary_steps
 
+Settings = Mapping[str, str] | None
+
 STATE_SETTINGS = {
     # State lives on disk and is checkpointed as changes, so it may outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,16 +42,17 @@ class Output(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None, settings: Settings = None) -> StreamingQuery:
         """Start, or resume where the last run stopped, without losing or repeating anything.
 
         Args:
             every: An interval such as ``"1 minute"`` to keep running. By default the query
                 processes what has been delivered so far and then ends.
+            settings: Spark settings for this query alone.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with session_settings(self.stream.sparkSession, STATE_SETTINGS):
+        with session_settings(self.stream.sparkSession, {**STATE_SETTINGS, **(settings or {})}):
             return writer.trigger(**trigger).start()
 
 
@@ -94,20 +97,22 @@ class MaintainedTable(Output):
 
 
 @contextmanager
-def _running(outputs: Sequence[Output], every: str | None) -> Iterator[list[StreamingQuery]]:
+def _running(
+    outputs: Sequence[Output], every: str | None = None, settings: Settings = None
+) -> Iterator[list[StreamingQuery]]:
     queries: list[StreamingQuery] = []
     try:
         for output in outputs:
-            queries.append(output.start(every))
+            queries.append(output.start(every, settings))
         yield queries
     finally:
         for query in queries:
             query.stop()
 
 
-def catch_up(*outputs: Output) -> None:
+def catch_up(*outputs: Output, settings: Settings = None) -> None:
     """Run the outputs side by side until they have processed everything delivered so far."""
-    with _running(outputs, every=None) as queries:
+    with _running(outputs, settings=settings) as queries:
         for query in queries:
             query.awaitTermination()
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.times import epoch_seconds
-from flowguard.session import session_settings
 from flowguard.sources.batches import DEFAULT_BATCHES, batch_number
 from flowguard.storage import files
 from flowguard.streaming.feed import FeedInbox
@@ -51,5 +50,4 @@ def replay(
             # Until the end, the next delivery's batch closes what the watermark has passed.
             "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower(),
         }
-        with session_settings(spark, settings):
-            catch_up(*outputs)
+        catch_up(*outputs, settings=settings)

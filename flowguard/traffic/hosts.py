@@ -91,7 +91,7 @@ def first_contacts(feed: DataFrame, archive: DataFrame) -> DataFrame:
         .join(archive.where(outbound).select(pair).distinct(), pair, "anti")
     )
     return (
-        known_outside.join(new_pairs, ["dst_ip"], "left")
+        known_outside.join(new_pairs, ["dst_ip"], "left", costly=True)
         .withColumn("new_to_all", F.isnull("known"))
         .drop("known")
     )

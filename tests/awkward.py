@@ -95,6 +95,10 @@ def _scans(rng: random.Random) -> list[dict]:
         for _ in range(260):
             at = after(NIGHT, rng.randrange(-3, 3) * 1800 + rng.choice(EDGES))
             flows.append(flow(at, src_ip=f"198.51.100.{source}", dst_port=rng.randrange(80)))
+    for source, closed in ((60, 50), (61, 51), (62, 52)):
+        probe = {"src_ip": f"198.51.100.{source}", "dst_ip": "10.0.9.8"}
+        flows += scan(closed, first_port=100, bytes_received=0, **probe)
+        flows += [flow(after(NOON, second), dst_port=80, **probe) for second in (-1, 3599, 3600)]
     for port, silent in ((23, 50), (2323, 51)):
         replies = [0] * (silent - 1) + [None, 5]
         flows += [

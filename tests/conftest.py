@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from flowguard.operators.lookup import BROADCAST_SETTING
 from flowguard.session import build_session, session_settings
 from tests import awkward
-from tests.support import write_tables
+from tests.support import NO_BROADCASTS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,8 +40,7 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def no_broadcasts(spark):
     """Runs a test as if no table were small enough to broadcast."""
-    too_large = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, too_large):
+    with session_settings(spark, NO_BROADCASTS):
         yield
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from flowguard.catalog import sql_definition
 from flowguard.enrichment.features import enrich
+from flowguard.operators.lookup import BROADCAST_SETTING
 from flowguard.schema import FLOW_COLUMNS, TABLE_SCHEMAS
 from flowguard.sources.tables import with_parsed_time
 from flowguard.storage import files
@@ -27,6 +28,7 @@ from flowguard.storage import files
 NIGHT = datetime(2025, 3, 9, 2)
 NOON = datetime(2025, 3, 9, 12)
 HEADER = ",".join(FLOW_COLUMNS)
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def after(start: datetime, seconds: float) -> datetime:

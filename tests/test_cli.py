@@ -80,6 +80,13 @@ def test_stream_runs_several_jobs_on_an_inbox(spark, run, records, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/live/port-scan/table"), "distinct_ports") == [(20,)]
 
 
+def test_trained_models_score_logs_later(spark, run, logs, tmp_path):
+    run("train", logs, tmp_path / "models")
+    run("score", logs, tmp_path / "models", "--save", tmp_path / "scored")
+    scored = spark.read.parquet(f"{tmp_path}/scored")
+    assert rows(scored.dropna(subset="score"), "predicted_label") == [("normal",)] * 22
+
+
 def test_named_queries_are_listed_and_their_results_saved(spark, run, awkward_dir, tmp_path):
     assert "weekly_traffic_profile" in run("queries")
     run("query", "weekly_traffic_profile", awkward_dir, "--save", tmp_path / "week")
