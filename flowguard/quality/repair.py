@@ -4,11 +4,12 @@ Every job compares text exactly. So a padded address counts as a host of its own
 time has a ``T`` in it is never examined by the night rules. Repairing first closes those gaps.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.addresses import is_ipv4
-from flowguard.functions.columns import named
 from flowguard.functions.times import parse_time
 from flowguard.schema import FLAGS, KNOWN_LABELS, PROTOCOLS
 
@@ -32,37 +33,46 @@ def repair(logged: DataFrame) -> DataFrame:
     A value is changed only if that makes it valid, so host names, bare dates and times with a zone
     stay as they are. No flow is lost, and repairing twice changes nothing more.
     """
-    numbered = (F.when(F.trim("protocol") == code, name) for code, name in PROTOCOL_NUMBERS.items())
-    respelled = {
-        "timestamp": _time(F.col("timestamp")),
-        "src_ip": _address(F.col("src_ip")),
-        "dst_ip": _address(F.col("dst_ip")),
-        "protocol": F.coalesce(_one_of(F.upper(F.trim("protocol")), PROTOCOLS), *numbered),
-        "flag": _one_of(F.upper(F.trim("flag")), FLAGS),
-        "label": _one_of(F.lower(F.trim("label")), KNOWN_LABELS),
+    protocol = F.upper(F.trim("protocol"))
+    by_number = (F.when(protocol == number, name) for number, name in PROTOCOL_NUMBERS.items())
+    guesses = {
+        "timestamp": _rewritten("timestamp", _is_time, _TIME_REWRITES),
+        "src_ip": _rewritten("src_ip", is_ipv4, _ADDRESS_REWRITES),
+        "dst_ip": _rewritten("dst_ip", is_ipv4, _ADDRESS_REWRITES),
+        "protocol": F.coalesce(*by_number, protocol),
+        "flag": F.upper(F.trim("flag")),
+        "label": F.lower(F.trim("label")),
     }
-    new = {f"_{name}": F.coalesce(value, name) for name, value in respelled.items()}
-    changed = (F.when(F.col(f"_{name}") != F.col(name), name) for name in respelled)
-    kept = {name: F.col(f"_{name}" if name in respelled else name) for name in logged.columns}
-    return logged.withColumns(new).select(*named(kept | {"repaired": F.concat_ws(",", *changed)}))
-
-
-def _rewritten(text: Column, rewrites: tuple[tuple[str, str], ...]) -> Column:
-    text = F.trim(text)
-    for pattern, replacement in rewrites:
-        text = F.regexp_replace(text, pattern, replacement)
-    return text
-
-
-def _time(text: Column) -> Column:
-    rewritten = _rewritten(text, _TIME_REWRITES)
-    return F.when(parse_time(text).isNull() & parse_time(rewritten).isNotNull(), rewritten)
+    valid = {
+        "timestamp": _is_time("_timestamp"),
+        "src_ip": is_ipv4("_src_ip"),
+        "dst_ip": is_ipv4("_dst_ip"),
+        "protocol": F.col("_protocol").isin(*PROTOCOLS),
+        "flag": F.col("_flag").isin(*FLAGS),
+        "label": F.col("_label").isin(*KNOWN_LABELS),
+    }
+    improvements = {
+        f"_{name}": F.when((F.col(f"_{name}") != F.col(name)) & valid[name], F.col(f"_{name}"))
+        for name in guesses
+    }
+    changed = (F.when(F.isnotnull(f"_{name}"), name) for name in guesses)
+    return (
+        logged.withColumns({f"_{name}": guess for name, guess in guesses.items()})
+        .withColumns(improvements)
+        .withColumns({name: F.coalesce(f"_{name}", name) for name in guesses})
+        .select(*logged.drop("repaired").columns, F.concat_ws(",", *changed).alias("repaired"))
+    )
 
 
-def _address(text: Column) -> Column:
-    rewritten = _rewritten(text, _ADDRESS_REWRITES)
-    return F.when(~is_ipv4(text) & is_ipv4(rewritten), rewritten)
+def _is_time(column: str) -> Column:
+    return parse_time(column).isNotNull()
 
 
-def _one_of(text: Column, known: tuple[str, ...]) -> Column:
-    return F.when(text.isin(*known), text)
+def _rewritten(
+    column: str, is_valid: Callable[[str], Column], rewrites: Sequence[tuple[str, str]]
+) -> Column:
+    """The text after all rewrites; null, and nearly free, where it is valid as it stands."""
+    text = F.trim(column)
+    for pattern, replacement in rewrites:
+        text = F.regexp_replace(text, pattern, replacement)
+    return F.when(~is_valid(column), text)
