@@ -33,8 +33,9 @@ class DatedFlowStore:
 
         self.flows = table("flows", _SCHEMA, time="timestamp")
         no_flows = self.flows.read(partitions=())
-        self.daily = table("daily", _per_date(no_flows).schema)
-        self.hourly = table("hourly", _per_hour(no_flows).schema, time="hour_start")
+        no_hours = _per_hour(no_flows)
+        self.hourly = table("hourly", no_hours.schema, time="hour_start")
+        self.daily = table("daily", _per_date(no_flows, no_hours).schema)
 
     def add(self, flows: DataFrame, delivery: str, backfill: bool = False) -> None:
         """File flows with parsed times under their own dates, once per name of ``delivery``."""
@@ -46,12 +47,16 @@ class DatedFlowStore:
         self.flows.append(dated, change=delivery)
 
     def refresh_daily(self) -> None:
-        """Recompute the daily summary for the dates whose flows have changed since it was made."""
-        summarised = self.daily.inputs()
-        stale = {part.partition for part in self.flows.parts() if part not in summarised}
+        """Recompute the daily summary for the dates that have got flows since it was made.
+
+        Flows that have aged out still count, through their hourly summary.
+        """
+        aged = self.hourly.inputs()
+        new = {*self.flows.parts(), *aged} - self.daily.inputs()
+        stale = {part.partition for part in new}
         if stale:
-            parts = self.flows.parts(stale)
-            self.daily.replace(_per_date(self.flows.read_parts(parts)), stale, inputs=parts)
+            in_full = self.flows.read_parts(set(self.flows.parts(stale)) - aged)
+            self.daily.replace(_per_date(in_full, self.hourly.read(stale)), stale, inputs=new)
 
     def age_out(self, before: date) -> None:
         """Replace the flows of dates before the given one by their hourly summary.
@@ -69,15 +74,22 @@ class DatedFlowStore:
             self.flows.drop(old)
 
 
-def _per_date(flows: DataFrame) -> DataFrame:
-    added = F.count_if("backfilled")
-    state = F.when(added == 0, "kept").when(added == F.count("*"), "new").otherwise("refreshed")
-    return flows.groupBy("flow_date").agg(
-        F.count("*").alias("flow_count"),
-        added.alias("added_flows"),
-        F.count_distinct("src_ip").alias("distinct_sources"),
-        total("bytes_sent").alias("total_bytes_sent"),
-        state.alias("state"),
+def _per_date(flows: DataFrame, hours: DataFrame) -> DataFrame:
+    columns = ["flow_date", "src_ip", "flow_count", "added_flows", "total_bytes_sent"]
+    singly = flows.select(*columns[:2], F.lit(1), F.col("backfilled").cast("int"), "bytes_sent")
+    count, added = F.sum("flow_count"), F.sum("added_flows")
+    state = F.when(added == 0, "kept").when(added == count, "new").otherwise("refreshed")
+    return (
+        hours.select(columns)
+        .union(singly)
+        .groupBy("flow_date")
+        .agg(
+            count.alias("flow_count"),
+            added.alias("added_flows"),
+            F.count_distinct("src_ip").alias("distinct_sources"),
+            total("total_bytes_sent").alias("total_bytes_sent"),
+            state.alias("state"),
+        )
     )
 
 
@@ -85,4 +97,9 @@ def _per_hour(flows: DataFrame) -> DataFrame:
     flow_count, *byte_totals = volume()
     return flows.groupBy(
         "flow_date", hour_start("timestamp").alias("hour_start"), "src_ip", "protocol"
-    ).agg(flow_count, F.count_distinct("dst_port").alias("distinct_ports"), *byte_totals)
+    ).agg(
+        flow_count,
+        F.count_if("backfilled").alias("added_flows"),
+        F.count_distinct("dst_port").alias("distinct_ports"),
+        *byte_totals,
+    )

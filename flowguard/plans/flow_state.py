@@ -24,15 +24,16 @@ class FlowStateTable:
 
     Runs of ``ids_per_run`` consecutive ids share one of ``buckets`` partitions. Collectors number
     flows as they come, so a batch touches few partitions and only those are rewritten. Any other
-    numbering is merely slower. Choose runs so long that a batch spans a few dozen at most, and keep
-    both numbers the same for the life of a table.
+    numbering is merely slower. Choose runs so long that a batch spans a few dozen at most. Neither
+    number can be changed once the table exists.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, buckets: int = 1024, ids_per_run: int = 2**18
     ):
-        self._table = VersionedTable(spark, path, _SCHEMA, partition_by="bucket")
-        self._bucket = F.expr(f"int(pmod(flow_id div {ids_per_run}, {buckets}))")
+        bucket = f"int(pmod(flow_id div {ids_per_run}, {buckets}))"
+        self._table = VersionedTable(spark, path, _SCHEMA, partition_by="bucket", convention=bucket)
+        self._bucket = F.expr(bucket)
 
     def merge(self, records: DataFrame) -> None:
         """Insert new flows and update known ones, all at once or not at all.

@@ -117,4 +117,4 @@ def age_out_old_flows(
     store = DatedFlowStore(spark, new_folder(spark, "dated-store"))
     store.add(read_flows(spark, data_dir), "archive")
     store.age_out(before)
-    return store.hourly.read().drop("flow_date")
+    return store.hourly.read().drop("flow_date", "added_flows")

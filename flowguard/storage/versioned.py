@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -27,6 +27,7 @@ class Part(NamedTuple):
 
 @dataclass
 class _Manifest:
+    layout: str
     version: int = 0
     parts: list[Part] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
@@ -41,7 +42,10 @@ class VersionedTable:
     folders making up the table. A job that stops before that leaves the previous state readable,
     and the files of partitions that a change doesn't touch stay as they are. One job writes at a
     time. The partition column is a date or a number; partitions are named by its text.
-    ``spread_by`` takes a few values by which the writing of one partition is shared among tasks.
+
+    Attributes:
+        spread_by: Takes a few values, by which the writing of one partition is shared among tasks.
+        convention: Whatever must stay the same for the table's life besides its columns.
     """
 
     spark: SparkSession
@@ -49,6 +53,7 @@ class VersionedTable:
     schema: StructType
     partition_by: str | None = None
     spread_by: Column | None = None
+    convention: str = ""
     _version: int | None = field(default=None, init=False)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -85,7 +90,7 @@ class VersionedTable:
         return set(self._manifest().inputs)
 
     def append(
-        self, rows: DataFrame, change: str | None = None, inputs: Sequence[Part] = ()
+        self, rows: DataFrame, change: str | None = None, inputs: Collection[Part] = ()
     ) -> None:
         """Add rows; ``change`` and ``inputs`` are as in ``replace``."""
         self.replace(rows, (), change, inputs)
@@ -95,7 +100,7 @@ class VersionedTable:
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         change: str | None = None,
-        inputs: Sequence[Part] = (),
+        inputs: Collection[Part] = (),
     ) -> None:
         """Put ``rows`` in place of the given partitions, by default of the whole table.
 
@@ -156,10 +161,13 @@ class VersionedTable:
 
     def _manifest(self) -> _Manifest:
         version = self._latest_version()
+        layout = f"{self.schema.simpleString()} by {self.partition_by} {self.convention}"
         if not version:
-            return _Manifest()
+            return _Manifest(layout)
         file = f"{self.path}/manifests/{_manifest_name(version)}"
         stored = json.loads(files.read_text(self.spark, file))
+        if stored["layout"] != layout:
+            raise ValueError(f"{self.path} was made with another layout: {stored['layout']}")
         parts = {key: [Part(*part) for part in stored[key]] for key in ("parts", "inputs")}
         return _Manifest(**stored | parts)
 

@@ -32,7 +32,7 @@ def is_timely() -> Column:
 
 @dataclass(frozen=True)
 class Feed:
-    """The two streams that jobs read. ``FeedInbox`` makes them from files; any source will do.
+    """The streams that jobs read. ``FeedInbox`` makes them from files; any source will do.
 
     Attributes:
         records: Feed records in order of ``received_at``.
@@ -41,7 +41,7 @@ class Feed:
     """
 
     records: DataFrame
-    clock: DataFrame
+    clock: DataFrame | None = None
 
     def parsed(self) -> DataFrame:
         """All records, with parsed times."""
@@ -61,6 +61,9 @@ class Feed:
 
         No timely record can fall behind it, so the result never depends on how batches are cut.
         """
+        delay = f"{MAX_DELAY + 1} seconds"
+        if self.clock is None:
+            return timely.withWatermark("event_time", delay)
         ticks = self.clock.select(
             as_event_time("complete_until").alias("event_time"), F.lit(True).alias("_tick")
         )
@@ -75,7 +78,7 @@ class Feed:
         return (
             timely.withColumns(nullable)
             .unionByName(ticks, allowMissingColumns=True)
-            .withWatermark("event_time", f"{MAX_DELAY + 1} seconds")
+            .withWatermark("event_time", delay)
             .where(is_record)
             .drop("_tick")
         )

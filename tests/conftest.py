@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # This zone skips 02:00-03:00 on 2025-03-09, which must not affect any result.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    return build_session("flowguard-tests", "local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    return build_session("flowguard-tests", "local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Tables that are kept current batch by batch, with repeated batches and stops in between."""
 
+from contextlib import nullcontext
 from datetime import date
 
 import pytest
@@ -51,6 +52,13 @@ def test_a_flows_newest_record_wins_whatever_the_order_of_batches(spark, tmp_pat
     ]
 
 
+def test_a_table_cannot_be_reopened_with_other_buckets(spark, tmp_path):
+    records = frame(spark, as_records(scan(3), NOON), "flow_feed")
+    FlowStateTable(spark, str(tmp_path), buckets=2).merge(records)
+    with pytest.raises(ValueError, match="another layout"):
+        FlowStateTable(spark, str(tmp_path), buckets=3).merge(records)
+
+
 def test_cases_are_opened_updated_and_withdrawn_despite_a_stop(spark, tmp_path):
     def apply(day, flows):
         CaseTable(spark, str(tmp_path)).apply(day, frame(spark, flows, "flows"))
@@ -108,6 +116,15 @@ def test_ageing_out_neither_loses_nor_doubles_flows_after_a_stop(store, commit):
     assert rows(store.flows.read(), "flow_date") == [(None,), (MONDAY,)]
 
 
+@pytest.mark.parametrize("finished", [True, False])
+def test_the_daily_summary_counts_aged_out_flows_exactly_once(spark, store, finished):
+    with nullcontext() if finished else stopped_before_commit(2):
+        store.age_out(before=MONDAY)
+    store.add(parsed(spark, [flow(NIGHT, src_ip="10.0.0.2")]), "very late", backfill=True)
+    store.refresh_daily()
+    assert (SUNDAY, 4, 1, 2, 400, "refreshed") in rows(store.daily.read())
+
+
 def test_flows_for_a_date_that_has_aged_out_are_summarised_by_the_next_run(spark, store):
     store.age_out(before=MONDAY)
     store.add(parsed(spark, [flow(NIGHT)]), "very late", backfill=True)

@@ -6,6 +6,7 @@ from datetime import datetime
 from itertools import accumulate, combinations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from flowguard.operators import similarity
@@ -44,6 +45,16 @@ def test_a_lookup_is_broadcast_only_below_its_measured_size(spark, no_broadcasts
     assert "SortMergeJoin" in plan(text_length=1000)
 
 
+def test_a_task_that_fails_midway_is_neither_stored_nor_measured_twice(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    table = Lookup(spark.range(50_000, numPartitions=2).mapInArrow(fail_once, "id bigint"))
+    assert table.row_count == table.stored.count() == 50_000
+
+
 def test_a_hot_key_is_spread_over_tasks_when_nothing_can_be_broadcast(spark, no_broadcasts):
     many = spark.range(90_000, numPartitions=32).select(F.expr("if(id % 3 = 0, 0, id) AS id"))
     fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}

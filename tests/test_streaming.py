@@ -8,7 +8,7 @@ import pytest
 from flowguard import PortScanRule
 from flowguard.session import session_settings
 from flowguard.streaming import activity, alerts, records
-from flowguard.streaming.feed import FeedInbox
+from flowguard.streaming.feed import Feed, FeedInbox
 from flowguard.streaming.job import MaintainedTable, catch_up, keep_running
 from tests.support import (
     NIGHT,
@@ -114,6 +114,13 @@ def test_a_late_record_unites_two_sessions_and_the_clock_closes_them(collector):
     assert rows(sessions, "started_at", "records") == [(NIGHT, 3), (after(NIGHT, 2701), 1)]
 
 
+def test_without_a_clock_later_records_close_a_session(collector):
+    collector.deliver([flow(NIGHT)], NIGHT)
+    collector.deliver([flow(NOON)], NOON)
+    sessions = collector.run(lambda feed, path: activity.host_sessions(Feed(feed.records), path))
+    assert rows(sessions, "started_at") == [(NIGHT,)]
+
+
 def test_the_running_hour_of_the_health_table_is_revised(collector):
     collector.deliver([flow()], NOON)
     assert rows(collector.run(activity.feed_health), "records", "late") == [(1, 0)]
