@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from flowguard.functions.columns import all_of
-from flowguard.functions.numbers import total
+from flowguard.functions.numbers import shift_left, total
 from flowguard.storage.workspace import materialize
 
 BROADCAST_SETTING = "spark.flowguard.broadcastBytes"
@@ -16,13 +16,16 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Hot keys are recognised in this share of the rows. It steers the layout, never the result.
 _HOT_KEY_SAMPLE = 0.01
 _FIELD_BYTES = 16
+# The rows of the broadcast key bitmap, 64 bits each: selective for tens of millions of keys.
+_BITMAP_WORDS = 2**21
 
 
 class Lookup:
     """A table that is computed once, stored in the shared folder and measured on the way.
 
     ``join`` broadcasts it if the measured size allows, so the large side isn't shuffled at all.
-    Otherwise both sides are shuffled and the large side's hot keys are salted.
+    Otherwise both sides are shuffled. The large side's hot keys are then salted, and where rows
+    without a partner aren't wanted, most of them are recognised and left out beforehand.
 
     With ``only``, all rows are stored (``stored``) but just those that meet the condition are
     measured and joined (``table``), as iterative jobs need for the part that is still changing.
@@ -80,8 +83,14 @@ class Lookup:
         if self.fits_in_memory:
             table = F.broadcast(table)
         elif not rows.isStreaming:
-            rows = materialize(rows) if costly else rows
-            rows, table = _salt_hot_keys(rows, row_keys, table, table_keys)
+            kinds = [self.table.schema[name].dataType for name in keys]
+            row_hash = F.xxhash64(*(key.try_cast(kind) for key, kind in zip(row_keys, kinds)))
+            table_hash = F.xxhash64(*table_keys)
+            if how in ("inner", "semi"):
+                rows = _possible_matches(rows, row_hash, table, table_hash)
+            if costly:
+                rows = materialize(rows)
+            rows, table = _salt_hot_keys(rows, row_hash, table, table_hash)
             conditions.append(F.col("_row_salt") == F.col("_table_salt"))
         joined = rows.join(table, all_of(conditions), how)
         return joined.drop("_row_salt", "_table_salt", *(names[name] for name in keys))
@@ -96,8 +105,24 @@ def _bytes(value: Column, kind: DataType) -> Column:
     return F.lit(_FIELD_BYTES)
 
 
+def _possible_matches(
+    rows: DataFrame, row_hash: Column, table: DataFrame, table_hash: Column
+) -> DataFrame:
+    """The rows whose key is set in a fixed-size bitmap of the table's keys; no match is lost."""
+
+    def word(key_hash: Column) -> Column:
+        return F.pmod(F.shiftright(key_hash, 6), _BITMAP_WORDS)
+
+    def bit(key_hash: Column) -> Column:
+        return shift_left(F.lit(1), F.pmod(key_hash, 64).cast("int"))
+
+    bitmap = table.groupBy(word(table_hash)).agg(F.bit_or(bit(table_hash))).toDF("_word", "_bits")
+    is_set = (word(row_hash) == F.col("_word")) & (bit(row_hash).bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
+
+
 def _salt_hot_keys(
-    rows: DataFrame, row_keys: list[Column], table: DataFrame, table_keys: list[Column]
+    rows: DataFrame, row_hash: Column, table: DataFrame, table_hash: Column
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key over tasks in proportion to its rows, and copy its table rows along.
 
@@ -105,24 +130,20 @@ def _salt_hot_keys(
     than partitions and their list is safe to broadcast. Salts come from the input partition, which
     separates even identical rows and is the same when a task is retried.
     """
-
-    def fingerprint(keys: list[Column]) -> Column:
-        return F.xxhash64(*(key.cast("string") for key in keys))
-
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(fingerprint(row_keys).alias("_hot_key")).sample(_HOT_KEY_SAMPLE, seed=0)
+    sample = rows.select(row_hash.alias("_hot_key")).sample(_HOT_KEY_SAMPLE, seed=0)
     counts = materialize(sample.groupBy("_hot_key").count())
     fair_share = max(1.0, counts.agg(total("count")).first()[0] / partitions)
     hot = counts.where(F.col("count") > fair_share).select(
         "_hot_key", F.ceil(F.col("count") / fair_share).cast("int").alias("_ways")
     )
 
-    def salted(frame: DataFrame, keys: list[Column], name: str, salt: Column) -> DataFrame:
-        marked = frame.join(F.broadcast(hot), fingerprint(keys) == F.col("_hot_key"), "left")
+    def salted(frame: DataFrame, key_hash: Column, name: str, salt: Column) -> DataFrame:
+        marked = frame.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left")
         return marked.withColumn(name, salt).drop("_hot_key", "_ways")
 
     ways = F.coalesce("_ways", F.lit(1))
     return (
-        salted(rows, row_keys, "_row_salt", F.spark_partition_id() % ways),
-        salted(table, table_keys, "_table_salt", F.explode(F.sequence(F.lit(0), ways - 1))),
+        salted(rows, row_hash, "_row_salt", F.spark_partition_id() % ways),
+        salted(table, table_hash, "_table_salt", F.explode(F.sequence(F.lit(0), ways - 1))),
     )

@@ -35,6 +35,12 @@ def test_a_lookup_joins_like_spark(spark, either_join, how):
     assert rows(Lookup(few).join(many, ["key"], how, nulls_match=True)) == rows(expected)
 
 
+def test_keys_of_different_widths_find_each_other(spark, either_join):
+    few = frame(spark, [(1,), (2,)], "id int")
+    many = frame(spark, [(1,), (3,), (2**40,)], "id bigint")
+    assert rows(Lookup(few).join(many, ["id"], "semi")) == [(1,)]
+
+
 def test_a_lookup_is_broadcast_only_below_its_measured_size(spark, no_broadcasts):
     def plan(text_length):
         table = spark.range(10).withColumn("text", F.repeat(F.lit("x"), text_length))
