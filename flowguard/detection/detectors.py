@@ -22,6 +22,7 @@ from flowguard.functions.times import epoch_seconds
 from flowguard.operators.lookup import Lookup
 from flowguard.storage.workspace import materialize
 
+# How many labels, null included, can be packed into one number together with a time.
 _LABEL_CODES = 128
 
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from flowguard.functions.columns import all_of
 from flowguard.functions.numbers import shift_left, total
@@ -15,6 +15,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Hot keys are recognised in this share of the rows. It steers the layout, never the result.
 _HOT_KEY_SAMPLE = 0.01
+# What any field is taken to cost in a hash table, before its content.
 _FIELD_BYTES = 16
 # The rows of the broadcast key bitmap, 64 bits each: selective for tens of millions of keys.
 _BITMAP_WORDS = 2**21
@@ -100,8 +101,8 @@ def _bytes(value: Column, kind: DataType) -> Column:
     """Roughly what a value takes in a broadcast hash table."""
     if isinstance(kind, StructType):
         return sum(_bytes(value[member.name], member.dataType) for member in kind)
-    if isinstance(kind, StringType):
-        return F.zeroifnull(F.octet_length(value)) + _FIELD_BYTES
+    if isinstance(kind, StringType | BinaryType | ArrayType | MapType):
+        return F.zeroifnull(F.octet_length(value.cast("string"))) + _FIELD_BYTES
     return F.lit(_FIELD_BYTES)
 
 

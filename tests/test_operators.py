@@ -41,9 +41,10 @@ def test_keys_of_different_widths_find_each_other(spark, either_join):
     assert rows(Lookup(few).join(many, ["id"], "semi")) == [(1,)]
 
 
-def test_a_lookup_is_broadcast_only_below_its_measured_size(spark, no_broadcasts):
+@pytest.mark.parametrize("wrap", [F.concat, F.struct, F.array])
+def test_a_lookup_is_broadcast_only_below_its_measured_size(spark, no_broadcasts, wrap):
     def plan(text_length):
-        table = spark.range(10).withColumn("text", F.repeat(F.lit("x"), text_length))
+        table = spark.range(10).withColumn("text", wrap(F.repeat(F.lit("x"), text_length)))
         with session_settings(spark, {BROADCAST_SETTING: "10000"}):
             return physical_plan(Lookup(table).join(spark.range(100), ["id"]))
 
