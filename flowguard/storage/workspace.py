@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,9 @@ from flowguard.storage.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_BUCKET_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,31 +38,70 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/flowguard/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage: later steps, and their retries after a lost executor, start from the
     written table. Unlike a cache it holds no memory, and readers still prune columns. The table is
-    removed when the application ends, or sooner inside ``temporary_steps``.
+    removed when the application ends, or sooner by ``release`` or ``temporary_steps``.
+
+    With ``bucket_by``, grouping the table by that column needs no shuffle. Each task writes a file
+    per bucket that it touches, so this suits a column of which a task holds few values.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    # The write fails if the folder exists, so what is removed later can only be this table.
-    rows.write.mode("errorifexists").parquet(folder)
     system, step = locate(spark, folder)
-    if (cleanup := _cleanup.get()) is not None:
-        cleanup.callback(system.delete, step, True)
+    # What is removed later can only be this table.
+    if system.exists(step):
+        raise FileExistsError(folder)
+    writer = rows.write.format("parquet").option("compression", "zstd")
+    if bucket_by is None:
+        writer.save(folder)
+        table = spark.read.schema(rows.schema).parquet(folder)
     else:
-        system.deleteOnExit(step)
-    return spark.read.schema(rows.schema).parquet(folder)
+        name = f"step_{uuid.uuid4().hex}"
+        buckets = min(int(spark.conf.get(setting)) for setting in _BUCKET_SETTINGS)
+        path = system.makeQualified(step).toString()
+        writer.bucketBy(buckets, bucket_by).saveAsTable(name, path=path)
+        table = spark.table(name)
+        # The DataFrame now knows the layout, and the files of an external table outlive its name.
+        spark.sql(f"DROP TABLE {name}")
+
+    def remove() -> None:
+        system.delete(step, True)
+        system.cancelDeleteOnExit(step)
+
+    system.deleteOnExit(step)
+    _removers[table] = remove
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(remove)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once everything built on them is stored."""
+    for table in tables:
+        _removers.pop(table)()
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove all the steps that it stored on the way."""
+    with temporary_steps() as steps:
+        result = build()
+        finished = steps.pop_all()
+    with finished:
+        return materialize(result)
 
 
 @contextmanager
-def temporary_steps() -> Iterator[None]:
+def temporary_steps() -> Iterator[ExitStack]:
     """Remove what ``materialize`` writes inside the block as soon as the block ends.
 
     For jobs that store their own results, so that a long-running application doesn't pile up steps.
     """
     with ExitStack() as cleanup:
-        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        outer = _cleanup.set(cleanup)
+        try:
+            yield cleanup
+        finally:
+            _cleanup.reset(outer)
