@@ -25,9 +25,18 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture
+def stored_steps(spark):
+    """Lists the intermediate tables that are in the shared folder just now."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    return lambda: set(shared.glob("flowguard/*/step-*"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
