@@ -68,6 +68,12 @@ def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.BinaryArray:
+    """Copies of ``data[start:stop]``, which may overlap."""
+    source = data.tobytes()
+    return pa.array((source[a:b] for a, b in zip(starts.tolist(), stops.tolist())), pa.binary())
+
+
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The items as an Arrow array of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

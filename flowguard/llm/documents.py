@@ -39,12 +39,12 @@ class Documents:
         anonymous = self["doc_id"].isNull().alias("anonymous")
         return F.struct(anonymous, self.doc_id, F.xxhash64(self.text).alias("hash")).alias("key")
 
-    def restore(self, rows: DataFrame, **replaced: Column) -> DataFrame:
+    def restore(self, rows: DataFrame, *added: Column | str, **replaced: Column) -> DataFrame:
         """The input's columns of ``rows`` under their own names, some with new values."""
         values = [F.col(column) for column in self.columns]
         for name, value in replaced.items():
             values[self._names.index(name)] = value
-        return rows.select(values).toDF(*self._names)
+        return rows.select(*(value.alias(name) for value, name in zip(values, self._names)), *added)
 
 
 def texts_of(table: DataFrame) -> DataFrame:

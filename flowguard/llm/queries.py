@@ -10,8 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.llm.decontamination import find_contamination
+from flowguard.llm.documents import texts_of
+from flowguard.llm.extraction import extract_main_text
+from flowguard.llm.line_dedup import remove_repeated_lines
+from flowguard.llm.packing import cut_pieces, pack
+from flowguard.llm.ppm import score_documents
 from flowguard.llm.quality import judge_documents
 from flowguard.llm.simhash import near_duplicate_groups
+from flowguard.llm.substring_dedup import remove_repeated_substrings
 from flowguard.llm.token_counts import count_tokens
 from flowguard.llm.token_store import TokenStore
 from flowguard.storage.workspace import new_folder
@@ -52,6 +58,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(docs, tokenizer_file("piece_bpe_32k.model"), limit=4096)
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without later copies of repeated lines, and how much of it went."""
+    edited = remove_repeated_lines(read_corpus_table(spark, data_dir))
+    return edited.withColumn("n_runs", F.size("runs").cast("bigint")).drop("runs")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of words in benchmark passages, and a digest of the items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -63,3 +75,37 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece of a document with its place in a sequence of 2048 tokens, and its checksum."""
+    return packing_manifest(read_corpus_table(spark, data_dir))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """Where the pieces of these documents go. Ids are reduced to checksums before any shuffle."""
+    pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, max_tokens=2048)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens=2048)
+
+
+def ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, with a tenth of the ids and null ids held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = texts_of(read_corpus_table(spark, data_dir))
+    return score_documents(docs.withColumn("held_out", held_out))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated 200-byte strings, and a digest of the rest."""
+    return remove_repeated_substrings(read_corpus_table(spark, data_dir), window=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
