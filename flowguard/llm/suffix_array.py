@@ -9,7 +9,6 @@ once is left out from the start: it can be in no repeat, and ends the suffixes t
 
 from dataclasses import dataclass
 from functools import reduce
-from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -25,6 +24,8 @@ BLOCK_RANKS = 2**16
 
 # The rank of what follows the end of a suffix.
 _END = -1
+# How many levels are searched, and so perhaps broadcast, in one job.
+_LEVELS_PER_STEP = 4
 
 
 @dataclass(frozen=True)
@@ -32,36 +33,34 @@ class SuffixArray:
     """``suffixes`` has the final ``rank`` of each ``sequence`` and ``position``.
 
     ``levels[k]`` tells how ranks were refined at span ``2 ** k``: the ``size`` suffixes that had
-    rank ``parent`` and were followed by rank ``follower`` got rank ``refined``.
+    rank ``parent`` and were followed by rank ``follower`` got rank ``refined``. ``left`` is the
+    parent's next smaller follower, if it has one.
     """
 
     suffixes: DataFrame
     levels: list[Lookup]
     size: int
+    block_ranks: int
 
     @classmethod
-    def build(cls, symbols: DataFrame) -> "SuffixArray":
+    def build(cls, symbols: DataFrame, block_ranks: int = BLOCK_RANKS) -> "SuffixArray":
         """Sort the suffixes of distinct rows of ``sequence``, ``position`` and ``symbol``.
 
-        Symbols are binary digests. ``symbols`` is read more than once.
+        Symbols are binary digests, and ``symbols`` is read twice. Groups of suffixes are worked on
+        in blocks of ``block_ranks`` ranks, which steers the layout and never the result.
         """
-        counts = materialize(
-            symbols.groupBy("symbol").agg(F.count("*").alias("size")).where("size > 1")
-        )
-        size = counts.agg(total("size")).first()[0]
-        # Ranks are added up in about as many blocks as a block has rows.
-        width = isqrt(size) + 1
-        leading_bytes = F.substring("symbol", 1, max(width.bit_length() // 8, 1))
-        alphabet = running_totals(counts, [], leading_bytes, "symbol", ["size"])
-        alphabet = Lookup(alphabet.select("symbol", _smaller().alias("rank")))
-        ranked = alphabet.join(symbols, ["symbol"]).withColumn("open", F.lit(True))
+        repeated = symbols.groupBy("symbol").agg(F.count("*").alias("size")).where("size > 1")
+        counts, (size, largest) = _stored(repeated, F.col("size"))
+        leading_bytes = F.substring("symbol", 1, max(counts.row_count.bit_length() // 16, 1))
+        alphabet = running_totals(counts.table, [], leading_bytes, "symbol", ["size"])
+        alphabet = Lookup(alphabet.selectExpr("symbol", "running_size - size AS rank"))
+        ranked = alphabet.join(symbols, ["symbol"]).drop("symbol").withColumn("open", F.lit(True))
 
         levels, finished = [], []
-        while True:
+        while largest:
             paired = materialize(_with_followers(ranked, span=2 ** len(levels)))
-            ties = Observation()
-            refined = _refine(paired.where("open"), width)
-            level = Lookup(refined.observe(ties, F.count_if("tied").alias("count")))
+            refined = _refine(paired.where("open"), block_ranks if largest > block_ranks else None)
+            level, (_, largest) = _stored(refined, F.when(F.col("tied"), F.col("size")))
             levels.append(level)
             pair = {"parent": F.col("rank"), "follower": F.col("next.rank")}
             ranked = level.join(paired.where("busy"), pair, "left").select(
@@ -71,8 +70,8 @@ class SuffixArray:
                 F.coalesce("tied", F.lit(False)).alias("open"),
             )
             finished.append(paired.where("NOT busy").select(ranked.columns))
-            if not ties.get["count"]:
-                return cls(reduce(DataFrame.union, finished, ranked).drop("open"), levels, size)
+        suffixes = reduce(DataFrame.union, finished, ranked).drop("open")
+        return cls(materialize(suffixes.hint("rebalance")), levels, size, block_ranks)
 
     def lcp(self) -> DataFrame:
         """For each ``rank`` that shares symbols with the rank before it, their number as ``lcp``.
@@ -80,23 +79,18 @@ class SuffixArray:
         Two ranks that were separated at some span agree up to there. How far their followers agree
         is found by a binary search down the earlier levels.
         """
-        pairs = None
+        layout = "rank bigint, left bigint, right bigint, lcp int"
+        pairs = self.suffixes.sparkSession.createDataFrame([], layout).limit(0)
         for power, level in reversed(list(enumerate(self.levels))):
-            below = level.table.select(
-                (F.col("refined") + F.col("size")).alias("rank"),
-                F.col("follower").alias("left"),
-                "parent",
-            )
-            sibling = {"refined": F.col("rank"), "parent": F.col("parent")}
-            separated = level.join(below, sibling).select(
-                "rank", "left", F.col("follower").alias("right"), F.lit(2**power).alias("lcp")
+            separated = level.table.where(F.col("left").isNotNull())
+            pairs = _descend(pairs, level, 2**power).union(
+                separated.select("refined", "left", "follower", F.lit(2**power))
             )
-            if pairs is not None:
-                separated = separated.union(_descend(pairs, level, 2**power))
-            pairs = materialize(separated)
+            if power and power % _LEVELS_PER_STEP == 0:
+                pairs = materialize(pairs)
         return pairs.select("rank", "lcp")
 
-    def earlier_matches(self, block_ranks: int = BLOCK_RANKS) -> DataFrame:
+    def earlier_matches(self) -> DataFrame:
         """Each ``sequence`` and ``position`` from which ``length`` symbols also start earlier.
 
         That is the depth of the deepest LCP interval in which the suffix isn't the earliest, by
@@ -105,7 +99,7 @@ class SuffixArray:
         place = F.struct("sequence", "position")
         earliest = self.suffixes.groupBy("rank").agg(F.min(place).alias("earliest"))
         ranks = earliest.join(self.lcp(), "rank", "left").fillna(0, "lcp")
-        depths = Lookup(_interval_depths(ranks, self.size, block_ranks))
+        depths = Lookup(_interval_depths(ranks, self.size, self.block_ranks))
 
         backwards = Window.partitionBy("sequence").orderBy(F.desc("position"))
         is_last = ~F.lag("position").over(backwards).eqNullSafe(F.col("position") + 1)
@@ -120,8 +114,11 @@ class SuffixArray:
         )
 
 
-def _smaller() -> Column:
-    return F.col("running_size") - F.col("size")
+def _stored(groups: DataFrame, size: Column) -> tuple[Lookup, tuple[int, int | None]]:
+    """The groups of suffixes as stored, with the sum and the largest of their sizes."""
+    sizes = Observation()
+    stored = Lookup(groups.observe(sizes, total(size).alias("sum"), F.max(size).alias("max")))
+    return stored, (sizes.get["sum"], sizes.get["max"])
 
 
 def _with_followers(ranked: DataFrame, span: int) -> DataFrame:
@@ -137,23 +134,36 @@ def _with_followers(ranked: DataFrame, span: int) -> DataFrame:
     return ranked.select("sequence", "position", "rank", "open", "busy", follower.alias("next"))
 
 
-def _refine(paired: DataFrame, width: int) -> DataFrame:
-    """Rank the distinct pairs. A pair stays ``tied`` if it is shared and can be compared further."""
+def _refine(paired: DataFrame, block_ranks: int | None) -> DataFrame:
+    """Rank the distinct pairs. A pair stays ``tied`` if it is shared and can be compared further.
+
+    With ``block_ranks``, a parent's followers are ranked in blocks, of which only summaries meet.
+    """
     pairs = paired.groupBy(F.col("rank").alias("parent"), F.col("next.rank").alias("follower")).agg(
         F.count("*").alias("size"), ((F.count("*") > 1) & F.max("next.open")).alias("tied")
     )
-    block = F.floor(F.col("follower") / width)
-    return running_totals(pairs, ["parent"], block, "follower", ["size"]).select(
-        *pairs.columns, (F.col("parent") + _smaller()).alias("refined")
-    )
+    columns, siblings = pairs.columns, so_far(["parent"], "follower")
+    start, left_of_block = F.col("parent"), F.lit(None)
+    if block_ranks:
+        place, in_order = ["parent", "block"], so_far(["parent"], "block")
+        pairs = pairs.withColumn("block", F.expr(f"follower DIV {block_ranks}"))
+        blocks = pairs.groupBy(place).agg(F.sum("size").alias("n"), F.max("follower").alias("last"))
+        skipped = (F.sum("n").over(in_order) - F.col("n")).alias("skipped")
+        last = F.max("last").over(in_order.rowsBetween(-1, -1)).alias("last")
+        pairs = pairs.join(blocks.select(*place, skipped, last), place)
+        siblings, start = so_far(place, "follower"), F.col("parent") + F.col("skipped")
+        left_of_block = F.col("last")
+    refined = start + F.sum("size").over(siblings) - F.col("size")
+    left = F.coalesce(F.max("follower").over(siblings.rowsBetween(-1, -1)), left_of_block)
+    return pairs.select(*columns, refined.alias("refined"), left.alias("left"))
 
 
 def _descend(pairs: DataFrame, level: Lookup, span: int) -> DataFrame:
     """Compare the first halves of ``left`` and ``right``; go on with the halves that differ."""
     for side in ("left", "right"):
-        halves = {"parent": f"{side}_first", "follower": f"{side}_second"}
+        halves = {"parent": f"{side}_first", "follower": f"{side}_second", "left": "sibling"}
         pairs = level.join(pairs, {"refined": F.col(side)}, "left", rename=halves, costly=True)
-        pairs = pairs.drop("size", "tied")
+        pairs = pairs.drop("size", "tied", "sibling")
     agree = F.col("left_first") == F.col("right_first")
     differing = (
         F.when(agree, F.col(f"{side}_second")).otherwise(F.coalesce(f"{side}_first", side))

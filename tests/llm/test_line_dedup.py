@@ -23,7 +23,8 @@ def test_ranks_lcps_and_earlier_matches_equal_those_of_a_plain_sort(spark):
     }
     ordered = sorted(suffixes.values())
 
-    array = SuffixArray.build(frame(spark, symbols, "sequence int, position int, symbol binary"))
+    table = frame(spark, symbols, "sequence int, position int, symbol binary")
+    array = SuffixArray.build(table, block_ranks=16)
     ranks = [(*place, ordered.index(suffix)) for place, suffix in suffixes.items()]
     assert rows(array.suffixes) == ranks
     shared = {r: len(commonprefix(ordered[r - 1 : r + 1])) for *_, r in ranks if r}
@@ -33,7 +34,7 @@ def test_ranks_lcps_and_earlier_matches_equal_those_of_a_plain_sort(spark):
         for place, suffix in suffixes.items()
     }
     expected = [(*place, length) for place, length in longest.items() if length]
-    assert rows(array.earlier_matches(block_ranks=8)) == expected
+    assert rows(array.earlier_matches()) == expected
 
 
 def test_later_copies_of_runs_are_deleted(spark):
