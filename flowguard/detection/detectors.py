@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.detection.rules import DEFAULT_RULES, Rule
@@ -18,12 +18,8 @@ from flowguard.detection.tallies import (
     with_verdict,
 )
 from flowguard.functions.columns import named, rows_of
-from flowguard.functions.times import epoch_seconds
 from flowguard.operators.lookup import Lookup
-from flowguard.storage.workspace import materialize
-
-# How many labels, null included, can be packed into one number together with a time.
-_LABEL_CODES = 128
+from flowguard.storage.workspace import materialize_result
 
 
 def examined_groups(flows: DataFrame, rule: Rule) -> DataFrame:
@@ -39,33 +35,19 @@ def flagged_groups(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> D
 def labelled_cases(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """``flagged_groups`` with the ``label`` of each case's earliest flow.
 
-    Ties take the smallest label, null last, so the order of the input doesn't matter. The label
-    column is read at once; the pass over the flows waits until the result is used.
+    Ties take the smallest label, null last, so the order of the input doesn't matter. Spark would
+    sort all flows to aggregate a text, so the cases are found now, by hashing numbers alone. A second
+    scan then picks out just their earliest flows. Store ``flows`` first if they are costly to read.
     """
-    order, label = _label_order(flows)
-    tallies = flow_tallies(flows.withColumn("earliest", order), rules, keep=["earliest"])
+    timed = flows.withColumn("earliest", F.col("timestamp"))
     earliest = [F.min("earliest").alias("earliest")]
-    groups = per_group(per_value(tallies, rules, also=earliest), rules, also=earliest)
-    cases = with_verdict(groups, rules).where("flagged").withColumn("label", label)
-    # Gathering the few cases keeps a later sort from judging all groups again for its sample.
-    return cases.drop("flagged", "earliest").hint("rebalance")
-
+    values = per_value(flow_tallies(timed, rules, keep=["earliest"]), rules, also=earliest)
+    groups = with_verdict(per_group(values, rules, also=earliest), rules)
+    cases = Lookup(groups.where("flagged").drop("flagged"))
 
-def _label_order(flows: DataFrame) -> tuple[Column, Column]:
-    """A key that orders flows by time and label, and the label held by the key in ``earliest``.
-
-    Spark takes the minimum of a number by hashing, but sorts all flows to find that of a text. So
-    the label column is read ahead, and unless it is free text the key is packed into one number.
-    """
-    distinct = flows.select("label").dropna().distinct().orderBy("label")
-    labels = [row.label for row in distinct.take(_LABEL_CODES)]
-    if len(labels) == _LABEL_CODES:
-        return F.struct("timestamp", F.isnull("label"), "label"), F.col("earliest.label")
-    known = F.lit(labels).cast("array<string>")
-    code = F.coalesce(F.array_position(known, F.col("label")) - 1, F.lit(len(labels)))
-    # Flows without a time are only ever grouped with each other, so any stand-in will do.
-    order = F.coalesce(epoch_seconds("timestamp"), F.lit(0)) * _LABEL_CODES + code
-    return order, F.get(known, F.pmod("earliest", _LABEL_CODES).cast("int"))
+    labels = examined_flows(timed, rules).select(*named(group_key(rules)), "earliest", "label")
+    firsts = cases.join(labels, [*key_names(rules), "earliest"], nulls_match=True)
+    return firsts.groupBy(cases.table.columns).agg(F.min("label").alias("label")).drop("earliest")
 
 
 def cases_of(cases: DataFrame, rule: Rule) -> DataFrame:
@@ -129,8 +111,8 @@ class Detections:
 
 
 def detect_all(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Detections:
-    """Run several rules now, in the same pass over the flows that a single one would take."""
-    return Detections(materialize(labelled_cases(flows, rules)), rules)
+    """Run several rules now, in the same two scans of the flows that a single one would take."""
+    return Detections(materialize_result(lambda: labelled_cases(flows, rules)), rules)
 
 
 def flows_of_cases(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:

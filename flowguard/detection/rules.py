@@ -31,12 +31,14 @@ class Rule(ABC):
         score_name: The figure that is compared with ``limit``.
         counted: The flow column whose distinct values it counts, if any.
         averaged: The flow column whose mean it takes, if any.
+        summed: The byte counters whose sums it needs. Others can't make it overflow.
     """
 
     name: ClassVar[str]
     score_name: ClassVar[str]
     counted: ClassVar[str | None] = None
     averaged: ClassVar[str | None] = None
+    summed: ClassVar[tuple[str, ...]] = ()
     limit: int
 
     @property
@@ -105,6 +107,7 @@ class FloodRule(Rule):
     name = "ddos"
     score_name = "distinct_sources"
     counted = "src_ip"
+    summed = ("bytes_sent", "bytes_received")
 
     limit: int = 400
     bytes_limit: int = 1_000_000
@@ -145,6 +148,7 @@ class ExfiltrationRule(Rule):
     name = "exfiltration"
     score_name = "total_bytes_sent"
     averaged = "ratio_bytes"
+    summed = ("bytes_sent",)
 
     limit: int = 100_000_000
     ratio_limit: float = 100

@@ -61,6 +61,11 @@ def group_key(rules: Sequence[Rule]) -> dict[str, Column]:
 
 def flow_tallies(flows: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ()) -> DataFrame:
     """What each examined flow adds to its group: key, counted value and tallies."""
+
+    def summed(name: str) -> Column:
+        needed = by_rule(rules, lambda rule: F.col(name) if name in rule.summed else None)
+        return needed.cast("bigint")
+
     averaged = by_rule(rules, lambda rule: rule.averaged and F.col(rule.averaged)).cast("double")
     counted = [
         F.when(F.col("anomaly_type") == rule.name, F.col(rule.counted))
@@ -71,8 +76,8 @@ def flow_tallies(flows: DataFrame, rules: Sequence[Rule], keep: Sequence[str] =
         **group_key(rules),
         **dict(zip(value_names(rules), counted, strict=True)),
         "flows": F.lit(1),
-        "sent": F.col("bytes_sent"),
-        "received": F.col("bytes_received"),
+        "sent": summed("bytes_sent"),
+        "received": summed("bytes_received"),
         "averaged_sum": averaged,
         "averaged_count": averaged.isNotNull().cast("int"),
         "attack_flows": F.equal_null("label", "anomaly_type").cast("int"),
@@ -96,7 +101,7 @@ def per_group(
     values: DataFrame, rules: Sequence[Rule], *also_by: ColumnOrName, also: Sequence[Column] = ()
 ) -> DataFrame:
     """Merge the rows of ``per_value`` into one per group, with its ``distinct_values``."""
-    distinct = sum((F.count(name) for name in value_names(rules)), F.lit(0))
+    distinct = sum((F.count(name) for name in value_names(rules)), F.lit(0).cast("bigint"))
     return _merged(values, rules, also_by, [distinct.alias("distinct_values"), *also])
 
 

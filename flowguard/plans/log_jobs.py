@@ -11,7 +11,7 @@ from flowguard.enrichment.features import PREVIEW_COLUMNS, enrich
 from flowguard.functions.addresses import INTERNAL_PREFIXES
 from flowguard.quality.report import QualityReport
 from flowguard.sources.csv_logs import read_flow_csv
-from flowguard.storage.workspace import materialize, temporary_steps
+from flowguard.storage.workspace import materialize, release, temporary_steps
 from flowguard.storage.writers import write_flow_store, write_parquet, write_small_csv
 
 _UNUSED_BY_RULES = (
@@ -74,8 +74,10 @@ def detect_in_logs(
     spark: SparkSession, input_dir: str, settings: JobSettings = DEFAULT_SETTINGS
 ) -> Detections:
     """Load the logs and run the rules. The text is parsed once, into the columns that they need."""
-    flows = transform_logs(spark, input_dir, settings).flows
-    return detect_all(materialize(flows.drop(*_UNUSED_BY_RULES)), settings.rules)
+    flows = materialize(transform_logs(spark, input_dir, settings).flows.drop(*_UNUSED_BY_RULES))
+    detections = detect_all(flows, settings.rules)
+    release(flows)
+    return detections
 
 
 @temporary_steps()

@@ -115,3 +115,8 @@ def test_trials_of_one_kind_must_share_their_groups(spark):
     trials = {"daily": (FloodRule(), [1]), "hourly": (FloodRule(grain=Grain.CLOCK_HOUR), [1])}
     with pytest.raises(ValueError, match="same groups"):
         sweep_limits(enriched(spark, []), trials)
+
+
+def test_counters_that_a_rule_does_not_use_cannot_make_it_overflow(spark):
+    huge = [flow(bytes_sent=2**62 + 1, bytes_received=2**62 + 1)] * 2
+    assert detect_all(enriched(spark, scan(51) + huge)).cases.count() == 1

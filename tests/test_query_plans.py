@@ -1,12 +1,15 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from flowguard.catalog import named_queries
+from flowguard.detection import detectors
+from flowguard.detection.rules import DEFAULT_RULES
 from flowguard.sources.tables import read_flows
-from tests.support import physical_plan
+from tests.support import flow, physical_plan, scan, write_tables
 
 QUERIES = named_queries()
 
@@ -14,9 +17,9 @@ QUERIES = named_queries()
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
-        ("detect_port_scan", 2),
-        ("detect_ddos", 2),
-        ("detect_exfiltration", 1),
+        ("port_scan_all_groups", 2),
+        ("ddos_all_groups", 2),
+        ("exfiltration_all_groups", 1),
         ("detection_summary", 2),
         ("threshold_sweep", 2),
     ],
@@ -30,6 +33,20 @@ def test_rules_take_one_narrow_scan_and_aggregate_by_hashing(spark, awkward_dir,
     assert "SortAggregate" not in plan
 
 
+@pytest.mark.parametrize(("rule", "shuffles"), list(zip(DEFAULT_RULES, (2, 2, 1))))
+def test_with_a_thousand_labels_only_the_cases_own_flows_are_sorted(spark, tmp_path, rule, shuffles):
+    flows = [*scan(51), *(flow(label=f"note {number}") for number in range(1000))]
+    with patch.object(detectors, "Lookup", wraps=detectors.Lookup) as lookup:
+        cases = QUERIES[f"detect_{rule.name}"](spark, write_tables(tmp_path, flows=flows))
+    judging, labelling = physical_plan(lookup.call_args.args[0]), physical_plan(cases)
+    assert "Sort" not in judging and judging.count("hashpartitioning") == shuffles
+    _, below_join = labelling.partition("\n\n")[0].split("BroadcastHashJoin")
+    assert not re.search(r"Sort|\bExchange", below_join)
+    for plan in (judging, labelling):
+        assert plan.count("RLIKE") == 1
+        assert not re.search("ReadSchema: .*(flag|packets|protocol|src_port)", plan)
+
+
 def test_conditions_on_logged_columns_reach_the_scan(spark, awkward_dir):
     plan = physical_plan(QUERIES["detect_exfiltration"](spark, awkward_dir))
     assert re.search(r"PushedFilters: .*StringStartsWith\(src_ip,192\.168\.\)", plan)
