@@ -9,58 +9,80 @@ from pyspark.sql import functions as F
 from flowguard.detection import tallies
 from flowguard.detection.rules import DEFAULT_RULES, Rule
 from flowguard.enrichment.features import enrich
-from flowguard.functions.times import date_of
+from flowguard.functions.times import date_of, wall_clock
+from flowguard.operators.lookup import Lookup
 from flowguard.schema import FLOW_SCHEMA
 from flowguard.sources.tables import with_parsed_time
+from flowguard.storage.merge import append_and_compact, latest_per_key
 from flowguard.storage.versioned import VersionedTable
+from flowguard.storage.workspace import materialize, temporary_steps
 
 
 class CaseTable:
     """Every group that has ever been a case, judged on all the flows applied so far.
 
     A case is ``open`` while its rule holds and ``withdrawn`` once later flows refute it, as a reply
-    refutes a flood. Beside the cases, the rules' running tallies are stored as ``evidence``. They
-    grow with the number of hosts, ports and sources, not with the number of flows.
+    refutes a flood. Beside the cases, the groups' tallies and the ports and sources that they have
+    counted are stored. A day appends its own tallies and its new values, and only the groups that
+    it touches are judged again.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = DEFAULT_RULES):
-        self._rules = rules
-        no_evidence = tallies.per_value(self._tally(spark.createDataFrame([], FLOW_SCHEMA)), rules)
-        no_cases = self._judge(no_evidence, date.max)
-        self._evidence = VersionedTable(spark, f"{path}/evidence", no_evidence.schema)
-        self._cases = VersionedTable(spark, f"{path}/cases", no_cases.schema)
+        self._rules, self._key = rules, tallies.key_names(rules)
+        self._value_key = [*self._key, *tallies.value_names(rules)]
+        no_values = tallies.per_value(self._tally(spark.createDataFrame([], FLOW_SCHEMA)), rules)
+        no_groups = tallies.per_group(no_values, rules)
+        self._values = VersionedTable(spark, f"{path}/values", no_values[self._value_key].schema)
+        self._groups = VersionedTable(spark, f"{path}/groups", no_groups.schema)
+        self._cases = VersionedTable(spark, f"{path}/cases", self._judge(no_groups, date.max).schema)
+        if set(self._cases.changes()) - set(self._groups.changes()):
+            raise ValueError(f"{path} has cases without the tallies that they were judged on")
 
-    def apply(self, day: date, logged: DataFrame) -> None:
-        """Take in one day's flows as logged. Days come in order; repeating one changes nothing.
+    @temporary_steps()
+    def apply(self, day: date, logged: DataFrame, part: str = "") -> None:
+        """Take in one day's flows as logged, or the ``part`` of them that has this name.
 
-        Evidence and cases each remember the days they hold, so after a stop between the two the
-        same call completes the day without counting it twice.
+        Days, and a day's parts by name, come in order; repeating one changes nothing. Each stored
+        table remembers what it holds, so after a stop the same call completes the day.
         """
-        batch, done = day.isoformat(), self._cases.changes()
+        batch, done = f"{day} {part}".strip(), self._cases.changes()
         if batch in done:
             return
-        for other in self._evidence.changes():
+        for other in self._groups.changes():
             if other > batch or (other < batch and other not in done):
                 raise ValueError(f"cannot apply {batch}: {other} is later or is not finished")
 
-        evidence = self._evidence.read().unionByName(self._tally(logged))
-        self._evidence.replace(tallies.per_value(evidence, self._rules), change=batch)
+        added = materialize(self._without_known_values(self._tally(logged)))
+        groups = materialize(tallies.per_group(added, self._rules))
+        new_values = added.dropna("all", subset=tallies.value_names(self._rules))
+        # Groups go first, because they must count the values that are new before those are stored.
+        append_and_compact(self._groups, groups, self._add_up, batch)
+        append_and_compact(self._values, new_values, change=batch)
 
-        keys = tallies.key_names(self._rules)
-        known = self.read().select([F.col(name).alias(f"_{name}") for name in (*keys, "opened_on")])
-        cases = (
-            self._judge(self._evidence.read(), day)
-            .join(known, [F.equal_null(key, f"_{key}") for key in keys], "left")
-            .withColumn("opened_on", F.coalesce("_opened_on", "opened_on"))
-            .where(F.isnotnull("opened_on"))
-        )
-        self._cases.replace(cases, change=batch)
+        touched = Lookup(groups.select(self._key))
+        totals = self._add_up(touched.join(self._groups.read(), self._key, "semi", nulls_match=True))
+        self._cases.replace(self._revise_cases(self._judge(totals, day), day), change=batch)
 
     def catch_up(self, feed: DataFrame) -> None:
-        """Apply each date of ``received_at`` that the table doesn't hold yet. Pass whole days."""
-        received_on = date_of("received_at")
-        for (day,) in sorted(feed.select(received_on).distinct().collect()):
-            self.apply(day, feed.where(received_on == F.lit(day.isoformat()).cast("date")))
+        """Apply, by date of ``received_at``, the records that the table doesn't hold yet.
+
+        A day that was applied in part is completed by the records received since. One whose earlier
+        records have changed in number is refused, as the new ones can't be told from the others.
+        """
+        received = F.col("received_at")
+        for (day,) in sorted(feed.select(date_of(received)).distinct().collect()):
+            records = feed.where(date_of(received) == F.lit(day.isoformat()).cast("date"))
+            applied = [name for name in self._groups.changes() if name.startswith(f"{day} ")]
+            latest = records.agg(F.max(received)).first()[0].time().isoformat("microseconds")
+            for name in [*applied, f"{day} {latest}"]:
+                _, until, *noted = name.split()
+                in_part = received <= wall_clock(f"{day} {until}")
+                part, records = records.where(in_part), records.where(~in_part)
+                if not (count := part.count()):
+                    continue
+                if noted and noted != [str(count)]:
+                    raise ValueError(f"{day} had {noted[0]} records up to {until}, and now {count}")
+                self.apply(day, part, f"{until} {count}")
 
     def read(self) -> DataFrame:
         """The cases: key, ``opened_on``, ``status``, ``score`` and ``total_connections``."""
@@ -69,10 +91,37 @@ class CaseTable:
     def _tally(self, logged: DataFrame) -> DataFrame:
         return tallies.flow_tallies(enrich(with_parsed_time(logged)), self._rules)
 
-    def _judge(self, evidence: DataFrame, day: date) -> DataFrame:
+    def _without_known_values(self, added: DataFrame) -> DataFrame:
+        """The tallies per group and value, with a value made null if it has been counted before."""
+        key, added = self._value_key, materialize(tallies.per_value(added, self._rules))
+        known = Lookup(added.select(key)).join(self._values.read(), key, "semi", nulls_match=True)
+        known = Lookup(known.withColumn("known", F.lit(True)))
+        if_new = {
+            name: F.when(F.isnull("known"), F.col(name))
+            for name in tallies.value_names(self._rules)
+        }
+        return known.join(added, key, "left", nulls_match=True).withColumns(if_new)
+
+    def _add_up(self, groups: DataFrame) -> DataFrame:
+        distinct = F.sum("distinct_values").alias("distinct_values")
+        return groups.groupBy(self._key).agg(*tallies.summed_tallies(), distinct)
+
+    def _revise_cases(self, judged: DataFrame, day: date) -> DataFrame:
+        """A case that a later part of its first day refutes was never one at the end of a day."""
+        judged, cases = materialize(judged), self.read()
+        refuted = Lookup(cases.select(self._key)).join(
+            judged.where("status = 'withdrawn'"), self._key, "semi", nulls_match=True
+        )
+        versions = cases.unionByName(judged.where("status = 'open'")).unionByName(refuted)
+        revised = latest_per_key(
+            versions, self._key, ["total_connections"], opened_on=F.min("opened_on")
+        )
+        return revised.where(f"status = 'open' OR opened_on < DATE '{day}'")
+
+    def _judge(self, groups: DataFrame, day: date) -> DataFrame:
         flagged = F.col("flagged")
-        return tallies.with_verdict(tallies.per_group(evidence, self._rules), self._rules).select(
-            *tallies.key_names(self._rules),
+        return tallies.with_verdict(groups, self._rules).select(
+            *self._key,
             F.when(flagged, day.isoformat()).cast("date").alias("opened_on"),
             F.when(flagged, "open").otherwise("withdrawn").alias("status"),
             "score",

@@ -13,15 +13,17 @@ from flowguard.storage.versioned import NULL_PARTITION, VersionedTable
 from flowguard.traffic.summaries import volume
 
 _SCHEMA = schema_of(**PARSED_FLOW, backfilled=BOOLEAN, flow_date=DATE)
+_HOUR_KEY = ("flow_date", "hour_start", "src_ip", "protocol")
 
 
 class DatedFlowStore:
-    """Three tables partitioned by date; flows without a time share the null date.
+    """Four tables partitioned by date; flows without a time share the null date.
 
     Attributes:
         flows: The flows in full.
         daily: One summary row per date.
         hourly: What remains of flows that have aged out.
+        ports: The same by port, so that flows which come in later can be merged into ``hourly``.
 
     Every step touches only the dates concerned, and can be repeated after a stop at any point.
     """
@@ -33,9 +35,12 @@ class DatedFlowStore:
 
         self.flows = table("flows", _SCHEMA, time="timestamp")
         no_flows = self.flows.read(partitions=())
-        no_hours = _per_hour(no_flows)
-        self.hourly = table("hourly", no_hours.schema, time="hour_start")
-        self.daily = table("daily", _per_date(no_flows, no_hours).schema)
+        no_ports = _per_port(no_flows)
+        self.ports = table("ports", no_ports.schema, time="hour_start")
+        self.hourly = table("hourly", _per_hour(no_ports).schema, time="hour_start")
+        self.daily = table("daily", _per_date(no_flows, no_ports).schema)
+        if self.hourly.partitions() - self.ports.partitions():
+            raise ValueError(f"{path} has hourly summaries without their figures by port")
 
     def add(self, flows: DataFrame, delivery: str, backfill: bool = False) -> None:
         """File flows with parsed times under their own dates, once per name of ``delivery``."""
@@ -51,27 +56,27 @@ class DatedFlowStore:
 
         Flows that have aged out still count, through their hourly summary.
         """
-        aged = self.hourly.inputs()
-        new = {*self.flows.parts(), *aged} - self.daily.inputs()
-        stale = {part.partition for part in new}
-        if stale:
-            in_full = self.flows.read_parts(set(self.flows.parts(stale)) - aged)
-            self.daily.replace(_per_date(in_full, self.hourly.read(stale)), stale, inputs=new)
+        current = {*self.flows.parts(), *self.ports.parts()}
+        if stale := {part.partition for part in current - self.daily.inputs()}:
+            in_full = self.flows.read_parts(set(self.flows.parts(stale)) - self.ports.inputs())
+            self.daily.replace(_per_date(in_full, self.ports.read(stale)), stale, inputs=current)
 
     def age_out(self, before: date) -> None:
         """Replace the flows of dates before the given one by their hourly summary.
 
-        The summary is stored first, together with a note of the files it was made from. A rerun
-        skips those files, and flows that come in for such a date later get rows of their own.
+        The summaries are stored first, with a note of the files they were made from, which a rerun
+        skips. The flows' files are then removed if this process wrote them. Those of earlier runs
+        are left to the store's owner, and ``flows.retired_folders()`` lists them.
         """
         dates = self.flows.partitions() - {NULL_PARTITION}
         old = {day for day in dates if day < before.isoformat()}
-        summarised = self.hourly.inputs()
-        parts = [part for part in self.flows.parts(old) if part not in summarised]
-        if parts:
-            self.hourly.append(_per_hour(self.flows.read_parts(parts)), inputs=parts)
-        if old:
-            self.flows.drop(old)
+        if not old:
+            return
+        parts = self.flows.parts(old)
+        if new := set(parts) - self.ports.inputs():
+            self.ports.append(_per_port(self.flows.read_parts(new)), inputs=parts)
+        self.hourly.replace(_per_hour(self.ports.read(old)), old)
+        self.flows.drop(old)
 
 
 def _per_date(flows: DataFrame, hours: DataFrame) -> DataFrame:
@@ -93,13 +98,15 @@ def _per_date(flows: DataFrame, hours: DataFrame) -> DataFrame:
     )
 
 
-def _per_hour(flows: DataFrame) -> DataFrame:
-    flow_count, *byte_totals = volume()
-    return flows.groupBy(
-        "flow_date", hour_start("timestamp").alias("hour_start"), "src_ip", "protocol"
-    ).agg(
-        flow_count,
-        F.count_if("backfilled").alias("added_flows"),
+def _per_port(flows: DataFrame) -> DataFrame:
+    hours = flows.withColumn("hour_start", hour_start("timestamp"))
+    added = F.count_if("backfilled").alias("added_flows")
+    return hours.groupBy(*_HOUR_KEY, "dst_port").agg(added, *volume())
+
+
+def _per_hour(ports: DataFrame) -> DataFrame:
+    return ports.groupBy(*_HOUR_KEY).agg(
+        *(F.sum(name).alias(name) for name in ("flow_count", "added_flows")),
         F.count_distinct("dst_port").alias("distinct_ports"),
-        *byte_totals,
+        *(F.sum(name).alias(name) for name in ("total_bytes_sent", "total_bytes_received")),
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.schema import BIGINT, INT, PARSED_FLOW, TIME, schema_of
+from flowguard.schema import BIGINT, PARSED_FLOW, TIME, schema_of
 from flowguard.sources.tables import with_parsed_time
-from flowguard.storage.merge import latest_per_key, upsert
+from flowguard.storage.merge import append_and_compact, latest_per_key
 from flowguard.storage.versioned import VersionedTable
 
 _SCHEMA = schema_of(
@@ -15,25 +15,18 @@ _SCHEMA = schema_of(
     received_at=TIME,
     first_received_at=TIME,
     **PARSED_FLOW,
-    bucket=INT,
 )
 
 
 class FlowStateTable:
     """One row per ``flow_id``: its most recently received record.
 
-    Runs of ``ids_per_run`` consecutive ids share one of ``buckets`` partitions. Collectors number
-    flows as they come, so a batch touches few partitions and only those are rewritten. Any other
-    numbering is merely slower. Choose runs so long that a batch spans a few dozen at most. Neither
-    number can be changed once the table exists.
+    A batch is stored as a part of its own and parts are merged as they grow, so what is written
+    follows the size of the batches, however flows are numbered. ``read`` resolves the few parts.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, buckets: int = 1024, ids_per_run: int = 2**18
-    ):
-        bucket = f"int(pmod(flow_id div {ids_per_run}, {buckets}))"
-        self._table = VersionedTable(spark, path, _SCHEMA, partition_by="bucket", convention=bucket)
-        self._bucket = F.expr(bucket)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = VersionedTable(spark, path, _SCHEMA)
 
     def merge(self, records: DataFrame) -> None:
         """Insert new flows and update known ones, all at once or not at all.
@@ -41,14 +34,12 @@ class FlowStateTable:
         The latest ``received_at`` wins, then the highest ``record_id``. Batches may therefore come
         in any order and any number of times.
         """
-        updates = with_parsed_time(records).withColumns(
-            {"first_received_at": F.col("received_at"), "bucket": self._bucket}
-        )
-        upsert(self._table, updates, _current_records)
+        updates = with_parsed_time(records).withColumn("first_received_at", F.col("received_at"))
+        append_and_compact(self._table, _current_records(updates), _current_records)
 
     def read(self) -> DataFrame:
         """Every flow's current record, and when the flow was first reported."""
-        return self._table.read().drop("bucket")
+        return _current_records(self._table.read())
 
 
 def _current_records(records: DataFrame) -> DataFrame:

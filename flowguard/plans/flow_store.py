@@ -6,30 +6,36 @@ from pyspark.sql import functions as F
 from flowguard.enrichment.features import enrich
 from flowguard.functions.numbers import total
 from flowguard.sources.csv_logs import stream_flow_csv
+from flowguard.storage.writers import read_flow_store, with_folder_protocol
 
 # Where a delivered file's id is found in its path.
 FILE_ID_PATTERN = r".*/file_id=(-?\d+)/"
 
 
 def load_new_files(
-    spark: SparkSession, inbox: str, store_dir: str, file_id_pattern: str = FILE_ID_PATTERN
+    spark: SparkSession,
+    inbox: str,
+    store_dir: str,
+    file_id_pattern: str = FILE_ID_PATTERN,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Append the CSV files under ``inbox`` that no earlier run has loaded, and return the store.
 
     Flows go to ``flows`` with their ``file_path`` and the ``file_id`` found in it, if any.
     ``checkpoint`` records which files a run takes before it starts, and the store shows a run's
     rows only once all are written. So a run can be stopped or repeated at any point and every file
-    is still loaded exactly once.
+    is still loaded exactly once. With ``batch_bytes``, a backlog is committed in parts of that size.
     """
     file_id = F.regexp_extract("file_path", file_id_pattern, 1).try_cast("bigint")
-    flows = enrich(stream_flow_csv(spark, inbox)).withColumn("file_id", file_id)
+    flows = enrich(stream_flow_csv(spark, inbox, batch_bytes)).withColumn("file_id", file_id)
     (
-        flows.writeStream.trigger(availableNow=True)
+        with_folder_protocol(flows)
+        .writeStream.trigger(availableNow=True)
         .option("checkpointLocation", f"{store_dir}/checkpoint")
         .start(f"{store_dir}/flows", format="parquet", partitionBy="protocol")
         .awaitTermination()
     )
-    return spark.read.schema(flows.schema).parquet(f"{store_dir}/flows").select(flows.columns)
+    return read_flow_store(spark, f"{store_dir}/flows", flows.schema)
 
 
 def loaded_files(store: DataFrame) -> DataFrame:

@@ -26,39 +26,42 @@ _STATISTICS = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.ma
 class QualityReport:
     """Size, labels, nulls and statistics of a flow table, each as a DataFrame.
 
-    All sections derive from one aggregation. Each computes just its own part of it when used;
-    call ``computed`` first to get them all from a single pass over the flows.
+    Each section computes just its own part when used. Call ``computed`` first to get them all from
+    a single pass over the flows.
     """
 
     schema: StructType
-    profile: DataFrame
+    partitions: int
+    by_label: DataFrame
+    totals: DataFrame
 
     @classmethod
     def of(cls, flows: DataFrame) -> "QualityReport":
         """The report on a table that has at least ``label`` and the four counters."""
-        measures = {
-            "is_total": F.grouping("_label") == 1,
-            "flows": F.count("*"),
-            "partitions": F.max("_partition") + 1,
-            **{f"{column}_count": F.count(column) for column in flows.columns},
-            **{
-                f"{column}_{name}": statistic(column)
-                for column in COUNTER_COLUMNS
-                for name, statistic in _STATISTICS.items()
-            },
-        }
-        tagged = flows.withColumns({"_label": F.col("label"), "_partition": F.spark_partition_id()})
-        return cls(flows.schema, tagged.rollup("_label").agg(*named(measures)))
+        measures = named(
+            {
+                "flows": F.count("*"),
+                **{f"{column}_count": F.count(column) for column in flows.columns},
+                **{
+                    f"{column}_{name}": statistic(column)
+                    for column in COUNTER_COLUMNS
+                    for name, statistic in _STATISTICS.items()
+                },
+            }
+        )
+        by_label = flows.groupBy("label").agg(*measures)
+        return cls(flows.schema, flows.rdd.getNumPartitions(), by_label, flows.agg(*measures))
 
     def computed(self) -> "QualityReport":
-        """The same report with its pass over the flows done."""
-        return replace(self, profile=materialize(self.profile))
+        """The same report with the labels' figures stored, and the totals merged from those."""
+        by_label = materialize(self.by_label)
+        totals = by_label.sparkSession.createDataFrame(_merged(by_label).toArrow())
+        return replace(self, by_label=by_label, totals=totals)
 
     def overview(self) -> DataFrame:
-        """One row: the number of flows, and of input partitions up to the last one with a row."""
-        return self._total().agg(
-            total("flows").alias("total_flows"), total("partitions").alias("input_partitions")
-        )
+        """One row: the number of flows and of input partitions."""
+        partitions = F.lit(self.partitions).cast("bigint").alias("input_partitions")
+        return self.totals.select(F.col("flows").alias("total_flows"), partitions)
 
     def columns(self) -> DataFrame:
         """Each column's name, type and nullability, and the number of nulls found in it."""
@@ -67,20 +70,18 @@ class QualityReport:
                 "column_name": F.lit(column.name),
                 "data_type": F.lit(column.dataType.simpleString()),
                 "nullable": F.lit(column.nullable),
-                "nulls": total("flows") - total(f"{column.name}_count"),
+                "nulls": F.col("flows") - F.col(f"{column.name}_count"),
             }
             for column in self.schema
         )
-        return self._total().select(rows_of(*rows))
+        return self.totals.select(rows_of(*rows))
 
     def labels(self) -> DataFrame:
         """Each label's ``count`` and percentage, rounded half up to two decimals; largest first."""
         count, all_flows = F.col("count"), F.col("all_flows")
-        one_row = self._total().select(F.col("flows").alias("all_flows")).scalar()
         hundredths = F.call_function("div", count * 20_000 + all_flows, 2 * all_flows)
         return (
-            self.profile.where(~F.col("is_total"))
-            .select("_label", "flows", one_row)
+            self.by_label.select("label", "flows", self.totals.select("flows").scalar())
             .toDF("label", "count", "all_flows")
             .select("label", count, (hundredths / 100).alias("pct"))
             .orderBy(count.desc(), "label")
@@ -91,12 +92,11 @@ class QualityReport:
         rows = (
             {
                 "column_name": F.lit(column),
-                "count": total(f"{column}_count"),
-                **{name: F.max(f"{column}_{name}") for name in _STATISTICS},
+                **{name: F.col(f"{column}_{name}") for name in ("count", *_STATISTICS)},
             }
             for column in COUNTER_COLUMNS
         )
-        return self._total().select(rows_of(*rows))
+        return self.totals.select(rows_of(*rows))
 
     def figures(self) -> DataFrame:
         """The report in long form, for a metrics table: section, item, metric and value."""
@@ -114,13 +114,31 @@ class QualityReport:
             .union(section("stats", self.statistics(), "count", *_STATISTICS))
         )
 
-    def show(self, max_rows: int = 100) -> None:
-        """Print all sections."""
-        for section in (self.overview(), self.columns(), self.labels(), self.statistics()):
-            section.show(max_rows, truncate=False)
-
-    def _total(self) -> DataFrame:
-        return self.profile.where("is_total")
+    def show(self, max_labels: int = 100) -> None:
+        """Print all sections, with the most frequent labels. ``figures`` has every label."""
+        self.overview().show(truncate=False)
+        self.columns().show(len(self.schema), truncate=False)
+        self.labels().show(max_labels, truncate=False)
+        self.statistics().show(truncate=False)
+
+
+def _merged(by_label: DataFrame) -> DataFrame:
+    """The figures of all labels together. Squared deviations add up within and between labels."""
+    means = {
+        f"{column}_mean": F.expr(f"sum({column}_count * {column}_mean) / sum({column}_count)")
+        for column in COUNTER_COLUMNS
+    }
+    counts = [name for name in by_label.columns if name == "flows" or name.endswith("_count")]
+    merged = {name: total(name) for name in counts} | means
+    for column in COUNTER_COLUMNS:
+        count = F.col(f"{column}_count")
+        within = (count - 1) * F.zeroifnull(f"{column}_stddev") ** 2
+        between = count * (F.col(f"{column}_mean") - F.col(f"overall.{column}_mean")) ** 2
+        merged[f"{column}_stddev"] = F.sqrt(F.try_divide(F.sum(within + between), F.sum(count) - 1))
+        merged[f"{column}_min"] = F.min(f"{column}_min")
+        merged[f"{column}_max"] = F.max(f"{column}_max")
+    overall = by_label.agg(F.struct(*named(means))).scalar()
+    return by_label.withColumn("overall", overall).agg(*named(merged))
 
 
 def label_shares(flows: DataFrame) -> DataFrame:

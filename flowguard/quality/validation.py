@@ -8,32 +8,25 @@ from flowguard.functions.columns import any_of, named, present
 from flowguard.functions.times import parse_time
 from flowguard.operators.projection import with_column_once
 from flowguard.schema import FLOW_COLUMNS, FLOW_SCHEMA
-from flowguard.sources.log_lines import with_fields, with_line_roles
+from flowguard.sources.csv_logs import field, typed_field, with_fields
+from flowguard.sources.log_lines import with_line_roles
 from flowguard.storage.workspace import materialize, temporary_steps
 from flowguard.storage.writers import write_parquet
 
 REQUIRED_COLUMNS = ("timestamp", "src_ip", "dst_ip")
 
-_NUMBER_COLUMNS = [field.name for field in FLOW_SCHEMA if isinstance(field.dataType, IntegralType)]
-_NUMBER_SHAPE = r"^[+-]?\d+\z"
-
-
-def _text(column: str) -> Column:
-    return F.col(f"fields.{column}")
+_NUMBER_COLUMNS = [item.name for item in FLOW_SCHEMA if isinstance(item.dataType, IntegralType)]
 
 
 def _value(column: str) -> Column:
-    text = _text(column)
-    if column in _NUMBER_COLUMNS:
-        return F.when(text.rlike(_NUMBER_SHAPE), text.try_cast(FLOW_SCHEMA[column].dataType))
-    return parse_time(text) if column == "timestamp" else text
+    return parse_time(field(column)) if column == "timestamp" else typed_field(column)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its typed ``flow`` and the first ``reason`` against it, null if none."""
 
     def unreadable(column: str) -> Column:
-        return _text(column).isNotNull() & F.isnull(f"flow.{column}")
+        return field(column).isNotNull() & F.isnull(f"flow.{column}")
 
     data = with_fields(with_line_roles(lines).where(F.col("role") == "data"))
     flow = F.struct(*named({column: _value(column) for column in FLOW_COLUMNS}))
@@ -41,7 +34,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         F.when(~F.col("full_width"), "field_count")
         .when(unreadable("timestamp"), "bad_timestamp")
         .when(any_of(map(unreadable, _NUMBER_COLUMNS)), "bad_number")
-        .when(~present(*map(_text, REQUIRED_COLUMNS)), "missing_value")
+        .when(~present(*map(field, REQUIRED_COLUMNS)), "missing_value")
     )
     return with_column_once(data, "flow", flow).select(
         "file_id", "line_no", reason.alias("reason"), "raw_line", "flow"
@@ -72,7 +65,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     Columns bind by position, so a file with a reordered header loads without any error.
     """
     is_data = F.col("role") == "data"
-    header = F.array_join(F.array(*map(_text, FLOW_COLUMNS)), ",", null_replacement="")
+    header = F.array_join(F.array(*map(field, FLOW_COLUMNS)), ",", null_replacement="")
     right_header = (
         (F.col("role") == "header")
         & F.col("full_width")

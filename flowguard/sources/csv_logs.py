@@ -1,17 +1,24 @@
-"""CSV flow logs: a header line, then twelve fields per line, bound to columns by position."""
+"""CSV flow logs: a header line, then twelve fields per line, bound to columns by position.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+Spark's CSV parser fails the whole read on one line with too many fields, such as a log that has lost
+its line breaks. So the CSV source only skips headers and blank lines here, and the twelve fields
+are split off each line by expressions, whatever follows them.
+"""
 
-from flowguard.schema import FLOW_SCHEMA
-from flowguard.sources.tables import with_parsed_time
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# A single line with more fields than this fails the whole read, even in permissive mode. Spark's
-# own limit is passed by a log of 2,000 flows that has lost its line breaks.
-_MAX_FIELDS = 250_000
+from flowguard.functions.columns import any_of, named
+from flowguard.operators.projection import with_column_once
+from flowguard.schema import FLOW_COLUMNS, FLOW_SCHEMA, TEXT, schema_of
+from flowguard.sources.tables import with_parsed_time
 
-CSV_DIALECT = {"mode": "PERMISSIVE", "nullValue": "", "escape": '"', "maxColumns": str(_MAX_FIELDS)}
-_FILE_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+# The only column is named like the expected header line, and no line contains this separator.
+_LINE = ",".join(FLOW_COLUMNS)
+_LINE_SCHEMA = schema_of(**{_LINE: TEXT})
+_FILE_OPTIONS = {"sep": "\r", "quote": "", "header": "true", "recursiveFileLookup": "true"}
+# A comma and the field after it, either wholly in quotes or up to the next comma.
+_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 # By default a file stream overlooks a new file whose modification time is a week behind the others.
 ANY_FILE_AGE = "36500d"
 
@@ -31,18 +38,50 @@ def read_flow_csv(
     Args:
         corrupt_column: Name of an extra column with the text of lines that have the wrong number
             of fields or an unparsable number.
-        strict_header: Fail on a file whose header doesn't name the columns in their order.
+        strict_header: Fail on a file whose header isn't the unquoted column names in their order.
     """
     reader = spark.read.options(**_FILE_OPTIONS, enforceSchema=not strict_header)
-    schema = FLOW_SCHEMA
+    lines = with_fields(reader.schema(_LINE_SCHEMA).csv(path).toDF("raw_line"))
+    columns = _typed_fields()
     if corrupt_column:
-        schema = StructType([*FLOW_SCHEMA, StructField(corrupt_column, StringType())])
-        reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
-    return with_parsed_time(reader.schema(schema).csv(path))
+        unread = (F.isnotnull(field(name)) & F.isnull(value) for name, value in columns.items())
+        columns[corrupt_column] = F.when(~F.col("full_width") | any_of(unread), F.col("raw_line"))
+    return with_parsed_time(lines.select(named(columns)))
+
+
+def stream_flow_csv(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """Like ``read_flow_csv``, as a stream of the files that appear, with their ``file_path``.
+
+    ``batch_bytes`` cuts a backlog into batches of about that size, so that a failure repeats less.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    reader = spark.readStream.options(**_FILE_OPTIONS, **limit, maxFileAge=ANY_FILE_AGE)
+    lines = reader.schema(_LINE_SCHEMA).csv(folder).select("*", "_metadata.file_path")
+    lines = with_fields(lines.toDF("raw_line", "file_path"))
+    return with_parsed_time(lines.select(*named(_typed_fields()), "file_path"))
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Split ``raw_line`` for ``field``, and add ``full_width``: has it exactly twelve fields?"""
+    line, parts = F.col("raw_line"), len(FLOW_COLUMNS) + 1
+    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
+    fields = F.when(line.contains('"'), F.split(unquoted, "\n", parts))
+    split = with_column_once(lines, "fields", fields.otherwise(F.split(line, ",", parts)))
+    return split.withColumn("full_width", F.size("fields") == len(FLOW_COLUMNS))
+
+
+def field(column: str) -> Column:
+    """The text of one flow column in lines ``with_fields``; null if it is empty or missing."""
+    text = F.get("fields", FLOW_COLUMNS.index(column))
+    return F.when(text != "", text)
+
+
+def typed_field(column: str) -> Column:
+    """A ``field`` in its logged type. A cast alone would overlook padding around a number."""
+    text, kind = field(column), FLOW_SCHEMA[column].dataType
+    return text if kind == TEXT else F.when(F.trim(text) == text, text.try_cast(kind))
 
 
-def stream_flow_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_flow_csv``, as a stream of the files that appear, with their ``file_path``."""
-    reader = spark.readStream.options(**_FILE_OPTIONS, maxFileAge=ANY_FILE_AGE)
-    logged = reader.schema(FLOW_SCHEMA).csv(folder)
-    return with_parsed_time(logged.select("*", "_metadata.file_path"))
+def _typed_fields() -> dict[str, Column]:
+    return {name: typed_field(name) for name in FLOW_COLUMNS}

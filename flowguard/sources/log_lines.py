@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from flowguard.operators.lookup import Lookup
 from flowguard.operators.ordered import so_far
-from flowguard.operators.projection import with_column_once
-from flowguard.schema import FLOW_COLUMNS
-from flowguard.sources.csv_logs import CSV_DIALECT
 from flowguard.storage.workspace import materialize
 
 LINES_PER_PART = 100_000
@@ -53,17 +50,6 @@ def with_line_roles(lines: DataFrame) -> DataFrame:
     return marked.withColumn("role", F.coalesce("role", otherwise))
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, a line's first twelve fields as text, and ``full_width``: has it exactly 12?
-
-    Lines are split by the parser that loads the files, so both always agree.
-    """
-    layout = ", ".join(f"`{name}` string" for name in (*FLOW_COLUMNS, "misfit"))
-    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "misfit"}
-    split = with_column_once(lines, "fields", F.from_csv("raw_line", layout, options))
-    return split.withColumn("full_width", F.col("fields.misfit").isNull())
-
-
 def restore_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> str:
     """Write archived lines back out as CSV files, to load them again. Returns ``folder``.
 

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.columns import named
-from flowguard.storage.versioned import VersionedTable
+from flowguard.storage.versioned import Change, VersionedTable
+
+# Appended parts are merged once the oldest of them is no more than this share of them all.
+_MERGE_SHARE = 0.25
 
 
 def latest_per_key(
@@ -36,3 +39,26 @@ def upsert(
         if not touched:
             return
     table.replace(resolve(table.read(touched).unionByName(updates)), touched)
+
+
+def append_and_compact(
+    table: VersionedTable,
+    rows: DataFrame,
+    resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    change: Change = None,
+) -> None:
+    """Append to a table without partitions, so that a small batch writes little.
+
+    Recent parts are merged through ``resolve`` when they have grown large beside the older ones. A
+    row is rewritten, and parts are kept, only logarithmically often. Readers resolve the rest.
+    """
+    table.append(rows, change)
+    parts = table.parts()
+    if due := parts[first_to_merge([table.size_of(part) for part in parts]) :]:
+        table.replace(resolve(table.read_parts(due)), due)
+
+
+def first_to_merge(sizes: Sequence[int]) -> int:
+    """Of parts from oldest to newest, the one from which on all should be merged; else their number."""
+    small = (at for at, size in enumerate(sizes) if size <= _MERGE_SHARE * sum(sizes[at:]))
+    return next(small, len(sizes))

@@ -2,8 +2,9 @@
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,10 @@ from flowguard.storage import files
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A change to more partitions than this is shuffled first, so that not every task writes to each.
 _FEW_PARTITIONS = 8
+# By table, the data folders and manifests that this process has made and not yet removed.
+_own_paths: defaultdict[str, set[str]] = defaultdict(set)
+
+Change = str | int | None
 
 
 class Part(NamedTuple):
@@ -32,6 +37,7 @@ class _Manifest:
     parts: list[Part] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     inputs: list[Part] = field(default_factory=list)
+    last_batch: int = -1
 
 
 @dataclass
@@ -43,9 +49,11 @@ class VersionedTable:
     and the files of partitions that a change doesn't touch stay as they are. One job writes at a
     time. The partition column is a date or a number; partitions are named by its text.
 
+    What a change replaces stays readable until the change after it, and is then removed if this
+    process wrote it. What earlier runs wrote is never removed; ``retired_folders`` lists it.
+
     Attributes:
         spread_by: Takes a few values, by which the writing of one partition is shared among tasks.
-        convention: Whatever must stay the same for the table's life besides its columns.
     """
 
     spark: SparkSession
@@ -53,8 +61,6 @@ class VersionedTable:
     schema: StructType
     partition_by: str | None = None
     spread_by: Column | None = None
-    convention: str = ""
-    _version: int | None = field(default=None, init=False)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions without opening the others' files."""
@@ -86,11 +92,15 @@ class VersionedTable:
         return self._manifest().changes
 
     def inputs(self) -> set[Part]:
-        """The parts of another table that changes to this one were computed from."""
+        """The parts of other tables that this one was last computed from."""
         return set(self._manifest().inputs)
 
+    def size_of(self, part: Part) -> int:
+        """The bytes of a part's files."""
+        return files.size(self.spark, self._folder(part))
+
     def append(
-        self, rows: DataFrame, change: str | None = None, inputs: Collection[Part] = ()
+        self, rows: DataFrame, change: Change = None, inputs: Collection[Part] | None = None
     ) -> None:
         """Add rows; ``change`` and ``inputs`` are as in ``replace``."""
         self.replace(rows, (), change, inputs)
@@ -98,33 +108,37 @@ class VersionedTable:
     def replace(
         self,
         rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        change: str | None = None,
-        inputs: Collection[Part] = (),
+        replaced: Collection[str | Part] | None = None,
+        change: Change = None,
+        inputs: Collection[Part] | None = None,
     ) -> None:
-        """Put ``rows`` in place of the given partitions, by default of the whole table.
+        """Put ``rows`` in place of the given partitions or parts, by default of the whole table.
 
         Args:
-            change: A name under which this is applied once, however often it is repeated.
-            inputs: Where the rows come from; recorded in the same atomic step.
+            change: A name under which this is applied once, however often it is repeated, or the
+                number of a stream's batch. Numbers only rise, so just the last one is kept.
+            inputs: What the table is now computed from; recorded in the same atomic step.
         """
-        manifest = self._manifest()
-        if change in manifest.changes:
+        earlier = self._manifest()
+        if change in earlier.changes or (isinstance(change, int) and change <= earlier.last_batch):
             return
         rows = rows.select(self.schema.names)
-        if self.partition_by and not (partitions and len(partitions) <= _FEW_PARTITIONS):
+        if self.partition_by and not (replaced and len(replaced) <= _FEW_PARTITIONS):
             spread = rows.withColumn("_spread", F.lit(self.spread_by))
             rows = spread.hint("rebalance", self.partition_by, "_spread").drop("_spread")
-        manifest.parts = _outside(manifest.parts, partitions) + self._write(rows)
-        manifest.changes += [change] if change else []
-        manifest.inputs = sorted({*manifest.inputs, *inputs})
-        self._publish(manifest)
+        manifest = replace(
+            earlier,
+            parts=_outside(earlier.parts, replaced) + self._write(rows),
+            changes=earlier.changes + [change] * isinstance(change, str),
+            last_batch=change if isinstance(change, int) else earlier.last_batch,
+            inputs=earlier.inputs if inputs is None else sorted(inputs),
+        )
+        self._publish(manifest, still_read=earlier.parts)
 
     def drop(self, partitions: Collection[str]) -> None:
-        """Take whole partitions out of the table."""
+        """Take whole partitions out of the table, without leaving them readable."""
         manifest = self._manifest()
-        manifest.parts = _outside(manifest.parts, partitions)
-        self._publish(manifest)
+        self._publish(replace(manifest, parts=_outside(manifest.parts, partitions)), still_read=[])
 
     def retired_folders(self) -> list[str]:
         """Data folders that are no part of the table, for its owner to purge when no job runs."""
@@ -133,8 +147,11 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> list[Part]:
         write = f"w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/write={write}", partitionBy=self.partition_by)
-        return self._parts_of(write)
+        folder = f"{self.path}/data/write={write}"
+        rows.write.parquet(folder, partitionBy=self.partition_by)
+        parts = self._parts_of(write)
+        _own_paths[self.path].update([folder, *map(self._folder, parts)])
+        return parts
 
     def _parts_of(self, write: str) -> list[Part]:
         partitions = self._values(f"data/write={write}") if self.partition_by else [""]
@@ -149,39 +166,34 @@ class VersionedTable:
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return [name.partition("=")[2] for name in names]
 
-    def _latest_version(self) -> int:
-        """Manifests are listed only once, as a table that a stream maintains gathers very many."""
-        folder = f"{self.path}/manifests"
-        if self._version is None:
-            names = files.list_names(self.spark, folder)
-            self._version = int(names[-1].removesuffix(".json")) if names else 0
-        while files.exists(self.spark, f"{folder}/{_manifest_name(self._version + 1)}"):
-            self._version += 1
-        return self._version
-
     def _manifest(self) -> _Manifest:
-        version = self._latest_version()
-        layout = f"{self.schema.simpleString()} by {self.partition_by} {self.convention}"
-        if not version:
+        names = files.list_names(self.spark, f"{self.path}/manifests")
+        layout = f"{self.schema.simpleString()} by {self.partition_by}"
+        if not names:
             return _Manifest(layout)
-        file = f"{self.path}/manifests/{_manifest_name(version)}"
-        stored = json.loads(files.read_text(self.spark, file))
-        if stored["layout"] != layout:
+        stored = json.loads(files.read_text(self.spark, f"{self.path}/manifests/{names[-1]}"))
+        if stored["layout"].strip() != layout:
             raise ValueError(f"{self.path} was made with another layout: {stored['layout']}")
         parts = {key: [Part(*part) for part in stored[key]] for key in ("parts", "inputs")}
         return _Manifest(**stored | parts)
 
-    def _publish(self, manifest: _Manifest) -> None:
+    def _publish(self, manifest: _Manifest, still_read: list[Part]) -> None:
         manifest.version += 1
-        name = _manifest_name(manifest.version)
-        files.write_text(self.spark, f"{self.path}/manifests", name, json.dumps(asdict(manifest)))
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
-
-
-def _outside(parts: list[Part], partitions: Collection[str] | None) -> list[Part]:
-    if partitions is None:
+        folder, own = f"{self.path}/manifests", _own_paths[self.path]
+        previous, name = (f"{manifest.version - age:010d}.json" for age in (1, 0))
+        files.write_text(self.spark, folder, name, json.dumps(asdict(manifest)))
+        own.add(f"{folder}/{name}")
+
+        needed = {f"{folder}/{previous}", f"{folder}/{name}"}
+        for part in (*manifest.parts, *still_read):
+            needed.update([f"{self.path}/data/write={part.write}", self._folder(part)])
+        for path in own - needed:
+            system, obsolete = files.locate(self.spark, path)
+            system.delete(obsolete, True)
+            own.remove(path)
+
+
+def _outside(parts: list[Part], replaced: Collection[str | Part] | None) -> list[Part]:
+    if replaced is None:
         return []
-    return [part for part in parts if part.partition not in partitions]
+    return [part for part in parts if part not in replaced and part.partition not in replaced]

@@ -2,13 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from flowguard.functions.times import HOUR, epoch_seconds, slot_of
-from flowguard.schema import PROTOCOLS
+from flowguard.schema import PROTOCOLS, TEXT
 from flowguard.storage import files
 
+# A folder's name has at most 255 bytes, and escaping can triple those of a protocol. Longer
+# protocols share one folder, and are stored in full in a column of their own.
+_LONGEST_FOLDER_PROTOCOL = 80
+_LONG_PROTOCOL = "long_protocol"
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole table at ``path``, stale partitions included, and return it as stored.
@@ -42,7 +48,27 @@ def arrange_by_protocol(flows: DataFrame) -> DataFrame:
 
 def write_flow_store(flows: DataFrame, path: str) -> DataFrame:
     """Store flows as Parquet partitioned by protocol and return the stored table."""
-    return write_parquet(arrange_by_protocol(flows), path, partition_by=["protocol"])
+    write_parquet(arrange_by_protocol(with_folder_protocol(flows)), path, ["protocol"])
+    return read_flow_store(flows.sparkSession, path, flows.schema)
+
+
+def with_folder_protocol(flows: DataFrame) -> DataFrame:
+    """Make every protocol fit to name a folder. ``read_flow_store`` undoes this."""
+    protocol = F.col("protocol")
+    moved = (F.octet_length(protocol) > _LONGEST_FOLDER_PROTOCOL) | (protocol == _LONG_PROTOCOL)
+    folder = F.when(moved, _LONG_PROTOCOL).otherwise(protocol)
+    return flows.withColumns({"protocol": folder, _LONG_PROTOCOL: F.when(moved, protocol)})
+
+
+def read_flow_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The flows of a table partitioned by protocol, with protocols of any length in full."""
+    stored = spark.read.schema(StructType([*schema, StructField(_LONG_PROTOCOL, TEXT)])).parquet(path)
+    if not files.exists(spark, f"{path}/protocol={_LONG_PROTOCOL}"):
+        return stored.select(schema.names)
+    # As a union, a filter on the protocol still opens no other protocol's files.
+    moved = F.col("protocol").eqNullSafe(_LONG_PROTOCOL)
+    restored = stored.where(moved).withColumn("protocol", F.col(_LONG_PROTOCOL))
+    return stored.where(~moved).union(restored).select(schema.names)
 
 
 def write_small_csv(report: DataFrame, folder: str, name: str) -> DataFrame:

@@ -20,13 +20,13 @@ from flowguard.functions.times import MINUTE, from_epoch_seconds, slot_of
 from flowguard.investigation.watchlist import Watchlist
 from flowguard.operators.lookup import Lookup
 from flowguard.schema import BIGINT, DOUBLE, TEXT, TIME, schema_of
-from flowguard.storage.merge import latest_per_key, upsert
+from flowguard.storage.merge import append_and_compact, latest_per_key, upsert
 from flowguard.storage.versioned import VersionedTable
 from flowguard.storage.workspace import materialize
 from flowguard.streaming.feed import Feed
 from flowguard.streaming.job import AppendedTable, MaintainedTable, Output
 
-_LEVEL_SCHEMA = schema_of(dst_ip=TEXT, level=DOUBLE)
+_LEVEL_SCHEMA = schema_of(dst_ip=TEXT, level=DOUBLE, as_of=TIME)
 _SPIKE_SCHEMA = schema_of(dst_ip=TEXT, hour_start=TIME, records=BIGINT, baseline=DOUBLE)
 
 
@@ -69,8 +69,18 @@ def exfiltration_alerts(feed: Feed, folder: str, rule: ExfiltrationRule = EXFILT
 
 
 def watchlist_alerts(feed: Feed, folder: str, indicators: DataFrame) -> Output:
-    """Records that touch a listed address, however late. Restart to take in a newer watchlist."""
-    return AppendedTable(Watchlist(indicators).alerts(feed.parsed()), folder)
+    """Records that touch a listed address, however late. Restart to take in a newer watchlist.
+
+    Each batch is joined on its own, so that busy addresses are spread over tasks even when the
+    watchlist is too large to broadcast.
+    """
+    watchlist, records = Watchlist(indicators), feed.parsed()
+    alerts = VersionedTable(records.sparkSession, f"{folder}/table", watchlist.alerts(records).schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        append_and_compact(alerts, watchlist.alerts(batch), change=batch_id)
+
+    return MaintainedTable(records, folder, "append", apply, alerts.read)
 
 
 def probe_alerts(feed: Feed, folder: str, within: int = 10 * MINUTE) -> Output:
@@ -110,7 +120,7 @@ def rate_spike_alerts(
     """Hours in which a target gets over ``factor`` times its moving level of timely records.
 
     The level starts at the target's first hour, and each further hour with records moves it by
-    ``smoothing`` towards its own count. Levels are stored beside the alerts and survive a restart.
+    ``smoothing`` towards its own count. A batch stores only the levels that it has moved.
     """
     closed_hours = (
         feed.with_watermark(feed.timely().where(present("dst_ip")).select("dst_ip", "event_time"))
@@ -122,20 +132,25 @@ def rate_spike_alerts(
     levels = VersionedTable(spark, f"{folder}/levels", _LEVEL_SCHEMA)
     alerts = VersionedTable(spark, f"{folder}/table", _SPIKE_SCHEMA)
 
+    def newest(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, ["dst_ip"], version=["as_of"])
+
     def apply(hours: DataFrame, batch_id: int) -> None:
         closed = Lookup(hours)
         if not closed.row_count:
             return
-        targets = materialize(_advance_levels(levels.read(), closed.table, smoothing))
+        known = newest(closed.join(levels.read(), ["dst_ip"], "semi"))
+        targets = materialize(_advance_levels(known, closed.table, smoothing))
         spikes = (
             targets.select("dst_ip", "levels", F.posexplode("hours").alias("index", "hour"))
             .select("dst_ip", "hour.*", F.get("levels", "index").alias("baseline"))
             .where(F.col("records") > factor * F.col("baseline"))
         )
         # Alerts go first: if the batch is repeated they are either done or still have old levels.
-        alerts.append(spikes, change=str(batch_id))
-        latest = targets.select("dst_ip", F.element_at("levels", -1).alias("level"))
-        levels.replace(latest, change=str(batch_id))
+        append_and_compact(alerts, spikes, change=batch_id)
+        last = (F.element_at(name, -1) for name in ("levels", "hours.hour_start"))
+        moved = targets.select("dst_ip", *last).toDF(*_LEVEL_SCHEMA.names)
+        append_and_compact(levels, moved, newest, batch_id)
 
     return MaintainedTable(closed_hours, folder, "append", apply, alerts.read)
 

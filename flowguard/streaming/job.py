@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from flowguard.session import session_settings
 from flowguard.storage import files
 from flowguard.storage.workspace import temporary_steps
+from flowguard.storage.writers import read_flow_store, with_folder_protocol
 
 Settings = Mapping[str, str] | None
 
@@ -62,16 +63,20 @@ class AppendedTable(Output):
 
     stream: DataFrame
     folder: str
-    partition_by: tuple[str, ...] = ()
+    by_protocol: bool = False
 
     def writer(self) -> DataStreamWriter:
-        writer = self.stream.writeStream.format("parquet").option("path", f"{self.folder}/table")
-        return writer.partitionBy(*self.partition_by)
+        writer = self.stream.writeStream
+        if self.by_protocol:
+            writer = with_folder_protocol(self.stream).writeStream.partitionBy("protocol")
+        return writer.format("parquet").option("path", f"{self.folder}/table")
 
     def read(self) -> DataFrame:
         spark, schema = self.stream.sparkSession, self.stream.schema
         if not files.list_names(spark, f"{self.folder}/table"):
             return spark.createDataFrame([], schema)
+        if self.by_protocol:
+            return read_flow_store(spark, f"{self.folder}/table", schema)
         return spark.read.schema(schema).parquet(f"{self.folder}/table").select(schema.names)
 
 

@@ -3,17 +3,24 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from flowguard.enrichment.features import enrich
+from flowguard.functions.times import HOUR, epoch_seconds, plus_seconds, slot_of
+from flowguard.operators.lookup import Lookup
+from flowguard.operators.ordered import so_far
 from flowguard.schema import FLOW_COLUMNS
+from flowguard.storage.merge import append_and_compact
+from flowguard.storage.versioned import VersionedTable
 from flowguard.streaming.feed import Feed
-from flowguard.streaming.job import AppendedTable, Output
+from flowguard.streaming.job import AppendedTable, MaintainedTable, Output
 
 
 def enriched_store(feed: Feed, folder: str) -> Output:
     """Every record, however late, with its features, in a table partitioned by protocol."""
     flows = enrich(feed.parsed().select("record_id", *FLOW_COLUMNS))
-    return AppendedTable(flows, folder, partition_by=("protocol",))
+    return AppendedTable(flows, folder, by_protocol=True)
 
 
 def distinct_reports(feed: Feed, folder: str) -> Output:
@@ -33,6 +40,40 @@ def distinct_reports(feed: Feed, folder: str) -> Output:
     return AppendedTable(reports.mapInArrow(merge_copies, reports.schema).dropDuplicates(), folder)
 
 
+def fresh_reports(feed: Feed, folder: str, horizon: int = 2 * HOUR) -> Output:
+    """Each delivery of a report that comes over ``horizon`` seconds after the one before, at once.
+
+    Every delivery renews the horizon, which Spark's own de-duplication doesn't do. So the times of
+    recent deliveries are kept in a table, which sheds the expired ones whenever it is compacted.
+    """
+    report, spark = ["flow_id", *FLOW_COLUMNS], feed.records.sparkSession
+    deliveries = feed.records.select("flow_id", "received_at", *FLOW_COLUMNS)
+    passed = VersionedTable(spark, f"{folder}/table", deliveries.schema)
+    recent = VersionedTable(spark, f"{folder}/recent", deliveries.schema)
+
+    def unexpired(remembered: DataFrame) -> DataFrame:
+        now = remembered.agg(F.max("received_at")).scalar()
+        return remembered.where(plus_seconds("received_at", horizon) >= now)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # Within one slot all but the first delivery are re-sends, however many there are.
+        slot = slot_of(epoch_seconds("received_at"), horizon).alias("slot")
+        ends = F.min("received_at").alias("first"), F.max("received_at").alias("received_at")
+        slots = Lookup(batch.groupBy(*report, slot).agg(*ends))
+        known = slots.join(recent.read(), ["flow_id"], "semi")
+        earlier = so_far(report, "first").rowsBetween(Window.unboundedPreceding, -1)
+        fresh = (
+            slots.table.unionByName(known, allowMissingColumns=True)
+            .withColumn("expired", plus_seconds(F.max("received_at").over(earlier), horizon))
+            .where("first IS NOT NULL AND (expired IS NULL OR first > expired)")
+        )
+        # Reports go first: if the batch is repeated they are either done or still judged alike.
+        append_and_compact(passed, fresh.withColumn("received_at", F.col("first")), change=batch_id)
+        append_and_compact(recent, slots.table, unexpired, batch_id)
+
+    return MaintainedTable(deliveries, folder, "append", apply, passed.read)
+
+
 def untimely_records(feed: Feed, folder: str) -> Output:
     """The records that the hourly alerts leave out: too late, too early or without a time."""
     return AppendedTable(feed.untimely(), folder)

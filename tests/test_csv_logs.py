@@ -38,6 +38,20 @@ def test_thousands_of_lines_glued_into_one_do_not_fail_the_load(spark, tmp_path)
     assert rows(read_flow_csv(spark, str(tmp_path)), "timestamp", "packets") == [(NOON, 2)] * 2
 
 
+@pytest.mark.parametrize("label", ["plain", "in, quotes"])
+def test_a_line_of_a_million_fields_is_one_flow(spark, tmp_path, label):
+    (tmp_path / "log.csv").write_text(f"{HEADER}\n{csv_line(flow(label=label))}{',x' * 10**6}\n")
+    assert rows(read_flow_csv(spark, str(tmp_path)), "timestamp", "label") == [(NOON, label)]
+
+
+def test_quotes_around_a_field_are_removed_and_doubled_ones_within_it_halved(spark, tmp_path):
+    (tmp_path / "log.csv").write_text(f'{HEADER}\n,"","a ""b"", c"," 80","+80",#\n"{NOON}"\n')
+    assert [row[:6] for row in rows(read_flow_csv(spark, str(tmp_path)))] == [
+        (None, None, 'a "b", c', None, 80, "#"),
+        (NOON, None, None, None, None, None),
+    ]
+
+
 def test_the_text_of_damaged_lines_can_be_kept(spark, tmp_path):
     write_log(tmp_path / "log.csv", [flow(), flow(bytes_sent="many")])
     loaded = read_flow_csv(spark, str(tmp_path), corrupt_column="damaged").collect()

@@ -3,6 +3,7 @@
 from flowguard import QualityReport, export_logs, ingest_logs, transform_logs
 from flowguard.enrichment.features import PREVIEW_COLUMNS
 from flowguard.plans.flow_store import load_new_files, loaded_files
+from flowguard.session import session_settings
 from tests.support import flood, flow, parsed, rows, scan, write_log
 
 
@@ -16,6 +17,13 @@ def test_the_quality_report_covers_size_columns_labels_and_statistics(spark, tmp
     assert ("packets", 2, 2.0, 2**0.5, 1, 3) in rows(report.statistics())
 
 
+def test_partitions_that_hold_only_a_header_are_counted(spark, tmp_path):
+    for name, flows in {"a": scan(3), "b": [], "c": []}.items():
+        write_log(tmp_path / f"{name}.csv", flows)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert rows(ingest_logs(spark, str(tmp_path)).overview()) == [(3, 3)]
+
+
 def test_label_percentages_round_half_up(spark):
     flows = parsed(spark, [flow(label="rare")] * 23 + [flow()] * 137)
     assert rows(QualityReport.of(flows).labels(), "pct") == [(14.38,), (85.63,)]
@@ -46,7 +54,7 @@ def test_the_export_writes_flows_cases_and_summary_over_an_earlier_run(spark, tm
     ]
     assert [folder.name for folder in (output / "flows").glob("protocol=*")] == ["protocol=TCP"]
     flows = spark.read.parquet(str(output / "flows"))
-    assert (flows.count(), len(flows.columns)) == (111, 19)
+    assert (flows.count(), len(flows.drop("long_protocol").columns)) == (111, 19)
     scans = spark.read.parquet(str(output / "cases" / "port_scan"))
     assert [case.src_ip for case in scans.collect()] == ["wide", "narrow"]
     floods = spark.read.parquet(str(output / "cases" / "ddos"))
@@ -68,3 +76,12 @@ def test_each_delivered_file_is_loaded_once_across_repeated_and_stopped_runs(spa
         note.unlink()
     write_log(inbox / "file_id=2" / "log.csv", scan(2))
     assert run() == [(1, 3), (2, 2)]
+
+
+def test_a_backlog_is_loaded_in_parts_and_long_protocols_are_kept(spark, tmp_path):
+    protocols = ["TCP", "x" * 2000]
+    for number, protocol in enumerate(protocols):
+        write_log(tmp_path / "inbox" / f"{number}.csv", [flow(protocol=protocol)])
+    store = load_new_files(spark, f"{tmp_path}/inbox", f"{tmp_path}/store", batch_bytes=1)
+    assert rows(store, "protocol") == [(protocol,) for protocol in protocols]
+    assert len(list(tmp_path.glob("store/checkpoint/commits/[0-9]"))) == 2

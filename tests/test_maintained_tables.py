@@ -3,6 +3,7 @@
 from contextlib import nullcontext
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from flowguard.plans.case_table import CaseTable
@@ -34,7 +35,7 @@ def store(spark, tmp_path):
 
 
 def test_a_flows_newest_record_wins_whatever_the_order_of_batches(spark, tmp_path):
-    table = FlowStateTable(spark, str(tmp_path), buckets=2, ids_per_run=1)
+    table = FlowStateTable(spark, str(tmp_path))
     first = frame(spark, as_records(scan(3), NOON), "flow_feed")
     revision = as_records([flow(packets=None)], after(NOON, 60), first_id=9, flow_id=1)
 
@@ -52,20 +53,47 @@ def test_a_flows_newest_record_wins_whatever_the_order_of_batches(spark, tmp_pat
     ]
 
 
-def test_a_table_cannot_be_reopened_with_other_buckets(spark, tmp_path):
-    records = frame(spark, as_records(scan(3), NOON), "flow_feed")
-    FlowStateTable(spark, str(tmp_path), buckets=2).merge(records)
+def rows_written(folder, action) -> int:
+    before = set(folder.rglob("*.parquet"))
+    action()
+    return sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - before)
+
+
+def test_a_table_cannot_be_reopened_with_another_layout(spark, store, tmp_path):
     with pytest.raises(ValueError, match="another layout"):
-        FlowStateTable(spark, str(tmp_path), buckets=3).merge(records)
+        FlowStateTable(spark, f"{tmp_path}/flows").read()
+
 
+def test_a_small_batch_of_revisions_writes_little(spark, tmp_path):
+    table = FlowStateTable(spark, str(tmp_path))
+    table.merge(frame(spark, as_records(scan(5000), NOON), "flow_feed"))
+    revisions = frame(spark, as_records(scan(3), after(NOON, 1)), "flow_feed")
+    assert rows_written(tmp_path, lambda: table.merge(revisions)) == 3
+    assert table.read().count() == 5000
 
-def test_cases_are_opened_updated_and_withdrawn_despite_a_stop(spark, tmp_path):
+
+def test_a_partial_day_is_completed_with_little_writing_or_else_refused(spark, tmp_path):
+    def catch_up(records):
+        CaseTable(spark, str(tmp_path)).catch_up(frame(spark, records, "flow_feed"))
+
+    morning = as_records(scan(3000) + flood(401, dst_ip="web"), NIGHT)
+    rest = as_records([*scan(2, first_port=3000), flow(NIGHT, dst_ip="web")], NOON)
+    catch_up(morning)
+    assert rows_written(tmp_path, lambda: catch_up(morning + rest)) < 10
+    cases = CaseTable(spark, str(tmp_path)).read()
+    assert rows(cases, "anomaly_type", "score", "total_connections") == [("port_scan", 3001, 3002)]
+    with pytest.raises(ValueError, match="had 3 records"):
+        catch_up(morning + rest + rest[:1])
+
+
+@pytest.mark.parametrize("commit", [2, 3])
+def test_cases_are_opened_updated_and_withdrawn_despite_a_stop(spark, tmp_path, commit):
     def apply(day, flows):
         CaseTable(spark, str(tmp_path)).apply(day, frame(spark, flows, "flows"))
 
     monday = [*scan(30, first_port=31), flow(NIGHT, dst_ip="web")]
     apply(SUNDAY, scan(30) + flood(401, dst_ip="web"))
-    with stopped_before_commit(2):
+    with stopped_before_commit(commit):
         apply(MONDAY, monday)
     with pytest.raises(ValueError, match="not finished"):
         apply(TUESDAY, [])
@@ -104,8 +132,8 @@ def test_a_backfill_touches_only_its_dates_and_can_be_repeated(spark, store):
     ]
 
 
-@pytest.mark.parametrize("commit", [1, 2])
-def test_ageing_out_neither_loses_nor_doubles_flows_after_a_stop(store, commit):
+@pytest.mark.parametrize("commit", [1, 2, 3])
+def test_ageing_out_neither_loses_nor_doubles_flows_after_a_stop(store, tmp_path, commit):
     with stopped_before_commit(commit):
         store.age_out(before=MONDAY)
     assert store.flows.read().count() == 5
@@ -114,6 +142,7 @@ def test_ageing_out_neither_loses_nor_doubles_flows_after_a_stop(store, commit):
     store.age_out(before=MONDAY)
     assert rows(store.hourly.read(), "hour_start", "flow_count", "distinct_ports") == [(NOON, 3, 3)]
     assert rows(store.flows.read(), "flow_date") == [(None,), (MONDAY,)]
+    assert not list(tmp_path.glob(f"flows/data/*/flow_date={SUNDAY}"))
 
 
 @pytest.mark.parametrize("finished", [True, False])
@@ -127,6 +156,9 @@ def test_the_daily_summary_counts_aged_out_flows_exactly_once(spark, store, fini
 
 def test_flows_for_a_date_that_has_aged_out_are_summarised_by_the_next_run(spark, store):
     store.age_out(before=MONDAY)
-    store.add(parsed(spark, [flow(NIGHT)]), "very late", backfill=True)
+    store.add(parsed(spark, [flow(NIGHT), *scan(2, first_port=3)]), "very late", backfill=True)
     store.age_out(before=MONDAY)
-    assert rows(store.hourly.read(), "hour_start", "flow_count") == [(NIGHT, 1), (NOON, 3)]
+    assert rows(store.hourly.read(), "hour_start", "flow_count", "distinct_ports") == [
+        (NIGHT, 1, 1),
+        (NOON, 5, 4),
+    ]

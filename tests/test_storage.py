@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from flowguard.storage import versioned
+from flowguard.storage.merge import append_and_compact
 from flowguard.storage.versioned import NULL_PARTITION, VersionedTable
-from flowguard.storage.workspace import materialize, shared_folder, temporary_steps
+from flowguard.storage.workspace import materialize, release, shared_folder, temporary_steps
 from flowguard.storage.writers import write_flow_store
 from tests.support import NOON, after, enriched, flow, frame, in_order, rows, stopped_before_commit
 
@@ -62,6 +64,20 @@ def test_the_flow_store_keeps_odd_protocols_and_orders_each_file_by_time(spark,
         assert times == sorted(times)
 
 
+def test_the_flow_store_keeps_protocols_too_long_for_a_folder_name(spark, tmp_path):
+    protocols = [None, "/" * 80, "/" * 81, "TCP", "long_protocol", "x" * 2000, "é" * 200]
+    flows = enriched(spark, [flow(protocol=protocol) for protocol in protocols])
+    stored = write_flow_store(flows, str(tmp_path))
+    assert stored.columns == flows.columns
+    assert rows(stored, "protocol") == [(protocol,) for protocol in protocols]
+
+
+def test_a_released_step_is_removed_at_once(spark):
+    step = materialize(spark.range(3))
+    release(step)
+    assert not any(file.exists() for file in stored_files(step))
+
+
 def test_rewriting_the_flow_store_drops_stale_partitions(spark, tmp_path):
     write_flow_store(enriched(spark, [flow(protocol="UDP")]), str(tmp_path))
     stored = write_flow_store(enriched(spark, [flow(protocol="6")]), str(tmp_path))
@@ -89,3 +105,20 @@ def test_a_stopped_change_leaves_the_previous_state_and_a_folder_to_purge(spark,
     assert rows(table.read()) == before
     (abandoned,) = table.retired_folders()
     assert rows(spark.read.parquet(abandoned)) == [(9,)]
+
+
+def test_many_batches_leave_few_parts_and_manifests(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), spark.range(0).schema)
+    for batch in [*range(20), 19, 3]:
+        append_and_compact(table, spark.range(batch, batch + 1, numPartitions=1), change=batch)
+    assert rows(table.read()) == [(number,) for number in range(20)]
+    assert len(list(tmp_path.glob("data/*"))) <= 10
+    manifests = list(tmp_path.glob("manifests/*.json"))
+    assert len(manifests) == 2 and all(file.stat().st_size < 600 for file in manifests)
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_never_removed(table):
+    versioned._own_paths.clear()
+    table.drop(["2025-03-03"])
+    (retired,) = table.retired_folders()
+    assert retired.endswith("day=2025-03-03") and Path(retired).exists()

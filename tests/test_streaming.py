@@ -2,10 +2,12 @@
 
 import itertools
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
 from flowguard import PortScanRule
+from flowguard.operators import lookup
 from flowguard.session import session_settings
 from flowguard.streaming import activity, alerts, records
 from flowguard.streaming.feed import Feed, FeedInbox
@@ -71,6 +73,18 @@ def test_a_resend_is_recognised_after_a_restart_but_a_revision_passes(collector)
     assert rows(collector.run(records.distinct_reports), "packets") == [(2,), (9,)]
 
 
+def test_every_delivery_renews_the_horizon_of_a_report_across_stops(collector):
+    times = [after(NIGHT, seconds) for seconds in (0, 2 * HOUR, 4 * HOUR, 6 * HOUR + 0.5)]
+    collector.deliver([flow(flag=None)] * 2, times[0], flow_id=1)
+    collector.deliver([flow(flag=None), flow(packets=9)], times[1], flow_id=1)
+    with stopped_before_commit(2):
+        collector.run(records.fresh_reports)
+    for time in times[2:]:
+        collector.deliver([flow(flag=None)], time, flow_id=1)
+    passed = rows(collector.run(records.fresh_reports), "received_at", "packets")
+    assert passed == [(times[0], 2), (times[1], 9), (times[3], 2)]
+
+
 def test_an_exfiltration_alert_survives_a_stop_and_is_withdrawn_when_refuted(collector):
     collector.deliver([flow(NIGHT, bytes_sent=150_000_000, bytes_received=1_000_000)], NOON)
     with stopped_before_commit():
@@ -136,6 +150,30 @@ def test_a_silence_is_listed_while_it_lasts_and_closed_when_it_ends(collector):
     assert rows(collector.run(activity.sensor_silences)) == [(1, NIGHT, after(NOON, 0.5))]
 
 
+def test_the_enriched_store_keeps_a_very_long_protocol(collector):
+    collector.deliver([flow(), flow(protocol="x" * 2000)], NOON)
+    assert rows(collector.run(records.enriched_store), "protocol") == [("TCP",), ("x" * 2000,)]
+
+
+def test_a_busy_listed_address_is_spread_over_tasks_without_broadcasts(
+    spark, collector, no_broadcasts
+):
+    for _ in range(3):
+        collector.deliver([flow(src_ip="busy", dst_ip="busy")] * 900, NOON)
+    listed = frame(spark, [(1, "busy", "botnet", 90, NIGHT, None)], "watchlist")
+    salt, ways = lookup._salt_hot_keys, []
+
+    def counting_salts(*arguments):
+        salted, table = salt(*arguments)
+        if "record_id" in salted.columns:
+            ways.append(salted.select("_row_salt").distinct().count())
+        return salted, table
+
+    with patch.object(lookup, "_salt_hot_keys", counting_salts):
+        assert collector.run(partial(alerts.watchlist_alerts, indicators=listed)).count() == 5400
+    assert ways == [2]
+
+
 def test_when_one_running_job_fails_the_others_are_stopped(spark, collector, tmp_path):
     def fail(_rows, _batch_id):
         raise OSError("disk full")
