@@ -1,4 +1,7 @@
-"""Communities of hosts by label propagation that maximises modularity (Barber and Clark)."""
+"""Communities of hosts by the Louvain method (Blondel et al.), with all nodes moving at once."""
+
+from itertools import count
+from math import isclose
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -7,83 +10,133 @@ from flowguard.functions.numbers import total
 from flowguard.graph.components import name_groups
 from flowguard.graph.links import both_ways
 from flowguard.operators.lookup import Lookup
-from flowguard.storage.workspace import materialize
-
-# The search ends once two passes in a row move no more than this share of the hosts.
-_SETTLED_SHARE = 0.02
+from flowguard.storage.workspace import materialize, materialize_result, release
 
 
-def find_communities(links: DataFrame, resolution: float = 1.0, max_passes: int = 12) -> DataFrame:
+def find_communities(
+    links: DataFrame, resolution: float = 1.0, min_gain: float = 0.005
+) -> DataFrame:
     """Group hosts so that they talk within their group much more than chance would have it.
 
+    Hosts move between communities until modularity rises by no more than ``min_gain``. Then whole
+    communities merge, and the two steps alternate until no merger raises modularity.
+
     A link weighs the square root of its number of flows, so one chatty pair doesn't decide.
     Services that everybody uses don't glue groups together, since chance explains their links.
-    A higher ``resolution`` gives smaller communities. The result is deterministic.
+    A higher ``resolution`` gives smaller communities.
 
     Returns:
         Every linked ``ip`` with its community's smallest address and size, and ``inside_share``,
         the share of the host's own flows that stay within the community.
     """
-    edges = materialize(
-        both_ways(links)
-        .groupBy("src_ip", "dst_ip")
-        .agg(F.count("*").alias("flows"), F.ceil(F.sqrt(F.count("*"))).alias("weight"))
-    )
-    chance = resolution / max(edges.agg(total("weight")).first()[0], 1)
-    strengths = edges.groupBy(F.col("src_ip").alias("ip")).agg(F.sum("weight").alias("strength"))
-    members = Lookup(strengths.withColumn("community", F.col("ip")))
-
-    moves: list[int] = []
-    while len(moves) < max_passes:
-        chosen = _best_communities(edges, members, chance, towards_larger=len(moves) % 2 == 0)
-        progress = Observation()
-        members = Lookup(chosen.observe(progress, F.count_if("moved").alias("moves")).drop("moved"))
-        moves.append(progress.get["moves"])
-        if len(moves) > 1 and sum(moves[-2:]) <= _SETTLED_SHARE * members.row_count:
-            break
-
-    inside = F.when(F.col("option") == F.col("community"), F.col("flows"))
-    hosts = (
-        members.join(_options(edges, members), ["ip"], costly=True)
-        .groupBy("ip", "community")
-        .agg((total(inside) / F.sum("flows")).alias("inside_share"))
-    )
-    return name_groups(hosts, "community")
-
-
-def _options(edges: DataFrame, members: Lookup) -> DataFrame:
-    """Each host's links summed per ``option``: a neighbour's community, or its own."""
-    return (
-        members.join(edges, {"ip": F.col("dst_ip")})
-        .select(F.col("src_ip").alias("ip"), F.col("community").alias("option"), "weight", "flows")
-        .union(members.table.select("ip", "community", F.lit(0), F.lit(0)))
-        .groupBy("ip", "option")
-        .agg(F.sum("weight").alias("weight"), F.sum("flows").alias("flows"))
-    )
-
-
-def _best_communities(
-    edges: DataFrame, members: Lookup, chance: float, towards_larger: bool
-) -> DataFrame:
-    """Move every host at once to the neighbouring community that raises modularity most.
 
-    A pass allows moves only into larger communities, or only into smaller ones. Otherwise two
-    neighbours would keep swapping places.
-    """
-    option, own, strength = F.col("option"), F.col("community"), F.col("strength")
-    volumes = Lookup(members.table.groupBy("community").agg(F.sum(strength).alias("volume")))
-    options = members.join(_options(edges, members), ["ip"], costly=True)
-    for community, volume in ((own, "own_volume"), (option, "volume")):
-        key = {"community": community}
-        options = volumes.join(options, key, rename={"volume": volume}, costly=True)
-
-    stays = option == own
-    is_larger = F.expr("(volume, option) > (own_volume, community)")
-    others_volume = F.col("volume") - F.when(stays, strength).otherwise(0)
-    gain = F.col("weight") - chance * strength * others_volume
-    best = F.max_by(option, F.struct(gain, stays, option))
-    return (
-        options.where(stays | (is_larger == towards_larger))
-        .groupBy("ip", strength)
-        .agg(best.alias("community"), (best != F.any_value(own)).alias("moved"))
-    )
+    def search() -> DataFrame:
+        edges = materialize(
+            both_ways(links)
+            .groupBy("src_ip", "dst_ip")
+            .agg(F.count("*").alias("flows"), F.ceil(F.sqrt(F.count("*"))).alias("weight"))
+        )
+        louvain = _Louvain(max(edges.agg(total("weight")).first()[0], 1), resolution, min_gain)
+        members = _each_alone(edges.groupBy("src_ip").agg(F.sum("weight")))
+        while True:
+            members = louvain.move(edges, members) or members
+            if not (merged := louvain.merge(edges, members)):
+                break
+            members = merged
+
+        inside = F.when(F.col("option") == F.col("community"), F.col("flows"))
+        hosts = (
+            _between_communities(edges, members)
+            .groupBy(F.col("src_ip").alias("ip"), "community")
+            .agg((total(inside) / F.sum("flows")).alias("inside_share"))
+        )
+        return name_groups(hosts, "community")
+
+    return materialize_result(search)
+
+
+class _Louvain:
+    """The two steps. Each takes and returns ``ip``, ``strength`` and ``community`` of all nodes."""
+
+    def __init__(self, all_weight: int, resolution: float, min_gain: float):
+        self._chance, self._min_gain = resolution / all_weight, min_gain * all_weight
+
+    def move(self, edges: DataFrame, members: Lookup) -> Lookup | None:
+        """Move single nodes until a pass in each direction gains too little; None if none gains."""
+        start, best, scores = members, members, []
+        for number in count():
+            moved, score = self._pass(edges, members, towards_larger=number % 2 == 0)
+            if scores and score > max(scores) and not isclose(score, max(scores), abs_tol=1e-9):
+                best, members = members, best
+            if members is not start:
+                release(members.stored)
+            scores.append(score)
+            if len(scores) > 2 and max(scores) - max(scores[:-2]) <= self._min_gain:
+                return None if best is start else best
+            members = moved
+
+    def merge(self, edges: DataFrame, members: Lookup) -> Lookup | None:
+        """Contract each community to a node, group those, and so on; None if that gains nothing."""
+        coarse_edges = materialize(
+            _between_communities(edges, members)
+            .where("community != option")
+            .groupBy("community", "option")
+            .agg(F.sum("weight"))
+            .toDF("src_ip", "dst_ip", "weight")
+        )
+        coarse = self.move(coarse_edges, _each_alone(_volumes(members)))
+        if not coarse:
+            return None
+        coarse = self.merge(coarse_edges, coarse) or coarse
+        merged = {"community": "merged", "strength": "volume"}
+        nodes = coarse.join(members.table, {"ip": F.col("community")}, rename=merged)
+        return Lookup(nodes.select("ip", "strength", F.col("merged").alias("community")))
+
+    def _pass(self, edges: DataFrame, members: Lookup, towards_larger: bool) -> tuple[Lookup, float]:
+        """Move every node to its best neighbouring community. Also scores the grouping before.
+
+        A pass allows moves only into larger communities, or only into smaller ones. Otherwise two
+        neighbours would keep swapping places.
+        """
+        option, own, strength = F.col("option"), F.col("community"), F.col("strength")
+        options = (
+            members.join(edges, {"ip": F.col("dst_ip")})
+            .select(F.col("src_ip").alias("ip"), own.alias("option"), "weight")
+            .union(members.table.select("ip", own, F.lit(0)))
+            .groupBy("ip", option)
+            .agg(F.sum("weight").alias("weight"))
+        )
+        options, volumes = members.join(options, ["ip"], costly=True), Lookup(_volumes(members))
+        for community, volume in ((own, "own_volume"), (option, "volume")):
+            key = {"community": community}
+            options = volumes.join(options, key, rename={"volume": volume}, costly=True)
+
+        stays = option == own
+        is_larger = F.expr("(volume, option) > (own_volume, community)")
+        others_volume = F.col("volume") - F.when(stays, strength).otherwise(0)
+        gain = F.col("weight") - self._chance * strength * others_volume
+        best = F.max_by(option, F.struct(gain, stays, option))
+        before = Observation()
+        moved = Lookup(
+            options.where(stays | (is_larger == towards_larger))
+            .groupBy("ip", strength)
+            .agg(best.alias("community"), F.max(F.when(stays, gain)).alias("score"))
+            .observe(before, total("score").alias("score"))
+            .drop("score")
+        )
+        release(volumes.stored)
+        return moved, before.get["score"]
+
+
+def _each_alone(strengths: DataFrame) -> Lookup:
+    return Lookup(strengths.toDF("ip", "strength").withColumn("community", F.col("ip")))
+
+
+def _volumes(members: Lookup) -> DataFrame:
+    return members.table.groupBy("community").agg(F.sum("strength").alias("volume"))
+
+
+def _between_communities(edges: DataFrame, members: Lookup) -> DataFrame:
+    """The edges with the ``community`` of their source, and that of their target as ``option``."""
+    targets = members.join(edges, {"ip": F.col("dst_ip")}, rename={"community": "option"})
+    return members.join(targets.drop("strength"), {"ip": F.col("src_ip")}, costly=True)

@@ -1,12 +1,15 @@
 """How far, and how early, something can spread from a set of origins."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.columns import present
 from flowguard.graph.links import both_ways, undirected
 from flowguard.operators.lookup import Lookup
-from flowguard.storage.workspace import materialize
+from flowguard.storage.merge import first_to_merge
+from flowguard.storage.workspace import materialize, release
 
 
 def hop_distances(links: DataFrame, origins: DataFrame) -> DataFrame:
@@ -42,18 +45,34 @@ def _spread(
     """Pass offers along edges, each host keeping its least as ``best``, until none improves.
 
     Only hosts that have just improved make offers, and offers to one host are reduced before they
-    are shuffled. There is no limit on the number of steps.
+    are shuffled. A step stores just that frontier. There is no limit on the number of steps.
     """
-    improved = F.col("improved")
     seeds = origins.where(present("ip")).select("ip").distinct()
-    reached = Lookup(seeds.withColumns({"best": start, "improved": F.lit(True)}), only=improved)
-    while reached.row_count:
-        offers = reached.join(edges, {"ip": F.col("src_ip")}, where=usable)
-        hosts = (
-            reached.stored.select("ip", "best", F.lit(False).alias("improved"))
-            .union(offers.select("dst_ip", offer, improved))
+    frontier = Lookup(seeds.withColumn("best", start))
+    reached = [frontier]
+    while frontier.row_count:
+        offered = frontier.join(edges, {"ip": F.col("src_ip")}, where=usable)
+        offers = Lookup(_least(offered.select(F.col("dst_ip").alias("ip"), offer.alias("best"))))
+        if due := reached[first_to_merge([part.row_count for part in reached]) :]:
+            reached[-len(due) :] = [Lookup(_least(_together(due)))]
+            release(*(part.stored for part in due))
+        held = offers.join(_together(reached), ["ip"], "semi")
+        frontier = Lookup(
+            held.withColumn("improved", F.lit(False))
+            .union(offers.table.withColumn("improved", F.lit(True)))
             .groupBy("ip")
-            .agg(F.min(F.struct("best", improved)).alias("least"))
+            .agg(F.min(F.struct("best", "improved")).alias("least"))
+            .where("least.improved")
+            .select("ip", "least.best")
         )
-        reached = Lookup(hosts.select("ip", "least.*"), only=improved)
-    return reached.stored.select("ip", "best.*")
+        release(offers.stored)
+        reached.append(frontier)
+    return _least(_together(reached)).select("ip", "best.*")
+
+
+def _together(parts: list[Lookup]) -> DataFrame:
+    return reduce(DataFrame.union, (part.table for part in parts))
+
+
+def _least(hosts: DataFrame) -> DataFrame:
+    return hosts.groupBy("ip").agg(F.min("best").alias("best"))

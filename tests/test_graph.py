@@ -87,3 +87,25 @@ def test_teams_are_told_apart_although_everybody_uses_one_server(spark, tmp_path
 def test_two_hosts_that_only_talk_to_each_other_form_a_community(spark):
     communities = find_communities(frame(spark, [("a", "b"), ("c", "d")], LINKS))
     assert rows(communities, "community_ip") == [("a",), ("a",), ("c",), ("c",)]
+
+
+def test_planted_groups_are_found_among_thousands_of_sparsely_linked_hosts(spark, stored_steps):
+    rng, before = random.Random(0), stored_steps()
+    names = [str(number) for number in rng.sample(range(6000), 6000)]
+    pairs = [
+        (host, host // 300 * 300 + rng.randrange(300) if rng.random() < 0.75 else rng.randrange(6000))
+        for host in [*range(6000)] * 3
+    ]
+    links = frame(spark, [(names[a], names[b]) for a, b in pairs if a != b], LINKS)
+    found = find_communities(links).collect()
+    assert 18 <= len({row.community_ip for row in found}) <= 24
+    assert sum(row.inside_share for row in found) / len(found) >= 0.7
+    assert len(stored_steps() - before) == 1
+
+
+def test_a_long_chain_leaves_each_host_stored_about_once(spark, stored_steps):
+    before, names = stored_steps(), [f"{n:02}" for n in range(12)]
+    reached = hop_distances(frame(spark, pairwise(names), LINKS), hosts(spark, names[0]))
+    assert rows(reached, "hops") == [(hops,) for hops in range(12)]
+    steps = [spark.read.parquet(str(step)) for step in stored_steps() - before]
+    assert sum(step.count() for step in steps if "best" in step.columns) == 12
