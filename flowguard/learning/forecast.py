@@ -1,119 +1,159 @@
 """Forecasts of each host's hourly number of flows."""
 
-from collections import Counter
-from datetime import date, datetime
+from datetime import datetime
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.functions.columns import present
-from flowguard.functions.numbers import total
-from flowguard.functions.times import (
-    HOUR,
-    date_of,
-    hour_start,
-    plus_seconds,
-    seconds_between,
-    wall_clock,
-)
+from flowguard.functions.times import HOUR, hour_start, plus_seconds, seconds_between, wall_clock
 from flowguard.storage.workspace import materialize
 
-# The hours of a working day, then those of a weekend day.
-_SLOTS = 48
-# Rhythms are learned from this many hours, eight weeks, before the forecast.
-_HISTORY_HOURS = 8 * 7 * 24
-# A date with less than this share of the busiest one's activity comes from wrong clocks.
-_STRAY_DAY_SHARE = 0.05
-# How many days of a host's own history it takes to outweigh the shared rhythm.
-_PRIOR_DAYS = 6.0
+_WEEK_HOURS = 7 * 24
 
 
 def forecast_hourly_flows(
-    flows: DataFrame, start: datetime, hours: int = 96, min_active_hours: int = 10
+    flows: DataFrame,
+    start: datetime,
+    hours: int = 96,
+    min_active_hours: int = 10,
+    half_life_days: float = 28.0,
 ) -> DataFrame:
     """Forecast every source's flows for ``hours`` hours from the full hour ``start``.
 
-    Only earlier flows are learned from, and only sources with ``min_active_hours`` are forecast.
-    The model works on ln(1 + flows). A host is taken as a constant background plus its own measure
-    of the rhythm that all hosts share. That guess is blended with what the host itself did in the
-    same hour of the same kind of day, which adds habits such as a nightly backup.
+    All earlier flows are learned from, recent ones with more weight, and sources with
+    ``min_active_hours`` are forecast. The model works on ln(1 + flows). A host is first taken as a
+    constant background plus its own measure of the rhythm that all hosts share. That guess moves
+    towards the host's own mean for the hour on working days or weekends, and then on that day of the
+    week. How far is fitted for each host: a punctual backup is followed, and noise is not.
 
     Returns:
         ``src_ip``, ``hour_start``, ``actual_flows`` for comparison, and ``forecast_flows``.
     """
-    origin = wall_clock(start.isoformat())
-    ahead, cell = F.col("ahead"), F.col("cell")
+    origin, ahead = wall_clock(start.isoformat()), F.col("ahead")
     hourly = materialize(
         flows.where(present("timestamp", "src_ip"))
         .groupBy("src_ip", hour_start("timestamp").alias("hour_start"))
         .count()
         .withColumn("ahead", (seconds_between(origin, "hour_start") / HOUR).cast("int"))
+        .withColumn("day", F.floor((ahead + start.hour) / 24))
         .where(ahead < hours)
     )
-    dates, days, rhythm = _shared_rhythm(hourly.where(ahead.between(-_HISTORY_HOURS, -1)))
-
-    # A host's history fills cells 0 to 47 and its actual counts those after, so its map is small.
-    in_history = F.when(date_of("hour_start").isin(dates), _slot(F.col("hour_start")))
-    activity = F.when(cell < _SLOTS, F.col("activity"))
-    hosts = (
-        hourly.withColumn("cell", F.when(ahead < 0, in_history).otherwise(_SLOTS + ahead))
-        .groupBy("src_ip", "cell")
-        .agg(
-            F.sum(F.log1p("count")).alias("activity"),
-            F.sum("count").alias("flows"),
-            F.count_if(ahead < 0).alias("active_hours"),
+    first_cell = start.weekday() * 24 + start.hour
+    past = hourly.where(ahead < 0).withColumn("cell", F.pmod(ahead + first_cell, _WEEK_HOURS))
+    cells = _weighted_cells(past, start, min_active_hours, half_life_days)
+    cells = _from_shared_rhythm(materialize(cells))
+    for slot in (_kind_of_hour(), F.col("cell")):
+        cells = _towards_own_mean(cells.withColumn("slot", slot))
+
+    weeks = F.explode(F.sequence(F.lit(0), F.lit(hours // _WEEK_HOURS)))
+    next_time = F.pmod(F.col("cell") - first_cell, _WEEK_HOURS) + F.col("week") * _WEEK_HOURS
+    return (
+        cells.withColumn("week", weeks)
+        .withColumn("ahead", next_time)
+        .where(ahead < hours)
+        .join(hourly.where(ahead >= 0), ["src_ip", "ahead"], "left")
+        .select(
+            "src_ip",
+            plus_seconds(origin, ahead * HOUR).alias("hour_start"),
+            F.zeroifnull("count").alias("actual_flows"),
+            F.expm1("guess").alias("forecast_flows"),
         )
+    )
+
+
+def _day_weights(past: DataFrame, half_life_days: float) -> tuple[np.ndarray, np.ndarray]:
+    """Every day from the first flow's to the forecast's, counted back from 0, and its weight.
+
+    Weights halve with age. The days before logging got under way, which hold only flows from wrong
+    clocks, weigh by their share of a typical day's activity. After that a quiet day counts in full,
+    and an unusually busy one for less. One row per date is collected.
+    """
+    found = dict(past.groupBy("day").agg(F.sum(F.log1p("count"))).collect()) or {0: 1.0}
+    days = np.arange(min(found), 1)
+    activity = np.array([found.get(day, 0.0) for day in days.tolist()])
+    recency = 0.5 ** (np.maximum(max(found) - days, 0) / half_life_days)
+    typical = np.quantile(activity, 0.5, weights=recency * activity**0.5, method="inverted_cdf")
+    relative = activity / typical
+    under_way = np.maximum.accumulate(recency * np.minimum(relative, 1))
+    return days, under_way / np.maximum(relative, 1) ** 2
+
+
+def _weighted_cells(
+    past: DataFrame, start: datetime, min_active_hours: int, half_life_days: float
+) -> DataFrame:
+    """A row for each host and hour of the week, with the weighted sums over all those hours."""
+    days, weights = _day_weights(past, half_life_days)
+    by_cell = np.zeros((2, 7, 24))
+    for power in (1, 2):
+        whole_days = np.bincount((days[:-1] + start.weekday()) % 7, weights[:-1] ** power, 7)
+        by_cell[power - 1] = whole_days[:, None]
+        by_cell[power - 1, start.weekday(), : start.hour] += weights[-1] ** power
+
+    # The calendar bounds the number of days.
+    by_day = F.broadcast(past.sparkSession.createDataFrame(pa.table({"day": days, "w": weights})))
+    activity, cell = F.log1p("count"), F.col("cell")
+    sums = F.struct(F.sum(F.col("w") * activity), F.sum(F.col("w") * activity**2))
+    own = F.try_element_at("cells", cell)
+    return (
+        past.join(by_day, "day")
+        .groupBy("src_ip", cell)
+        .agg(sums.alias("sums"), F.count("*").alias("active"))
         .groupBy("src_ip")
-        .agg(
-            F.map_from_entries(
-                F.collect_list(F.when(present(cell), F.struct(cell, F.struct("activity", "flows"))))
-            ).alias("cells"),
-            (total(activity) / max(sum(days), 1)).alias("background"),
-            total(activity * F.get(F.lit(rhythm), cell)).alias("swing"),
-            F.sum("active_hours").alias("active_hours"),
+        .agg(F.map_from_entries(F.collect_list(F.struct(cell, "sums"))), F.sum("active"))
+        .toDF("src_ip", "cells", "active")
+        .where(F.col("active") >= min_active_hours)
+        .select("*", F.posexplode(F.lit(by_cell[0].ravel().tolist())).alias("cell", "weight"))
+        .select(
+            "src_ip",
+            cell,
+            "weight",
+            F.get(F.lit(by_cell[1].ravel().tolist()), cell).alias("squared_weight"),
+            F.zeroifnull(own["col1"]).alias("activity"),
+            F.zeroifnull(own["col2"]).alias("squared_activity"),
         )
-        .where(F.col("active_hours") >= min_active_hours)
     )
 
-    hour = plus_seconds(origin, ahead * HOUR)
-    slot = _slot(hour)
-    guess = F.greatest(F.col("background") + F.col("swing") * F.get(F.lit(rhythm), slot), F.lit(0))
-    own = F.zeroifnull(F.try_element_at("cells", slot)["activity"])
-    blended = (own + _PRIOR_DAYS * guess) / (F.get(F.lit(days), slot) + _PRIOR_DAYS)
-    return hosts.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))).select(
-        "src_ip",
-        hour.alias("hour_start"),
-        F.zeroifnull(F.try_element_at("cells", _SLOTS + ahead)["flows"]).alias("actual_flows"),
-        F.expm1(blended).alias("forecast_flows"),
-    )
 
+def _kind_of_hour() -> Column:
+    """The hours of a working day are 0 to 23, and those of a weekend day 24 to 47."""
+    return F.col("cell") % 24 + F.when(F.col("cell") >= 5 * 24, 24).otherwise(0)
+
+
+def _host_mean(value: Column) -> Column:
+    """The weighted mean over the host's hours in which the value isn't null."""
+    host, weight = Window.partitionBy("src_ip"), F.when(value.isNotNull(), F.col("weight"))
+    return F.try_divide(F.sum(weight * value).over(host), F.sum(weight).over(host))
 
-def _slot(hour: Column) -> Column:
-    return F.hour(hour) + F.when(F.weekday(hour) >= 5, 24).otherwise(0)
+
+def _from_shared_rhythm(cells: DataFrame) -> DataFrame:
+    """Add ``guess``, each host's least-squares fit to the mean activity of all hosts."""
+    kinds = cells.withColumn("kind", _kind_of_hour())
+    mean = F.try_divide(F.sum("activity"), F.sum("weight")).alias("rhythm")
+    rhythm, own = F.col("rhythm"), F.try_divide("activity", "weight")
+    swing = F.try_divide(_host_mean(own * rhythm), _host_mean(rhythm**2) + 1e-12)
+    return (
+        kinds.join(F.broadcast(kinds.groupBy("kind").agg(mean)), "kind")
+        .withColumn("rhythm", F.zeroifnull(rhythm - _host_mean(rhythm)))
+        .withColumn("guess", F.greatest(_host_mean(own) + swing * rhythm, F.lit(0.0)))
+    )
 
 
-def _shared_rhythm(history: DataFrame) -> tuple[list[date], list[int], list[float]]:
-    """The dates that were really observed, and per slot their number and the activity of all hosts.
+def _towards_own_mean(cells: DataFrame) -> DataFrame:
+    """Move ``guess`` towards the mean of its ``slot``, by the share of the gap that isn't noise.
 
-    That rhythm is centred and scaled to length 1 over the observed hours, which turns a host's
-    least-squares fit to it into a plain weighted sum. One row per hour of history is collected.
+    Noise is told from the scatter within slots, so a slot that was seen only once doesn't move.
     """
-    hours = history.groupBy("hour_start").agg(F.sum(F.log1p("count"))).collect()
-    per_date: Counter[date] = Counter()
-    for hour, activity in hours:
-        per_date[hour.date()] += activity
-    least = _STRAY_DAY_SHARE * max(per_date.values(), default=0)
-    dates = {day for day, activity in per_date.items() if activity >= least}
-
-    days, activities = np.zeros((2, 24), dtype=int), np.zeros((2, 24))
-    for day in dates:
-        days[int(day.weekday() >= 5)] += 1
-    for hour, activity in hours:
-        if hour.date() in dates:
-            activities[int(hour.weekday() >= 5), hour.hour] += activity
-    rhythm = activities / np.maximum(days, 1) - activities.sum() / max(days.sum(), 1)
-    rhythm[days == 0] = 0
-    length = np.sqrt((days * rhythm**2).sum())
-    rhythm = rhythm / length if length > 1e-9 * activities.sum() else np.zeros_like(rhythm)
-    return sorted(dates), days.ravel().tolist(), rhythm.ravel().tolist()
+    names = ("weight", "squared_weight", "activity", "squared_activity")
+    weight, squared_weight, activity, squares = (
+        F.sum(name).over(Window.partitionBy("src_ip", "slot")) for name in names
+    )
+    repeats = F.try_divide(weight**2, squared_weight) - 1
+    mean = F.when(repeats > 0.5, activity / weight)
+    noise = F.try_divide(F.try_divide(squares, weight) - mean**2, repeats)
+    gap = F.col("gap")
+    trust = F.greatest(1 - F.try_divide(_host_mean(F.col("noise")), _host_mean(gap**2)), F.lit(0))
+    measured = cells.withColumns({"gap": mean - F.col("guess"), "noise": F.abs(noise)})
+    return measured.withColumn("guess", F.col("guess") + F.zeroifnull(trust * gap))

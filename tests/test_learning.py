@@ -153,3 +153,27 @@ def test_the_forecast_learns_a_habit_from_the_past_alone(spark):
     expected = [pytest.approx(20 if hour == 3 else 0, abs=5) for hour in range(24)]
     assert [flows for _, flows in blind] == expected
     assert dict(informed) == pytest.approx(dict(blind))
+
+
+@pytest.mark.parametrize(("days", "busy_day"), [(10, None), (10, 2), (75, None)])
+def test_the_forecast_copes_with_quiet_weekends_a_busy_day_and_a_long_past(spark, days, busy_day):
+    start, rng, counts = datetime(2025, 3, 13), np.random.default_rng(0), defaultdict(int)
+    for hour in (start + timedelta(hours=ahead) for ahead in range(-24 * days, 96)):
+        rate = 4 * (hour.weekday() < 5 and 8 <= hour.hour < 18)
+        rate += 400 * ((start.date() - hour.date()).days == busy_day)
+        counts.update({(f"desk {n}", hour): int(rng.poisson(rate)) for n in range(10)})
+        counts["backup", hour] = 200 * (hour.weekday() >= 5 and hour.hour == 3)
+        counts["weekly", hour] = 200 * (days > 14 and hour.weekday() == 4 and hour.hour == 1)
+    counts["desk 0", datetime(1970, 1, 1)] = counts["desk 1", start - timedelta(days + 20)] = 3
+    hourly = [(*key, count) for key, count in counts.items()]
+    flows = frame(spark, hourly, "src_ip string, timestamp timestamp_ntz, n int")
+    flows = flows.selectExpr("*", "explode(array_repeat(0, n))")
+    forecast = forecast_hourly_flows(flows, start, min_active_hours=2).collect()
+
+    def error(guess):
+        return np.mean([(np.log1p(guess(row)) - np.log1p(row.actual_flows)) ** 2 for row in forecast])
+
+    last_week = error(lambda row: counts[row.src_ip, row.hour_start - timedelta(days=7)])
+    assert error(lambda row: row.forecast_flows) < 0.75 * last_week
+    backups = [row.forecast_flows for row in forecast if row.actual_flows == 200]
+    assert backups == pytest.approx([200] * (2 + (days > 14)), rel=0.1)
