@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from flowguard.plans.case_table import CaseTable
 from flowguard.plans.dated_store import DatedFlowStore
 from flowguard.plans.flow_state import FlowStateTable
 from flowguard.plans.flow_store import load_new_files
+from flowguard.plans.sharing import export_pseudonymized
 from flowguard.quality.validation import audit_files, split_off_bad_lines
 from flowguard.schema import TABLE_SCHEMAS
 from flowguard.session import build_session
@@ -33,6 +35,7 @@ Arguments = argparse.Namespace
 _STREAM_JOBS = {
     "enrich": records.enriched_store,
     "drop-resends": records.distinct_reports,
+    "drop-recent-resends": records.fresh_reports,
     "untimely": records.untimely_records,
     "port-scan": alerts.hourly_alerts,
     "ddos": alerts.hourly_alerts,
@@ -48,7 +51,10 @@ _STREAM_JOBS = {
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Report on the quality of CSV logs."""
-    log_jobs.ingest_logs(spark, args.logs, _settings(args)).show()
+    report = log_jobs.ingest_logs(spark, args.logs, _settings(args))
+    report.show(max_labels=args.rows)
+    if args.save:
+        report.figures().write.parquet(args.save)
 
 
 def transform(spark: SparkSession, args: Arguments) -> None:
@@ -66,6 +72,12 @@ def export(spark: SparkSession, args: Arguments) -> None:
     log_jobs.export_logs(spark, args.logs, args.output, _settings(args)).show()
 
 
+def share(spark: SparkSession, args: Arguments) -> None:
+    """Export CSV logs as Parquet, with pseudonyms for addresses that keep subnets together."""
+    secret = Path(args.secret_file).read_text(encoding="utf-8").rstrip("\r\n")
+    export_pseudonymized(read_flow_csv(spark, args.logs), args.output, secret)
+
+
 def audit(spark: SparkSession, args: Arguments) -> None:
     """Check each CSV file's header, field counts and time range; the worst files come first."""
     report = audit_files(read_log_lines(spark, args.logs))
@@ -80,7 +92,7 @@ def validate(spark: SparkSession, args: Arguments) -> None:
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Append the CSV files that no earlier run has loaded to a store kept by protocol."""
-    load_new_files(spark, args.logs, args.store)
+    load_new_files(spark, args.logs, args.store, batch_bytes=args.batch_bytes)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
@@ -91,7 +103,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def age_out(spark: SparkSession, args: Arguments) -> None:
-    """Replace a dated store's old flows by hourly summaries; list the folders free to purge."""
+    """Replace a dated store's old flows by hourly summaries; list folders that are left to purge."""
     store = DatedFlowStore(spark, args.store)
     store.age_out(args.before)
     for folder in store.flows.retired_folders():
@@ -104,7 +116,7 @@ def merge(spark: SparkSession, args: Arguments) -> None:
 
 
 def cases(spark: SparkSession, args: Arguments) -> None:
-    """Apply whole days of feed records (Parquet) to the table of open and withdrawn cases."""
+    """Apply feed records (Parquet) to the table of open and withdrawn cases."""
     table = CaseTable(spark, args.table, _rules(args))
     table.catch_up(_read(spark, args.records, "flow_feed"))
     _deliver(table.read(), args)
@@ -233,18 +245,21 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
-    command(ingest, "logs", options=[logs])
+    command(ingest, "logs", options=[logs, result])
     command(transform, "logs", options=[logs])
     command(detect, "logs", options=[logs, rules])
     command(export, "logs", "output", options=[logs, rules])
+    command(share, "logs", "output", "secret_file")
     command(audit, "logs", options=[result])
     command(validate, "logs", "output")
-    command(load, "logs", "store")
     command(merge, "records", "table")
     command(cases, "records", "table", options=[rules, result])
     command(train, "logs", "models")
     command(score, "logs", "models", options=[result])
 
+    add = command(load, "logs", "store").add_argument
+    add("--batch-bytes", type=int, help="commit a backlog in parts of about this size")
+
     add = command(backfill, "logs", "store").add_argument
     add("--delivery", required=True, help="a name under which these logs are added only once")
     add("--initial", action="store_true", help="these logs are the archive itself, not late flows")

@@ -36,6 +36,12 @@ def ipv4_number(address: ColumnOrName) -> Column:
     return F.when(is_ipv4(address), number)
 
 
+def ipv4_text(number: ColumnOrName) -> Column:
+    """The inverse of ``ipv4_number``."""
+    octets = [F.shiftright(number, bits).bitwiseAND(255).cast("string") for bits in (24, 16, 8, 0)]
+    return F.when(F.isnotnull(number), F.concat_ws(".", *octets))
+
+
 def is_cidr(text: ColumnOrName) -> Column:
     """Whether the text is a well-formed IPv4 range ``a.b.c.d/n``."""
     return as_column(text).rlike(rf"^{_IPV4}/{_PREFIX_LENGTH}\z")

@@ -7,12 +7,13 @@ from flowguard.detection.detectors import flagged_groups, flows_of_cases
 from flowguard.detection.scans import targeted_scans
 from flowguard.detection.volumes import nightly_uploads
 from flowguard.enrichment.queries import enriched_flows
-from flowguard.investigation import correlation
+from flowguard.investigation import blocklist, correlation
 from flowguard.investigation.allow_rules import apply_allow_rules
 from flowguard.investigation.leases import device_uploads
 from flowguard.investigation.watchlist import Watchlist
 from flowguard.schema import FLOW_COLUMNS
 from flowguard.sources.tables import read_flows, read_table
+from flowguard.storage.workspace import new_folder
 
 
 def case_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +54,12 @@ def device_uploads_by_lease(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived traffic of each watchlist entry during its period of validity."""
     return Watchlist(read_table(spark, data_dir, "watchlist")).hits(read_flows(spark, data_dir))
+
+
+def build_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the offenders' address ranges as a blocklist, and try it out on the live feed."""
+    cases = suppress_allowed_cases(spark, data_dir).where("NOT suppressed")
+    addresses = blocklist.offenders(cases, enriched_flows(spark, data_dir))
+    ranges = blocklist.write_blocklist(addresses, new_folder(spark, "blocklist"))
+    records = read_table(spark, data_dir, "flow_feed").select("src_ip", "dst_ip", "label")
+    return blocklist.blocked_traffic(ranges, records)

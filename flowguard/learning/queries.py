@@ -5,11 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowguard.enrichment.features import enrich
 from flowguard.functions.addresses import is_internal
 from flowguard.learning.behaviour import assign_roles, outlying_hours
 from flowguard.learning.classifier import classify, label_scores, train_classifier
 from flowguard.learning.forecast import forecast_hourly_flows
 from flowguard.learning.novelty import score_novelty, train_novelty_model
+from flowguard.learning.signatures import mine_signatures
 from flowguard.sources.tables import read_flows, read_table
 from flowguard.storage.workspace import new_folder
 from flowguard.storage.writers import write_parquet, write_small_csv
@@ -61,3 +63,8 @@ def forecast_host_activity(
 ) -> DataFrame:
     """Four days of expected hourly flows for each internal host, beside the actual ones."""
     return forecast_hourly_flows(read_flows(spark, data_dir).where(is_internal("src_ip")), start)
+
+
+def mine_attack_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest combinations of flow traits that single out each labelled attack."""
+    return mine_signatures(enrich(read_flows(spark, data_dir)))

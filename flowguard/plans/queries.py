@@ -16,6 +16,7 @@ from flowguard.plans.dated_store import DatedFlowStore
 from flowguard.plans.flow_state import FlowStateTable
 from flowguard.plans.flow_store import load_new_files, loaded_files, protocol_report
 from flowguard.plans.log_jobs import detect_in_logs, export_logs, ingest_logs, transform_logs
+from flowguard.plans.sharing import export_pseudonymized
 from flowguard.sources.batches import in_batches
 from flowguard.sources.csv_logs import read_flow_csv
 from flowguard.sources.log_lines import restore_csv_files
@@ -118,3 +119,11 @@ def age_out_old_flows(
     store.add(read_flows(spark, data_dir), "archive")
     store.age_out(before)
     return store.hourly.read().drop("flow_date", "added_flows")
+
+
+def export_pseudonymized_flows(
+    spark: SparkSession, data_dir: str, secret: str = "example-secret"
+) -> DataFrame:
+    """Export the archive with pseudonyms for addresses. Pass your own secret before sharing it."""
+    flows = read_table(spark, data_dir, "flows")
+    return export_pseudonymized(flows, new_folder(spark, "pseudonymized"), secret)

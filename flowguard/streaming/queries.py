@@ -39,6 +39,11 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, records.distinct_reports)
 
 
+def stream_drop_resends_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's reports without those re-sent within two hours, from state that doesn't grow."""
+    return _replayed(spark, data_dir, records.fresh_reports)
+
+
 def stream_port_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Port-scan alerts per clock hour."""
     job = partial(alerts.hourly_alerts, rule=PORT_SCAN)

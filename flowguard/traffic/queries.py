@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.enrichment.queries import enriched_flows
 from flowguard.sources.tables import read_flows, read_table
-from flowguard.traffic import distributions, hosts, sessions, summaries
+from flowguard.traffic import bandwidth, distributions, hosts, sessions, summaries
 
 
 def top_talkers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +74,8 @@ def service_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical feature values of each label, which show how attacks differ from the rest."""
     return distributions.feature_signatures(enriched_flows(spark, data_dir))
+
+
+def border_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbound and outbound bits per second at the network's border, every five minutes."""
+    return bandwidth.border_load(read_flows(spark, data_dir))

@@ -39,6 +39,12 @@ def test_ingest_and_transform_print_their_reports(run, logs):
     assert "port_category:string" in run("transform", logs)
 
 
+def test_ingest_saves_the_figures_of_every_label(spark, run, tmp_path):
+    write_log(tmp_path / "logs" / "log.csv", [flow(label=f"note {n}") for n in range(150)])
+    run("ingest", tmp_path / "logs", "--save", tmp_path / "report")
+    assert spark.read.parquet(f"{tmp_path}/report").where("metric = 'pct'").count() == 150
+
+
 def test_detect_reports_rules_without_cases_too(run, logs):
     report = run("detect", logs, "--port-limit", 19)
     assert "|port_scan|1|" in report and "|ddos|0|" in report
