@@ -103,7 +103,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def age_out(spark: SparkSession, args: Arguments) -> None:
-    """Replace a dated store's old flows by hourly summaries; list folders that are left to purge."""
+    """Replace a dated store's old flows by hourly summaries; list the folders left to purge."""
     store = DatedFlowStore(spark, args.store)
     store.age_out(args.before)
     for folder in store.flows.retired_folders():

@@ -36,8 +36,8 @@ def labelled_cases(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> D
     """``flagged_groups`` with the ``label`` of each case's earliest flow.
 
     Ties take the smallest label, null last, so the order of the input doesn't matter. Spark would
-    sort all flows to aggregate a text, so the cases are found now, by hashing numbers alone. A second
-    scan then picks out just their earliest flows. Store ``flows`` first if they are costly to read.
+    sort all flows to aggregate a text, so the cases are found now, by hashing numbers alone. A
+    second scan picks out just their earliest flows. Store ``flows`` first if reading is costly.
     """
     timed = flows.withColumn("earliest", F.col("timestamp"))
     earliest = [F.min("earliest").alias("earliest")]

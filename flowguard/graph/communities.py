@@ -92,7 +92,9 @@ class _Louvain:
         nodes = coarse.join(members.table, {"ip": F.col("community")}, rename=merged)
         return Lookup(nodes.select("ip", "strength", F.col("merged").alias("community")))
 
-    def _pass(self, edges: DataFrame, members: Lookup, towards_larger: bool) -> tuple[Lookup, float]:
+    def _pass(
+        self, edges: DataFrame, members: Lookup, towards_larger: bool
+    ) -> tuple[Lookup, float]:
         """Move every node to its best neighbouring community. Also scores the grouping before.
 
         A pass allows moves only into larger communities, or only into smaller ones. Otherwise two

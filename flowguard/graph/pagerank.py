@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.columns import rows_of
 from flowguard.operators.lookup import Lookup
-from flowguard.storage.workspace import materialize
+from flowguard.storage.workspace import materialize, release
 
 _ITERATIONS_PER_CHECKPOINT = 5
 _SINK = -1
@@ -39,10 +39,13 @@ def page_rank(
         return sent.groupBy(*receiver).agg(received.alias("score"))
 
     scores = to_nodes.groupBy("node", "shards").agg(F.sum("uniform").alias("score"))
+    stored: list[DataFrame] = []
     for iteration in range(1, iterations):
         scores = iterate(scores, to_nodes, "node", "shards")
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
+            release(*stored)
+            stored = [scores]
     ranked = iterate(scores, to_hosts, "ip", "in_degree", "out_degree")
     return ranked.select("ip", "score", "in_degree", "out_degree")
 

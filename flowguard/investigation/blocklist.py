@@ -28,7 +28,7 @@ def offenders(cases: DataFrame, flows: DataFrame) -> DataFrame:
 
 
 def fewest_ranges(addresses: DataFrame) -> DataFrame:
-    """The fewest ranges, as ``cidr`` and number of ``addresses``, that hold just these distinct ips.
+    """The fewest ranges that hold just the distinct ``ip``s: ``cidr`` and number of ``addresses``.
 
     Those are the ranges that are full while the other half of their parent range is not.
     """
@@ -59,8 +59,9 @@ def blocked_traffic(ranges: DataFrame, records: DataFrame) -> DataFrame:
     """For each of the disjoint ranges, the records from or to it: all, attacks and normal ones."""
     first = ipv4_number(F.substring_index("cidr", "/", 1))
     width, part = F.least("addresses", F.lit(_ADDRESSES_PER_ROW)), F.col("part")
+    last = first + F.col("addresses") - 1
     members = Lookup(
-        ranges.withColumn("part", F.explode(F.sequence(first, first + F.col("addresses") - 1, width)))
+        ranges.withColumn("part", F.explode(F.sequence(first, last, width)))
         .withColumn("number", F.explode(F.sequence(part, part + width - 1)))
         .select(ipv4_text("number").alias("ip"), "cidr")
     )

@@ -26,8 +26,8 @@ def forecast_hourly_flows(
     All earlier flows are learned from, recent ones with more weight, and sources with
     ``min_active_hours`` are forecast. The model works on ln(1 + flows). A host is first taken as a
     constant background plus its own measure of the rhythm that all hosts share. That guess moves
-    towards the host's own mean for the hour on working days or weekends, and then on that day of the
-    week. How far is fitted for each host: a punctual backup is followed, and noise is not.
+    towards the host's own mean for the hour on working days or weekends, and then on that day of
+    the week. How far is fitted for each host: a punctual backup is followed, and noise is not.
 
     Returns:
         ``src_ip``, ``hour_start``, ``actual_flows`` for comparison, and ``forecast_flows``.

@@ -32,9 +32,10 @@ class CaseTable:
         self._value_key = [*self._key, *tallies.value_names(rules)]
         no_values = tallies.per_value(self._tally(spark.createDataFrame([], FLOW_SCHEMA)), rules)
         no_groups = tallies.per_group(no_values, rules)
+        no_cases = self._judge(no_groups, date.max)
         self._values = VersionedTable(spark, f"{path}/values", no_values[self._value_key].schema)
         self._groups = VersionedTable(spark, f"{path}/groups", no_groups.schema)
-        self._cases = VersionedTable(spark, f"{path}/cases", self._judge(no_groups, date.max).schema)
+        self._cases = VersionedTable(spark, f"{path}/cases", no_cases.schema)
         if set(self._cases.changes()) - set(self._groups.changes()):
             raise ValueError(f"{path} has cases without the tallies that they were judged on")
 
@@ -60,8 +61,9 @@ class CaseTable:
         append_and_compact(self._values, new_values, change=batch)
 
         touched = Lookup(groups.select(self._key))
-        totals = self._add_up(touched.join(self._groups.read(), self._key, "semi", nulls_match=True))
-        self._cases.replace(self._revise_cases(self._judge(totals, day), day), change=batch)
+        history = touched.join(self._groups.read(), self._key, "semi", nulls_match=True)
+        judged = self._judge(self._add_up(history), day)
+        self._cases.replace(self._revise_cases(judged, day), change=batch)
 
     def catch_up(self, feed: DataFrame) -> None:
         """Apply, by date of ``received_at``, the records that the table doesn't hold yet.

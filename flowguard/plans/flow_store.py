@@ -24,7 +24,7 @@ def load_new_files(
     Flows go to ``flows`` with their ``file_path`` and the ``file_id`` found in it, if any.
     ``checkpoint`` records which files a run takes before it starts, and the store shows a run's
     rows only once all are written. So a run can be stopped or repeated at any point and every file
-    is still loaded exactly once. With ``batch_bytes``, a backlog is committed in parts of that size.
+    is still loaded exactly once. ``batch_bytes`` commits a backlog in parts of that size.
     """
     file_id = F.regexp_extract("file_path", file_id_pattern, 1).try_cast("bigint")
     flows = enrich(stream_flow_csv(spark, inbox, batch_bytes)).withColumn("file_id", file_id)

@@ -1,8 +1,8 @@
 """CSV flow logs: a header line, then twelve fields per line, bound to columns by position.
 
-Spark's CSV parser fails the whole read on one line with too many fields, such as a log that has lost
-its line breaks. So the CSV source only skips headers and blank lines here, and the twelve fields
-are split off each line by expressions, whatever follows them.
+Spark's CSV parser fails the whole read on one line with too many fields, such as a log that has
+lost its line breaks. So the CSV source only skips headers and blank lines here, and the twelve
+fields are split off each line by expressions, whatever follows them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -59,6 +59,6 @@ def append_and_compact(
 
 
 def first_to_merge(sizes: Sequence[int]) -> int:
-    """Of parts from oldest to newest, the one from which on all should be merged; else their number."""
+    """From which of the parts, oldest first, all should be merged; their number if none."""
     small = (at for at, size in enumerate(sizes) if size <= _MERGE_SHARE * sum(sizes[at:]))
     return next(small, len(sizes))

@@ -62,7 +62,8 @@ def with_folder_protocol(flows: DataFrame) -> DataFrame:
 
 def read_flow_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The flows of a table partitioned by protocol, with protocols of any length in full."""
-    stored = spark.read.schema(StructType([*schema, StructField(_LONG_PROTOCOL, TEXT)])).parquet(path)
+    as_stored = StructType([*schema, StructField(_LONG_PROTOCOL, TEXT)])
+    stored = spark.read.schema(as_stored).parquet(path)
     if not files.exists(spark, f"{path}/protocol={_LONG_PROTOCOL}"):
         return stored.select(schema.names)
     # As a union, a filter on the protocol still opens no other protocol's files.

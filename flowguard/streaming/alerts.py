@@ -75,7 +75,8 @@ def watchlist_alerts(feed: Feed, folder: str, indicators: DataFrame) -> Output:
     watchlist is too large to broadcast.
     """
     watchlist, records = Watchlist(indicators), feed.parsed()
-    alerts = VersionedTable(records.sparkSession, f"{folder}/table", watchlist.alerts(records).schema)
+    layout = watchlist.alerts(records).schema
+    alerts = VersionedTable(records.sparkSession, f"{folder}/table", layout)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_and_compact(alerts, watchlist.alerts(batch), change=batch_id)

@@ -12,8 +12,8 @@ def border_load(flows: DataFrame, slot_seconds: int = 5 * MINUTE) -> DataFrame:
     """Per slot, the flows that cross the border and their bits per second in each direction.
 
     A flow's bytes are spread evenly over its duration, of at least a millisecond. It makes three
-    rows at most, for its first slot, its last and all between, and equal ranges of slots are added up
-    before they are expanded. Nothing is ever subtracted, so a huge flow leaves no rounding residue.
+    rows at most, for its first slot, its last and all between, and equal ranges are added up before
+    they are expanded. Nothing is ever subtracted, so a huge flow leaves no rounding residue.
     """
     width, outgoing = 1000 * slot_seconds, is_internal("src_ip")
     sent, received = (F.greatest(name, F.lit(0)) for name in ("bytes_sent", "bytes_received"))

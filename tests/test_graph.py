@@ -92,10 +92,12 @@ def test_two_hosts_that_only_talk_to_each_other_form_a_community(spark):
 def test_planted_groups_are_found_among_thousands_of_sparsely_linked_hosts(spark, stored_steps):
     rng, before = random.Random(0), stored_steps()
     names = [str(number) for number in rng.sample(range(6000), 6000)]
-    pairs = [
-        (host, host // 300 * 300 + rng.randrange(300) if rng.random() < 0.75 else rng.randrange(6000))
-        for host in [*range(6000)] * 3
-    ]
+
+    def partner(host):
+        inside = rng.random() < 0.75
+        return host // 300 * 300 + rng.randrange(300) if inside else rng.randrange(6000)
+
+    pairs = [(host, partner(host)) for host in [*range(6000)] * 3]
     links = frame(spark, [(names[a], names[b]) for a, b in pairs if a != b], LINKS)
     found = find_communities(links).collect()
     assert 18 <= len({row.community_ip for row in found}) <= 24

@@ -171,7 +171,7 @@ def test_the_forecast_copes_with_quiet_weekends_a_busy_day_and_a_long_past(spark
     forecast = forecast_hourly_flows(flows, start, min_active_hours=2).collect()
 
     def error(guess):
-        return np.mean([(np.log1p(guess(row)) - np.log1p(row.actual_flows)) ** 2 for row in forecast])
+        return np.mean([np.log((1 + guess(row)) / (1 + row.actual_flows)) ** 2 for row in forecast])
 
     last_week = error(lambda row: counts[row.src_ip, row.hour_start - timedelta(days=7)])
     assert error(lambda row: row.forecast_flows) < 0.75 * last_week

@@ -34,7 +34,7 @@ def test_rules_take_one_narrow_scan_and_aggregate_by_hashing(spark, awkward_dir,
 
 
 @pytest.mark.parametrize(("rule", "shuffles"), list(zip(DEFAULT_RULES, (2, 2, 1))))
-def test_with_a_thousand_labels_only_the_cases_own_flows_are_sorted(spark, tmp_path, rule, shuffles):
+def test_with_a_thousand_labels_only_flows_of_cases_are_sorted(spark, tmp_path, rule, shuffles):
     flows = [*scan(51), *(flow(label=f"note {number}") for number in range(1000))]
     with patch.object(detectors, "Lookup", wraps=detectors.Lookup) as lookup:
         cases = QUERIES[f"detect_{rule.name}"](spark, write_tables(tmp_path, flows=flows))

@@ -9,7 +9,8 @@ from tests.support import flow, frame, rows
 
 
 def test_pseudonyms_keep_shared_prefixes_and_leave_no_mapping_behind(spark, tmp_path, stored_steps):
-    addresses = ["0.0.0.0", "10.0.0.1", "10.0.0.2", "10.0.9.1", "255.255.255.255", "10.0.0.01", None]
+    addresses = ["0.0.0.0", "10.0.0.1", "10.0.0.2", "10.0.9.1", "255.255.255.255"]
+    addresses += ["10.0.0.01", None]
     flows = frame(spark, [flow(src_ip=ip, packets=n) for n, ip in enumerate(addresses)], "flows")
     before = stored_steps()
     shared = export_pseudonymized(flows, str(tmp_path), "made up")
