@@ -82,8 +82,9 @@ def _is_template(slot: Term) -> bool:
 
 def _is_running_text(term: Term) -> bool:
     """Whether the term belongs to the text of its parent, rather than being a box of its own."""
-    repeated_line = term.repeated and all(part.tag == TEXT for part in term.parts)
-    return term.tag == TEXT or term.tag.name in PROSE_TAGS or term.tag.name == GROUP or repeated_line
+    if term.tag.name in PROSE_TAGS or term.tag.name in (TEXT.name, GROUP):
+        return True
+    return term.repeated and all(part.tag == TEXT for part in term.parts)
 
 
 def _containers(path: Path) -> Iterator[Path]:

@@ -73,7 +73,7 @@ def decontaminate(
 ) -> DataFrame:
     """Drop the documents that ``find_contamination`` reports, or cut its spans out of their texts.
 
-    Spans are judged on the input, not on what is left. Other rows, null texts too, stay as they are.
+    Spans are judged on the input, not on what is left. Other rows, null texts too, are unchanged.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove is 'documents' or 'spans', not {remove!r}")

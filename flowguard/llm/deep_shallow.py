@@ -16,7 +16,7 @@ SHALLOW_BYTES = 64
 
 
 class SuffixOrder(NamedTuple):
-    """Each suffix's place in the suffix array, and by place the bytes shared with the one before."""
+    """Each suffix's place in the order, and by place the bytes shared with the suffix before."""
 
     rank: np.ndarray
     lcp: np.ndarray

@@ -18,14 +18,14 @@ _BEFORE_LINE_WITH_WORD = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\n])"
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
     """Delete each run of lines that also starts earlier in the corpus, unless it is trivial.
 
-    A run goes if it has ``min_lines`` lines or ``min_chars`` characters. Earlier means in a document
-    with a smaller id, or further up in the same one; the two may overlap. Null ids come last, and
-    documents that share an id are ordered by a hash of their text. Rows with the same id and text
-    are one document and get the same result. Runs are judged on the input, not on what is left.
+    A run goes if it has ``min_lines`` lines or ``min_chars`` characters. Earlier means in a
+    document with a smaller id, or further up in the same one; the two may overlap. Null ids come
+    last, and documents that share an id are ordered by a hash of their text. Rows with the same id
+    and text are one document and get the same result. Runs are judged on the input alone.
 
     Returns:
         Per document ``doc_id``, the remaining ``text`` (null stays null), ``n_lines`` with a word,
-        ``n_removed`` of them, and the deleted maximal ``runs`` as ``start`` (from 0) and ``length``.
+        ``n_removed`` of them, and the deleted maximal ``runs``: ``start`` (from 0) and ``length``.
     """
     documents = Documents(docs)
     return _edited(documents, min_lines, min_chars).select(

@@ -116,7 +116,8 @@ def _scan(html: str) -> Iterator[Tag | Text | str]:
 
 def _depth_before(open_names: list[str], name: str) -> int:
     """How many of the open elements stay open when an element of this name starts."""
-    depth = _depth_of(open_names, *_IMPLIED_ENDS[name]) if name in _IMPLIED_ENDS else len(open_names)
+    ended = _IMPLIED_ENDS.get(name)
+    depth = _depth_of(open_names, *ended) if ended else len(open_names)
     innermost = open_names[depth - 1] if depth else ""
     return depth - (innermost == "p" or (innermost in HEADINGS and name in PROSE_TAGS))
 

@@ -122,7 +122,8 @@ def log_probabilities(trie: list[Lookup]) -> DataFrame:
         edge = {"gram": _last_bytes("key", depth + 1)}
         escaped = predict_or_escape(trie[depth].join(escaped, edge, "left", costly=True))
     never_seen = F.when(found, 0).otherwise(F.log10(256 - F.col("ruled_out")))
-    return deepest.where(found).select("key", value).union(escaped.select("key", value - never_seen))
+    predicted = deepest.where(found).select("key", value)
+    return predicted.union(escaped.select("key", value - never_seen))
 
 
 def byte_grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
@@ -157,7 +158,7 @@ def _byte_sums(blocks: TextBlocks, order: int) -> DataFrame:
 
 
 def _word_sums(blocks: TextBlocks) -> DataFrame:
-    """The occurrences of a word share one of ``types``, which so add up to the vocabulary's size."""
+    """Each of a word's n occurrences adds 1/n to ``types``, whose sum is the vocabulary's size."""
 
     def terms(counts: np.ndarray) -> dict:
         return {

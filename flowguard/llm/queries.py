@@ -60,8 +60,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without later copies of repeated lines, and how much of it went."""
-    edited = remove_repeated_lines(read_corpus_table(spark, data_dir))
-    return edited.withColumn("n_runs", F.size("runs").cast("bigint")).drop("runs")
+    return remove_repeated_lines(read_corpus_table(spark, data_dir)).drop("runs")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH texts AS MATERIALIZED (
-    SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS text,
+    SELECT row_number() OVER () AS row, doc_id, source, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
            list_filter(string_split(coalesce(text, ''), chr(10)),
                        lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
@@ -12,7 +12,7 @@ WITH texts AS MATERIALIZED (
     SELECT row, unnest([place, place + 1, place + 2]) AS place
     FROM (FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY row, three) > 1)
 )
-SELECT doc_id, len(words) AS n_words,
+SELECT doc_id, source, len(words) AS n_words,
        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines,

@@ -122,7 +122,7 @@ def _stored(groups: DataFrame, size: Column) -> tuple[Lookup, tuple[int, int | N
 
 
 def _with_followers(ranked: DataFrame, span: int) -> DataFrame:
-    """Add the suffix ``span`` symbols on as ``next``, and whether the sequence is still ``busy``."""
+    """Add the suffix ``span`` symbols on as ``next``, and whether its sequence is ``busy``."""
     sequence = Window.partitionBy("sequence")
     ahead = F.lead(F.struct("position", "rank", "open"), span).over(sequence.orderBy("position"))
     adjoins = F.col("ahead.position") == F.col("position") + span

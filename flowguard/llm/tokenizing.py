@@ -38,7 +38,7 @@ def share_vocabulary(spark: SparkSession, file: str) -> Broadcast:
 
 
 def cut_before_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
-    """Cut texts before each single space that a word follows. Returns the parts and their bounds."""
+    """Cut texts before each single space that a word follows. Returns parts and bounds by text."""
     data, bounds = flat(texts)
     spaces = np.flatnonzero((data[1:-1] == ord(" ")) & (data[:-2] != ord(" "))) + 1
     is_cut = np.zeros(len(data) + 1, bool)

@@ -24,8 +24,8 @@ _MAX_GROUP_WIDTH = 4
 class Term(NamedTuple):
     """An element, a text or a group of siblings, and what was seen in its place.
 
-    ``literal`` is a digest of a text that was the same on all pages, and null for a slot. ``blocks``
-    numbers the text blocks of the page at hand that this term matched, its parts' included.
+    ``literal`` is a digest of a text that was the same on all pages, and ``None`` for a slot.
+    ``blocks`` numbers the text blocks of the page at hand that this term or its parts matched.
     """
 
     tag: Tag

@@ -41,7 +41,8 @@ def test_hits_match_brute_force_however_the_benchmark_is_split(spark, benchmark_
     items = [(n, letters(chance.randint(3, 12))) for n in range(5, 16)]
     items += [items[0], (5, "One!"), (None, "two, words"), (20, None), (21, "?!"), (22, "日本語")]
     given = [*((n, letters(n)) for n in range(60)), *odd_rows()]
-    found = find_contamination(documents(spark, given), frame(spark, items, ITEMS), 4, benchmark_bytes)
+    docs, benchmark = documents(spark, given), frame(spark, items, ITEMS)
+    found = find_contamination(docs, benchmark, 4, benchmark_bytes)
     expected = in_order((doc_id, *overlap(text, items, 4)) for doc_id, text in given)
     assert rows(found.drop("spans")) == expected
 

@@ -26,7 +26,7 @@ LAYOUTS = {
     ),
     "unnamed": (
         "<div class=a>{notice}</div><div class=b>{links}</div><div class=c><div class=d>"
-        "<h1>{title}</h1>{body}<div class=e>Please tell your friends</div><div class=f>{links}</div>"
+        "<h1>{title}</h1>{body}<div class=e>Tell your friends</div><div class=f>{links}</div>"
         "</div><div class=g>{advert}</div></div><div class=h>{comments}</div><div>{notice}</div>",
         "<p>{}</p>",
         "<div class=i><div class=j>{0}</div><p>{1}</p></div>",
@@ -97,8 +97,8 @@ def test_a_wrapper_extracts_pages_that_it_has_not_seen(layout):
         ("<p>a &amp;lt; b&#33; &eacute;\n\t c&nbsp;d <p> <P>e<b>f</b>g", "a &lt; b! é c d\nefg"),
         ("1 < 2 <!-- <p>no --> <p title='a>b'>yes<style>p{}</style><script>never", "1 < 2\nyes"),
         ("</div></p>a<br>b<span hidden>c</span><img hidden>d<svg/>e<iframe>", "a\nbde"),
-        ("<article><h2>a</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f", "a\nb\nc\nd\ne\nf"),
-        ("<article><p>See <a href=x>this long link</a>.<p>same<p>same", "See this long link.\nsame\nsame"),
+        ("<article><h2>a</h2><ul><li>b<li>c</ul><table><td>d<td>e</table>f", "a\nb\nc\nd\ne\nf"),
+        ("<article><p>See <a href=x>this long link</a>.<p>a<p>a", "See this long link.\na\na"),
         ("<div class=ad>A far longer advert</div><article><h1>Hi</h1></article>", "Hi"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
@@ -141,7 +141,8 @@ def test_each_host_gets_its_own_wrapper(spark, either_join):
         for layout in LAYOUTS
     ]
     long = [prose(n, 9) for n in range(5000)]
-    cases += [cases[0], (None, None, "<p>No host", "No host"), (20, "::", None, ""), (21, "a", "", "")]
+    cases += [cases[0], (None, None, "<p>No host", "No host")]
+    cases += [(20, "::", None, ""), (21, "a", "", "")]
     cases += [(22, "long.example", "<p>".join(["", *long]), "\n".join(long))]
     pages = frame(spark, [case[:3] for case in cases], PAGES)
     pages = pages.withColumns({name: F.lit(0) for name in ("text", "host", "wrapper", "n_chars")})

@@ -49,7 +49,8 @@ def test_patterns_find_what_best_fit_alone_misses():
 def test_documents_are_cut_packed_and_assembled_without_loss(spark):
     file = tokenizer_file("word_bpe_49k.json")
     encode = Tokenizer.from_file(file).encode
-    given = [*odd_rows(), (-1, "a " * 127), (-2, "a " * 128), *((n, prose(n, n)) for n in range(99))]
+    given = [*odd_rows(), (-1, "a " * 127), (-2, "a " * 128)]
+    given += [(n, prose(n, n)) for n in range(99)]
     streams = [(i, [*encode(text or "", add_special_tokens=False).ids, 0]) for i, text in given]
     expected = [
         (doc_id, start // 128, start, len(piece), np.array(piece, "<u4").tobytes())

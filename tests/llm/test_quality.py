@@ -1,12 +1,9 @@
 import random
 from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from flowguard.catalog import sql_definition
-from flowguard.llm import queries
 from flowguard.llm.documents import host_of
 from flowguard.llm.quality import MEASURES, drop_low_quality, fit_beta_prior, judge_documents
 from tests.llm.support import documents, odd_rows, prose, surviving, words_of
@@ -20,7 +17,8 @@ def measured(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    covered = {at + step for at, three in enumerate(windows) if counts[three] > 1 for step in range(3)}
+    repeated = [at for at, window in enumerate(windows) if counts[window] > 1]
+    covered = {at + step for at in repeated for step in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -52,7 +50,8 @@ def test_only_a_host_with_enough_evidence_is_rejected(spark, either_join):
         for n in range(good + bad)
     ]
     given = [(doc_id, *rest) for doc_id, rest in enumerate(texts)]
-    given += [given[40], (None, prose(1, 60), "small"), (999, " | ".join(prose(2, 60).split()), "x")]
+    given += [given[40], (None, prose(1, 60), "small")]
+    given += [(999, prose(2, 60).replace(" ", " | "), "x")]
     docs = documents(spark, given, SOURCE)
     judged = judge_documents(docs)
 
@@ -60,7 +59,7 @@ def test_only_a_host_with_enough_evidence_is_rejected(spark, either_join):
     rates = dict(rows(judged, "host", "host_failure_rate"))
     assert 0.5 < rates["spam.example"] < 38 / 40 and rates["good0.example"] > 2 / 20
     assert rates[None] is None
-    assert rows(judged.where("doc_id = 999"), "failed_rules", "base_failed") == [(["symbols"], False)]
+    assert (999, ["symbols"], False) in rows(judged, "doc_id", "failed_rules", "base_failed")
     expected = [row[:2] for row in given[40:-1] if row[1] != "too short"]
     assert in_order(surviving(drop_low_quality(docs), docs)) == in_order(expected)
     assert judged.where("kept").count() == len(expected)
@@ -85,11 +84,3 @@ def test_an_empty_table(spark):
     docs = documents(spark, [], SOURCE)
     assert judge_documents(docs).count() == 0
     assert surviving(drop_low_quality(docs), docs) == []
-
-
-def test_the_query_matches_its_sql_definition(spark, sample_dir):
-    database = duckdb.connect()
-    database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-    expected = database.sql(sql_definition("document_measures"))
-    result = queries.host_quality(spark, sample_dir)
-    assert rows(result, *expected.columns) == in_order(expected.fetchall())

@@ -43,7 +43,7 @@ def groups_of(values, links):
 @pytest.fixture(scope="module")
 def corpus():
     words = prose(1, 1500).split()
-    edits = [" ".join([f"new{n}" for n in range(2 * step)] + words[2 * step :]) for step in range(25)]
+    edits = [" ".join([f"new{n}" for n in range(cut)] + words[cut:]) for cut in range(0, 50, 2)]
     texts = [*edits, edits[3].upper(), *[prose(2, 90)] * 30, *(prose(n, 90) for n in range(3, 20))]
     given = [*enumerate(texts), *odd_rows()]
     prints = [fingerprint(text) for _, text in given]
@@ -72,7 +72,7 @@ def test_some_mask_avoids_any_bits_within_the_radius(radius):
 def test_crowded_buckets_are_split_without_losing_a_link(spark):
     chance = random.Random(0)
     centre, places = chance.getrandbits(64), chance.sample(range(63), 23) + [63]
-    flips = (chance.sample(places, chance.randint(2, 6)) for _ in range(400))
+    flips = (chance.sample(places, chance.randint(2, 9)) for _ in range(400))
     values = {signed(centre ^ sum(1 << place for place in flipped)) for flipped in flips}
     table = frame(spark, [(value,) for value in values], "fingerprint bigint")
     expected = groups_of(values, close_pairs(values))

@@ -14,7 +14,8 @@ from tests.llm.support import ODD_TEXTS, documents, odd_rows
 from tests.support import in_order, rows
 
 FRAGMENTS = [*" \n\t\r\x1c\x85  　᠎́▁'.7Σé語🙂", "  ", "the", "s", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
+TEXTS = st.lists(TEXT, min_size=1)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
