@@ -82,7 +82,13 @@ EXAMPLES = {
         [(5, 1, 0, 2, 0, 60.0)],
     ),
     "daily_quality_trend": (
-        {"flows": [*[flow(flag=None)] * 3, flow(dst_port=65536, packets=-1), flow("", protocol="6")]},
+        {
+            "flows": [
+                *[flow(flag=None)] * 3,
+                flow(dst_port=65536, packets=-1),
+                flow("", protocol="6"),
+            ],
+        },
         [(SUNDAY, 4, 3, 2, 1, 1, 0), (None, 1, 0, 0, 0, 0, 1)],
     ),
     "port_scan_clock_hour": (
@@ -98,7 +104,12 @@ EXAMPLES = {
         [(HOST, SITE, 51, 50, 2, NOON, TWO_PM)],
     ),
     "host_sweep": (
-        {"flows": [*(flow(dst_ip=str(n), bytes_received=None) for n in range(52)), flow(dst_ip="0")]},
+        {
+            "flows": [
+                *(flow(dst_ip=str(n), bytes_received=None) for n in range(52)),
+                flow(dst_ip="0"),
+            ],
+        },
         [(HOST, 443, NOON, 51, 1, 53)],
     ),
     "scan_incidents": (
@@ -106,11 +117,22 @@ EXAMPLES = {
         [(HOST, NIGHT, after(NIGHT, HOUR), 1, 51, 51, 1), (HOST, NOON, TWO_PM, 2, 102, 61, 2)],
     ),
     "scan_time_to_detect": (
-        {"flows": scan(50, after(NOON, 5)) + scan(2, after(NOON, 9), 50) + scan(3, after(NOON, 10))},
+        {
+            "flows": [
+                *scan(50, after(NOON, 5)),
+                *scan(2, after(NOON, 9), 50),
+                *scan(3, after(NOON, 10)),
+            ],
+        },
         [(HOST, NOON, after(NOON, 5), after(NOON, 9), 4, 3)],
     ),
     "scan_exposed_services": (
-        {"flows": [*scan(51, bytes_received=0), *(flow(t, dst_ip="10.0.0.9") for t in (NOON, NIGHT))]},
+        {
+            "flows": [
+                *scan(51, bytes_received=0),
+                *(flow(t, dst_ip="10.0.0.9") for t in (NOON, NIGHT)),
+            ],
+        },
         [("10.0.0.9", 443, 1, 1, NOON, NOON)],
     ),
     "ddos_unanswered_any_hour": (
@@ -141,12 +163,12 @@ EXAMPLES = {
         [(HOST, SITE, 443, 21, NOON, 60.0, 0.05)],
     ),
     "login_port_bursts": (
-        {"flows": [flow(after(NOON, second), dst_port=22) for second in [0, *[299] * 20, 300, 300]]},
+        {"flows": [flow(after(NOON, at), dst_port=22) for at in [0, *[299] * 20, 300, 300]]},
         [(HOST, SITE, 22, 22, after(NOON, 300), 23)],
     ),
     "case_evidence": (
         {"flows": [flow(NIGHT, **LEAK), flow(NOON, **LEAK)]},
-        [("exfiltration", NIGHT, HOST, SITE, 40000, 443, "TCP", *LEAK.values(), 10, 2, "ACK", "normal")],
+        [("exfiltration", NIGHT, *[*flow(**LEAK).values()][1:])],
     ),
     "suppress_allowed_cases": (
         {
@@ -168,7 +190,10 @@ EXAMPLES = {
         [("s", HOST, NIGHT, SITE, after(NIGHT, 2 * DAY), 2 * 10**8)],
     ),
     "flood_source_networks": (
-        {"flows": flood(401) + [flow(NIGHT, dst_ip="10.0.0.80", bytes_received=0)], "networks": NETWORKS},
+        {
+            "flows": flood(401) + [flow(NIGHT, dst_ip="10.0.0.80", bytes_received=0)],
+            "networks": NETWORKS,
+        },
         [
             ("10.0.0.80", 2, "wide", 201, 201, 1_005_000),
             ("10.0.0.80", 2, "narrow", 200, 200, 1_000_000),
@@ -176,7 +201,13 @@ EXAMPLES = {
         ],
     ),
     "flood_shared_sources": (
-        {"flows": flood(550, dst_ip="z") + flood(550, NOON, 450, dst_ip="a") + flood(550, NOON, 901)},
+        {
+            "flows": [
+                *flood(550, dst_ip="z"),
+                *flood(550, NOON, 450, dst_ip="a"),
+                *flood(550, NOON, 901),
+            ],
+        },
         [("z", NIGHT, "a", NOON, 100, 0.1)],
     ),
     "device_uploads_by_lease": (
@@ -200,7 +231,11 @@ EXAMPLES = {
                 [flow(), flow(src_ip="203.0.113.2", dst_ip="203.0.113.3", label="ddos")], NOON
             ),
         },
-        [("203.0.113.1/32", 1, 1, 0, 1), ("203.0.113.2/31", 2, 1, 1, 0), ("203.0.113.4/32", 1, 0, 0, 0)],
+        [
+            ("203.0.113.1/32", 1, 1, 0, 1),
+            ("203.0.113.2/31", 2, 1, 1, 0),
+            ("203.0.113.4/32", 1, 0, 0, 0),
+        ],
     ),
     "top_talkers_daily": (
         {"flows": [flow(src_ip=name) for name in "abcdefghijkk"]},
@@ -230,11 +265,20 @@ EXAMPLES = {
         [(NOON, 5, 1.5, 0.0, None)],
     ),
     "zone_traffic_matrix": (
-        {"flows": [flow(src_ip="100.64.1.1", dst_ip="100.64.2.1"), flow(), flow()], "networks": NETWORKS},
+        {
+            "flows": [flow(src_ip="100.64.1.1", dst_ip="100.64.2.1"), flow(), flow()],
+            "networks": NETWORKS,
+        },
         [("lab", "isp", 1, 1, 100, 200), (None, None, 2, 1, 200, 400)],
     ),
     "host_profiles": (
-        {"flows": [flow(NIGHT), flow(NOON, dst_port=80), flow(None, dst_ip=HOST, bytes_received=0)]},
+        {
+            "flows": [
+                flow(NIGHT),
+                flow(NOON, dst_port=80),
+                flow(None, dst_ip=HOST, bytes_received=0),
+            ],
+        },
         [(HOST, 3, 1, 1, 300, 500, None, NIGHT, NOON), (SITE, 0, 2, 1, 400, 200, 80, NIGHT, NOON)],
     ),
     "new_external_peers": (
@@ -286,7 +330,11 @@ EXAMPLES = {
         ],
     ),
     "border_bandwidth": (
-        {"flows": [flow(after(NOON, 200), duration_ms=450_000, bytes_sent=2700, bytes_received=-1)]},
+        {
+            "flows": [
+                flow(after(NOON, 200), duration_ms=450_000, bytes_sent=2700, bytes_received=-1),
+            ],
+        },
         [(NOON, 1, 0.0, 16.0), (after(NOON, 300), 1, 0.0, 48.0), (after(NOON, 600), 1, 0.0, 8.0)],
     ),
     "stepping_stones": (
