@@ -7,12 +7,14 @@ article still wins against long comments. Fixed text counts for less the more pa
 from collections.abc import Iterator
 
 from flowguard.llm.markup import HEADINGS, PROSE_TAGS
-from flowguard.llm.wrappers import GROUP, TEXT, Term
+from flowguard.llm.wrappers import GROUP, PAGE, TEXT, Term
 
 Path = tuple[Term, ...]
 
 # A page is aligned with a wrapper that has seen it already, so this means one other page.
 _MIN_TEMPLATE_PAGES = 3
+# A comment comes with a short field, such as its author or date.
+_NAME_CHARS = 40
 _TABLE_TAGS = ("table", "tbody", "tr", "td")
 
 
@@ -42,7 +44,9 @@ def _without_furniture(term: Term, page_chars: int, within_article: bool) -> Ter
         if not part.blocks or part.tag.role == "hidden":
             continue
         if part.tag.role == "furniture" and not _frames_article(part, page_chars):
-            parts += (t for t in part.walk() if within_article and t.tag.name == "h1" and t.blocks)
+            heads_prose = term.tag != PAGE and any(other.tag.name == "p" for other in term.parts)
+            titles = (inner for inner in part.walk() if inner.tag.name == "h1" and inner.blocks)
+            parts += (title for title in titles if within_article or heads_prose or _varies(title))
         elif not part.parts or (part := _without_furniture(part, page_chars, within_article)).parts:
             parts.append(part)
     term = term._replace(parts=tuple(parts))
@@ -76,6 +80,10 @@ def _is_landmark(term: Term) -> bool:
     return term.tag.role in ("main", "article") and not term.repeated
 
 
+def _varies(term: Term) -> bool:
+    return any(slot.tag == TEXT and slot.literal is None for slot in term.walk())
+
+
 def _is_template(slot: Term) -> bool:
     return slot.literal is not None and slot.pages >= _MIN_TEMPLATE_PAGES
 
@@ -113,11 +121,20 @@ def _region(path: Path) -> Term:
         term, parent = path[depth], path[depth - 1]
         sections = term.tag.name == "section" or term.tag.style
         has_twin = sections and sum(part.tag == term.tag for part in parent.parts) > 1
-        titled = depth > 1 and any(part.tag.name == "h1" for part in parent.parts)
-        if not (term.repeated or parent.tag.name == GROUP or has_twin or titled):
-            break
+        if not (term.repeated or parent.tag.name == GROUP or has_twin):
+            return _from_title(parent, term) if depth > 1 else term
         depth -= 1
-    return path[depth]
+    return path[0]
+
+
+def _from_title(parent: Term, body: Term) -> Term:
+    """If the body's title stands beside it: all from there to the body, and what continues it."""
+    end = parent.parts.index(body) + 1
+    titles = [place for place, part in enumerate(parent.parts[:end]) if part.tag.name == "h1"]
+    if not titles or _has_title(body):
+        return body
+    following = (p for p in parent.parts[end:] if _is_running_text(p) or p.tag == body.tag)
+    return parent._replace(parts=(*parent.parts[titles[-1] : end], *following))
 
 
 def _content(term: Term, path: Path, varies: bool) -> Iterator[int]:
@@ -146,6 +163,8 @@ def _is_discussion(box: Term, later: tuple[Term, ...], path: Path) -> bool:
         term.repeated
         and len(term.parts) > 1
         and not _is_running_text(term)
+        and term.tag.name != "section"
+        and any(part.chars <= _NAME_CHARS * part.occurrences for part in term.parts)
         and all(term.tag != step.tag for step in path if step.repeated)
         and not any(part.tag.name in HEADINGS for part in term.parts)
         for term in box.walk()

@@ -35,6 +35,8 @@ _FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
     comments reply replies disqus cookie cookies consent notice alert newsletter subscribe signup
     login popup modal dialog""".split()
 )
+# Classes that begin like this describe a state or a topic, not what the element is.
+_MODIFIERS = ("has-", "with-", "no-", "tag-", "category-")
 _MAX_DEPTH = 64
 
 _MARKUP = re.compile(
@@ -145,7 +147,8 @@ def _describe(name: str, attributes: str) -> Tag:
     if name not in HEADINGS and name != "p":
         labels += values.get("id", "").split()
     role = values.get("role", "").lower()
-    words = {word.lower() for word in _NAME_PART.findall(" ".join([*labels, role]))}
+    names = [label for label in (*labels, role) if not label.startswith(_MODIFIERS)]
+    words = {word.lower() for word in _NAME_PART.findall(" ".join(names))}
     style = re.sub(r"\d{3,}|[-_]\d+", "", labels[0])[:64] if labels else ""
     inline_advert = name not in _BLOCK_TAGS and words & _ADVERT_NAMES
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")) or inline_advert:

@@ -37,6 +37,13 @@ LAYOUTS = {
         "<div class=v>{}</div>",
         "<div><b>{0}</b><p>{1}</p></div>",
     ),
+    "blog": (
+        "<div class='page has-sidebar'><header><h1>Site</h1></header><div class='post tag-social'>"
+        "<div class=entry-header><h1>{title}</h1></div><div class=entry>{body}</div>"
+        "<div class=x>{advert}</div></div><ol class=commentList>{comments}</ol></div>",
+        "<p><span>{}</span></p>",
+        "<li><cite>{0}</cite><p>{1}",
+    ),
     "table": (
         "<form><table><tr><td class=l>{links}<td class=m><h1>{title}</h1>{body}"
         "<td class=r>{advert}</table></form><center>{notice}</center>",
@@ -100,10 +107,12 @@ def test_a_wrapper_extracts_pages_that_it_has_not_seen(layout):
         ("<article><h2>a</h2><ul><li>b<li>c</ul><table><td>d<td>e</table>f", "a\nb\nc\nd\ne\nf"),
         ("<article><p>See <a href=x>this long link</a>.<p>a<p>a", "See this long link.\na\na"),
         ("<div class=ad>A far longer advert</div><article><h1>Hi</h1></article>", "Hi"),
+        ("<article><p>long" + "<section><p>b<ul><li>c</section>" * 2, "long\nb\nc\nb\nc"),
+        ("<main><h1>a</h1><div><p>long</div><pre>c</pre><div><p>d</div>", "a\nlong\nc\nd"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_markup_is_reduced_to_blocks(html, text):
     assert main_text(html, None) == text
