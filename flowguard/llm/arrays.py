@@ -4,12 +4,14 @@ Item ``i`` of such a pair is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
 import re
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 
+@cache
 def byte_class(pattern: str) -> bytes:
     """A table for ``bytes.translate`` that gives 1 for the bytes that match the pattern, else 0."""
     return bytes(bool(re.fullmatch(pattern, chr(byte))) for byte in range(256))

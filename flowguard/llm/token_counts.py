@@ -15,7 +15,8 @@ from flowguard.llm.tasks import map_chunks
 from flowguard.llm.tokenizing import (
     TOKENIZING_CHUNK_BYTES,
     WordCache,
-    cut_before_words,
+    cut_into_words,
+    cuts_for,
     share_vocabulary,
 )
 
@@ -89,6 +90,7 @@ class MergeCounter:
         rank_of = {score: rank for rank, score in enumerate(sorted(scores.values(), reverse=True))}
         self._ranks = {piece: rank_of[score] for piece, score in scores.items()}
         self._alphabet = {piece for piece in scores if len(piece) == 1}
+        self._cuts = cuts_for(scores)
         self._cached = WordCache(lambda words: pa.array(map(self._count_word, words), pa.int32()))
 
     def count(self, texts: pa.Array) -> pa.Array:
@@ -98,20 +100,17 @@ class MergeCounter:
             self._model.normalize(text).replace(mark, b" ") if text else b""
             for text in texts.cast(pa.binary()).to_pylist()
         ]
-        words, bounds = cut_before_words(pa.array(normalised, pa.large_binary()))
+        words, bounds = cut_into_words(pa.array(normalised, pa.large_binary()), self._cuts)
         return pa.array(sums(self._cached(words).to_numpy(), bounds))
 
     def check_model(self) -> None:
-        """Refuse a model whose tokens don't come from merging the characters of single words."""
+        """Refuse a model whose tokens don't come from merging characters."""
         pieces = list(self._ranks)
         probes = ["".join(pieces[:500]), "".join(pieces[::20]), "\U0010fffd"]
-        if (
-            any(" " in piece.lstrip(" ") for piece in pieces)
-            or not self._alphabet.issuperset("".join(pieces))
-            or self.count(pa.array(probes)).to_pylist()
-            != [len(self._model.encode(probe)) for probe in probes]
-        ):
-            raise ValueError("only word-level BPE models with byte fallback can be counted")
+        expected = [len(self._model.encode(probe)) for probe in probes]
+        agrees = self.count(pa.array(probes)).to_pylist() == expected
+        if not (agrees and self._alphabet.issuperset("".join(pieces))):
+            raise ValueError("only BPE models with byte fallback can be counted")
 
     def _count_word(self, word: str) -> int:
         symbols = len(word)

@@ -1,14 +1,15 @@
 """Tokenising a corpus one distinct word at a time.
 
 Subword tokenizers never merge across the start of a word, and most words of a corpus have been seen
-before. So texts are cut before their words, and only the new ones are handed to the tokenizer.
+before. So texts are cut into words, and only the new ones are handed to the tokenizer.
 """
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,30 @@ TOKENIZING_CHUNK_BYTES = 4 * 2**20
 
 _CACHE_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 2048
+_PROBE = "It's a  test, of 12 345\n words .\n\n\tNew York...\nA.b,\nc \nd   ΟΔΟΣ é ́ 日本 語 'll end "
+
+
+class Cut(NamedTuple):
+    """A kind of place at which most tokenizers may be cut: before ``byte``, between such bytes.
+
+    ``spanned_by`` matches a vocabulary entry that reaches across the place, which rules it out.
+    """
+
+    preceding: str
+    byte: str
+    following: str
+    spanned_by: str
+
+
 # No white space of any script starts with one of these bytes in UTF-8.
-_STARTS_WORD = np.frombuffer(byte_class(r"[^\x00-\x20\xC2\xE1-\xE3]"), bool)
-# A vocabulary entry that reaches into a further word. Ġ and ▁ are the usual spellings of a space;
-# Ċ, ĉ, č and Âł are those of other white space in byte-level vocabularies.
-_SEVERAL_WORDS = re.compile(r"[^\sĠ▁ĊĉčÂł][ Ġ▁]")
-_PROBE = "It's a  test, of 12 345\n words .\n\n\tNew York   ΟΔΟΣ é ́ 日本 語 'll end "
+_WORD_START = r"[^\x00-\x20\xC2\xE1-\xE3]"
+# Vocabularies write a space as Ġ or ▁, a line break as Ċ, and other white space as ĉ, č and Âł.
+CUTS = (
+    Cut("[^ ]", " ", _WORD_START, spanned_by=r"[^\sĠ▁ĊĉčÂł][ Ġ▁]"),
+    Cut("[!-~]", "\n", _WORD_START, spanned_by=r"[!-~][\nĊ]"),
+    Cut("[a-z]", ".", r"\s", spanned_by=r"[a-z]\."),
+    Cut("[a-z]", ",", r"\s", spanned_by="[a-z],"),
+)
 
 
 def share_vocabulary(spark: SparkSession, file: str) -> Broadcast:
@@ -37,23 +56,34 @@ def share_vocabulary(spark: SparkSession, file: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(file).read_bytes())
 
 
-def cut_before_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
-    """Cut texts before each single space that a word follows. Returns parts and bounds by text."""
+def cuts_for(vocabulary: Collection[str]) -> list[Cut]:
+    """The ``CUTS`` that no entry of the vocabulary reaches across."""
+    return [cut for cut in CUTS if not any(map(re.compile(cut.spanned_by).search, vocabulary))]
+
+
+def cut_into_words(texts: pa.Array, cuts: list[Cut]) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The parts of the texts between those cuts, and their bounds by text."""
     data, bounds = flat(texts)
-    spaces = np.flatnonzero((data[1:-1] == ord(" ")) & (data[:-2] != ord(" "))) + 1
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = _STARTS_WORD[data[spaces + 1]]
+    for cut in cuts:
+        places = np.flatnonzero(data[1:-1] == ord(cut.byte)) + 1
+        before, after = (np.frombuffer(byte_class(c), bool) for c in (cut.preceding, cut.following))
+        is_cut[places] = before[data[places - 1]] & after[data[places + 1]]
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return binaries(data, cuts), np.searchsorted(cuts, bounds)
+    starts = np.flatnonzero(is_cut)
+    return binaries(data, starts), np.searchsorted(starts, bounds)
 
 
 class WordCache:
-    """A function of words that remembers its results in Arrow arrays of bounded size."""
+    """A function of words that remembers its results in Arrow arrays of bounded size.
+
+    When they are full, the half that was asked for least often is forgotten.
+    """
 
     def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = _CACHE_BYTES):
         self._compute, self._capacity = compute, capacity
         self._words, self._results = pa.array([], pa.binary()), compute([])
+        self._uses = np.zeros(0, np.int32)
 
     def __call__(self, words: pa.BinaryArray) -> pa.Array:
         encoded = words.dictionary_encode()
@@ -71,17 +101,21 @@ class WordCache:
         ]
         self._words = pa.concat_arrays([self._words, new])
         self._results = pa.concat_arrays([self._results, *computed])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[slots] += 1
 
         results = self._results.take(slots)
-        if self._words.nbytes + self._results.nbytes > self._capacity:
-            self._words, self._results = encoded.dictionary, results
+        while len(self._uses) and self._words.nbytes + self._results.nbytes > self._capacity:
+            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+            self._words, self._results = self._words.take(kept), self._results.take(kept)
+            self._uses = self._uses[kept] // 2
         return results.take(encoded.indices)
 
 
 class Encoder:
     """Gives the ids that the ``tokenizers`` library gives whole texts, without special tokens.
 
-    A tokenizer whose tokens depend on neighbouring words gets the texts uncut.
+    A kind of cut is used only if the vocabulary allows it and a trial text confirms that.
     """
 
     def __init__(self, definition: bytes):
@@ -91,14 +125,11 @@ class Encoder:
         if json.loads(definition)["model"].get("dropout"):
             raise ValueError("a tokenizer with dropout gives other ids when a task is repeated")
         self._cached = WordCache(self._encode_each)
-        self._by_words = self._keeps_words_apart()
+        self._cuts = self._harmless_cuts()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids, each text followed by ``end_id``, and their bounds by text."""
-        if self._by_words:
-            parts, part_bounds = cut_before_words(texts)
-        else:
-            parts, part_bounds = texts.cast(pa.binary()), np.arange(len(texts) + 1)
+        parts, part_bounds = cut_into_words(texts, self._cuts)
         encoded = self._cached(parts)
         bounds = bounds_of(encoded.value_lengths().to_numpy())[part_bounds]
         ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id)
@@ -109,14 +140,14 @@ class Encoder:
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
         return lists(np.array(encoding.ids, np.uint32), bounds_of(lengths))
 
-    def _keeps_words_apart(self) -> bool:
+    def _harmless_cuts(self) -> list[Cut]:
+        def ids(cuts: list[Cut]) -> pa.Array:
+            return self._cached(cut_into_words(pa.array([_PROBE]), cuts)[0]).flatten()
+
         added = self._tokenizer.get_added_tokens_decoder().values()
         if any(token.lstrip or token.rstrip for token in added):
-            return False
-        if any(map(_SEVERAL_WORDS.search, self._tokenizer.get_vocab())):
-            return False
-        words, _ = cut_before_words(pa.array([_PROBE]))
-        return self._cached(words).flatten() == self._encode_each([_PROBE]).flatten()
+            return []
+        return [cut for cut in cuts_for(self._tokenizer.get_vocab()) if ids([cut]) == ids([])]
 
 
 @lru_cache(maxsize=1)

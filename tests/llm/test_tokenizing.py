@@ -13,7 +13,7 @@ from flowguard.llm.tokenizing import Encoder, WordCache
 from tests.llm.support import ODD_TEXTS, documents, odd_rows
 from tests.support import in_order, rows
 
-FRAGMENTS = [*" \n\t\r\x1c\x85  　᠎́▁'.7Σé語🙂", "  ", "the", "s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85  　᠎́▁'.,7Σé語🙂", "  ", "the", "s", "<|endoftext|>"]
 TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 TEXTS = st.lists(TEXT, min_size=1)
 
@@ -48,7 +48,7 @@ def test_a_token_of_several_words_is_not_cut_apart():
     assert_same_ids(Encoder(library.to_str().encode()), library, ["and by the way", "", "by the"])
 
 
-def test_the_cache_computes_each_word_once_and_survives_overflowing():
+def test_the_cache_computes_each_word_once_and_forgets_the_rare_ones_when_full():
     asked = []
 
     def lengths(words):
@@ -56,9 +56,9 @@ def test_the_cache_computes_each_word_once_and_survives_overflowing():
         return pa.array(map(len, words), pa.int32())
 
     cache = WordCache(lengths, capacity=60)
-    for words in (["a", "bb", "a"], ["bb", "ccc"], ["d" * 50, "a"], ["bb", "a"]):
+    for words in (["a", "bb", "a"], ["bb", "ccc"], ["d" * 50, "a"], ["bb", "a", "ccc"]):
         assert cache(pa.array(words, pa.binary())).to_pylist() == list(map(len, words))
-    assert asked == ["a", "bb", "ccc", "d" * 50, "bb"]
+    assert asked == ["a", "bb", "ccc", "d" * 50, "ccc"]
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
