@@ -1,8 +1,5 @@
 """Jobs that pass the feed's records on: enriched, without re-sends, or set aside."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +10,7 @@ from flowguard.operators.ordered import so_far
 from flowguard.schema import FLOW_COLUMNS
 from flowguard.storage.merge import append_and_compact
 from flowguard.storage.versioned import VersionedTable
+from flowguard.storage.workspace import materialize
 from flowguard.streaming.feed import Feed
 from flowguard.streaming.job import AppendedTable, MaintainedTable, Output
 
@@ -27,17 +25,24 @@ def distinct_reports(feed: Feed, folder: str) -> Output:
     """Each report of a flow the first time it is seen. A revision differs, so it passes.
 
     A re-send may come after any time, so every report is remembered and the state keeps growing.
+    Unlike streaming de-duplication, an aggregation combines copies before its shuffle, so a sensor
+    that is stuck repeating one record doesn't flood a single task.
     """
-
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from copies.aggregate([]).to_batches()
-
-    # Streaming de-duplication combines nothing before its shuffle, so a sensor that is stuck
-    # repeating one record would send all the copies to a single task.
     reports = feed.records.select("flow_id", *FLOW_COLUMNS)
-    return AppendedTable(reports.mapInArrow(merge_copies, reports.schema).dropDuplicates(), folder)
+    passed = VersionedTable(reports.sparkSession, f"{folder}/table", reports.schema)
+    # In a stream this is the time of the batch, which stays the same when the batch is repeated.
+    first_seen = (
+        reports.withColumn("seen", F.current_timestamp())
+        .groupBy(reports.columns)
+        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
+        .where("is_new")
+    )
+
+    def apply(new: DataFrame, batch_id: int) -> None:
+        # Spark commits the state only if the batch is computed, also when it is already stored.
+        append_and_compact(passed, materialize(new), change=batch_id)
+
+    return MaintainedTable(first_seen, folder, "update", apply, passed.read)
 
 
 def fresh_reports(feed: Feed, folder: str, horizon: int = 2 * HOUR) -> Output:
