@@ -68,17 +68,17 @@ def _day_weights(past: DataFrame, half_life_days: float) -> tuple[np.ndarray, np
     """Every day from the first flow's to the forecast's, counted back from 0, and its weight.
 
     Weights halve with age. The days before logging got under way, which hold only flows from wrong
-    clocks, weigh by their share of a typical day's activity. After that a quiet day counts in full,
-    and an unusually busy one for less. One row per date is collected.
+    clocks, weigh the less the quieter they are than a typical day. After that a quiet day counts in
+    full, and an unusually busy one for less. One row per date is collected.
     """
     found = dict(past.groupBy("day").agg(F.sum(F.log1p("count"))).collect()) or {0: 1.0}
     days = np.arange(min(found), 1)
     activity = np.array([found.get(day, 0.0) for day in days.tolist()])
     recency = 0.5 ** (np.maximum(max(found) - days, 0) / half_life_days)
     typical = np.quantile(activity, 0.5, weights=recency * activity**0.5, method="inverted_cdf")
-    relative = activity / typical
+    relative = (activity / typical) ** 2
     under_way = np.maximum.accumulate(recency * np.minimum(relative, 1))
-    return days, under_way / np.maximum(relative, 1) ** 2
+    return days, under_way / np.maximum(relative, 1)
 
 
 def _weighted_cells(

@@ -5,6 +5,7 @@ import pytest
 from flowguard.cli import main
 from flowguard.plans.dated_store import DatedFlowStore
 from flowguard.plans.flow_state import FlowStateTable
+from flowguard.storage import versioned
 from flowguard.streaming.feed import FeedInbox
 from tests.support import NIGHT, NOON, as_records, flow, frame, rows, scan, write_log
 
@@ -15,6 +16,8 @@ def run(spark, capsys):
 
     def run(*arguments) -> str:
         main([str(argument) for argument in arguments])
+        # Each command is a process of its own, which doesn't own what the earlier ones wrote.
+        versioned._own_paths.clear()
         return capsys.readouterr().out.replace(" ", "")
 
     return run

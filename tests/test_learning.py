@@ -161,7 +161,7 @@ def test_the_forecast_copes_with_quiet_weekends_a_busy_day_and_a_long_past(spark
     for hour in (start + timedelta(hours=ahead) for ahead in range(-24 * days, 96)):
         rate = 4 * (hour.weekday() < 5 and 8 <= hour.hour < 18)
         rate += 400 * ((start.date() - hour.date()).days == busy_day)
-        counts.update({(f"desk {n}", hour): int(rng.poisson(rate)) for n in range(10)})
+        counts.update({(f"desk {n}", hour): int(rng.poisson(rate)) for n in range(60)})
         counts["backup", hour] = 200 * (hour.weekday() >= 5 and hour.hour == 3)
         counts["weekly", hour] = 200 * (days > 14 and hour.weekday() == 4 and hour.hour == 1)
     counts["desk 0", datetime(1970, 1, 1)] = counts["desk 1", start - timedelta(days + 20)] = 3
