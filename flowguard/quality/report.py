@@ -1,12 +1,13 @@
 """The quality report for a table of flows."""
 
 from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowguard.functions.columns import any_of, named, present, rows_of
+from flowguard.functions.columns import any_of, present
 from flowguard.functions.numbers import total
 from flowguard.functions.times import date_of, parse_time
 from flowguard.schema import (
@@ -19,7 +20,8 @@ from flowguard.schema import (
 )
 from flowguard.storage.workspace import materialize
 
-_STATISTICS = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
+# These are also the names of their SQL functions.
+_STATISTICS = ("mean", "stddev", "min", "max")
 
 
 @dataclass(frozen=True)
@@ -38,17 +40,10 @@ class QualityReport:
     @classmethod
     def of(cls, flows: DataFrame) -> "QualityReport":
         """The report on a table that has at least ``label`` and the four counters."""
-        measures = named(
-            {
-                "flows": F.count("*"),
-                **{f"{column}_count": F.count(column) for column in flows.columns},
-                **{
-                    f"{column}_{name}": statistic(column)
-                    for column in COUNTER_COLUMNS
-                    for name, statistic in _STATISTICS.items()
-                },
-            }
-        )
+        wanted = [(column, "count") for column in flows.columns]
+        wanted += product(COUNTER_COLUMNS, _STATISTICS)
+        measures = [F.expr("count(*) AS flows")]
+        measures += (F.expr(f"{name}(`{column}`) AS `{column}_{name}`") for column, name in wanted)
         by_label = flows.groupBy("label").agg(*measures)
         return cls(flows.schema, flows.rdd.getNumPartitions(), by_label, flows.agg(*measures))
 
@@ -65,16 +60,14 @@ class QualityReport:
 
     def columns(self) -> DataFrame:
         """Each column's name, type and nullability, and the number of nulls found in it."""
-        rows = (
-            {
-                "column_name": F.lit(column.name),
-                "data_type": F.lit(column.dataType.simpleString()),
-                "nullable": F.lit(column.nullable),
-                "nulls": F.col("flows") - F.col(f"{column.name}_count"),
-            }
+        rows = ", ".join(
+            f"{column.name!r}, {column.dataType.simpleString()!r}, {column.nullable},"
+            f" flows - `{column.name}_count`"
             for column in self.schema
         )
-        return self.totals.select(rows_of(*rows))
+        return self.totals.selectExpr(
+            f"stack({len(self.schema)}, {rows}) AS (column_name, data_type, nullable, nulls)"
+        )
 
     def labels(self) -> DataFrame:
         """Each label's ``count`` and percentage, rounded half up to two decimals; largest first."""
@@ -89,14 +82,12 @@ class QualityReport:
 
     def statistics(self) -> DataFrame:
         """Count, mean, sample standard deviation, minimum and maximum of each counter."""
-        rows = (
-            {
-                "column_name": F.lit(column),
-                **{name: F.col(f"{column}_{name}") for name in ("count", *_STATISTICS)},
-            }
-            for column in COUNTER_COLUMNS
-        )
-        return self.totals.select(rows_of(*rows))
+
+        def row(column: str) -> str:
+            figures = (f"{column}_{name} AS {name}" for name in ("count", *_STATISTICS))
+            return f"struct('{column}' AS column_name, {', '.join(figures)})"
+
+        return self.totals.selectExpr(f"inline(array({', '.join(map(row, COUNTER_COLUMNS))}))")
 
     def figures(self) -> DataFrame:
         """The report in long form, for a metrics table: section, item, metric and value."""
@@ -124,21 +115,17 @@ class QualityReport:
 
 def _merged(by_label: DataFrame) -> DataFrame:
     """The figures of all labels together. Squared deviations add up within and between labels."""
-    means = {
-        f"{column}_mean": F.expr(f"sum({column}_count * {column}_mean) / sum({column}_count)")
-        for column in COUNTER_COLUMNS
-    }
     counts = [name for name in by_label.columns if name == "flows" or name.endswith("_count")]
-    merged = {name: total(name) for name in counts} | means
+    merged, means = [f"coalesce(sum(`{name}`), 0) AS `{name}`" for name in counts], []
     for column in COUNTER_COLUMNS:
-        count = F.col(f"{column}_count")
-        within = (count - 1) * F.zeroifnull(f"{column}_stddev") ** 2
-        between = count * (F.col(f"{column}_mean") - F.col(f"overall.{column}_mean")) ** 2
-        merged[f"{column}_stddev"] = F.sqrt(F.try_divide(F.sum(within + between), F.sum(count) - 1))
-        merged[f"{column}_min"] = F.min(f"{column}_min")
-        merged[f"{column}_max"] = F.max(f"{column}_max")
-    overall = by_label.agg(F.struct(*named(means))).scalar()
-    return by_label.withColumn("overall", overall).agg(*named(merged))
+        count, mean, stddev = (f"{column}_{name}" for name in ("count", "mean", "stddev"))
+        within = f"({count} - 1) * pow(coalesce({stddev}, 0), 2)"
+        between = f"{count} * pow({mean} - overall.{mean}, 2)"
+        means.append(f"sum({count} * {mean}) / sum({count}) AS {mean}")
+        merged.append(f"sqrt(try_divide(sum({within} + {between}), sum({count}) - 1)) AS {stddev}")
+        merged += (f"{name}({column}_{name}) AS {column}_{name}" for name in ("min", "max"))
+    overall = by_label.selectExpr(f"struct({', '.join(means)})").scalar()
+    return by_label.withColumn("overall", overall).selectExpr(*merged, *means)
 
 
 def label_shares(flows: DataFrame) -> DataFrame:

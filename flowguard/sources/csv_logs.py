@@ -8,7 +8,7 @@ fields are split off each line by expressions, whatever follows them.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.functions.columns import any_of, named
+from flowguard.functions.columns import any_of
 from flowguard.operators.projection import with_column_once
 from flowguard.schema import FLOW_COLUMNS, FLOW_SCHEMA, TEXT, schema_of
 from flowguard.sources.tables import with_parsed_time
@@ -44,9 +44,10 @@ def read_flow_csv(
     lines = with_fields(reader.schema(_LINE_SCHEMA).csv(path).toDF("raw_line"))
     columns = _typed_fields()
     if corrupt_column:
-        unread = (F.isnotnull(field(name)) & F.isnull(value) for name, value in columns.items())
-        columns[corrupt_column] = F.when(~F.col("full_width") | any_of(unread), F.col("raw_line"))
-    return with_parsed_time(lines.select(named(columns)))
+        unread = (F.isnotnull(field(name)) & F.isnull(typed_field(name)) for name in FLOW_COLUMNS)
+        damaged = F.when(~F.col("full_width") | any_of(unread), F.col("raw_line"))
+        columns.append(damaged.alias(corrupt_column))
+    return with_parsed_time(lines.select(columns))
 
 
 def stream_flow_csv(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
@@ -58,7 +59,7 @@ def stream_flow_csv(spark: SparkSession, folder: str, batch_bytes: int | None =
     reader = spark.readStream.options(**_FILE_OPTIONS, **limit, maxFileAge=ANY_FILE_AGE)
     lines = reader.schema(_LINE_SCHEMA).csv(folder).select("*", "_metadata.file_path")
     lines = with_fields(lines.toDF("raw_line", "file_path"))
-    return with_parsed_time(lines.select(*named(_typed_fields()), "file_path"))
+    return with_parsed_time(lines.select(*_typed_fields(), "file_path"))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -73,15 +74,20 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def field(column: str) -> Column:
     """The text of one flow column in lines ``with_fields``; null if it is empty or missing."""
-    text = F.get("fields", FLOW_COLUMNS.index(column))
-    return F.when(text != "", text)
+    return F.expr(_text_sql(column))
 
 
 def typed_field(column: str) -> Column:
     """A ``field`` in its logged type. A cast alone would overlook padding around a number."""
-    text, kind = field(column), FLOW_SCHEMA[column].dataType
-    return text if kind == TEXT else F.when(F.trim(text) == text, text.try_cast(kind))
+    text, kind = _text_sql(column), FLOW_SCHEMA[column].dataType
+    number = f"if(trim({text}) = {text}, try_cast({text} AS {kind.simpleString()}), NULL)"
+    return F.expr(text if kind == TEXT else number)
 
 
-def _typed_fields() -> dict[str, Column]:
-    return {name: typed_field(name) for name in FLOW_COLUMNS}
+def _text_sql(column: str) -> str:
+    text = f"get(fields, {FLOW_COLUMNS.index(column)})"
+    return f"if({text} = '', NULL, {text})"
+
+
+def _typed_fields() -> list[Column]:
+    return [typed_field(name).alias(name) for name in FLOW_COLUMNS]
