@@ -7,7 +7,8 @@ gets it only once per block.
 """
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -115,9 +116,9 @@ class TextBlocks:
         return together.applyInArrow(lambda block, own: work(block.sort_by("offset"), own), schema)
 
     def look_up(
-        self, answers: DataFrame, work: Callable[[pa.Table, Callable], dict], schema: str
+        self, answers: DataFrame, work: Callable[[pa.Table, Callable], Iterator[dict]], schema: str
     ) -> DataFrame:
-        """The columns of ``work(chunk, value_of)`` for all chunks of rows.
+        """The columns that ``work(chunk, value_of)`` yields for all chunks; missing ones are null.
 
         ``value_of`` turns an Arrow array of the chunk's keys into their answers, 0 where none came.
         """
@@ -130,7 +131,8 @@ class TextBlocks:
                 return values[pc.index_in(keys, known["key"]).fill_null(-1).to_numpy()]
 
             results = (work(chunk, value_of) for chunk in chunks(block, _KEY_CHUNK_BYTES))
-            return pa.concat_tables(map(pa.table, results))
+            tables = map(pa.table, chain.from_iterable(results))
+            return pa.concat_tables(tables, promote_options="default")
 
         return self.meet(answers, each_chunk, schema)
 
@@ -139,10 +141,10 @@ class TextBlocks:
     ) -> DataFrame:
         """Per row its ``block``, ``offset`` and the sums of the ``terms`` of its keys' answers."""
 
-        def add_up(chunk: pa.Table, value_of: Callable) -> dict:
+        def add_up(chunk: pa.Table, value_of: Callable) -> Iterator[dict]:
             keys, bounds = keys_of(chunk["text"])
             totals = {name: sums(term, bounds) for name, term in terms(value_of(keys)).items()}
-            return {"block": chunk["block"], "offset": chunk["offset"], **totals}
+            yield {"block": chunk["block"], "offset": chunk["offset"], **totals}
 
         return self.look_up(answers, add_up, f"block bigint, offset bigint, {schema}")
 

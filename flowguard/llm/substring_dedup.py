@@ -28,7 +28,11 @@ from flowguard.storage.workspace import materialize, materialize_result
 
 # The anchor's length as a share of the window's, for the corpus and then for crowded buckets.
 _ANCHOR_SHARES = (0.16, 0.5, 0.8, 1)
-_SEGMENT_SCHEMA = "anchor bigint, crowded boolean, lead int, text binary, home bigint, start bigint"
+# Periodic text has a segment for each period, so only this many are cut out at a time.
+_SEGMENTS_PER_STEP = 2**16
+_SEGMENT_SCHEMA = (
+    "anchor bigint, crowded boolean, lead int, text binary, home bigint, start bigint, stop bigint"
+)
 _VOTE_SCHEMA = "block bigint, start bigint, stop bigint, vote int"
 _RESULT_SCHEMA = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
@@ -71,31 +75,33 @@ def _votes(
 ) -> Iterator[DataFrame]:
     """Ranges of window starts with a vote. A window is repeated if its votes add up to 1.
 
-    A segment knows its ``home`` block and ``start`` there. One that stands for several identical
-    segments has neither: those are settled, and it only serves as a match for others.
+    A segment knows its ``home`` block, and the ``start`` and ``stop`` of its windows there. One
+    that stands for several identical segments has no home: those are settled, and it only serves
+    as a match for others.
     """
 
     def vote(segments: DataFrame, value: int) -> DataFrame:
-        stop = F.col("start") + F.length("text") - window + 1
-        return segments.where("home IS NOT NULL").select("home", "start", stop, F.lit(value))
+        return segments.where("home IS NOT NULL").select("home", "start", "stop", F.lit(value))
 
     for anchor in sorted({max(int(share * window), 1) for share in _ANCHOR_SHARES}):
         lengths = {"window": window, "anchor": anchor}
         counts = blocks.answer_with_totals(blocks.tally(partial(_anchors, **lengths), "bigint"), 2)
         cut = partial(_shared_segments, bucket_limit=bucket_limit, **lengths)
         segments = materialize(blocks.look_up(counts, cut, _SEGMENT_SCHEMA))
+        shard = F.pmod("anchor", F.lit(blocks.n_shards)).alias("shard")
         yield (
             segments.where(~F.col("crowded"))
-            .select(F.pmod("anchor", F.lit(blocks.n_shards)).alias("shard"), *segments.columns[2:])
+            .select(shard, "lead", "text", "home", "start")
             .groupBy("shard")
             .applyInArrow(_sorter(window, anchor), _VOTE_SCHEMA)
         )
+        yield vote(segments.where("text IS NULL"), 1)
 
         crowded = segments.where("crowded")
         if not crowded.count():
             return
         alone = F.count("*") == 1
-        places = (F.when(alone, F.max(name)).alias(name) for name in ("home", "start"))
+        places = (F.when(alone, F.max(name)).alias(name) for name in ("home", "start", "stop"))
         # Longer anchors make more segments of the same text, so blocks shrink.
         blocks = TextBlocks(crowded.groupBy("text").agg(*places), -(-block_bytes // 8))
         yield vote(crowded, 1)
@@ -110,22 +116,37 @@ def _anchors(texts: pa.Array, window: int, anchor: int) -> tuple[pa.Array, np.nd
 
 def _shared_segments(
     chunk: pa.Table, count_of: Callable, window: int, anchor: int, bucket_limit: int
-) -> dict:
-    """The segments whose anchor occurs more than once in the corpus."""
+) -> Iterator[dict]:
+    """The segments whose anchor occurs more than once in the corpus.
+
+    Those that are identical within the chunk are settled here, as ranges of windows without a text.
+    """
     data, bounds = arrays.flat(chunk["text"])
     segments = find_segments(data, bounds, window, anchor)
     counts = count_of(pa.array(segments.hashes))
-    starts, stops, anchors, hashes = (values[counts > 1] for values in segments)
-    row = np.searchsorted(bounds, starts, "right") - 1
     home, origin = ("home", "start") if "home" in chunk.column_names else ("block", "offset")
-    return {
-        "anchor": hashes,
-        "crowded": counts[counts > 1] > bucket_limit,
-        "lead": (anchors - starts).astype(np.int32),
-        "text": arrays.substrings(data, starts, stops),
-        "home": chunk[home].take(row),
-        "start": pc.add(chunk[origin].take(row), starts - bounds[row]),
-    }
+
+    def places(starts: np.ndarray, stops: np.ndarray, homeless: np.ndarray | None = None) -> dict:
+        row = np.searchsorted(bounds, starts, "right") - 1
+        homes = chunk.select([home, origin]).take(pa.array(row, mask=homeless))
+        shift = pc.subtract(homes[origin], bounds[row])
+        return {"home": homes[home], "start": pc.add(shift, starts), "stop": pc.add(shift, stops)}
+
+    shared = np.flatnonzero(counts > 1)
+    for some in np.array_split(shared, len(shared) // _SEGMENTS_PER_STEP + 1):
+        starts, stops, anchors, hashes = (values[some] for values in segments)
+        encoded = arrays.substrings(data, starts, stops).dictionary_encode()
+        _, first, copies = np.unique(encoded.indices, return_index=True, return_counts=True)
+        stops -= window - 1
+        yield {
+            "anchor": hashes[first],
+            "crowded": counts[some][first] > bucket_limit,
+            "lead": (anchors - starts)[first].astype(np.int32),
+            "text": encoded.dictionary,
+            **places(starts[first], stops[first], homeless=copies > 1),
+        }
+        settled = copies[encoded.indices] > 1
+        yield places(*arrays.merge_spans(starts[settled], stops[settled], bounds)[:2])
 
 
 def _sorter(window: int, anchor: int) -> Callable[[pa.Table], pa.Table]:

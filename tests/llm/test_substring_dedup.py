@@ -60,7 +60,7 @@ def test_removal_matches_brute_force(spark):
     passage = prose(1, 200).encode("ascii", "ignore").decode()
     texts = [f"<{passage[:199]}>", f"[{passage[:199]}]", f"<{passage[300:500]}>", passage[300:500]]
     texts += [passage[600:700], passage[700:800], passage[600:800], "y" * 200, "z" * 201]
-    texts += [f"{prose(n, 30)} {prose(2, 60 + n)} {prose(-n, 9)} {prose(3, 50)}" for n in range(4, 24)]
+    texts += [prose(n, 30) + prose(2, 60 + n) + prose(-n, 9) + prose(3, 50) for n in range(4, 24)]
     given = [*enumerate(texts), *odd_rows()]
     result = remove_repeated_substrings(documents(spark, given), block_bytes=4000)
     assert rows(result) == in_order(brute_force(given, 200))
@@ -83,3 +83,12 @@ def test_characters_can_be_kept_whole_and_texts_are_not_shuffled(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeated_substrings(documents(spark, [])).count() == 0
+
+
+def test_megabytes_of_periodic_text(spark):
+    given = [(1, f"<{'a' * 3_000_000}>"), (2, f"[{'word ' * 400_000}]"), (3, f"({'a' * 200})")]
+    assert rows(remove_repeated_substrings(documents(spark, given)), "spans", "kept") == [
+        ([(1, 201)], b"()"),
+        ([(1, 2_000_001)], b"[]"),
+        ([(1, 3_000_001)], b"<>"),
+    ]
