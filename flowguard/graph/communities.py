@@ -50,7 +50,7 @@ def find_communities(
             .groupBy(F.col("src_ip").alias("ip"), "community")
             .agg((total(inside) / F.sum("flows")).alias("inside_share"))
         )
-        return name_groups(hosts, "community")
+        return name_groups(materialize(hosts), "community")
 
     return materialize_result(search)
 

@@ -1,57 +1,24 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor)."""
+"""Groups of hosts that are linked to each other, directly or through other hosts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.columns import named
-from flowguard.graph.links import both_ways, undirected
+from flowguard.operators.components import label_components
 from flowguard.operators.lookup import Lookup
-from flowguard.storage.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Every linked ``ip`` with its component's smallest address and size, direction ignored.
-
-    Hosts merge into a neighbour chosen by hash until no link is left. Each step shrinks the graph
-    by a constant factor whatever its shape, so even a long chain takes only logarithmically many.
-    """
-    edges = Lookup(undirected(links))
-    members = both_ways(edges.table).select(F.col("src_ip").alias("ip")).distinct()
-    members = members.withColumn("component", F.col("ip"))
-    step = 0
-    while edges.row_count:
-        leaders = _elect_leaders(edges.table, seed=step)
-        edges = Lookup(undirected(_follow(leaders, edges.table, "src_ip", "dst_ip")))
-        members = _follow(leaders, members, "component")
-        if not leaders.fits_in_memory:
-            members = materialize(members)
-        step += 1
-    return name_groups(members, "component")
+    """Every linked ``ip`` with its component's smallest address and size, direction ignored."""
+    labels = label_components(links.select("src_ip", "dst_ip"))
+    return name_groups(labels.table.toDF("ip", "component"), "component")
 
 
 def name_groups(hosts: DataFrame, group: str) -> DataFrame:
-    """Replace the arbitrary label ``group`` by the group's smallest address and its size."""
-    hosts = materialize(hosts)
+    """Replace the arbitrary label ``group`` by the group's smallest address and its size.
+
+    ``hosts`` is read twice, so it should be a stored table.
+    """
     names = {f"{group}_ip": F.min("ip"), f"{group}_size": F.count("*")}
     named_hosts = Lookup(hosts.groupBy(group).agg(*named(names))).join(hosts, [group])
     return named_hosts.select("ip", *names, *hosts.drop("ip", group).columns)
-
-
-def _elect_leaders(edges: DataFrame, seed: int) -> Lookup:
-    """For each host, the host it reaches by three moves to the lowest hash in sight."""
-
-    def ranked(host: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), host).alias("rank"), F.col(host).alias("host"))
-
-    lowest = F.min(F.least(ranked("src_ip"), ranked("dst_ip")))["host"]
-    nearby = Lookup(both_ways(edges).groupBy("src_ip").agg(lowest).toDF("host", "leader"))
-    hosts = nearby.table.toDF("host", "reached")
-    return Lookup(_follow(nearby, hosts, "reached", "reached").toDF("host", "leader"))
-
-
-def _follow(leaders: Lookup, rows: DataFrame, *columns: str) -> DataFrame:
-    """Replace the host in each of the columns by its leader, if it has one."""
-    for column in columns:
-        rows = leaders.join(rows, {"host": F.col(column)}, "left")
-        rows = rows.withColumn(column, F.coalesce("leader", column)).drop("leader")
-    return rows

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from flowguard.storage.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stored = TypeVar("Stored")
+
 _BUCKET_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 _removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
@@ -84,13 +87,15 @@ def release(*tables: DataFrame) -> None:
         _removers.pop(table)()
 
 
-def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+def materialize_result(
+    build: Callable[[], DataFrame], store: Callable[[DataFrame], Stored] = materialize
+) -> Stored:
     """Store what ``build`` returns, and remove all the steps that it stored on the way."""
     with temporary_steps() as steps:
         result = build()
         finished = steps.pop_all()
     with finished:
-        return materialize(result)
+        return store(result)
 
 
 @contextmanager

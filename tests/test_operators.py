@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowguard.operators import similarity
 from flowguard.operators.address_plan import AddressPlan
+from flowguard.operators.components import label_components
 from flowguard.operators.lookup import BROADCAST_SETTING, Lookup
 from flowguard.operators.ordered import peak_overlap, running_totals, with_next_second
 from flowguard.operators.ranks import values_at_ranks
@@ -180,3 +181,21 @@ def test_an_address_lies_in_the_narrowest_range_that_contains_it(spark, rng, eit
     hosts = frame(spark, [(str(address),) for address in [*addresses, "printer"]], "ip string")
     expected = [(str(address), zone(address)) for address in addresses] + [("printer", None)]
     assert rows(AddressPlan(plan, "zone_name").attach(hosts, "ip", "zone")) == in_order(expected)
+
+
+@pytest.mark.parametrize("n_links", [0, 150])
+def test_components_match_merging_sets_and_only_their_labels_stay_stored(
+    spark, rng, either_join, stored_steps, n_links
+):
+    links = [tuple(rng.sample(range(-100, 100), 2)) for _ in range(n_links)]
+    expected = []
+    for link in map(set, links):
+        touched = [group for group in expected if group & link]
+        expected = [group for group in expected if not group & link] + [link.union(*touched)]
+
+    before, no_links = stored_steps(), [(500, 500), (501, None), (None, None)]
+    labels = label_components(frame(spark, [*links, *links, *no_links], "a bigint, b bigint"))
+    found = rows(labels.table.groupBy("component").agg(F.sort_array(F.collect_list("node"))))
+    assert sorted(members for _, members in found) == sorted(map(sorted, expected))
+    assert all(component in members for component, members in found)
+    assert len(stored_steps() - before) == 1
