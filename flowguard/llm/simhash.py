@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from flowguard.graph.components import connected_components
 from flowguard.llm.arrays import bounds_of, byte_class, flat, owners, ranges, split_words
 from flowguard.llm.documents import WORD, Documents
 from flowguard.llm.tasks import map_batches, map_chunks
+from flowguard.operators.components import label_components
 from flowguard.operators.lookup import Lookup
 from flowguard.storage.workspace import materialize
 
@@ -157,11 +157,9 @@ def _group_leaders(signed: DataFrame, radius: int, bucket_limit: int) -> Lookup:
     distinct = materialize(
         signed.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     )
-    links = close_links(distinct.select("fingerprint"), radius, bucket_limit)
-    components = connected_components(links.toDF("src_ip", "dst_ip"))
-    linked = Lookup(components.select("ip", "component_ip").toDF("fingerprint", "group"))
+    linked = label_components(close_links(distinct.select("fingerprint"), radius, bucket_limit))
     members = materialize(
-        linked.join(distinct, ["fingerprint"], "left")
+        linked.join(distinct, {"node": F.col("fingerprint")}, "left", rename={"component": "group"})
         .where(F.col("group").isNotNull() | (F.col("copies") > 1))
         .select("fingerprint", "key", F.coalesce("group", "fingerprint").alias("group"))
     )
