@@ -134,7 +134,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         if not args.watchlist:
             raise SystemExit("the watchlist job needs --watchlist")
         options["watchlist"] = {"indicators": _read(spark, args.watchlist, "watchlist")}
-    feed = FeedInbox(spark, args.inbox).open()
+    feed = FeedInbox(spark, args.inbox).open(args.batch_bytes)
     outputs = [
         _STREAM_JOBS[name](feed, f"{args.output}/{name}", **options.get(name, {}))
         for name in dict.fromkeys(args.jobs)
@@ -270,6 +270,7 @@ def build_parser() -> argparse.ArgumentParser:
     add = command(stream, "inbox", "output", options=[rules]).add_argument
     add("jobs", nargs="+", choices=_STREAM_JOBS, metavar="job", help=", ".join(_STREAM_JOBS))
     add("--every", help="keep running with this trigger interval, such as '1 minute'")
+    add("--batch-bytes", type=int, help="work off a backlog in parts of about this size")
     add("--watchlist", help="the Parquet table of hostile addresses")
 
     add = command(query, options=[result]).add_argument

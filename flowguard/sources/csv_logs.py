@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowguard.functions.columns import any_of
 from flowguard.operators.projection import with_column_once
 from flowguard.schema import FLOW_COLUMNS, FLOW_SCHEMA, TEXT, schema_of
+from flowguard.sources.file_streams import new_files
 from flowguard.sources.tables import with_parsed_time
 
 # The only column is named like the expected header line, and no line contains this separator.
@@ -19,8 +20,6 @@ _LINE_SCHEMA = schema_of(**{_LINE: TEXT})
 _FILE_OPTIONS = {"sep": "\r", "quote": "", "header": "true", "recursiveFileLookup": "true"}
 # A comma and the field after it, either wholly in quotes or up to the next comma.
 _FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
-# By default a file stream overlooks a new file whose modification time is a week behind the others.
-ANY_FILE_AGE = "36500d"
 
 
 def read_flow_csv(
@@ -55,8 +54,7 @@ def stream_flow_csv(spark: SparkSession, folder: str, batch_bytes: int | None =
 
     ``batch_bytes`` cuts a backlog into batches of about that size, so that a failure repeats less.
     """
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    reader = spark.readStream.options(**_FILE_OPTIONS, **limit, maxFileAge=ANY_FILE_AGE)
+    reader = new_files(spark, batch_bytes).options(**_FILE_OPTIONS)
     lines = reader.schema(_LINE_SCHEMA).csv(folder).select("*", "_metadata.file_path")
     lines = with_fields(lines.toDF("raw_line", "file_path"))
     return with_parsed_time(lines.select(*_typed_fields(), "file_path"))

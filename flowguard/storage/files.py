@@ -54,12 +54,17 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
 
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small text file that readers see either whole or not at all."""
+    """``write_bytes`` for a text."""
+    write_bytes(spark, folder, name, text.encode())
+
+
+def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     staged = f"{folder}/_{uuid.uuid4().hex}"
     system, path = locate(spark, staged)
     stream = system.create(path, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     publish(spark, staged, f"{folder}/{name}")

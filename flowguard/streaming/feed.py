@@ -1,15 +1,18 @@
 """The live feed, and what it means for a record to be in time."""
 
-import json
+import io
 from dataclasses import dataclass
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowguard.functions.times import HOUR, epoch_seconds, plus_seconds
 from flowguard.schema import FEED_SCHEMA, TIME, schema_of
-from flowguard.sources.csv_logs import ANY_FILE_AGE
+from flowguard.sources.file_streams import new_files
 from flowguard.sources.tables import with_parsed_time
 from flowguard.storage import files
 
@@ -86,20 +89,30 @@ class Feed:
 
 @dataclass(frozen=True)
 class FeedInbox:
-    """Where the collector delivers: Parquet under ``records``, notices under ``clock``."""
+    """Where the collector delivers Parquet files, under ``records``.
+
+    Clock notices queue there too and come through the same file stream. So a notice can't overtake
+    the records that it vouches for, however a backlog is cut into batches.
+    """
 
     spark: SparkSession
     folder: str
 
-    def open(self) -> Feed:
-        """The feed of what has been and will be delivered. A batch takes all the new files."""
-        records, clock = f"{self.folder}/records", f"{self.folder}/clock"
-        for folder in (records, clock):
-            files.make_folder(self.spark, folder)
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    def open(self, batch_bytes: int | None = None) -> Feed:
+        """The feed of what has been and will be delivered.
+
+        Args:
+            batch_bytes: Take a backlog in batches of about this size instead of all at once. Files
+                are taken by modification time, so that must follow their records' order of arrival.
+        """
+        queue = f"{self.folder}/records"
+        files.make_folder(self.spark, queue)
+        either = StructType([*FEED_SCHEMA, *CLOCK_SCHEMA])
+        delivered = new_files(self.spark, batch_bytes).schema(either).parquet(queue)
+        is_notice = F.isnotnull("complete_until")
         return Feed(
-            reader.schema(FEED_SCHEMA).parquet(records),
-            self.spark.readStream.schema(CLOCK_SCHEMA).json(clock),
+            delivered.where(~is_notice).select(FEED_SCHEMA.names),
+            delivered.where(is_notice).select(CLOCK_SCHEMA.names),
         )
 
     def deliver(self, staged: str, name: str) -> None:
@@ -108,6 +121,7 @@ class FeedInbox:
 
     def advance_clock(self, complete_until: datetime) -> None:
         """Declare that every record received before this time has been delivered."""
-        notice = json.dumps({"complete_until": complete_until.isoformat(timespec="seconds")})
-        name = f"{complete_until:%Y%m%dT%H%M%S}.json"
-        files.write_text(self.spark, f"{self.folder}/clock", name, notice)
+        notice = io.BytesIO()
+        pq.write_table(pa.table({"complete_until": [complete_until]}), notice)
+        folder = f"{self.folder}/records/until-{complete_until:%Y%m%dT%H%M%S}"
+        files.write_bytes(self.spark, folder, "notice.parquet", notice.getvalue())

@@ -42,8 +42,8 @@ class Collector:
         frame(self.spark, delivery, "flow_feed").coalesce(1).write.parquet(staged)
         self.inbox.deliver(staged, str(first_id))
 
-    def run(self, job, name="job"):
-        output = job(self.inbox.open(), f"{self.folder}/{name}")
+    def run(self, job, name="job", batch_bytes=None):
+        output = job(self.inbox.open(batch_bytes), f"{self.folder}/{name}")
         catch_up(output)
         return output.read()
 
@@ -65,6 +65,16 @@ def test_a_scan_alert_waits_for_late_records_and_the_untimely_are_set_aside(coll
     assert rows(collector.run(records.untimely_records, "aside"), "dst_port") == [(52,), (53,)]
 
 
+def test_a_backlog_is_taken_file_by_file_and_the_clock_waits_for_its_turn(collector, tmp_path):
+    for part in range(4):
+        collector.deliver(scan(15, NIGHT, first_port=100 * part), after(NIGHT, part))
+    collector.inbox.advance_clock(NOON)
+    found = collector.run(partial(alerts.hourly_alerts, rule=PortScanRule()), batch_bytes=1)
+    assert rows(found, "hour_start", "distinct_ports") == [(NIGHT, 60)]
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]*"))) >= 5
+    assert rows(collector.run(records.untimely_records, "aside")) == []
+
+
 def test_a_resend_is_recognised_after_a_restart_but_a_revision_passes(collector):
     collector.deliver([flow(flag=None)], NOON, flow_id=1)
     assert collector.run(records.distinct_reports).count() == 1
