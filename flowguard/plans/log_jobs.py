@@ -1,8 +1,10 @@
 """The four jobs on a folder of CSV logs: ingest, transform, detect and export."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.detection.detectors import Detections, detect_all
@@ -92,6 +94,13 @@ def export_logs(
     """
     flows = transform_logs(spark, input_dir, settings).flows
     detections = detect_all(write_flow_store(flows, f"{output_dir}/flows"), settings.rules)
-    for name, cases in detections.by_rule().items():
-        write_parquet(cases, f"{output_dir}/cases/{name}")
+    cases = {f"{output_dir}/cases/{name}": found for name, found in detections.by_rule().items()}
+    # Each of these small writes would leave most of the cluster idle.
+    with ThreadPoolExecutor() as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(write_parquet), found, folder)
+            for folder, found in cases.items()
+        ]
+    for write in writes:
+        write.result()
     return write_small_csv(detections.summary(), f"{output_dir}/summary", "summary.csv")

@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, executors ask for classes over the network as they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The default of 100 classes is fewer than a job of many steps uses.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _changing_settings = RLock()
