@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowguard.detection.rules import DEFAULT_RULES, Rule
 from flowguard.detection.tallies import (
+    TALLIES,
     examined_flows,
     flow_tallies,
     group_key,
@@ -15,11 +16,14 @@ from flowguard.detection.tallies import (
     key_names,
     per_group,
     per_value,
+    summed_tallies,
+    value_names,
     with_verdict,
 )
 from flowguard.functions.columns import named, rows_of
 from flowguard.operators.lookup import Lookup
-from flowguard.storage.workspace import materialize_result
+from flowguard.schema import NORMAL_LABEL
+from flowguard.storage.workspace import materialize
 
 
 def examined_groups(flows: DataFrame, rule: Rule) -> DataFrame:
@@ -33,21 +37,48 @@ def flagged_groups(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> D
 
 
 def labelled_cases(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """``flagged_groups`` with the ``label`` of each case's earliest flow.
+    """``flagged_groups`` with the ``label`` of each case's earliest flow, in the same one scan.
 
     Ties take the smallest label, null last, so the order of the input doesn't matter. Spark would
-    sort all flows to aggregate a text, so the cases are found now, by hashing numbers alone. A
-    second scan picks out just their earliest flows. Store ``flows`` first if reading is costly.
+    sort all flows to aggregate a text. So the label is a key while flows and values are merged by
+    hashing, and is chosen only when one row per group and label is left.
     """
     timed = flows.withColumn("earliest", F.col("timestamp"))
+    tallies = flow_tallies(timed, rules, keep=["earliest", "label"])
     earliest = [F.min("earliest").alias("earliest")]
-    values = per_value(flow_tallies(timed, rules, keep=["earliest"]), rules, also=earliest)
-    groups = with_verdict(per_group(values, rules, also=earliest), rules)
-    cases = Lookup(groups.where("flagged").drop("flagged"))
+    values = per_value(_values_under_one_label(tallies, rules), rules, "label", also=earliest)
+    labels = per_group(values, rules, "label", also=earliest)
+
+    order = F.struct(F.isnull("earliest"), "earliest", F.isnull("label"), "label")
+    groups = labels.groupBy(key_names(rules)).agg(
+        *summed_tallies(),
+        F.sum("distinct_values").alias("distinct_values"),
+        F.min(F.when(F.isnotnull("flows"), order))["label"].alias("label"),
+    )
+    return with_verdict(groups, rules).where("flagged").drop("flagged")
+
 
-    labels = examined_flows(timed, rules).select(*named(group_key(rules)), "earliest", "label")
-    firsts = cases.join(labels, [*key_names(rules), "earliest"], nulls_match=True)
-    return firsts.groupBy(cases.table.columns).agg(F.min("label").alias("label")).drop("earliest")
+def _values_under_one_label(tallies: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """File all counted values under the normal label, so that none counts once per label.
+
+    A flow with any other label becomes two rows: one with its tallies and one with its value.
+    """
+    key, values = key_names(rules), value_names(rules)
+    if not values:
+        return tallies
+    normal = f"label <=> '{NORMAL_LABEL}'"
+    # Unpivoting doubles rows faster than exploding an array does.
+    copies = named({"first": F.lit(False), "second": F.lit(True)})
+    return (
+        tallies.unpivot(tallies.columns, copies, "copy", "only_value")
+        .where(f"NOT (only_value AND {normal})")
+        .selectExpr(
+            *key,
+            f"if(only_value, '{NORMAL_LABEL}', label) AS label",
+            *(f"if(only_value, NULL, {name}) AS {name}" for name in ("earliest", *TALLIES)),
+            *(f"if(only_value OR {normal}, {name}, NULL) AS {name}" for name in values),
+        )
+    )
 
 
 def cases_of(cases: DataFrame, rule: Rule) -> DataFrame:
@@ -111,8 +142,8 @@ class Detections:
 
 
 def detect_all(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Detections:
-    """Run several rules now, in the same two scans of the flows that a single one would take."""
-    return Detections(materialize_result(lambda: labelled_cases(flows, rules)), rules)
+    """Run several rules now, in one scan of the flows, and store their cases."""
+    return Detections(materialize(labelled_cases(flows, rules)), rules)
 
 
 def flows_of_cases(flows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:

@@ -13,20 +13,9 @@ from flowguard.enrichment.features import PREVIEW_COLUMNS, enrich
 from flowguard.functions.addresses import INTERNAL_PREFIXES
 from flowguard.quality.report import QualityReport
 from flowguard.sources.csv_logs import read_flow_csv
-from flowguard.storage.workspace import materialize, release, temporary_steps
+from flowguard.storage.workspace import temporary_steps
 from flowguard.storage.writers import write_flow_store, write_parquet, write_small_csv
 
-_UNUSED_BY_RULES = (
-    "src_port",
-    "protocol",
-    "duration_ms",
-    "packets",
-    "flag",
-    "day_of_week",
-    "bytes_per_packet",
-    "port_category",
-)
-
 
 @dataclass(frozen=True)
 class JobSettings:
@@ -75,11 +64,8 @@ def transform_logs(
 def detect_in_logs(
     spark: SparkSession, input_dir: str, settings: JobSettings = DEFAULT_SETTINGS
 ) -> Detections:
-    """Load the logs and run the rules. The text is parsed once, into the columns that they need."""
-    flows = materialize(transform_logs(spark, input_dir, settings).flows.drop(*_UNUSED_BY_RULES))
-    detections = detect_all(flows, settings.rules)
-    release(flows)
-    return detections
+    """Load the logs and run the rules. The logs are read once, and only the cases are stored."""
+    return detect_all(transform_logs(spark, input_dir, settings).flows, settings.rules)
 
 
 @temporary_steps()

@@ -90,6 +90,17 @@ def test_a_case_takes_the_label_of_its_earliest_flow(spark, other_labels):
     ]
 
 
+def test_a_port_counts_once_under_several_labels_and_each_flow_counts_once(spark):
+    labels = ("normal", "port_scan", None)
+    flows = [row for label in labels for row in scan(50, src_ip="fifty", label=label)]
+    flows += [row for label in labels for row in scan(51, src_ip="mixed", label=label)]
+    flows += scan(51, None, src_ip="never normal", label="z")
+    assert rows(detect(enriched(spark, flows).repartition(3), PortScanRule())) == [
+        ("mixed", 12, 51, 153, 100.0, "normal"),
+        ("never normal", None, 51, 51, 100.0, "z"),
+    ]
+
+
 def test_logs_without_any_label_are_searched_too(spark):
     assert rows(detect(enriched(spark, scan(51, label=None)), PortScanRule()), "label") == [(None,)]
 

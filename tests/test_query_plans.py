@@ -1,12 +1,10 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
-from unittest.mock import patch
 
 import pytest
 
 from flowguard.catalog import named_queries
-from flowguard.detection import detectors
 from flowguard.detection.rules import DEFAULT_RULES
 from flowguard.sources.tables import read_flows
 from tests.support import flow, physical_plan, scan, write_tables
@@ -34,17 +32,19 @@ def test_rules_take_one_narrow_scan_and_aggregate_by_hashing(spark, awkward_dir,
 
 
 @pytest.mark.parametrize(("rule", "shuffles"), list(zip(DEFAULT_RULES, (2, 2, 1))))
-def test_with_a_thousand_labels_only_flows_of_cases_are_sorted(spark, tmp_path, rule, shuffles):
+def test_with_a_thousand_labels_flows_are_read_once_and_merged_before_any_sort(
+    spark, tmp_path, stored_steps, rule, shuffles
+):
     flows = [*scan(51), *(flow(label=f"note {number}") for number in range(1000))]
-    with patch.object(detectors, "Lookup", wraps=detectors.Lookup) as lookup:
-        cases = QUERIES[f"detect_{rule.name}"](spark, write_tables(tmp_path, flows=flows))
-    judging, labelling = physical_plan(lookup.call_args.args[0]), physical_plan(cases)
-    assert "Sort" not in judging and judging.count("hashpartitioning") == shuffles
-    _, below_join = labelling.partition("\n\n")[0].split("BroadcastHashJoin")
-    assert not re.search(r"Sort|\bExchange", below_join)
-    for plan in (judging, labelling):
-        assert plan.count("RLIKE") == 1
-        assert not re.search("ReadSchema: .*(flag|packets|protocol|src_port)", plan)
+    before = stored_steps()
+    plan = physical_plan(QUERIES[f"detect_{rule.name}"](spark, write_tables(tmp_path, flows=flows)))
+    assert stored_steps() == before
+    below_first_sort = plan.partition("\n\n")[0].rpartition("Sort")[2]
+    assert below_first_sort.count("Exchange") == shuffles
+    assert below_first_sort.count("HashAggregate") >= 2 * shuffles
+    (columns_read,) = re.findall(r"ReadSchema: (.*)", plan)
+    assert not re.search("flag|packets|protocol|src_port", columns_read)
+    assert plan.count("RLIKE") == 1
 
 
 def test_conditions_on_logged_columns_reach_the_scan(spark, awkward_dir):
