@@ -15,20 +15,27 @@ from flowguard.storage.workspace import materialize, materialize_result
 _BEFORE_LINE_WITH_WORD = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\n])"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 2, min_chars: int = 50, min_copies: int = 8
+) -> DataFrame:
     """Delete each run of lines that also starts earlier in the corpus, unless it is trivial.
 
-    A run goes if it has ``min_lines`` lines or ``min_chars`` characters. Earlier means in a
-    document with a smaller id, or further up in the same one; the two may overlap. Null ids come
-    last, and documents that share an id are ordered by a hash of their text. Rows with the same id
-    and text are one document and get the same result. Runs are judged on the input alone.
+    A run goes if it has ``min_lines`` lines or ``min_chars`` characters. That floor only spares
+    chance matches: a line that occurs ``min_copies`` times in the corpus is boilerplate, and all
+    its later copies go, however short it is.
+
+    Earlier means in a document with a smaller id, or further up in the same one; the two may
+    overlap. Null ids come last, and documents that share an id are ordered by a hash of their text.
+    Rows with the same id and text are one document and get the same result. Runs are judged on the
+    input alone.
 
     Returns:
         Per document ``doc_id``, the remaining ``text`` (null stays null), ``n_lines`` with a word,
         ``n_removed`` of them, and the deleted maximal ``runs``: ``start`` (from 0) and ``length``.
+        A boilerplate line outside the longer deleted runs is listed as a run of its own.
     """
     documents = Documents(docs)
-    return _edited(documents, min_lines, min_chars).select(
+    return _edited(documents, min_lines, min_chars, min_copies).select(
         documents.doc_id,
         F.col("edit.text"),
         F.size(_lines(documents.text)).cast("bigint").alias("n_lines"),
@@ -37,46 +44,58 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
     )
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_lines: int = 2, min_chars: int = 50, min_copies: int = 8
+) -> DataFrame:
     """The rows with the texts of ``remove_repeated_lines``, less those that lost every line."""
     documents = Documents(docs)
-    edited = _edited(documents, min_lines, min_chars)
+    edited = _edited(documents, min_lines, min_chars, min_copies)
     survives = (F.col("edit.n_removed") == 0) | F.col("edit.text").rlike(WORD)
     return documents.restore(edited.where(survives), text=F.col("edit.text"))
 
 
-def _edited(documents: Documents, min_lines: int, min_chars: int) -> DataFrame:
-    runs = Lookup(materialize_result(lambda: _maximal_runs(documents)))
+def _edited(documents: Documents, min_lines: int, min_chars: int, min_copies: int) -> DataFrame:
+    runs = Lookup(materialize_result(lambda: _maximal_runs(documents, min_copies)))
     joined = runs.join(documents.table, {"sequence": documents.key}, "left")
     untouched = F.struct(
         documents["text"].cast("string").alias("text"),
         F.lit(0).cast("bigint").alias("n_removed"),
         F.array().cast(joined.schema["runs"].dataType).alias("runs"),
     )
-    edit = _delete(documents.text, F.col("runs"), min_lines, min_chars)
+    edit = _delete(documents.text, F.col("runs"), F.col("common"), min_lines, min_chars)
     edit = F.when(F.col("runs").isNull(), untouched).otherwise(edit)
     # As a generator the edit is computed once, however many expressions then use it.
     return joined.withColumn("edit", F.explode(F.array(edit)))
 
 
-def _maximal_runs(documents: Documents) -> DataFrame:
-    """Per document, the ``runs`` that also start earlier and can't be extended either way."""
+def _maximal_runs(documents: Documents, min_copies: int) -> DataFrame:
+    """Per document, the ``runs`` that also start earlier and can't be extended either way.
+
+    ``common`` has the positions of its later copies of lines that occur ``min_copies`` times.
+    """
     line_ids = F.transform(_lines(documents.text), lambda line: F.unhex(F.md5(_content(line))))
     symbols = materialize(
         documents.table.select(documents.key.alias("sequence"), line_ids.alias("ids"))
         .distinct()
         .select("sequence", F.posexplode("ids").alias("position", "symbol"))
     )
+    array = SuffixArray.build(symbols)
+    frequent = Lookup(array.counts.where(F.col("size") >= min_copies).select("symbol"))
+    boilerplate = frequent.join(symbols, ["symbol"], "semi").select(
+        "sequence", "position", F.col("position").alias("common")
+    )
     end = F.col("position") + F.col("length")
     end_before = F.lag(end, default=0).over(Window.partitionBy("sequence").orderBy("position"))
     run = F.struct(F.col("position").alias("start"), "length")
     return (
-        SuffixArray.build(symbols)
-        .earlier_matches()
-        .withColumn("maximal", end > end_before)
-        .where("maximal")
+        array.earlier_matches()
+        .join(boilerplate, ["sequence", "position"], "left")
+        .withColumn("maximal", F.when(end > end_before, run))
         .groupBy("sequence")
-        .agg(F.sort_array(F.collect_list(run)).alias("runs"))
+        .agg(
+            F.sort_array(F.collect_list("maximal")).alias("runs"),
+            F.collect_list("common").alias("common"),
+        )
     )
 
 
@@ -89,20 +108,33 @@ def _content(line: Column) -> Column:
     return F.substring_index(line, "\n", 1)
 
 
-def _delete(text: Column, runs: Column, min_lines: int, min_chars: int) -> Column:
-    """Take the runs that are long enough out of a text. Runs ascend by start and by end."""
+def _outside(items: Column, runs: Column) -> Column:
+    """The items that lie in none of the runs, which ascend by start and by end."""
+    starts = F.array_prepend(F.transform(runs, lambda run: run.start + run.length), 0)
+    stops = F.array_append(runs.start, F.size(items))
+    gaps = F.zip_with(starts, stops, lambda a, b: F.slice(items, a + 1, F.greatest(b, a) - a))
+    return F.flatten(gaps)
+
+
+def _delete(text: Column, runs: Column, common: Column, min_lines: int, min_chars: int) -> Column:
+    """Take the runs that are long enough, and the lines at ``common`` positions, out of a text."""
 
     def long_enough(lines: Column, run: Column) -> Column:
         content = F.transform(F.slice(lines, run.start + 1, run.length), _content)
         return (run.length >= min_lines) | (F.length(F.concat_ws("", content)) >= min_chars)
 
+    def with_common(lines: Column, long: Column) -> Column:
+        left = let(F.transform(lines, lambda _, at: at), lambda places: _outside(places, long))
+        singles = F.transform(
+            F.array_intersect(common, left),
+            lambda at: F.struct(at.alias("start"), F.lit(1).alias("length")),
+        )
+        return F.sort_array(F.concat(long, singles))
+
     def without(lines: Column, chosen: Column) -> Column:
-        starts = F.array_prepend(F.transform(chosen, lambda run: run.start + run.length), 0)
-        stops = F.array_append(chosen.start, F.size(lines))
-        gaps = F.zip_with(starts, stops, lambda a, b: F.slice(lines, a + 1, F.greatest(b, a) - a))
         leading_blanks = F.regexp_extract(text, r"\A([\x20\x09-\x0D]*\n)?", 0)
         return let(
-            F.flatten(gaps),
+            _outside(lines, chosen),
             lambda kept: F.struct(
                 F.concat(leading_blanks, F.array_join(kept, "\n")).alias("text"),
                 (F.size(lines) - F.size(kept)).cast("bigint").alias("n_removed"),
@@ -111,7 +143,8 @@ def _delete(text: Column, runs: Column, min_lines: int, min_chars: int) -> Colum
         )
 
     def edit(lines: Column) -> Column:
-        chosen = F.filter(runs, lambda run: long_enough(lines, run))
+        long = F.filter(runs, lambda run: long_enough(lines, run))
+        chosen = let(long, lambda long: with_common(lines, long))
         return let(chosen, lambda chosen: without(lines, chosen))
 
     return let(_lines(text), edit)

@@ -1,4 +1,5 @@
--- A line goes if it has 50 characters and came before, or is in a pair of lines that came before.
+-- A line goes if it came before and has 50 characters or 8 copies in the corpus, or if it is in a
+-- pair of lines that came before.
 -- Ids are taken to be distinct here.
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
@@ -8,7 +9,8 @@ WITH lines AS (
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ), copies AS (
     SELECT doc_id, place,
-           length(line) >= 50 AND row_number() OVER (PARTITION BY line ORDER BY doc_id, place) > 1 AS alone,
+           (length(line) >= 50 OR count(*) OVER (PARTITION BY line) >= 8)
+               AND row_number() OVER (PARTITION BY line ORDER BY doc_id, place) > 1 AS alone,
            following IS NOT NULL AND row_number() OVER (PARTITION BY line, following ORDER BY doc_id, place) > 1 AS in_pair
     FROM paired
 ), verdicts AS (

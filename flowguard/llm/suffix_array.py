@@ -34,11 +34,13 @@ class SuffixArray:
 
     ``levels[k]`` tells how ranks were refined at span ``2 ** k``: the ``size`` suffixes that had
     rank ``parent`` and were followed by rank ``follower`` got rank ``refined``. ``left`` is the
-    parent's next smaller follower, if it has one.
+    parent's next smaller follower, if it has one. ``counts`` has each repeated ``symbol`` with the
+    number of its occurrences as ``size``.
     """
 
     suffixes: DataFrame
     levels: list[Lookup]
+    counts: DataFrame
     size: int
     block_ranks: int
 
@@ -71,7 +73,7 @@ class SuffixArray:
             )
             finished.append(paired.where("NOT busy").select(ranked.columns))
         suffixes = reduce(DataFrame.union, finished, ranked).drop("open")
-        return cls(materialize(suffixes.hint("rebalance")), levels, size, block_ranks)
+        return cls(materialize(suffixes.hint("rebalance")), levels, counts.table, size, block_ranks)
 
     def lcp(self) -> DataFrame:
         """For each ``rank`` that shares symbols with the rank before it, their number as ``lcp``.

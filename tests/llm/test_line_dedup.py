@@ -64,6 +64,22 @@ def test_later_copies_of_runs_are_deleted(spark):
     assert [row.runs for row in result if row.doc_id == 8] == [[(1, 3), (2, 3)]]
 
 
+def test_a_short_line_goes_if_it_is_common_and_stays_if_it_is_rare(spark, either_join):
+    footer = "All rights reserved."
+    given = [(n, f"Yes.\nown {n}\n{footer}") for n in range(7)] + [(7, footer)]
+    docs = documents(spark, [*given, given[1]])
+    expected = [given[0], *((n, f"Yes.\nown {n}") for n in (1, *range(1, 7)))]
+    assert in_order(surviving(dedup_lines(docs), docs)) == expected
+
+
+def test_a_common_line_goes_from_a_run_that_is_too_short(spark):
+    texts = ["a\nMenu\nb", "a\nMenu\nc", "Menu\nd\na\nMenu\nb\ne"]
+    docs = documents(spark, list(enumerate(texts)))
+    result = remove_repeated_lines(docs, min_lines=3, min_copies=4).orderBy("doc_id").collect()
+    expected = [(texts[0], []), ("a\nc", [(1, 1)]), ("d\ne", [(0, 1), (2, 3)])]
+    assert [(row.text, row.runs) for row in result] == expected
+
+
 def test_documents_that_lose_every_line_are_dropped(spark, no_broadcasts):
     line = prose(1, 20)
     given = [(2, line), (1, line), (1, line), (3, f"own\n{line}"), (4, None), (5, ""), (None, line)]
