@@ -1,11 +1,12 @@
 """Extracting the main text of web pages with a wrapper that is inferred for each host.
 
 Every task aligns the pages that it reads into partial wrappers. Only those are shuffled, and merged
-in two steps, so a host with a third of all pages is no burden on any one task.
+in two steps, so a host with a third of all pages is no burden on any one task. A host whose wrapper
+grows too large is split by layout, and each of its layouts gets a whole wrapper of its own.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -15,10 +16,21 @@ from pyspark.sql import functions as F
 
 from flowguard.llm.article import article_blocks
 from flowguard.llm.documents import Documents, host_of
+from flowguard.llm.layouts import find_layouts, shared_part, with_shapes
 from flowguard.llm.markup import tokens
 from flowguard.llm.tasks import map_batches, map_chunks
-from flowguard.llm.wrappers import Term, align, from_json, generalise, read_page, to_json
+from flowguard.llm.wrappers import (
+    MAX_TERMS,
+    OVERSIZED,
+    Term,
+    align,
+    from_json,
+    generalise,
+    read_page,
+    to_json,
+)
 from flowguard.operators.lookup import Lookup
+from flowguard.storage.workspace import materialize_result
 
 _WRAPPER_SCHEMA = "host string, wrapper string"
 _LEARNING_CHUNK_BYTES = 8 * 2**20
@@ -34,7 +46,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     on its host, is judged by its own structure. Repeated rows each get their text.
 
     Args:
-        pages: Rows with ``page_id``, ``url`` and ``html``. They are read twice.
+        pages: Rows with ``page_id``, ``url`` and ``html``. They are read twice, and three more
+            times if a host has to be split by layout.
 
     Returns:
         Per page ``page_id``, ``url``, ``text`` (empty if there is none) and ``n_chars``.
@@ -45,25 +58,46 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         text = pa.array(texts, pa.string())
         return {"page_id": chunk["page_id"], "url": chunk["url"], "text": text}
 
-    wrapped = Lookup(infer_wrappers(pages)).join(_hosted(pages), ["host"], "left")
+    wrapped = _with_wrappers(_hosted(pages))
     schema = wrapped.select("page_id", "url", "text").schema.toDDL()
     return map_chunks(wrapped, extract, schema).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
+def _with_wrappers(hosted: DataFrame) -> DataFrame:
+    """Add to each page the ``wrapper`` of its host, or of its layout if the host is oversized."""
+    whole = F.col("wrapper") != to_json(OVERSIZED)
+    by_host = Lookup(_infer_wrappers(hosted, MAX_TERMS), only=whole)
+    oversized = by_host.stored.where(~whole).select("host")
+    if oversized.isEmpty():
+        return by_host.join(hosted, ["host"], "left")
+
+    to_split = Lookup(oversized)
+    shaped = with_shapes(to_split.join(hosted, ["host"], "semi"))
+    layouts = materialize_result(lambda: find_layouts(shaped), Lookup)
+    # From here on, each layout is a host of its own.
+    split = layouts.join(shaped.drop("paths"), ["host", "shape"], "left")
+    split = split.withColumn("host", F.concat_ws("/", "host", "layout"))
+    by_layout = Lookup(_infer_wrappers(split, max_terms=None))
+    others = by_host.join(to_split.join(hosted, ["host"], "anti"), ["host"], "left")
+    return others.unionByName(by_layout.join(split.select(hosted.columns), ["host"], "left"))
+
+
+def _infer_wrappers(hosted: DataFrame, max_terms: int | None) -> DataFrame:
     """Each ``host`` with its ``wrapper`` as JSON, aligned over all its pages."""
 
     def learn(chunk: pa.RecordBatch) -> dict:
         wrappers: dict[str, Term] = {}
-        for host, html in zip(chunk["host"].to_pylist(), chunk["text"].to_pylist()):
-            wrappers[host] = generalise(wrappers.get(host), read_page(tokens(html))[0])
+        for row in chunk.to_pylist():
+            page = shared_part(read_page(tokens(row["text"]))[0], set(row.get("own") or ()))
+            wrappers[row["host"]] = generalise(wrappers.get(row["host"]), page, max_terms)
         return {"host": list(wrappers), "wrapper": list(map(to_json, wrappers.values()))}
 
-    hosted = _hosted(pages).select("host", "text").where("host IS NOT NULL")
+    hosted = hosted.drop("page_id", "url").where("host IS NOT NULL")
     wrappers = map_chunks(hosted, learn, _WRAPPER_SCHEMA, _LEARNING_CHUNK_BYTES)
+    merge = partial(_merge_by_host, max_terms=max_terms)
     for spread in ([F.pmod(F.xxhash64("wrapper"), _MERGING_WAYS)], []):
         together = wrappers.repartition("host", *spread).sortWithinPartitions("host", "wrapper")
-        wrappers = map_batches(together, _merge_by_host, _WRAPPER_SCHEMA)
+        wrappers = map_batches(together, merge, _WRAPPER_SCHEMA)
     return wrappers
 
 
@@ -87,12 +121,15 @@ def _hosted(pages: DataFrame) -> DataFrame:
     return source.table.select(*columns).toDF("page_id", "url", "host", "text")
 
 
-def _merge_by_host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_by_host(
+    batches: Iterator[pa.RecordBatch], max_terms: int | None
+) -> Iterator[pa.RecordBatch]:
     """Generalise the wrappers of each host, which come one after the other, into one."""
     rows = (row for batch in batches for row in batch.to_pylist())
+    merge = partial(generalise, max_terms=max_terms)
     merged = (
-        (host, to_json(reduce(generalise, (from_json(row["wrapper"]) for row in partial))))
-        for host, partial in groupby(rows, itemgetter("host"))
+        (host, to_json(reduce(merge, (from_json(row["wrapper"]) for row in parts))))
+        for host, parts in groupby(rows, itemgetter("host"))
     )
     while some := list(islice(merged, _WRAPPERS_PER_BATCH)):
         yield pa.record_batch(list(zip(*some)), names=["host", "wrapper"])

@@ -56,6 +56,9 @@ class Term(NamedTuple):
         return f"({inner}){mark}" if mark else inner
 
 
+OVERSIZED = Term(PAGE, pages=0)
+
+
 def read_page(tokens: Iterable[Tag | Text | None]) -> tuple[Term, list[str]]:
     """A page as an expression, and its text blocks. Elements without text are left out."""
     texts: list[str] = []
@@ -94,22 +97,16 @@ def align(left: Term, right: Term, same_page: bool = False) -> Term:
     )
 
 
-def generalise(wrapper: Term | None, other: Term) -> Term:
-    """Align a wrapper with a page or another wrapper, and keep it within ``MAX_TERMS``.
+def generalise(wrapper: Term | None, other: Term, max_terms: int | None = MAX_TERMS) -> Term:
+    """Align a wrapper with a page or another wrapper.
 
-    The rarest terms are given up first. A page's parts that its wrapper lacks are judged on their
-    own, so no text is lost by that.
+    A wrapper is either whole or, once it would pass ``max_terms``, ``OVERSIZED`` for good. Its
+    pages are then to be split by layout and learned again.
     """
+    if OVERSIZED in (wrapper, other):
+        return OVERSIZED
     wrapper = other if wrapper is None else align(wrapper, other)
-    terms = list(wrapper.walk())
-    if len(terms) <= MAX_TERMS:
-        return wrapper
-    common = {id(term) for term in sorted(terms, key=lambda term: -term.pages)[: MAX_TERMS // 2]}
-
-    def pruned(term: Term) -> Term:
-        return term._replace(parts=tuple(pruned(p) for p in term.parts if id(p) in common))
-
-    return pruned(wrapper)
+    return OVERSIZED if max_terms and len(list(wrapper.walk())) > max_terms else wrapper
 
 
 def to_json(wrapper: Term) -> str:

@@ -1,4 +1,5 @@
 import random
+import re
 from functools import reduce
 
 import pytest
@@ -159,5 +160,31 @@ def test_each_host_gets_its_own_wrapper(spark, either_join):
     assert rows(extract_main_text(pages)) == expected
 
 
+def unmarked_page(layout, seed):
+    """A page in one of many layouts, each with its own classes and notice, and its article."""
+    html, article = page("unnamed", 10 * layout + seed)
+    letters = "".join(chr(ord("q") + int(digit)) for digit in str(layout))
+    html = re.sub(r"class=(\w)", rf"class=\1{letters}", html)
+    banner = "<div class=z>Sale</div>" * (seed == 0)
+    return banner + html.replace(prose(0, 150), prose(layout, 150)), article
+
+
+def test_many_layouts_on_one_host_give_the_texts_of_separate_hosts(spark, either_join):
+    cases = [(layout, *unmarked_page(layout, seed)) for seed in range(5) for layout in range(80)]
+    together = [(n, "https://all.example/", html) for n, (_, html, _) in enumerate(cases)]
+    apart = [(n, f"https://{layout}.example/", html) for n, (layout, html, _) in enumerate(cases)]
+    expected = in_order((n, url, cases[n][2]) for n, url, _ in together + apart)
+    pages = frame(spark, together + apart, PAGES).repartition(3)
+    assert rows(extract_main_text(pages), "page_id", "url", "text") == expected
+
+
+def test_classes_that_differ_on_every_page_do_not_hide_the_template(spark):
+    cases = [page("unnamed", seed) for seed in range(600)]
+    styles = [prose(n, 4).replace(" ", "") for n in range(600)]
+    given = [(n, "a.example", f"{cases[n][0]}<div class={s}>x</div>") for n, s in enumerate(styles)]
+    result = extract_main_text(frame(spark, given, PAGES))
+    assert rows(result, "page_id", "text") == [(n, text) for n, (_, text) in enumerate(cases)]
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(frame(spark, [], PAGES)).count() == 0
