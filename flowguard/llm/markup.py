@@ -37,7 +37,10 @@ _FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
 )
 # Classes that begin like this describe a state or a topic, not what the element is.
 _MODIFIERS = ("has-", "with-", "no-", "tag-", "category-")
-_MAX_DEPTH = 64
+# From this depth on, nesting that adds no meaning is flattened, as wrappers are built recursively.
+_FLAT_DEPTH = 64
+# For this many kept levels more, plain containers stay unless they only repeat one another.
+_LAYOUT_LEVELS = 16
 
 _MARKUP = re.compile(
     r"""<!(?=--).*?(?:--!?>|\Z) | <[!?][^>]*+>?
@@ -64,24 +67,58 @@ class Text(NamedTuple):
     link_chars: int
 
 
+class _Element(NamedTuple):
+    """An open element, with the roles and meanings in force within it since ``_FLAT_DEPTH``."""
+
+    name: str
+    style: str = ""
+    kept: bool = True
+    roles: frozenset[str] = frozenset()
+    meanings: frozenset[tuple] = frozenset()
+
+
 def tokens(html: str) -> Iterator[Tag | Text | None]:
     """The page's start tags, text blocks and, as ``None``, the matching ends.
 
-    Inline markup is dissolved. Elements nested deeper than a fixed depth only separate blocks.
+    Inline markup is dissolved. End tags are matched, and roles hold, at any depth. Very deep
+    elements that are plain containers, or repeat what is in force already, only separate blocks.
     """
-    open_names: list[str] = []
+    opened: list[_Element] = []
+    places: dict[str, list[int]] = {}
     for token in _scan(html):
         if isinstance(token, Text):
             yield token
             continue
-        starts = isinstance(token, Tag)
-        depth = _depth_before(open_names, token.name) if starts else _depth_of(open_names, {token})
-        yield from [None] * (len(open_names) - depth)
-        del open_names[depth:]
-        if starts and depth < _MAX_DEPTH:
-            open_names.append(token.name)
-            yield token
-    yield from [None] * len(open_names)
+        if starts := isinstance(token, Tag):
+            depth = _depth_before(opened, places, token.name)
+        else:
+            depth = places[token][-1] if places.get(token) else len(opened)
+        while len(opened) > depth:
+            element = opened.pop()
+            places[element.name].pop()
+            if element.kept:
+                yield None
+        if starts:
+            element = _Element(token.name) if depth < _FLAT_DEPTH else _deep(token, opened[-1])
+            opened.append(element)
+            places.setdefault(token.name, []).append(depth)
+            if element.kept:
+                yield token
+    yield from (None for element in opened if element.kept)
+
+
+def _deep(tag: Tag, parent: _Element) -> _Element:
+    """A deep element is kept if its role, its kind of prose or its tag is new where it stands."""
+    if tag.role:
+        meaning = tag.role, parent.roles
+    elif tag.name in PROSE_TAGS:
+        meaning = tag.name, "article" in parent.roles
+    else:
+        meaning = (tag, parent.style) if len(parent.meanings) < _LAYOUT_LEVELS else None
+    if meaning is None or meaning in parent.meanings:
+        return parent._replace(name=tag.name, style=tag.style, kept=False)
+    roles = parent.roles | {tag.role} if tag.role else parent.roles
+    return _Element(tag.name, tag.style, True, roles, parent.meanings | {meaning})
 
 
 def _scan(html: str) -> Iterator[Tag | Text | str]:
@@ -116,22 +153,19 @@ def _scan(html: str) -> Iterator[Tag | Text | str]:
                     unclosed.add(name)
 
 
-def _depth_before(open_names: list[str], name: str) -> int:
+def _depth_before(opened: list[_Element], places: dict[str, list[int]], name: str) -> int:
     """How many of the open elements stay open when an element of this name starts."""
-    ended = _IMPLIED_ENDS.get(name)
-    depth = _depth_of(open_names, *ended) if ended else len(open_names)
-    innermost = open_names[depth - 1] if depth else ""
+    depth = len(opened)
+    if name in _IMPLIED_ENDS:
+        ended, barrier = (_innermost(places, names) for names in _IMPLIED_ENDS[name])
+        depth = ended if ended > barrier else depth
+    innermost = opened[depth - 1].name if depth else ""
     return depth - (innermost == "p" or (innermost in HEADINGS and name in PROSE_TAGS))
 
 
-def _depth_of(open_names: list[str], wanted: set[str], barriers: set[str] = frozenset()) -> int:
-    """The place of the innermost wanted element, or the number of open ones if there is none."""
-    for depth in reversed(range(len(open_names))):
-        if open_names[depth] in wanted:
-            return depth
-        if open_names[depth] in barriers:
-            break
-    return len(open_names)
+def _innermost(places: dict[str, list[int]], names: set[str]) -> int:
+    """The place of the innermost open element with one of the names, or -1 if there is none."""
+    return max((places[name][-1] for name in names if places.get(name)), default=-1)
 
 
 @lru_cache(maxsize=256)

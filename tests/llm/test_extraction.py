@@ -119,6 +119,33 @@ def test_markup_is_reduced_to_blocks(html, text):
     assert main_text(html, None) == text
 
 
+@pytest.mark.parametrize("depth", [63, 64, 5000])
+def test_roles_hold_at_any_depth(depth):
+    html = (
+        "<nav>Menu</nav><p>A long text beside the article</p><article><h1>Title</h1><p>One</p>"
+        "<div class=ad><div>Buy</div>now</div><div hidden><p>Unseen</div><p>Two</p>"
+        "<section id=comments><article><p>Nice</article></section></article><footer>End</footer>"
+    )
+    assert main_text("<div>" * depth + html, None) == "Title\nOne\nTwo"
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_layout_is_recognised_within_many_unclosed_containers(layout):
+    cases = [("<div>" * 100 + html, text) for html, text in (page(layout, n) for n in range(10))]
+    wrapper = to_json(wrapper_of(html for html, _ in cases))
+    assert [(html, main_text(html, wrapper)) for html, _ in cases] == cases
+
+
+def test_deep_end_tags_close_only_their_own_elements():
+    advert = "<div class=ad>" + "<div>" * 100 + "Buy" + "</div>" * 100 + "<p>Buy now</div>"
+    assert main_text(advert + "<p>Text", None) == "Text"
+
+
+def test_deeply_nested_roles_can_be_aligned():
+    html = "<article><p>Text</p>" + "<aside><article><blockquote>Remark" * 2000
+    assert main_text(html, to_json(wrapper_of([html] * 2))) == "Text"
+
+
 def test_copies_of_one_page_are_not_mistaken_for_a_template():
     html = "<div class=c><h1>Title</h1><p class=lead>Lead</p><p>One</p><p>Two</p></div>"
     assert main_text(html, to_json(wrapper_of([html] * 9))) == "Title\nLead\nOne\nTwo"
