@@ -17,8 +17,10 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _HOT_KEY_SAMPLE = 0.01
 # What any field is taken to cost in a hash table, before its content.
 _FIELD_BYTES = 16
-# The rows of the broadcast key bitmap, 64 bits each: selective for tens of millions of keys.
+# The most rows of the broadcast key bitmap, 64 bits each: selective for tens of millions of keys.
 _BITMAP_WORDS = 2**21
+# With three bits a key, this many keys to a word let about one other key in a hundred pass.
+_KEYS_PER_WORD = 4
 
 
 class Lookup:
@@ -88,7 +90,7 @@ class Lookup:
             row_hash = F.xxhash64(*(key.try_cast(kind) for key, kind in zip(row_keys, kinds)))
             table_hash = F.xxhash64(*table_keys)
             if how in ("inner", "semi"):
-                rows = _possible_matches(rows, row_hash, table, table_hash)
+                rows = _possible_matches(rows, row_hash, table, table_hash, self.row_count)
             if costly:
                 rows = materialize(rows)
             rows, table = _salt_hot_keys(rows, row_hash, table, table_hash)
@@ -96,6 +98,15 @@ class Lookup:
         joined = rows.join(table, all_of(conditions), how)
         return joined.drop("_row_salt", "_table_salt", *(names[name] for name in keys))
 
+    def possible_matches(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """All rows whose key is in the table, null matching null, and a few of the others.
+
+        Only a bitmap of the keys passes through the driver, never the table. That suits jobs that
+        look up batch after batch, whose broadcasts would add up to the size of their input.
+        """
+        row_hash = F.xxhash64(*(F.col(key).try_cast(self.table.schema[key].dataType) for key in on))
+        return _possible_matches(rows, row_hash, self.table, F.xxhash64(*on), self.row_count)
+
 
 def _bytes(value: Column, kind: DataType) -> Column:
     """Roughly what a value takes in a broadcast hash table."""
@@ -107,18 +118,22 @@ def _bytes(value: Column, kind: DataType) -> Column:
 
 
 def _possible_matches(
-    rows: DataFrame, row_hash: Column, table: DataFrame, table_hash: Column
+    rows: DataFrame, row_hash: Column, table: DataFrame, table_hash: Column, table_rows: int
 ) -> DataFrame:
-    """The rows whose key is set in a fixed-size bitmap of the table's keys; no match is lost."""
+    """The rows whose key is set in a bounded bitmap of the table's keys; no match is lost."""
+    words = min(table_rows // _KEYS_PER_WORD + 1, _BITMAP_WORDS)
 
     def word(key_hash: Column) -> Column:
-        return F.pmod(F.shiftright(key_hash, 6), _BITMAP_WORDS)
+        return F.pmod(F.shiftright(key_hash, 18), words)
 
-    def bit(key_hash: Column) -> Column:
-        return shift_left(F.lit(1), F.pmod(key_hash, 64).cast("int"))
+    def bits(key_hash: Column) -> Column:
+        places = (F.pmod(F.shiftright(key_hash, shift), 64).cast("int") for shift in (0, 6, 12))
+        first, second, third = (shift_left(F.lit(1), place) for place in places)
+        return first.bitwiseOR(second).bitwiseOR(third)
 
-    bitmap = table.groupBy(word(table_hash)).agg(F.bit_or(bit(table_hash))).toDF("_word", "_bits")
-    is_set = (word(row_hash) == F.col("_word")) & (bit(row_hash).bitwiseAND(F.col("_bits")) != 0)
+    bitmap = table.groupBy(word(table_hash)).agg(F.bit_or(bits(table_hash))).toDF("_word", "_bits")
+    wanted = bits(row_hash)
+    is_set = (word(row_hash) == F.col("_word")) & (wanted.bitwiseAND(F.col("_bits")) == wanted)
     return rows.join(F.broadcast(bitmap), is_set, "semi")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.detection import tallies
@@ -24,7 +24,8 @@ class CaseTable:
     A case is ``open`` while its rule holds and ``withdrawn`` once later flows refute it, as a reply
     refutes a flood. Beside the cases, the groups' tallies and the ports and sources that they have
     counted are stored. A day appends its own tallies and its new values, and only the groups that
-    it touches are judged again.
+    it touches are judged again. It meets the stored rows in a shuffle, from which a bitmap of its
+    keys keeps most of the unrelated ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = DEFAULT_RULES):
@@ -54,15 +55,13 @@ class CaseTable:
                 raise ValueError(f"cannot apply {batch}: {other} is later or is not finished")
 
         added = materialize(self._without_known_values(self._tally(logged)))
-        groups = materialize(tallies.per_group(added, self._rules))
+        groups = Lookup(tallies.per_group(added, self._rules))
         new_values = added.dropna("all", subset=tallies.value_names(self._rules))
         # Groups go first, because they must count the values that are new before those are stored.
-        append_and_compact(self._groups, groups, self._add_up, batch)
+        append_and_compact(self._groups, groups.table, self._add_up, batch)
         append_and_compact(self._values, new_values, change=batch)
 
-        touched = Lookup(groups.select(self._key))
-        history = touched.join(self._groups.read(), self._key, "semi", nulls_match=True)
-        judged = self._judge(self._add_up(history), day)
+        judged = self._judge(self._totals_of(groups), day)
         self._cases.replace(self._revise_cases(judged, day), change=batch)
 
     def catch_up(self, feed: DataFrame) -> None:
@@ -95,18 +94,27 @@ class CaseTable:
 
     def _without_known_values(self, added: DataFrame) -> DataFrame:
         """The tallies per group and value, with a value made null if it has been counted before."""
-        key, added = self._value_key, materialize(tallies.per_value(added, self._rules))
-        known = Lookup(added.select(key)).join(self._values.read(), key, "semi", nulls_match=True)
-        known = Lookup(known.withColumn("known", F.lit(True)))
+        added = Lookup(tallies.per_value(added, self._rules))
+        stored = added.possible_matches(self._values.read(), self._value_key)
+        known = stored.withColumn("known", F.lit(True))
+        both = added.table.unionByName(known, allowMissingColumns=True)
+        merged = tallies.per_value(both, self._rules, also=[F.bool_or("known").alias("known")])
         if_new = {
             name: F.when(F.isnull("known"), F.col(name))
             for name in tallies.value_names(self._rules)
         }
-        return known.join(added, key, "left", nulls_match=True).withColumns(if_new)
+        return merged.where(F.isnotnull("flows")).withColumns(if_new)
 
-    def _add_up(self, groups: DataFrame) -> DataFrame:
+    def _totals_of(self, groups: Lookup) -> DataFrame:
+        """The stored tallies of just these groups, added up."""
+        stored = groups.possible_matches(self._groups.read(), self._key)
+        touched = groups.table.select(*self._key, F.lit(True).alias("touched"))
+        both = stored.unionByName(touched, allowMissingColumns=True)
+        return self._add_up(both, F.bool_or("touched").alias("touched")).where("touched")
+
+    def _add_up(self, groups: DataFrame, *also: Column) -> DataFrame:
         distinct = F.sum("distinct_values").alias("distinct_values")
-        return groups.groupBy(self._key).agg(*tallies.summed_tallies(), distinct)
+        return groups.groupBy(self._key).agg(*tallies.summed_tallies(), distinct, *also)
 
     def _revise_cases(self, judged: DataFrame, day: date) -> DataFrame:
         """A case that a later part of its first day refutes was never one at the end of a day."""

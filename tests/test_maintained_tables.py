@@ -5,6 +5,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from flowguard.plans.case_table import CaseTable
 from flowguard.plans.dated_store import DatedFlowStore
@@ -86,6 +87,22 @@ def test_a_partial_day_is_completed_with_little_writing_or_else_refused(spark, t
         catch_up(morning + rest + rest[:1])
 
 
+def test_a_days_groups_and_values_are_not_broadcast(spark, tmp_path, monkeypatch):
+    broadcast, sent = F.broadcast, []
+
+    def counted(table):
+        sent.append(table.count())
+        return broadcast(table)
+
+    table, visitors = CaseTable(spark, str(tmp_path)), flood(2000, NOON)
+    table.apply(SUNDAY, frame(spark, visitors + scan(40, src_ip=None), "flows"))
+    monkeypatch.setattr(F, "broadcast", counted)
+    table.apply(MONDAY, frame(spark, visitors + scan(40, first_port=21, src_ip=None), "flows"))
+
+    assert rows(table.read()) == [("port_scan", None, None, 12, MONDAY, "open", 60, 80)]
+    assert sum(sent) < len(visitors)
+
+
 @pytest.mark.parametrize("commit", [2, 3])
 def test_cases_are_opened_updated_and_withdrawn_despite_a_stop(spark, tmp_path, commit):
     def apply(day, flows):

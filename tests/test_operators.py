@@ -42,6 +42,15 @@ def test_keys_of_different_widths_find_each_other(spark, either_join):
     assert rows(Lookup(few).join(many, ["id"], "semi")) == [(1,)]
 
 
+def test_possible_matches_are_all_the_matches_and_few_other_rows(spark):
+    keys = F.expr("nullif(id, 0)").alias("key")
+    few = Lookup(spark.range(1000).select(keys.cast("int").alias("key")))
+    many = spark.range(50_000).select(keys)
+    passed = {key for (key,) in rows(few.possible_matches(many, ["key"]))}
+    assert passed >= {None, *range(1, 1000)}
+    assert len(passed) < 2000
+
+
 @pytest.mark.parametrize("wrap", [F.concat, F.struct, F.array])
 def test_a_lookup_is_broadcast_only_below_its_measured_size(spark, no_broadcasts, wrap):
     def plan(text_length):
