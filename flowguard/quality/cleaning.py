@@ -1,21 +1,27 @@
 """Removing flows that were logged more than once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.functions.columns import named, present
 from flowguard.operators.lookup import Lookup
+from flowguard.operators.portions import KEY_HASH, ROWS_PER_TASK, in_portions
 from flowguard.schema import FLOW_COLUMNS
 
 
-def without_repeats(logged: DataFrame) -> DataFrame:
+def without_repeats(logged: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Collapse identical flows into one with ``copies``, and drop mirrored ones.
 
     A connection logged from both sides appears again with addresses and ports exchanged. The
     record that points at the higher port is the mirror: it makes a server look like a scanner of
     its clients' ephemeral ports.
+
+    Copies and mirrors share their connection, so one shuffle brings both together, in tasks of
+    about ``rows_per_task`` rows. A connection with very many records is spread over tasks instead.
     """
     towards_client = F.col("dst_port") > F.col("src_port")
+    complete = present("timestamp", "protocol", "src_ip", "dst_ip", "src_port", "dst_port")
+    request, reply = complete & ~towards_client, complete & towards_client
 
     def address(if_towards_client: str, otherwise: str) -> Column:
         return F.when(towards_client, F.col(if_towards_client)).otherwise(F.col(otherwise))
@@ -28,15 +34,18 @@ def without_repeats(logged: DataFrame) -> DataFrame:
         "client_port": F.greatest("src_port", "dst_port"),
         "server_port": F.least("src_port", "dst_port"),
     }
-    logged_twice = Lookup(
-        logged.where(present("timestamp", "protocol", "src_ip", "dst_ip", "src_port", "dst_port"))
-        .groupBy(*named(connection))
-        .agg((F.bool_or(towards_client) & F.bool_or(~towards_client)).alias("both_ways"))
-        .where("both_ways")
-        .drop("both_ways")
-    )
-    return (
-        logged_twice.join(logged, connection, "anti", where=towards_client)
-        .groupBy(*FLOW_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-    )
+    ordinary, crowded = in_portions(logged, connection.values(), rows_per_task)
+    requested = F.bool_or(request).over(Window.partitionBy(KEY_HASH, *connection.values()))
+    marked = _with_copies(ordinary).withColumn("mirror", reply & requested)
+    cleaned = marked.where("NOT mirror").drop("mirror")
+    if crowded is not None:
+        requests = Lookup(crowded.where(request).select(named(connection)).distinct())
+        kept = requests.join(crowded, connection, "anti", where=reply)
+        for part in in_portions(kept, FLOW_COLUMNS, rows_per_task):
+            if part is not None:
+                cleaned = cleaned.unionByName(_with_copies(part))
+    return cleaned.drop(KEY_HASH)
+
+
+def _with_copies(flows: DataFrame) -> DataFrame:
+    return flows.groupBy(KEY_HASH, *FLOW_COLUMNS).agg(F.count("*").alias("copies"))

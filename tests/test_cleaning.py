@@ -1,8 +1,23 @@
 """Repairing misspelled flows and removing repeated ones."""
 
+import re
+from itertools import product
+
+import pytest
+from pyspark.sql import functions as F
+
 from flowguard.quality.cleaning import without_repeats
 from flowguard.quality.repair import repair
-from tests.support import flow, frame, rows
+from flowguard.sources.tables import read_table
+from tests.support import (
+    assert_matches_definition,
+    flow,
+    frame,
+    physical_plan,
+    rows,
+    scan,
+    write_tables,
+)
 
 MISSPELLED = [
     ("timestamp", " 2025-03-09T2:30:00.250", "2025-03-09 02:30:00"),
@@ -45,3 +60,35 @@ def test_copies_are_counted_and_only_the_record_towards_the_client_is_a_mirror(s
         (mirror["timestamp"], 443, 2),
     ]
     assert without_repeats(cleaned).count() == 3
+
+
+def test_flows_are_shuffled_once_and_not_gathered_in_memory_before(spark, tmp_path):
+    flows = read_table(spark, write_tables(tmp_path, flows=scan(100)), "flows")
+    tree = physical_plan(without_repeats(flows)).partition("\n\n")[0]
+    assert tree.count("Exchange") == 1
+    assert not re.search("Aggregate|Sort|Join", tree.partition("Exchange")[2])
+
+
+@pytest.mark.parametrize("varying", ["src_port", "bytes_sent"])
+def test_more_flows_make_more_tasks_and_not_larger_ones(spark, varying):
+    numbers = spark.range(40_000).select(F.col("id").cast("int").alias(varying))
+    flows = numbers.crossJoin(frame(spark, [flow()], "flows").drop(varying))
+    cleaned = without_repeats(flows, rows_per_task=1000)
+    sizes = [size for _, size in cleaned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 1500
+
+
+def test_connections_with_very_many_records_are_cleaned_like_others(spark, tmp_path, either_join):
+    hosts, ports = ("10.0.0.1", "203.0.113.1", None), (443, 40000, None)
+    every_way = [
+        flow(src_ip=source, dst_ip=target, src_port=src_port, dst_port=dst_port, protocol=protocol)
+        for source, target, src_port, dst_port in product(hosts, hosts, ports, ports)
+        for protocol in ("TCP", "UDP", None)
+    ]
+    mirror = flow(src_ip="203.0.113.1", dst_ip="10.0.0.1", src_port=443, dst_port=40000)
+    stuck = [flow(), flow(src_port=None), *(mirror | {"protocol": p} for p in ("TCP", "6", None))]
+    varied = [record | {"packets": packets} for record in stuck for packets in range(30)]
+    data_dir = write_tables(tmp_path, flows=every_way + 50 * stuck + varied)
+    cleaned = without_repeats(read_table(spark, data_dir, "flows"), rows_per_task=200)
+    assert assert_matches_definition(cleaned, "drop_repeated_flows", data_dir)
