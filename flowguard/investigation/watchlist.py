watchlist_hits: shuffle only what the timeline needs

Symptom: Preparing a 0.5 MB watchlist shuffled about 9 MB, and a watchlist too large to broadcast sent both sides of every flow through a shuffle.
Evidence: On 3.5 million flows, six of 14 exchanges only cut the watchlist into stretches and wrote 7.7 of 11.2 MB. Flows were matched by a left join, which can't use the lookup's key filter.
Fix: Cut ordinary addresses into stretches after one shuffle, keep only stretches with an indicator, and match flows by an inner join so that unlisted traffic is dropped before any shuffle.
Effect: at 1 GB of input CPU 426 -> 263 s, shuffle 2.47 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.40 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 111 MB; at 6 GB of input CPU 2736 -> 729 s, shuffle 22.40 -> 0.80 GB, spill 0.31 -> 0.00 GB, read 4.71 -> 2.61 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 906 -> 155 MB; with hot keys, at 1 GB of input CPU 484 -> 242 s, shuffle 2.47 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.39 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 336 -> 111 MB.

@@ -81,14 +81,15 @@ class Watchlist:
             {"side": F.lit("dst"), "ip": target, "peer": source},
         )
         timed = flows.where(present("timestamp")).withColumn("second", epoch_seconds("timestamp"))
-        return self._timeline.attach(timed.select("*", sides), "second").where(present("in_force"))
+        return self._timeline.attach(timed.select("*", sides), "second", "inner")
 
     def _contacts(self, flows: DataFrame) -> DataFrame:
         """Traffic per listed address, peer and stretch, with the stretch of the contact before."""
         to_itself_again = (F.col("side") == "dst") & F.equal_null("ip", "peer")
         previous = F.lag("stretch").over(Window.partitionBy("ip", "peer").orderBy("stretch"))
+        traffic = flows.select("timestamp", "src_ip", "dst_ip", "bytes_sent", "bytes_received")
         return (
-            self._listed_sides(flows)
+            self._listed_sides(traffic)
             .where(~to_itself_again)
             .groupBy("ip", "peer", "stretch")
             .agg(

@@ -49,13 +49,20 @@ def running_totals(
     return blocked.join(offsets, place).withColumns(within).drop("_block")
 
 
-def with_next_second(rows: DataFrame, key: str, second: str, name: str) -> DataFrame:
-    """Add the key's next greater ``second`` as ``name``, null for its last. Seconds are unique."""
-    day = Window.partitionBy(key, slot_of(second, DAY)).orderBy(second)
+def with_next_second(
+    rows: DataFrame, key: str, second: str, name: str, crowded: Column | None = None
+) -> DataFrame:
+    """Add the key's next greater ``second`` as ``name``, null for its last. Seconds are unique.
+
+    With ``crowded``, only the keys that meet this condition are cut into days. The others are
+    finished after one sort.
+    """
+    crowded = F.lit(True) if crowded is None else crowded
+    day = Window.partitionBy(key, F.when(crowded, slot_of(second, DAY))).orderBy(second)
     linked = rows.withColumns({name: F.lead(second).over(day), "_before": F.lag(second).over(day)})
-    ends_day = F.col(name).isNull()
+    starts_day, ends_day = crowded & F.isnull("_before"), crowded & F.isnull(name)
     across_days = (
-        linked.where(ends_day | F.col("_before").isNull())
+        linked.where(starts_day | ends_day)
         .withColumn("_next", F.lead(second).over(Window.partitionBy(key).orderBy(second)))
         .where(ends_day)
         .select(*rows.columns, F.col("_next").alias(name))

@@ -56,33 +56,27 @@ class Timeline:
                 F.max("in_force").alias("in_force")
             )
         )
-        cuts = periods.select(
-            key, F.explode(F.array(F.lit(_FIRST_SECOND), "start", "end")).alias("start")
-        ).distinct()
-        winners = (
-            self._match(self._spans, cuts, "start")
-            .groupBy(key, "start")
-            .agg(F.max("in_force").alias("in_force"))
-        )
-        stretches = with_next_second(winners, key, "start", "end").fillna({"end": _LAST_SECOND})
+        stretches = self._cut_into_stretches(periods)
         self._stretches = Lookup(
             self.tile(stretches).withColumnRenamed("start", "stretch").drop("end")
         )
 
-    def attach(self, rows: DataFrame, second: str) -> DataFrame:
+    def attach(self, rows: DataFrame, second: str, how: str = "left") -> DataFrame:
         """Add ``in_force``, the priority that holds at each row's epoch second, null if none does.
 
-        ``stretch`` is the second since which the key's set of periods has been the same. Every row
-        comes back exactly once, and ``rows`` may be a stream.
+        If one does, ``stretch`` is the second since which the key's set of periods has been the
+        same. Every row comes back exactly once, and ``rows`` may be a stream. With ``how="inner"``
+        the rows without a period are left out, and those of unknown keys needn't be shuffled.
         """
-        matched = self._match(self._stretches, rows, second)
-        return matched.where(F.col("stretch").isNotNull() | (F.col("_size") == _UNTILED)).select(
-            *rows.columns, "stretch", "in_force"
-        )
+        timed = with_column_once(rows, second, F.col(second))
+        matched = self._match(self._stretches, timed, second, how)
+        once = F.isnotnull("stretch") | (F.col("_size") == _UNTILED)
+        wanted = F.isnotnull("in_force") if how == "inner" else once
+        return matched.where(wanted).select(*rows.columns, "stretch", "in_force")
 
     def spans_around(self, rows: DataFrame, second: str) -> DataFrame:
         """Repeat each row for every span, as made by ``tile``, that contains its epoch second."""
-        matched = self._match(self._spans, rows, second).where(F.col("span_start").isNotNull())
+        matched = self._match(self._spans, rows, second, "inner")
         return matched.select(*rows.columns, "span_start", "span_end")
 
     def tile(self, periods: DataFrame) -> DataFrame:
@@ -102,21 +96,49 @@ class Timeline:
         crowded = self._crowded.join(periods, [self._key], "semi")
         return ordinary.withColumns(whole).unionByName(_aligned_spans(crowded))
 
-    def _match(self, spans: Lookup, rows: DataFrame, second: str) -> DataFrame:
+    def _cut_into_stretches(self, periods: DataFrame) -> DataFrame:
+        """Each key's stretches, ``start`` to ``end``, with what is ``in_force`` during them.
+
+        Only crowded keys keep the stretches without a period: their rows try every size of span,
+        and come back once because exactly one of those matches.
+        """
+        key = self._key
+        cuts = periods.select(key, F.explode(F.array("start", "end")).alias("start"))
+        if self._crowded.row_count:
+            crowded = F.col("_size") != _UNTILED
+            cuts = cuts.union(self._crowded.table.select(key, F.lit(_FIRST_SECOND))).distinct()
+        else:
+            crowded = F.lit(False)
+            # Every key is small, so this one shuffle serves all the steps below.
+            cuts = cuts.repartition(key)
+        winners = (
+            self._match(self._spans, cuts, "start", "left")
+            .groupBy(key, "start")
+            .agg(F.max("in_force").alias("in_force"), F.max("_size").alias("_size"))
+        )
+        return (
+            with_next_second(winners, key, "start", "end", crowded)
+            .where(crowded | F.isnotnull("in_force"))
+            .drop("_size")
+            .fillna({"end": _LAST_SECOND})
+        )
+
+    def _match(self, spans: Lookup, rows: DataFrame, second: str, how: str) -> DataFrame:
         if self._crowded.row_count:
             sizes = F.when(F.isnull("_periods"), F.lit([_UNTILED])).otherwise(F.lit(list(_SIZES)))
             rows = self._crowded.join(rows, [self._key], "left")
             rows = rows.withColumn("_size", F.explode(sizes))
         else:
             rows = rows.withColumn("_size", F.lit(_UNTILED))
-        rows = with_column_once(rows, second, F.col(second))
         moment, size = F.col(second), F.col("_size")
         tile = F.when(size == _UNTILED, 0).otherwise(shift_right(moment, size))
         return spans.join(
             rows,
             {self._key: F.col(self._key), "_size": size, "_tile": tile},
-            "left",
+            how,
             where=(moment >= F.col("span_start")) & (moment < F.col("span_end")),
+            # An inner join keeps only the likely matches, which are cheaper to store than to find.
+            costly=how == "inner",
         )
 
 

@@ -157,6 +157,24 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Run a query, and list how many rows each shuffle of its plan has written."""
+
+    def below(node) -> Iterator[int]:
+        name, children = node.nodeName(), node.children()
+        if name == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        elif name == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from below(node.plan())
+        for index in range(children.size()):
+            yield from below(children.apply(index))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan()))
+
+
 def write_log(file: Path, flows: Iterable[dict], header: str = HEADER) -> None:
     file.parent.mkdir(parents=True, exist_ok=True)
     file.write_text("\n".join([header, *map(csv_line, flows)]) + "\n", encoding="utf-8")

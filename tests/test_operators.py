@@ -175,6 +175,9 @@ def test_a_timeline_names_the_period_in_force(spark, rng, crowded_above):
     found = timeline.attach(frame(spark, moments, "key string, second bigint"), "second")
     expected = in_order((key, second, in_force(key, second)) for key, second in moments)
     assert rows(found, "key", "second", "in_force.rank") == expected
+    covered = timeline.attach(frame(spark, moments, "key string, second bigint"), "second", "inner")
+    with_period = [row for row in expected if row[-1] is not None]
+    assert rows(covered, "key", "second", "in_force.rank") == with_period
 
 
 def test_an_address_lies_in_the_narrowest_range_that_contains_it(spark, rng, either_join):
