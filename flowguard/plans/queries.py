@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowguard.enrichment.features import enrich
 from flowguard.enrichment.queries import enriched_flows
 from flowguard.functions.times import epoch_seconds
 from flowguard.plans.case_table import CaseTable
@@ -65,7 +66,9 @@ def detect_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_enriched_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the enriched archive by protocol and in time order, and return the stored table."""
-    return write_flow_store(enriched_flows(spark, data_dir), new_folder(spark, "flow-store"))
+    return write_flow_store(
+        enriched_flows(spark, data_dir), new_folder(spark, "flow-store"), derived_by=enrich
+    )
 
 
 def protocol_report_from_store(

@@ -1,6 +1,6 @@
 """Writers for finished tables. Each replaces what an earlier or interrupted run left behind."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +46,17 @@ def arrange_by_protocol(flows: DataFrame) -> DataFrame:
     )
 
 
-def write_flow_store(flows: DataFrame, path: str) -> DataFrame:
-    """Store flows as Parquet partitioned by protocol and return the stored table."""
-    write_parquet(arrange_by_protocol(with_folder_protocol(flows)), path, ["protocol"])
+def write_flow_store(
+    flows: DataFrame, path: str, derived_by: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Store flows as Parquet partitioned by protocol and return the stored table.
+
+    ``derived_by`` is the projection that gave the flows their features, such as ``enrich``. It is
+    applied to the arranged flows, so Spark computes those columns only there and neither shuffles
+    nor sorts them. It must not read ``protocol``, which by then is the name of a folder.
+    """
+    arranged = arrange_by_protocol(with_folder_protocol(flows))
+    write_parquet(derived_by(arranged) if derived_by else arranged, path, ["protocol"])
     return read_flow_store(flows.sparkSession, path, flows.schema)
 
 
