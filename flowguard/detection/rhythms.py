beaconing_pairs: shuffle only frequent channels, and only once

Symptom: Looking for beacons in 58 MB of flows shuffled 251 MB.
Evidence: On 3.5 million flows, removing repeats (105 MB), ordering each day (106 MB) and joining the days (40 MB) each shuffled every channel, even those with too few flows to be reported.
Fix: Count flows per channel first, drop rare channels with a key bitmap of bounded size, and order the others after one shuffle into tasks sized by rows. Very busy channels are still merged and ordered day by day.
Effect: at 1 GB of input CPU 436 -> 327 s, shuffle 2.67 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.57 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 453 -> 110 MB; at 6 GB of input CPU 2052 -> 1341 s, shuffle 16.39 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 3.42 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 366 -> 392 s, shuffle 2.65 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.56 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 503 -> 110 MB.

@@ -1,14 +1,17 @@
 """Attacks that show in the timing of connections to one service rather than in their size."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from flowguard.functions.columns import present
 from flowguard.functions.numbers import total
 from flowguard.functions.times import DAY, MINUTE, epoch_seconds, from_epoch_seconds, slot_of
+from flowguard.operators.lookup import Lookup
 from flowguard.operators.ordered import peak_overlap
+from flowguard.operators.portions import KEY_HASH, ROWS_PER_TASK
 
 # SSH and remote desktop.
 LOGIN_PORTS = (22, 3389)
@@ -16,18 +19,76 @@ LOGIN_PORTS = (22, 3389)
 _CHANNEL = ["src_ip", "dst_ip", "dst_port"]
 
 
-def beacons(flows: DataFrame, contact_limit: int = 20, max_variation: float = 0.1) -> DataFrame:
+def beacons(
+    flows: DataFrame, contact_limit: int = 20, max_variation: float = 0.1, crowded_above: int = DAY
+) -> DataFrame:
     """Channels with more than ``contact_limit`` contacts at machine-regular intervals.
 
     ``gap_variation`` is the standard deviation of the gaps divided by their mean. It needs only the
-    number of gaps, their sum and their squares, so each day of a channel is ordered on its own and
-    the gaps between days are added afterwards. Whole numbers keep it exactly 0 for equal gaps.
+    number of gaps, their sum and their squares. Whole numbers keep it exactly 0 for equal gaps.
+
+    Flows are first counted by a hash of their channel, which can only overstate its contacts. Most
+    channels with too few are thus left out before their flows are shuffled. The others are ordered
+    whole, or day by day if they have more than ``crowded_above`` flows. ``flows`` is read twice,
+    and once more if there are such crowded channels.
+    """
+    hashed = flows.where(present(*_CHANNEL)).withColumn(KEY_HASH, F.hash(*_CHANNEL))
+    size, counted = F.col("count"), Observation()
+    sizes = hashed.groupBy(KEY_HASH).count().observe(counted, total(size).alias("flows"))
+    frequent = Lookup(sizes.where(size > contact_limit))
+    crowded = Lookup(frequent.table.where(size > crowded_above))
+
+    # Repeated flows compress well, so tasks sized by shuffle bytes would get too many rows.
+    cores = flows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(counted.get["flows"] / ROWS_PER_TASK))
+    ordinary = crowded.join(frequent.possible_matches(hashed, [KEY_HASH]), [KEY_HASH], "anti")
+    by_day = _gap_sums_by_day(crowded.join(hashed, [KEY_HASH], "semi"))
+    channels = _gap_sums(ordinary, tasks).unionByName(by_day)
+
+    gaps, span = F.col("contacts") - 1, F.col("span")
+    spread = F.sqrt(gaps * F.col("squares") - span.cast("decimal(12,0)") * span)
+    return channels.select(
+        *_CHANNEL,
+        "contacts",
+        from_epoch_seconds("first").alias("first_at"),
+        F.try_divide(span, gaps).alias("mean_gap_seconds"),
+        F.try_divide(spread, span).alias("gap_variation"),
+    ).where((F.col("contacts") > contact_limit) & (F.col("gap_variation") < max_variation))
+
+
+def _contact_seconds(flows: DataFrame) -> DataFrame:
+    timed = flows.where(present("timestamp"))
+    return timed.select(*_CHANNEL, epoch_seconds("timestamp").alias("second"))
+
+
+def _gap_sums(flows: DataFrame, tasks: int) -> DataFrame:
+    """Each channel's ``contacts``, ``first`` second, ``span`` and the ``squares`` of its gaps."""
+    second, gap = F.col("second"), F.col("gap")
+    previous = F.lag(second).over(Window.partitionBy(_CHANNEL).orderBy(second))
+    return (
+        _contact_seconds(flows)
+        .repartition(tasks, *_CHANNEL)
+        .withColumn("gap", (second - previous).cast("decimal(12,0)"))
+        .where(gap.isNull() | (gap > 0))
+        .groupBy(_CHANNEL)
+        .agg(
+            F.count("*").alias("contacts"),
+            F.min(second).alias("first"),
+            (F.max(second) - F.min(second)).alias("span"),
+            total(gap * gap).alias("squares"),
+        )
+    )
+
+
+def _gap_sums_by_day(flows: DataFrame) -> DataFrame:
+    """Like ``_gap_sums``, for channels of any size.
+
+    Each day of a channel is ordered on its own, and the gaps between days are added afterwards.
     """
     second = F.col("second")
     within_day = Window.partitionBy(*_CHANNEL, "day").orderBy(second)
     days = (
-        flows.where(present("timestamp", *_CHANNEL))
-        .select(*_CHANNEL, epoch_seconds("timestamp").alias("second"))
+        _contact_seconds(flows)
         .distinct()
         .withColumn("day", slot_of(second, DAY))
         .withColumn("gap", second - F.lag(second).over(within_day))
@@ -40,7 +101,7 @@ def beacons(flows: DataFrame, contact_limit: int = 20, max_variation: float = 0.
         )
     )
     last_before = F.lag("last").over(Window.partitionBy(_CHANNEL).orderBy("day"))
-    channels = (
+    return (
         days.withColumn("gap", F.zeroifnull(F.col("first") - last_before).cast("decimal(12,0)"))
         .groupBy(_CHANNEL)
         .agg(
@@ -50,15 +111,6 @@ def beacons(flows: DataFrame, contact_limit: int = 20, max_variation: float = 0.
             F.sum(F.col("squares") + F.col("gap") * F.col("gap")).alias("squares"),
         )
     )
-    gaps, span = F.col("contacts") - 1, F.col("span")
-    spread = F.sqrt(gaps * F.col("squares") - span.cast("decimal(12,0)") * span)
-    return channels.select(
-        *_CHANNEL,
-        "contacts",
-        from_epoch_seconds("first").alias("first_at"),
-        F.try_divide(span, gaps).alias("mean_gap_seconds"),
-        F.try_divide(spread, span).alias("gap_variation"),
-    ).where((F.col("contacts") > contact_limit) & (F.col("gap_variation") < max_variation))
 
 
 def login_bursts(
